@@ -1,0 +1,13 @@
+"""Every query that SQL can restate returns what the SQL does, on the sample tables."""
+
+import pytest
+
+from tests.support import assert_matches_sql
+from tickertalk.plans import catalog
+from tickertalk.plans.sql import statement, statements
+
+
+@pytest.mark.parametrize("name", statements())
+def test_on_sample_tables(spark, data_root, name):
+    folder = str(data_root / "sf0.01")
+    assert assert_matches_sql(catalog()[name](spark, folder), statement(name), folder) > 0
