@@ -59,6 +59,11 @@ def normalized_words(text: ColumnOrName) -> Column:
     return split_words(normalize_word(text))
 
 
+def is_plain_word(word: ColumnOrName) -> Column:
+    """Whether a token is a word of some script, and not a number, a link, a mention or a single letter."""
+    return F.rlike(word, F.lit(r"\A\p{L}[\p{L}\p{M}\p{N}'-]++\z"))
+
+
 def split_verbatim(text: ColumnOrName, separator: str) -> Column:
     """Cut at every single `separator` character, the way line-oriented JVM tools do.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertalk.graphs.edges import renamed
 from tickertalk.graphs.forests import find_roots
 from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import materialize, materialize_and_measure
@@ -23,16 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         ends = edges.selectExpr("explode(array(src, dst)) AS node", "src")
         contractions.append(find_roots(ends.groupBy("node").agg(F.min("src").alias("parent"))).drop("distance"))
-        edges = _renamed(_renamed(edges, "src", contractions[-1]), "dst", contractions[-1])
+        edges = renamed(renamed(edges, "src", contractions[-1]), "dst", contractions[-1])
 
     # Later contractions are smaller, so they are chained from the last one back.
     roots = contractions.pop()
     while contractions:
-        roots = _renamed(contractions.pop(), "root", roots)
+        roots = renamed(contractions.pop(), "root", roots)
     nodes = materialize(roots.withColumnRenamed("root", "component"))
     return lookup_join(nodes, nodes.groupBy("component").agg(F.count("*").alias("members")), "component")
-
-
-def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, roots.toDF(column, "_root"), column, "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

@@ -27,3 +27,9 @@ class Edges:
         if self._has_hub:
             return lookup_join(self.rows, sources, "src", how)
         return self.rows.join(sources.hint("merge"), "src", how)
+
+
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by way of a table of old and new names; unlisted nodes keep theirs."""
+    joined = lookup_join(rows, names.toDF(column, "_new_name"), column, "left")
+    return joined.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertalk.jobs import forum, histories
-from tickertalk.operators import harvest, phrases, replies, sentiment, sketches
+from tickertalk.operators import engagement, harvest, phrases, replies, sentiment, sketches
 from tickertalk.operators.fetches import fetch_batches, latest_fetch
 from tickertalk.sinks.runs import Run
+from tickertalk.sources.posts import parse_post_records
 from tickertalk.sources.tables import Tables
+from tickertalk.sources.threads import POST_COLUMNS
 from tickertalk.workspace import scratch_folder
 
 
@@ -31,6 +33,12 @@ def sanitize_posts(spark: SparkSession, data_dir: str, output: str | None = None
     return posts.select("post_id", "author", "created", "ups", "downs", "score", "url", "domain", "num_comments", "sub")
 
 
+def read_posts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed fields that the engagement report reads from each good sanitized post record."""
+    posts = parse_post_records(Tables(spark, data_dir).read("post_records")).good
+    return posts.select("file_name", "record_no", "created", "author", "domain", *engagement.MEASURES)
+
+
 def rejected_post_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Where and why each bad sanitized post record fails."""
     return forum.split_post_records(Tables(spark, data_dir).read("post_records"), output).drop("record_text")
@@ -46,19 +54,43 @@ def harvest_engagement_report(spark: SparkSession, data_dir: str, output: str |
     return forum.harvest_engagement_report(Tables(spark, data_dir).read("forum_threads"), output)
 
 
+def post_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, votes and comments by day, author and domain, from the latest fetch of each post."""
+    return engagement.post_stats(_sanitized_posts(Tables(spark, data_dir)))
+
+
+def stats_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, votes and comments per day."""
+    return engagement.stats_by_day(_sanitized_posts(Tables(spark, data_dir)))
+
+
+def stats_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, votes and comments per author; deleted authors are null."""
+    return engagement.stats_by_author(_sanitized_posts(Tables(spark, data_dir)))
+
+
+def stats_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, votes and comments per link domain; posts without a link are null."""
+    return engagement.stats_by_domain(_sanitized_posts(Tables(spark, data_dir)))
+
+
+def filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts of the studied subs and dates, as of their latest fetch."""
+    return harvest.filter_posts(_current_posts(Tables(spark, data_dir)))
+
+
 def attach_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments on posts of the studied subs and dates, each with its post's sub."""
     tables = Tables(spark, data_dir)
-    posts = latest_fetch(tables.read("forum_posts"), "post_id", "sub", "created")
     comments = latest_fetch(
         tables.read("forum_comments"), "comment_id", "post_id", "parent_id", "author", "created", "score"
     )
-    return harvest.attach_post(comments, harvest.filter_posts(posts))
+    return harvest.attach_post(comments, harvest.filter_posts(_current_posts(tables)))
 
 
 def harvest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harvester's log: posts per sub and search slice, empty ones too, and the grand total."""
-    return harvest.harvest_totals(latest_fetch(Tables(spark, data_dir).read("forum_posts"), "post_id", "sub", "created"))
+    return harvest.harvest_totals(_current_posts(Tables(spark, data_dir)))
 
 
 def harvest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +139,11 @@ def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative words and comments per sub and month."""
     tables = Tables(spark, data_dir)
     return sentiment.comment_sentiment(tables.read("forum_comments"), tables.lexicon())
+
+
+def _current_posts(tables: Tables) -> DataFrame:
+    return latest_fetch(tables.read("forum_posts"), *POST_COLUMNS)
+
+
+def _sanitized_posts(tables: Tables) -> DataFrame:
+    return harvest.sanitize_posts(_current_posts(tables))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertalk.graphs import comment_trees
+from tickertalk.graphs import comment_trees, communities
 from tickertalk.graphs.components import connected_components
 from tickertalk.graphs.pagerank import mention_links, pagerank
 from tickertalk.graphs.polarity import spread_polarity
@@ -34,3 +34,8 @@ def hashtag_polarity_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment carried from lexicon hashtags to all others through the tweets that they share."""
     tables = Tables(spark, data_dir)
     return spread_polarity(tables.read("tweets"), tables.lexicon())
+
+
+def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes: communities of hashtags that are mostly used with each other."""
+    return communities.hashtag_communities(Tables(spark, data_dir).read("tweets"))

@@ -7,12 +7,27 @@ from tickertalk.jobs import histories, prices
 from tickertalk.operators import returns, series, smoothing, trends
 from tickertalk.operators.fetches import fetch_batches
 from tickertalk.operators.smoothing import SavgolFilter
-from tickertalk.sources.downloads import COIN
+from tickertalk.sources.downloads import COIN, GOLD, parse_downloads
 from tickertalk.sources.indices import parse_index_lines
 from tickertalk.sources.tables import Tables
 from tickertalk.workspace import scratch_folder
 
 
+def read_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every coin download, revised ones included."""
+    return parse_downloads(Tables(spark, data_dir).read("price_files")).good.where(F.col("asset") == COIN)
+
+
+def read_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every gold download, revised ones included."""
+    return parse_downloads(Tables(spark, data_dir).read("price_files")).good.where(F.col("asset") == GOLD)
+
+
+def read_index_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day and closing value on every good line of the stock-index files."""
+    return parse_index_lines(Tables(spark, data_dir).read("index_lines")).good
+
+
 def price_trends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each market's downloaded coin prices, smoothed, with the direction of each day."""
     return prices.price_trends(Tables(spark, data_dir).read("price_files"), output)
@@ -37,6 +52,11 @@ def price_history_load(spark: SparkSession, data_dir: str, output: str | None =
     return histories.price_history(spark, folder)
 
 
+def pad_series(spark: SparkSession, data_dir: str, window: int = 51) -> DataFrame:
+    """Every quoted series with the values that smoothing makes up beyond its two ends."""
+    return smoothing.pad_series(_points(spark, data_dir), SavgolFilter(window, order=0))
+
+
 def savgol_smooth(spark: SparkSession, data_dir: str, window: int = 51, order: int = 3) -> DataFrame:
     """Every quoted series, smoothed with a Savitzky-Golay filter."""
     return smoothing.savgol_smooth(_points(spark, data_dir), SavgolFilter(window, order))

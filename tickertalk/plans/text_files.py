@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertalk.jobs import dated_text, tweets
+from tickertalk.sources.dated import parse_dated_text
 from tickertalk.sources.lists import parse_lexicon, parse_trend_dates
 from tickertalk.sources.tables import Tables
 
@@ -68,3 +69,8 @@ def words_vs_trend(spark: SparkSession, data_dir: str, output: str | None = None
     """Words of dated text, scored against the trend of the smoothed coin price."""
     tables = Tables(spark, data_dir)
     return dated_text.words_vs_trend(tables.read("dated_lines"), tables.closes(), output)
+
+
+def read_dated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated line as its day and its text."""
+    return parse_dated_text(Tables(spark, data_dir).read("dated_lines")).good

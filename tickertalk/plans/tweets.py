@@ -3,18 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertalk.jobs import histories
-from tickertalk.operators import activity, hashtags, sentiment, sketches
-from tickertalk.operators.fetches import fetch_batches
+from tickertalk.operators import activity, counts, hashtags, sentiment, sketches
+from tickertalk.operators.fetches import fetch_batches, latest_fetch
 from tickertalk.sources.tables import Tables
 from tickertalk.workspace import scratch_folder
 
 
+def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each hashtag, with every tweet counted once however often it was fetched."""
+    return counts.hashtag_counts(_current(Tables(spark, data_dir), "text"))
+
+
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word but the stop words, with every tweet counted once."""
+    tables = Tables(spark, data_dir)
+    return counts.word_counts(_current(tables, "text"), tables.stopwords())
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon hashtags scored by the sentiment and length of their tweets, with every tweet counted once."""
+    tables = Tables(spark, data_dir)
+    return sentiment.hashtag_sentiment(_current(tables, "text"), tables.lexicon())
+
+
 def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet's sentiment, from its lexicon hashtags."""
     tables = Tables(spark, data_dir)
     return sentiment.message_sentiment(tables.read("tweets"), tables.lexicon())
 
 
+def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retweet-weighted volume per day, summed over all search files."""
+    return activity.daily_volume(Tables(spark, data_dir).read("tweets"))
+
+
+def volume_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily volume of the years 2011 to 2014 and 2015 to 2017; other years are left out."""
+    return activity.volume_by_period(Tables(spark, data_dir).read("tweets")).where("period IS NOT NULL")
+
+
 def volume_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweet-weighted volume per search file and day."""
     return activity.daily_volume(Tables(spark, data_dir).read("tweets"), by=["source_file"])
@@ -61,5 +88,8 @@ def approx_retweet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant words of tweets and comments, found without counting the whole vocabulary."""
     tables = Tables(spark, data_dir)
-    texts = tables.read("tweets").select("text").unionByName(tables.read("forum_comments").select("text"))
-    return sketches.frequent_words(texts, tables.stopwords())
+    return sketches.frequent_words(tables.messages(), tables.stopwords())
+
+
+def _current(tables: Tables, *columns: str) -> DataFrame:
+    return latest_fetch(tables.read("tweets"), "tweet_id", *columns)

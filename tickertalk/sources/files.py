@@ -4,11 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickertalk.functions.numbers import parse_integer
+from tickertalk.functions.times import epoch_time
 from tickertalk.operators.ordering import with_running
 from tickertalk.sources import Parsed, split_malformed
 from tickertalk.sources.lists import parse_lexicon, parse_trend_dates
+from tickertalk.sources.tables import SCHEMAS
+from tickertalk.sources.threads import POST_COLUMNS
 
 Paths = str | Sequence[str]
 
@@ -81,15 +85,25 @@ def read_index_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return read_lines(spark, paths).select(series.alias("series"), _path_part(-2).alias("bourse"), "line_no", "line")
 
 
-def read_downloads(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Price downloads laid out as `<market>/<asset>/<any name>`, fetched when last modified."""
-    files = _text(spark, paths, recursiveFileLookup=True, wholetext=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
-        " AS fetched_at",
-        "value AS body",
+def read_harvested_posts(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The 17-column posts CSV of a forum export. It is machine-written, so a malformed record is an error."""
+    layout = StructType.fromDDL(SCHEMAS["forum_posts"])
+    # Some harvesters write whole seconds with a fraction of zero.
+    fields = [StructField(name, DoubleType()) if name == "created" else layout[name] for name in POST_COLUMNS]
+    reader = spark.read.schema(StructType(fields)).options(header=True, multiLine=True, escape='"', mode="FAILFAST")
+    return reader.csv(_listed(paths)).withColumn("created", F.floor("created"))
+
+
+def read_downloads(spark: SparkSession, paths: Paths, market: str | None = None, asset: str | None = None) -> DataFrame:
+    """Price downloads, fetched when last modified. Unless given, `<market>/<asset>/<any name>` says what they are."""
+    modified = F.expr("_metadata.file_modification_time")
+    return _text(spark, paths, recursiveFileLookup=True, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        (F.lit(market) if market else _path_part(-3)).alias("market"),
+        (F.lit(asset) if asset else _path_part(-2)).alias("asset"),
+        epoch_time(F.unix_millis(modified) / 1000).alias("fetched_at"),
+        F.col("value").alias("body"),
     )
-    return files.withColumns({"market": _path_part(-3), "asset": _path_part(-2)})
 
 
 def read_lexicon(spark: SparkSession, positive: str, negative: str) -> DataFrame:
@@ -118,7 +132,11 @@ def read_counts(spark: SparkSession, paths: Paths) -> Parsed:
 
 
 def _text(spark: SparkSession, paths: Paths, **options) -> DataFrame:
-    return spark.read.text([paths] if isinstance(paths, str) else list(paths), **options)
+    return spark.read.text(_listed(paths), **options)
+
+
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
 
 
 def _path_part(index: int) -> Column:

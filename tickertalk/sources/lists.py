@@ -1,11 +1,15 @@
 """Side lists with one entry per `line`: sentiment words, stop words and hand-labelled days."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertalk.functions.text import normalize_word
 from tickertalk.functions.times import parse_day
 
+# What tweets are full of besides English function words: retweet marks, broken links, loose punctuation.
+TWEET_NOISE = ("rt", "via", "&amp;", "http://", "https://", "-", ":", "...")
+
 
 def parse_lexicon(positive: DataFrame, negative: DataFrame) -> DataFrame:
     """One row per lower-case `word` with `polarity` 1 or -1; a word in both lists is positive.
@@ -27,6 +31,12 @@ def parse_stopwords(lines: DataFrame) -> DataFrame:
     return lines.select(normalize_word("line").alias("word"))
 
 
+def default_stop_lines(spark: SparkSession) -> DataFrame:
+    """A stop list for those who have none: Spark's English stop words and `TWEET_NOISE`."""
+    words = [*StopWordsRemover.loadDefaultStopWords("english"), *TWEET_NOISE]
+    return spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(" ".join(words)), " ")).alias("line"))
+
+
 def _signed(plus: DataFrame, minus: DataFrame, entry: Column) -> DataFrame:
     lines = plus.selectExpr("line", "1 AS sign").unionByName(minus.selectExpr("line", "-1 AS sign"))
     return lines.select(entry.alias("entry"), "sign").dropna().groupBy("entry").agg(F.max("sign"))

@@ -55,6 +55,10 @@ class Tables:
         """The fetched posts and the fetched comments."""
         return self.read("forum_posts"), self.read("forum_comments")
 
+    def messages(self) -> DataFrame:
+        """The `text` of every fetched tweet and comment."""
+        return self.read("tweets").select("text").unionByName(self.read("forum_comments").select("text"))
+
     def lookup(self, list_name: str) -> DataFrame:
         """The lines of one of the side lists in `lookup_lines`."""
         return self.read("lookup_lines").where(F.col("list_name") == list_name).select("line")
