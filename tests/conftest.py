@@ -3,14 +3,21 @@ from pathlib import Path
 
 import pytest
 
+from tests import odd_tables
+from tests.support import add_file
 from tickertalk.operators import ordering
 from tickertalk.session import build_session
+from tickertalk.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
 def spark():
     """The zone is deliberately not UTC and has daylight saving: no result may depend on it."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Los_Angeles"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.ui.retainedExecutions": "10",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -22,6 +29,26 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return odd_tables.build(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Tables without rows, but for the side lists that jobs insist on."""
+    folder = tmp_path_factory.mktemp("empty")
+    lists = [{"list_name": name, "line_no": 1, "line": ""} for name in ("positive", "negative", "rise_days", "fall_days")]
+    for name in SCHEMAS:
+        add_file(folder, name, lists if name == "lookup_lines" else [])
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -1,4 +1,4 @@
-"""Every query that SQL can restate returns what the SQL does, on the sample tables."""
+"""Every query that SQL can restate returns what the SQL does."""
 
 import pytest
 
@@ -8,6 +8,20 @@ from tickertalk.plans.sql import statement, statements
 
 
 @pytest.mark.parametrize("name", statements())
-def test_on_sample_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert assert_matches_sql(catalog()[name](spark, folder), statement(name), folder) > 0
+def test_on_sample_tables(spark, sample_dir, name):
+    assert assert_matches_sql(catalog()[name](spark, sample_dir), statement(name), sample_dir) > 0
+
+
+@pytest.mark.usefixtures("fragmented")
+@pytest.mark.parametrize("name", statements())
+def test_on_odd_rows_in_many_pieces(spark, odd_dir, name):
+    assert assert_matches_sql(catalog()[name](spark, odd_dir), statement(name), odd_dir) > 0
+
+
+@pytest.mark.parametrize("name", catalog())
+def test_on_empty_tables(spark, empty_dir, name):
+    result = catalog()[name](spark, empty_dir)
+    if name in statements():
+        assert_matches_sql(result, statement(name), empty_dir)
+    else:
+        assert result.collect() == []

@@ -41,11 +41,11 @@ def segment_authors(profiles: DataFrame, segments: int = 5) -> DataFrame:
     if measured["n"] < 2:
         return profiles.withColumn("segment", F.lit(0))
 
-    kmeans = KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, predictionCol="cluster")
+    kmeans = KMeans(k=min(segments, measured["n"]), weightCol="count", maxIter=MAX_ITERATIONS, predictionCol="cluster")
     # A start can be so unlucky that a centre ends up without members; the next seed then tries again.
     for seed in SEEDS:
         model = kmeans.setSeed(seed).fit(distinct.withColumn("features", point))
-        if np.count_nonzero(model.summary.clusterSizes) == min(segments, measured["n"]):
+        if all(model.summary.clusterSizes):
             break
 
     by_activity = np.sum(model.clusterCenters(), axis=1).argsort().argsort().tolist()

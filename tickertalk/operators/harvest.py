@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickertalk.functions.numbers import total
 from tickertalk.functions.text import link_domain
 from tickertalk.functions.times import epoch_time, slice_start
-from tickertalk.operators.fetches import keep_latest
+from tickertalk.operators.fetches import keep_latest, latest_fetch
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.replies import parent_comment
 from tickertalk.operators.totals import sum_by
@@ -79,27 +79,20 @@ def harvest_totals(posts: DataFrame, harvest: Harvest = DEFAULT_HARVEST) -> Data
 
 def audit_harvest(post_fetches: DataFrame, comment_fetches: DataFrame) -> DataFrame:
     """Per sub, rows against distinct items, and the comments that lack a post or a parent or precede their post."""
-    posts = materialize(_latest_with_copies(post_fetches, "post_id", "sub", "created"))
-    comments = materialize(
-        _latest_with_copies(comment_fetches, "comment_id", "sub", "created", "post_id", "parent_id")
-    )
+    posts = materialize(latest_fetch(post_fetches, "post_id", "sub", "created"))
+    comments = latest_fetch(comment_fetches, "comment_id", "sub", "created", "post_id", parent_comment().alias("parent"))
     with_post = lookup_join(comments, posts.selectExpr("post_id", "created AS post_created"), "post_id", "left")
-    known = comments.selectExpr("comment_id AS parent", "true AS parent_found")
-    checked = lookup_join(with_post.withColumn("parent", parent_comment()), known, "parent", "left")
+    known = comment_fetches.selectExpr("comment_id AS parent", "true AS parent_found").distinct()
     return sum_by(
         ["sub"],
-        posts.selectExpr("sub", "copies AS post_rows", "1 AS posts"),
-        checked.selectExpr(
+        post_fetches.selectExpr("sub", "1 AS post_rows"),
+        posts.selectExpr("sub", "1 AS posts"),
+        comment_fetches.selectExpr("sub", "1 AS comment_rows"),
+        lookup_join(with_post, known, "parent", "left").selectExpr(
             "sub",
-            "copies AS comment_rows",
             "1 AS comments",
             "int(post_created IS NULL) AS without_post",
             "int(parent IS NOT NULL AND parent_found IS NULL) AS without_parent",
             "int(created < post_created) AS before_post",
         ),
     )
-
-
-def _latest_with_copies(fetches: DataFrame, key: str, *columns: str) -> DataFrame:
-    latest = (F.max_by(name, "fetched_at").alias(name) for name in columns)
-    return fetches.groupBy(key).agg(F.count("*").alias("copies"), *latest)
