@@ -6,21 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.functions.numbers import total
-from tickertalk.graphs.edges import Edges, renamed
+from tickertalk.graphs.edges import Edges, both_ways, renamed
 from tickertalk.operators.hashtags import co_occurrences, tag_sets, tag_use
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import sum_by
 from tickertalk.workspace import materialize, materialize_and_measure
 
+# A tag is general if it has this share of all links' ends, and this many times as many as the average tag.
+GENERAL_SHARE = 0.1
+GENERAL_FACTOR = 4
+
 
 def hashtag_communities(tweets: DataFrame, resolution: float = 1.25) -> DataFrame:
-    """Every `hashtag` with its `tweets`, its `community`, named after its most used tag, and its `members`.
+    """Every `hashtag` with its `community`, named after its most used tag, its `members` and its own `tweets`.
 
-    A `resolution` above 1 keeps a tag that goes with everything from drawing whole themes to itself.
+    A general tag, such as the term that was searched for, goes with everything and would weld themes
+    together. It is kept out of them, and heads the tags that appear with general tags only. A higher
+    `resolution` gives smaller themes.
     """
     sets, _ = tag_sets(tweets)
-    tags = tag_use(sets).selectExpr("tag AS hashtag", "tweets", "tag AS group")
-    grouped = materialize(renamed(tags, "group", find_communities(co_occurrences(sets), resolution)))
+    links = materialize(both_ways(co_occurrences(sets)))
+    general = _general_tags(links)
+    specific = links.where(~F.col("src").isin(general))
+    to_general = F.col("dst").isin(general)
+
+    themes = find_communities(specific.where(~to_general), resolution).toDF("tag", "theme")
+    heads = specific.where(to_general).groupBy(F.col("src").alias("tag")).agg(F.expr("max(struct(n, dst)).dst AS head"))
+    tags = tag_use(sets).join(themes, "tag", "left").join(heads, "tag", "left")
+    grouped = materialize(tags.selectExpr("tag AS hashtag", "tweets", "coalesce(theme, head, tag) AS group"))
     groups = grouped.groupBy("group").agg(
         F.expr("min(struct(-tweets, hashtag)).hashtag AS community"), F.expr("count(*) AS members")
     )
@@ -28,14 +41,12 @@ def hashtag_communities(tweets: DataFrame, resolution: float = 1.25) -> DataFram
 
 
 def find_communities(links: DataFrame, resolution: float = 1.0, sweeps: Sequence[int] = (4, 3)) -> DataFrame:
-    """`node` and `community` for undirected links between `a` and `b` of weight `n`.
+    """`node` and `community` for links of weight `n` that are listed both ways, as `src` and `dst`.
 
     Each level moves nodes for its number of `sweeps`; its communities are the nodes of the next level.
     """
-    edges = Edges(links.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "n"))
-    nodes, whole = materialize_and_measure(
-        sum_by(["node"], edges.rows.selectExpr("src AS node", "n AS degree")), volume=total("degree")
-    )
+    edges = Edges(links)
+    nodes, whole = _degrees(edges.rows)
     chance = resolution / max(whole["volume"], 1)
 
     levels: list[DataFrame] = []
@@ -56,6 +67,18 @@ def find_communities(links: DataFrame, resolution: float = 1.0, sweeps: Sequence
     return membership
 
 
+def _degrees(links: DataFrame) -> tuple[DataFrame, dict]:
+    degrees = sum_by(["node"], links.selectExpr("src AS node", "n AS degree"))
+    return materialize_and_measure(degrees, volume=total("degree"), mean=F.zeroifnull(F.avg("degree")))
+
+
+def _general_tags(links: DataFrame) -> list[str]:
+    """There are fewer than 1 / `GENERAL_SHARE` of them."""
+    nodes, whole = _degrees(links)
+    least = max(GENERAL_SHARE * whole["volume"], GENERAL_FACTOR * whole["mean"])
+    return [row.node for row in nodes.where(F.col("degree") > least).collect()]
+
+
 def _sweep(edges: Edges, placed: DataFrame, chance: float, upward_only: bool) -> DataFrame:
     """Move each node to the neighbouring community to which its links most exceed chance.
 

@@ -29,6 +29,11 @@ class Edges:
         return self.rows.join(sources.hint("merge"), "src", how)
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Links between `a` and `b` of weight `n` as edges from `src` to `dst`, one in each direction."""
+    return links.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "n")
+
+
 def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by way of a table of old and new names; unlisted nodes keep theirs."""
     joined = lookup_join(rows, names.toDF(column, "_new_name"), column, "left")

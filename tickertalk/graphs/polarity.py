@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.graphs.edges import Edges
+from tickertalk.graphs.edges import Edges, both_ways
 from tickertalk.operators.hashtags import co_occurrences, tag_sets, tag_use
 from tickertalk.operators.sentiment import match_lexicon
 from tickertalk.workspace import materialize
@@ -21,7 +21,7 @@ def spread_polarity(tweets: DataFrame, lexicon: DataFrame, steps: int = 10) -> D
     the tweets that they share.
     """
     sets, _ = tag_sets(tweets, bare=True)
-    links = co_occurrences(sets).selectExpr("stack(2, a, b, b, a) AS (src, dst)", "n")
+    links = both_ways(co_occurrences(sets))
     edges = Edges(match_lexicon(match_lexicon(links, lexicon, "dst", "left_anti"), lexicon, "src", "left"))
 
     estimates = edges.rows.selectExpr("dst AS node", "0.5D AS estimate").limit(0)
