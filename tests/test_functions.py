@@ -74,13 +74,9 @@ def test_slices_extend_both_ways(check):
 
 
 def test_csv_is_read_by_the_standard_and_never_repaired(check):
-    def values(record):
-        fields = records.csv_fields(record)
-        return F.transform(fields, lambda _, position: records.csv_value(fields, position))
-
     long_text = 'say ""hi"", ' * 50_000
     check(
-        values,
+        lambda record: F.transform(records.csv_fields(record), records.csv_text),
         {
             'a,"b,""c""",,"",\\, d ,"e\r\nf","""",': ["a", 'b,"c"', "", "", "\\", " d ", "e\r\nf", '"', ""],
             "": [""],

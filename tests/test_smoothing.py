@@ -3,7 +3,7 @@ import pytest
 
 from tests.support import frame
 from tickertalk.operators.smoothing import SavgolFilter, pad_series, savgol_derivative, savgol_smooth
-from tickertalk.operators.trends import smoothed_trend, trend_direction
+from tickertalk.operators.trends import market_trends, smoothed_trend, trend_direction
 
 SHORT = SavgolFilter(window=5, order=2)
 
@@ -65,4 +65,5 @@ def test_directions_and_their_inversion(spark):
     assert column(trend_direction(series(spark, [100, 101, 110]), tolerance=0.05), "weight") == [0, 0, 1]
     rising = series(spark, [1, 2, 3])
     assert column(smoothed_trend(rising, SHORT), "direction") == ["flat", "up", "up"]
-    assert column(smoothed_trend(rising, SHORT, invert=True), "direction") == ["flat", "down", "down"]
+    inverted = market_trends(rising.toDF("market", "day", "price"), SHORT, invert=True)
+    assert [row.direction for row in inverted.orderBy("day").collect()] == ["flat", "down", "down"]

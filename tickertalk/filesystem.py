@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -29,3 +31,19 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders directly under `parent` that were marked complete."""
     filesystem, pattern = _locate(spark, f"{parent}/*/{COMPLETE_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or ())
+
+
+def row_group_sizes(spark: SparkSession, table: str, max_files: int) -> list[int] | None:
+    """Uncompressed bytes of each row group of a Parquet file or flat folder; None if it has more files."""
+    filesystem, location = _locate(spark, table)
+    entries = filesystem.listStatus(location)
+    if len(entries) > max_files or any(entry.isDirectory() for entry in entries):
+        return None
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    sizes = []
+    for entry in entries:
+        if not entry.getPath().getName().startswith(("_", ".")):
+            source = parquet.util.HadoopInputFile.fromStatus(entry, filesystem.getConf())
+            with closing(parquet.ParquetFileReader.open(source)) as footer:
+                sizes += [group.getTotalByteSize() for group in footer.getRowGroups().toArray()]
+    return sizes

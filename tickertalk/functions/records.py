@@ -25,13 +25,16 @@ _STRICT_JSON = {
 
 
 def csv_fields(record: ColumnOrName) -> Column:
-    """The fields of a well-formed CSV record, otherwise null. Read them with `csv_value`."""
-    return F.regexp_extract_all(F.concat(matching(record, _RECORD), F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    """The fields of a well-formed CSV record, otherwise null. Inner quotes are still doubled: see `csv_text`."""
+    record = as_column(record)
+    plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    quoted = F.regexp_extract_all(F.concat(matching(record, _RECORD), F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(plain, F.split(record, ",")).otherwise(quoted)
 
 
-def csv_value(fields: ColumnOrName, position: int) -> Column:
-    """The text of one of `csv_fields`, counted from 0; null if the record is shorter."""
-    return F.replace(F.get(fields, position), F.lit('""'), F.lit('"'))
+def csv_text(field: ColumnOrName) -> Column:
+    """The text that one of `csv_fields` stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def json_object(text: ColumnOrName, schema: str) -> Column:

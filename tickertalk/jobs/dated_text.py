@@ -10,6 +10,7 @@ from tickertalk.operators.trends import daily_trend
 from tickertalk.sinks.formats import write_counts, write_tab_separated, write_trend_dates
 from tickertalk.sinks.runs import Run
 from tickertalk.sources.dated import parse_dated_text
+from tickertalk.workspace import materialize
 
 
 def dated_word_counts(lines: DataFrame, output: str | None = None) -> DataFrame:
@@ -32,7 +33,7 @@ def words_vs_trend(
     """Like `trend_word_scores`, with the trend of the smoothed daily `closes`, which is written as `days`."""
     with Run(lines.sparkSession, output) as run:
         dated = run.accept(parse_dated_text(lines))
-        trend = sort_by_key(daily_trend(closes, savgol), "day")
+        trend = materialize(daily_trend(closes, savgol))
         run.write("days", trend, write_trend_dates)
         return _publish_scores(run, dated, trend)
 

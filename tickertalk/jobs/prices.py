@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.operators.ranking import sort_by_key
-from tickertalk.operators.series import align_series, latest_prices, priced, series_panels
+from tickertalk.operators.series import align_series, latest_prices, series_panels
 from tickertalk.operators.smoothing import DEFAULT_FILTER, SavgolFilter
-from tickertalk.operators.trends import smoothed_trend
+from tickertalk.operators.trends import market_trends
 from tickertalk.sinks.formats import write_trend_dates
 from tickertalk.sinks.runs import Run
 from tickertalk.sources.downloads import COIN, GOLD, parse_downloads
 from tickertalk.sources.indices import parse_index_lines
+from tickertalk.workspace import materialize
 
 
 def price_trends(
@@ -19,8 +19,8 @@ def price_trends(
     """Write `days`: for each market, the days on which the smoothed coin price goes up and goes down."""
     with Run(downloads.sparkSession, output) as run:
         entries = run.accept(parse_downloads(downloads.where(F.col("asset") == COIN)))
-        prices = priced(latest_prices(entries)).select("market", "day", "price")
-        trend = sort_by_key(smoothed_trend(prices, savgol, ["market"], "day", invert), "market", "day")
+        closes = latest_prices(entries).select("market", "day", "price")
+        trend = materialize(market_trends(closes, savgol, invert))
         run.write("days", trend, write_trend_dates, keys=["market"])
         return trend
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickertalk.functions.numbers import is_finite
 from tickertalk.operators.joins import join_by_day
 from tickertalk.operators.ordering import over_neighbours, with_next, with_previous
+from tickertalk.operators.series import priced
 from tickertalk.operators.smoothing import DEFAULT_FILTER, NOISE, SavgolFilter
 
 
@@ -29,24 +29,28 @@ def trend_direction(
 
 
 def smoothed_trend(
-    points: DataFrame,
-    savgol: SavgolFilter = DEFAULT_FILTER,
-    keys: Sequence[str] = ("series",),
-    time: str = "quoted_at",
-    invert: bool = False,
+    points: DataFrame, savgol: SavgolFilter = DEFAULT_FILTER, keys: Sequence[str] = ("series",), time: str = "quoted_at"
 ) -> DataFrame:
-    """Add the `smoothed` price and label its change, in one pass. `invert` swaps up and down."""
+    """Add the `smoothed` price to series of any length and label its change, in one pass."""
 
     def weigh(block: DataFrame, series: WindowSpec) -> DataFrame:
         return _with_smoothed_weight(block, series, savgol)
 
-    trend = over_neighbours(points, keys, time, weigh, before=savgol.reach + 1, after=savgol.reach)
-    return with_direction(trend.withColumn("weight", F.negative("weight")) if invert else trend)
+    return with_direction(over_neighbours(points, keys, time, weigh, before=savgol.reach + 1, after=savgol.reach))
+
 
+def daily_trend(closes: DataFrame, savgol: SavgolFilter = DEFAULT_FILTER) -> DataFrame:
+    """The `smoothed_trend` of a single asset with one `price` per `day`."""
+    return smoothed_trend(priced(closes), savgol, keys=(), time="day")
 
-def daily_trend(closes: DataFrame, savgol: SavgolFilter = DEFAULT_FILTER, invert: bool = False) -> DataFrame:
-    """The smoothed trend of a single asset with one `price` per `day`."""
-    return smoothed_trend(closes.where(is_finite("price")), savgol, keys=(), time="day", invert=invert)
+
+def market_trends(closes: DataFrame, savgol: SavgolFilter = DEFAULT_FILTER, invert: bool = False) -> DataFrame:
+    """The `daily_trend` of every `market`; `invert` swaps up and down.
+
+    The calendar bounds a market's rows, so one window per market does, which saves the global sort.
+    """
+    trend = _with_smoothed_weight(priced(closes), Window.partitionBy("market").orderBy("day"), savgol)
+    return with_direction(trend.withColumn("weight", F.negative("weight")) if invert else trend)
 
 
 def attach_trend(rows: DataFrame, trend: DataFrame) -> DataFrame:

@@ -56,13 +56,13 @@ def big_move_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price moves on the day after each account tweets."""
     tables = Tables(spark, data_dir)
-    return signals.account_price_impact(tables.read("tweets"), tables.closes())
+    return signals.account_price_impact(tables.scan("tweets"), tables.closes())
 
 
 def tweet_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coin's price when each tweet was posted, and a day later."""
     tables = Tables(spark, data_dir)
-    return signals.tweet_prices(tables.read("tweets"), tables.read("price_quotes"))
+    return signals.tweet_prices(tables.scan("tweets"), tables.read("price_quotes"))
 
 
 def shared_link_domains(spark: SparkSession, data_dir: str) -> DataFrame:

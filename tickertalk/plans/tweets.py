@@ -34,17 +34,17 @@ def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweet-weighted volume per day, summed over all search files."""
-    return activity.daily_volume(Tables(spark, data_dir).read("tweets"))
+    return activity.daily_volume(Tables(spark, data_dir).scan("tweets"))
 
 
 def volume_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume of the years 2011 to 2014 and 2015 to 2017; other years are left out."""
-    return activity.volume_by_period(Tables(spark, data_dir).read("tweets")).where("period IS NOT NULL")
+    return activity.volume_by_period(Tables(spark, data_dir).scan("tweets")).where("period IS NOT NULL")
 
 
 def volume_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweet-weighted volume per search file and day."""
-    return activity.daily_volume(Tables(spark, data_dir).read("tweets"), by=["source_file"])
+    return activity.daily_volume(Tables(spark, data_dir).scan("tweets"), by=["source_file"])
 
 
 def tweet_archive_merge(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:

@@ -17,32 +17,35 @@ COIN = "coin"
 GOLD = "gold"
 
 PRICE_MAP_SCHEMA = "bpi map<string, string>"
-# Rows stay JSON text at first, so that one misshapen row does not cost the whole download.
-PRICE_ROWS_SCHEMA = "dataset struct<data array<string>>"
+PRICE_ROWS_SCHEMA = "dataset struct<data array<array<string>>>"
+# For a download with a misshapen row: its rows stay JSON text at first, so that the others are not lost.
+UNEVEN_ROWS_SCHEMA = "dataset struct<data array<string>>"
+GOLD_PRICE_POSITION = 6
 
 
-def price_map_entries(body: str) -> Column:
+def price_map(body: str) -> Column:
     """`[day, price]` texts of a body like `{"bpi": {"2016-03-04": 1.5}}`; null if it is not one."""
     entries = F.map_entries(json_object(body, PRICE_MAP_SCHEMA)["bpi"])
     return F.transform(entries, lambda entry: F.array(entry["key"], entry["value"]))
 
 
-def price_row_entries(body: str, price_position: int = 6) -> Column:
-    """`[day, price]` texts of a body like `{"dataset": {"data": [["2016-03-04", 1, ...]]}}`, or null."""
-    texts = json_object(body, PRICE_ROWS_SCHEMA)["dataset"]["data"]
-    rows = F.transform(texts, lambda text: F.from_json(text, "array<string>"))
-    return F.transform(rows, lambda row: F.array(F.get(row, 0), F.get(row, price_position)))
+def price_rows(body: str) -> Column:
+    """The rows, as texts, of a body like `{"dataset": {"data": [["2016-03-04", 1, ...]]}}`, or null."""
+    uneven = json_object(body, UNEVEN_ROWS_SCHEMA)["dataset"]["data"]
+    one_by_one = F.transform(uneven, lambda text: F.from_json(text, "array<string>"))
+    return F.coalesce(json_object(body, PRICE_ROWS_SCHEMA)["dataset"]["data"], one_by_one)
 
 
-def parse_downloads(downloads: DataFrame) -> Parsed:
+def parse_downloads(downloads: DataFrame, gold_position: int = GOLD_PRICE_POSITION) -> Parsed:
     """Entries of coin and gold downloads. The rest is rejected for its `asset` or its `body`."""
     asset = F.col("asset")
-    entries = F.when(asset == COIN, price_map_entries("body")).when(asset == GOLD, price_row_entries("body"))
+    entries = F.when(asset == COIN, price_map("body")).when(asset == GOLD, price_rows("body"))
     rows = downloads.withColumn("entries", evaluate_once(entries))
     reason = F.when(~asset.isin(COIN, GOLD), "asset").when(F.isnull("entries"), "body")
 
     origin = ["market", "asset", "fetched_at"]
     read = split_malformed(rows, reason, [*origin, F.explode("entries").alias("entry")], raw=downloads.columns)
-    day, price = parse_day(F.get("entry", 0)), parse_number(F.get("entry", 1))
-    good = read.good.select(*origin, evaluate_once(day).alias("day"), price.alias("price"))
+    day = evaluate_once(parse_day(F.get("entry", 0)))
+    price = parse_number(F.get("entry", F.when(asset == GOLD, gold_position).otherwise(1)))
+    good = read.good.select(*origin, day.alias("day"), price.alias("price"))
     return Parsed(good.where("day IS NOT NULL"), read.rejected)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions import evaluate_once
 from tickertalk.functions.numbers import parse_decimal
-from tickertalk.functions.records import csv_fields, csv_value
+from tickertalk.functions.records import csv_fields
 from tickertalk.functions.times import parse_day
 from tickertalk.sources import Parsed, split_malformed
 
@@ -13,8 +13,8 @@ from tickertalk.sources import Parsed, split_malformed
 def parse_index_lines(lines: DataFrame, day_position: int = 0, value_position: int = 7) -> Parsed:
     """Read `day` and `value` from each line after the header, keeping `series`, `bourse` and `line_no`."""
     rows = lines.where("line_no > 1").withColumn("fields", evaluate_once(csv_fields("line")))
-    day = parse_day(csv_value("fields", day_position))
-    value = parse_decimal(csv_value("fields", value_position))
+    day = parse_day(F.get("fields", day_position))
+    value = parse_decimal(F.get("fields", value_position))
     reason = (
         F.when(F.get("fields", max(day_position, value_position)).isNull(), "fields")
         .when(day.isNull(), "day")

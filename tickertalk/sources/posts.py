@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions import evaluate_once
 from tickertalk.functions.numbers import parse_integer
-from tickertalk.functions.records import csv_fields, csv_value, parse_boolean
+from tickertalk.functions.records import csv_fields, csv_text, parse_boolean
 from tickertalk.functions.times import parse_post_time
 from tickertalk.sources import Parsed, split_malformed
 
@@ -30,8 +30,10 @@ def parse_post_records(records: DataFrame) -> Parsed:
     is no integer, then for its `created` time. Any other unreadable value is merely null.
     """
     rows = records.where("record_no != 1").withColumn("fields", evaluate_once(csv_fields("record_text")))
-    values = {name: csv_value("fields", position) for position, name in enumerate(SANITIZED_COLUMNS)}
-    values.update({name: parse(values[name]) for name, parse in _PARSERS.items()})
+    values = {
+        name: _PARSERS.get(name, csv_text)(F.get("fields", position))
+        for position, name in enumerate(SANITIZED_COLUMNS)
+    }
 
     reason = F.when(~F.size("fields").eqNullSafe(len(values)), "fields")
     for name in _MEASURES:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertalk.filesystem import row_group_sizes
 from tickertalk.sources.lists import parse_lexicon, parse_stopwords
 
 _FILE_LINES = "file_name string, line_no bigint, line string"
@@ -34,6 +35,22 @@ SCHEMAS = {
 
 PANEL_LIST_PREFIX = "panel_"
 
+# What the tables with costly rows are spread by. For fetched items it is the id that they are grouped by
+# next, so spreading them adds no shuffle.
+SPREAD_KEYS = {
+    "tweets": ["tweet_id"],
+    "forum_posts": ["post_id"],
+    "forum_comments": ["comment_id"],
+    "tweet_lines": ["file_name", "line_no"],
+    "dated_lines": ["file_name", "line_no"],
+    "forum_threads": ["line_id"],
+    "post_records": ["file_name", "record_no"],
+    "price_files": ["file_id"],
+    "index_lines": ["series", "line_no"],
+}
+FEW_ROW_GROUPS = 4
+MIN_TASK_BYTES = 512 * 1024
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -42,9 +59,22 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def scan(self, name: str) -> DataFrame:
+        """The whole table as it is stored, for work that costs little per row."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
     def read(self, name: str) -> DataFrame:
-        """The whole table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """The whole table, for work that costs much per row.
+
+        A row group cannot be split, so a table with only a few would leave most cores idle; such a table
+        is spread over them first. Any larger one is simply scanned.
+        """
+        rows = self.scan(name)
+        groups = row_group_sizes(self.spark, self._path(name), FEW_ROW_GROUPS) if name in SPREAD_KEYS else None
+        if not groups or len(groups) > FEW_ROW_GROUPS:
+            return rows
+        tasks = min(self.spark.sparkContext.defaultParallelism, sum(groups) // MIN_TASK_BYTES)
+        return rows.repartition(tasks, *SPREAD_KEYS[name]) if tasks >= 2 * len(groups) else rows
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, present and future."""
@@ -88,3 +118,6 @@ class Tables:
     def closes(self) -> DataFrame:
         """`day` and `price`: the coin's benchmark close."""
         return self.read("coin_closes").withColumnRenamed("close_day", "day")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions import evaluate_once
 from tickertalk.functions.numbers import parse_integer
-from tickertalk.functions.records import csv_fields, csv_value
+from tickertalk.functions.records import csv_fields, csv_text
 from tickertalk.functions.times import parse_tweet_time
 from tickertalk.sources import Parsed, split_malformed
 
@@ -29,11 +29,12 @@ def parse_tweets(lines: DataFrame) -> Parsed:
     reason = F.when(~F.size("fields").eqNullSafe(len(names)), "fields")
     typed = [name for name in lines.columns if name != "line"]
     for position, name in enumerate(names):
-        present = ~F.get("fields", position).isin(*MISSING)
+        field = F.get("fields", position)
+        present = ~field.isin(*MISSING)
         if name in _PARSERS:
-            value = _PARSERS[name](csv_value("fields", position))
+            value = _PARSERS[name](field)
             reason = reason.when(present & value.isNull(), name)
         else:
-            value = F.when(present, csv_value("fields", position))
+            value = F.when(present, csv_text(field))
         typed.append(value.alias(_COLUMN_NAMES.get(name, name)))
     return split_malformed(rows, reason, typed, raw=lines.columns)
