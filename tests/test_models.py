@@ -80,8 +80,9 @@ def test_every_later_tweet_is_labelled_and_scored_however_odd(spark, odd_dir):
 
 @pytest.mark.parametrize(("targets", "probability"), [([], 0.5), ([True], 2 / 3), ([True, False], 0.5)])
 def test_without_evidence_the_classifier_gives_the_base_rate(spark, targets, probability):
-    rows = [(number, "same words", target) for number, target in enumerate(targets)] + [(8, "same", None), (9, None, None)]
-    assert_same_rows(classify(frame(spark, "id int, text string, target boolean", rows)), [(8, probability), (9, probability)])
+    rows = [(number, target, "same", 1) for number, target in enumerate(targets)]
+    words = frame(spark, "id int, target boolean, word string, n int", [*rows, (8, None, "same", 1), (9, None, None, 1)])
+    assert_same_rows(classify(words), [(8, probability), (9, probability)])
 
 
 def test_retweets_are_predicted_better_than_by_the_mean_and_without_leaks(spark, sample_dir):

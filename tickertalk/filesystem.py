@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,12 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     filesystem.create(location, False).close()
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Sorted names of the folders directly under `parent` that were marked complete."""
-    filesystem, pattern = _locate(spark, f"{parent}/*/{COMPLETE_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or ())
+def complete_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Names of the folders directly under `parent` that were marked complete, greatest first, found as needed."""
+    filesystem, pattern = _locate(spark, f"{parent}/*")
+    for entry in reversed(filesystem.globStatus(pattern) or ()):
+        if entry.isDirectory() and filesystem.exists(entry.getPath().suffix(f"/{COMPLETE_MARKER}")):
+            yield entry.getPath().getName()
 
 
 def row_group_sizes(spark: SparkSession, table: str, max_files: int) -> list[int] | None:

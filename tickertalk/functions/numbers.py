@@ -42,20 +42,19 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def varies(value: ColumnOrName, frame: WindowSpec | None = None) -> Column:
-    """Whether the group, or the window frame, holds two different values."""
-    return _within(F.min(value), frame) < _within(F.max(value), frame)
+def varies(value: ColumnOrName) -> Column:
+    """Whether the group holds two different values. A variance merged from several tasks cannot tell exactly."""
+    return F.min(value) < F.max(value)
 
 
-def pearson(x: ColumnOrName, y: ColumnOrName, frame: WindowSpec | None = None) -> Column:
-    """Correlation over the group or frame, null if either side is constant.
+def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """The group's correlation, null if either side is constant; Spark's `corr` then fails in ANSI mode.
 
-    `x` and `y` must be null in the same rows. Spark's own `corr` fails on a constant side in ANSI mode.
+    `x` and `y` must be null in the same rows.
     """
-    spread = _within(F.stddev_pop(x), frame) * _within(F.stddev_pop(y), frame)
-    correlation = F.try_divide(_within(F.covar_pop(x, y), frame), spread)
-    return F.when(varies(x, frame) & varies(y, frame), correlation)
+    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
-def _within(aggregate: Column, frame: WindowSpec | None) -> Column:
-    return aggregate if frame is None else aggregate.over(frame)
+def pearson_over(x: ColumnOrName, y: ColumnOrName, frame: WindowSpec) -> Column:
+    """`pearson` over a window frame. A frame is summed up in one go, so a constant side has no spread at all."""
+    return F.try_divide(F.covar_pop(x, y).over(frame), F.stddev_pop(x).over(frame) * F.stddev_pop(y).over(frame))

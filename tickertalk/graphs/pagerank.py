@@ -29,23 +29,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    distinct = materialize(links.selectExpr("src", "nullif(dst, src) AS dst").distinct())
-    proper = distinct.where("dst IS NOT NULL")
-    nodes = materialize(
-        sum_by(
-            ["node"],
-            distinct.selectExpr("src AS node", "int(dst IS NOT NULL) AS out_degree"),
-            proper.selectExpr("dst AS node", "1 AS in_degree"),
-        )
-    )
-    weighted = lookup_join(proper, nodes.selectExpr("node AS src", "out_degree"), "src")
-    # A loop of weight 0 at every node carries its earlier terms along, so that each step reads its input once.
-    edges = Edges(
-        weighted.selectExpr("src", "dst", f"{damping}D / out_degree AS weight").unionByName(
-            nodes.selectExpr("node AS src", "node AS dst", "0D AS weight")
-        )
-    )
-
+    nodes, edges = _numbered_graph(links, damping)
     state = nodes.selectExpr("node", "0D AS x", "1D AS t0")
     extrapolate = True
     while True:
@@ -59,7 +43,24 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
         error, mass = state.agg(F.max(F.abs("t0")), F.sum("x")).first()
         if not error or 2 * error <= tolerance:
             ranks = state.select("node", (F.col("x") / mass).alias("pagerank"))
-            return nodes.select("node", "in_degree").join(ranks, "node")
+            return nodes.join(ranks, "node").selectExpr("name AS node", "in_degree", "pagerank")
+
+
+def _numbered_graph(links: DataFrame, damping: float) -> tuple[DataFrame, Edges]:
+    """The nodes, numbered because numbers sort and shuffle faster than names, and the weighted edges of A."""
+    distinct = materialize(links.selectExpr("src", "nullif(dst, src) AS dst").distinct())
+    degrees = sum_by(
+        ["name"],
+        distinct.selectExpr("src AS name", "int(dst IS NOT NULL) AS out_degree"),
+        distinct.where("dst IS NOT NULL").selectExpr("dst AS name", "1 AS in_degree"),
+    )
+    nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()))
+    sourced = lookup_join(distinct, nodes.selectExpr("name AS src", "node AS src_node", "out_degree"), "src")
+    weighted = lookup_join(sourced, nodes.selectExpr("name AS dst", "node"), "dst").selectExpr(
+        "src_node AS src", "node AS dst", f"{damping}D / out_degree AS weight"
+    )
+    # A loop of weight 0 at every node carries its earlier terms along, so that each step reads its input once.
+    return nodes, Edges(weighted.unionByName(nodes.selectExpr("node AS src", "node AS dst", "0D AS weight")))
 
 
 def _apply_repeatedly(edges: Edges, state: DataFrame) -> tuple[DataFrame, np.ndarray]:

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertalk.functions.text import remove_hashtags
+from tickertalk.functions.text import normalized_words, remove_hashtags
 from tickertalk.functions.times import day_of
 from tickertalk.models.word_odds import classify
 from tickertalk.operators.joins import join_by_day
 from tickertalk.operators.sentiment import message_sentiment
 from tickertalk.operators.series import priced
+from tickertalk.workspace import materialize
 
 # Probabilities that agree in this many decimals rank as ties, which bounds the rows behind a ROC curve.
 ROC_DECIMALS = 6
@@ -24,9 +25,11 @@ def price_direction(dated: DataFrame, closes: DataFrame, test_from: date) -> tup
     today = priced(closes)
     outcomes = join_by_day(today, today.selectExpr("day - 1 AS day", "price AS next_price"))
     examples = join_by_day(dated, outcomes.selectExpr("day", "next_price > price AS rose"))
-    documents = examples.withColumn("target", F.when(F.col("day") < test_from, F.col("rose")))
-    base_rate = documents.select("day", "target").distinct().selectExpr("coalesce(avg(int(target)), 0.5D)").first()[0]
-    return classify(documents), base_rate
+    uses = examples.select("day", "rose", F.explode_outer(normalized_words("text")).alias("word"))
+    counts = materialize(uses.groupBy("day", "rose", "word").agg(F.count("*").alias("n")))
+    words = counts.withColumn("target", F.when(F.col("day") < test_from, F.col("rose")))
+    base_rate = words.select("day", "target").distinct().selectExpr("coalesce(avg(int(target)), 0.5D)").first()[0]
+    return classify(words), base_rate
 
 
 def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame, test_from: date) -> DataFrame:
@@ -38,8 +41,10 @@ def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame, test_from: date) -> D
     rated = message_sentiment(tweets, lexicon, day, text, unmatched=True).where("day IS NOT NULL")
     labelled = rated.withColumn("label", F.expr("nullif(int(sign(sentiment)), 0)"))
     training = F.col("day") < test_from
+    target, words = F.when(training, F.col("label") > 0), F.array_distinct(normalized_words("text"))
     usable = labelled.where(~training | F.isnotnull("label"))
-    return classify(usable.select("tweet_id", "label", "text", F.when(training, F.col("label") > 0).alias("target")))
+    documents = materialize(usable.select("tweet_id", "label", target.alias("target"), words.alias("words")))
+    return classify(documents.selectExpr("tweet_id", "label", "target", "explode_outer(words) AS word", "1 AS n"))
 
 
 def quality(predictions: DataFrame, outcome: str, constant: float) -> DataFrame:

@@ -11,7 +11,7 @@ from tickertalk.functions.text import HASHTAG, LINK_SCHEME, MENTION
 from tickertalk.functions.times import day_of
 from tickertalk.operators.fetches import latest_fetch
 from tickertalk.operators.joins import lookup_join
-from tickertalk.workspace import materialize_and_measure
+from tickertalk.workspace import materialize, materialize_and_measure
 
 # An account's mean is pulled towards the overall mean by this many imagined tweets.
 ACCOUNT_SHRINKAGE = 2
@@ -33,7 +33,9 @@ def predict_retweets(tweets: DataFrame, test_from: date) -> DataFrame:
         return examples.selectExpr("tweet_id", "actual", "0D AS predicted")
 
     centred = examples.withColumn("excess", F.when(F.col("training"), F.col("actual") - overall["mean"]))
-    accounts = centred.groupBy("username").agg(F.count("excess").alias("seen"), F.sum("excess").alias("summed"))
+    accounts = materialize(
+        centred.groupBy("username").agg(F.count("excess").alias("seen"), F.sum("excess").alias("summed"))
+    )
     others = "seen - int(training)"
     account_mean = f"(zeroifnull(summed) - zeroifnull(excess)) / ({others} + {ACCOUNT_SHRINKAGE})"
     features = array_to_vector(F.expr(f"content || array({account_mean}, log1p({others}))"))

@@ -67,7 +67,8 @@ def propose_slang(
 
 def _passages(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per passage, its distinct lexicon words as `anchors`, their summed `tone`, and its `others`."""
-    texts = messages.select("text").distinct().select(F.xxhash64("text").alias("id"), normalized_words("text").alias("all"))
+    distinct = messages.select(F.unhex(F.md5("text")).alias("id"), "text").dropDuplicates(["id"])
+    texts = distinct.select("id", normalized_words("text").alias("all"))
     words = (
         texts.selectExpr("*", f"explode(sequence(1, greatest(size(all), 1), {PASSAGE_WORDS})) AS start")
         .withColumn("word", F.explode(F.slice("all", "start", PASSAGE_WORDS)))

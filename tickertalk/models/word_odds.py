@@ -1,7 +1,7 @@
 """A calibrated naive Bayes text classifier made of aggregates and joins.
 
-The model is a table with one row per word, so the vocabulary needs no limit, and a document may
-consist of any number of rows, such as all lines of a day, without ever being gathered into a vector.
+The model is a table with one row per word, so the vocabulary needs no limit, and a document of any
+size, such as all text of a day, is never gathered into one vector.
 """
 
 import math
@@ -10,25 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.functions.numbers import total
-from tickertalk.functions.text import normalized_words
 from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import materialize_and_measure
 
 
-def classify(documents: DataFrame, shrinkage: float = 20.0) -> DataFrame:
+def classify(words: DataFrame, shrinkage: float = 20.0) -> DataFrame:
     """Learn from the documents with a boolean `target`, and give each of the others the `probability` of true.
 
-    A document is all rows that agree in every column but `text`. A word's evidence is the log odds of
-    its uses, pulled towards neutral by `shrinkage` imagined uses. Each training document is scored with
-    its own uses taken out of the model, so the step from scores to probabilities is fitted on scores
-    as good as unseen.
+    `words` has one row per document and `word`, with its count `n`; all other columns identify the
+    document, and one without words has a null word. A word's evidence is the log odds of its uses, pulled
+    towards neutral by `shrinkage` imagined uses. Each training document is scored with its own uses taken
+    out of the model, so the step from scores to probabilities is fitted on scores as good as unseen.
     """
-    identity = [name for name in documents.columns if name != "text"]
-    words = documents.select(*identity, F.explode_outer(normalized_words("text")).alias("word"))
+    identity = [name for name in words.columns if name not in ("word", "n")]
     model, uses = materialize_and_measure(
         words.where("target IS NOT NULL AND word IS NOT NULL")
         .groupBy("word")
-        .agg(F.expr("count_if(target) AS yes"), F.expr("count_if(NOT target) AS no")),
+        .agg(F.expr("sum(if(target, n, 0)) AS yes"), F.expr("sum(if(target, 0, n)) AS no")),
         yes=total("yes"),
         no=total("no"),
     )
@@ -37,7 +35,7 @@ def classify(documents: DataFrame, shrinkage: float = 20.0) -> DataFrame:
         log1p((yes - if(target, n, 0)) / {shrinkage * share}D)
         - log1p((no - if(NOT target, n, 0)) / {shrinkage * (1 - share)}D)"""
     scores, classes = materialize_and_measure(
-        lookup_join(words.groupBy(*identity, "word").agg(F.count("*").alias("n")), model, "word", "left")
+        lookup_join(words, model, "word", "left")
         .groupBy(*identity)
         .agg(F.expr(f"coalesce(sum(n * ({evidence})) / sqrt(sum(n)), 0D) AS score")),
         **_moments("yes", "target"),

@@ -6,7 +6,7 @@ All inputs have at most one `price` per series and `day`, so the calendar bounds
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertalk.functions.numbers import pearson, varies
+from tickertalk.functions.numbers import pearson, pearson_over, varies
 from tickertalk.operators.joins import join_by_day
 from tickertalk.operators.series import priced
 
@@ -42,7 +42,7 @@ def loss_overlap(pairs: DataFrame) -> DataFrame:
 def rolling_correlation(pairs: DataFrame, size: int = 30) -> DataFrame:
     """The correlation of each series' last `size` `paired_returns`, on every day that has that many."""
     series = Window.partitionBy("series").orderBy("day")
-    correlation = pearson("own", "benchmark", series.rowsBetween(1 - size, 0))
+    correlation = pearson_over("own", "benchmark", series.rowsBetween(1 - size, 0))
     rolled = pairs.withColumns({"correlation": correlation, "seen": F.row_number().over(series)})
     return rolled.where(F.col("seen") >= size).select("series", "day", "correlation")
 

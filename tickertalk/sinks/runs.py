@@ -58,7 +58,7 @@ class Run:
 
 def latest_run(spark: SparkSession, output: str) -> str:
     """The folder of the newest complete run under `output`."""
-    runs = complete_folders(spark, output)
-    if not runs:
+    newest = next(complete_folders(spark, output), None)
+    if newest is None:
         raise FileNotFoundError(f"no complete run under {output}")
-    return f"{output}/{runs[-1]}"
+    return f"{output}/{newest}"

@@ -1,7 +1,5 @@
 """Live tables over arriving forum posts and comments."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +8,27 @@ from tickertalk.operators import sessions
 from tickertalk.operators.engagement import MEASURES
 from tickertalk.operators.harvest import DEFAULT_HARVEST
 from tickertalk.operators.joins import lookup_join
+from tickertalk.operators.totals import union_sources
 from tickertalk.sinks.merged_table import MergedTable
 from tickertalk.sources.threads import POST_COLUMNS, THREAD_KEY, parse_threads
-from tickertalk.streaming.runtime import LiveTable, Target, merge_batch
+from tickertalk.streaming.runtime import LiveTable, Target, keep_revised
 from tickertalk.streaming.totals import first_sightings, keep_totals, keep_totals_of_latest, retracted, totals_table
 
+COPY_SALTS = 1024
+EARLY_COMMENTS_SCHEMA = "post_id string, comment_id string, sub string, delay_seconds bigint"
+# A session is stored with 1 copy and withdrawn with -1.
+SESSIONS_SCHEMA = "author string, first_created bigint, last_created bigint, comments bigint, threads bigint, copies bigint"
+SESSION_COLUMNS = ["author", "first_created", "last_created", "comments", "threads"]
+
 
 def ingest_posts(lines: DataFrame, target: Target) -> LiveTable:
-    """Append the post of each exported thread to `posts` once, and each unreadable line to `rejected`."""
+    """Append the post of each exported thread to `posts` once, and each unreadable line to `rejected`.
+
+    Copies are thinned out under a salt first, so a thread caught in a retry loop is not one task's work.
+    """
     threads = parse_threads(lines)
-    posts = threads.good.select(*POST_COLUMNS).dropDuplicates(THREAD_KEY)
+    salted = threads.good.select(*POST_COLUMNS, F.pmod(F.spark_partition_id(), F.lit(COPY_SALTS)).alias("salt"))
+    posts = salted.dropDuplicates([*THREAD_KEY, "salt"]).drop("salt").dropDuplicates(THREAD_KEY)
     queries = [target.append("posts", posts), target.append("rejected", threads.rejected)]
     return LiveTable(queries, lambda: lines.sparkSession.read.schema(posts.schema).parquet(f"{target.folder}/posts"))
 
@@ -43,34 +52,21 @@ def author_stats(posts: DataFrame, target: Target) -> LiveTable:
     return keep_totals_of_latest(fetches, "post_id", ["author"], target)
 
 
-def early_comments(
-    posts: DataFrame, comments: DataFrame, target: Target, within: int = 3600, salts: int = 4
-) -> LiveTable:
-    """The comments written at most `within` seconds after their post, whichever of the two arrives first.
+def early_comments(posts: DataFrame, comments: DataFrame, target: Target, within: int = 3600) -> LiveTable:
+    """The comments written at most `within` seconds after their post, whichever of the two arrives first."""
+    events = union_sources(posts.select("post_id", "created", "sub"), comments.select("post_id", "created", "comment_id"))
 
-    The join key holds a period of time and a salt besides the post. A pinned thread's comments are thus
-    spread over the cluster by their time, and a burst within one period over `salts` tasks.
-    """
-    period = slice_start("created", 0, within)
-    opened = (
-        posts.select("post_id", "sub", "created")
-        .dropDuplicates()
-        .withColumn("period", F.explode(F.array(period, period + within)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .withColumnRenamed("created", "post_created")
-    )
-    written = (
-        comments.select("post_id", "comment_id", "created")
-        .dropDuplicates()
-        .withColumns({"period": period, "salt": F.pmod(F.hash("comment_id"), F.lit(salts))})
-    )
-    matches = (
-        opened.join(written, ["post_id", "period", "salt"])
-        .selectExpr("post_id", "comment_id", "sub", "created - post_created AS delay_seconds")
-        .where(F.col("delay_seconds").between(0, within))
-    )
-    table = MergedTable(posts.sparkSession, f"{target.folder}/matches", matches.schema, DataFrame.distinct)
-    return LiveTable([target.for_each_batch("matches", matches, partial(merge_batch, table), "append")], table.read)
+    def matches(post_events: DataFrame, comment_events: DataFrame) -> DataFrame:
+        opened = post_events.where("comment_id IS NULL").selectExpr("post_id", "sub", "created AS post_created")
+        answers = comment_events.where("comment_id IS NOT NULL").drop("sub")
+        delays = lookup_join(answers, opened, "post_id").withColumn("delay_seconds", F.expr("created - post_created"))
+        return delays.where(F.col("delay_seconds").between(0, within)).select("post_id", "comment_id", "sub", "delay_seconds")
+
+    def new_matches(arrived: DataFrame, earlier: DataFrame, _: int) -> DataFrame:
+        return matches(arrived, earlier.unionByName(arrived)).unionByName(matches(earlier, arrived))
+
+    table = MergedTable(posts.sparkSession, f"{target.folder}/matches", EARLY_COMMENTS_SCHEMA, DataFrame.distinct)
+    return keep_revised(events, DataFrame.distinct, table, new_matches, target)
 
 
 def author_sessions(comments: DataFrame, target: Target, gap: int = sessions.QUIET_SECONDS) -> LiveTable:
@@ -80,35 +76,22 @@ def author_sessions(comments: DataFrame, target: Target, gap: int = sessions.QUI
     sessions of just that stretch of time anew.
     """
     events = comments.where("author IS NOT NULL").select("author", "created", "comment_id", "post_id")
-    seen = MergedTable(comments.sparkSession, f"{target.folder}/comments", events.schema, DataFrame.distinct)
-
-    def sessions_of(rows: DataFrame) -> DataFrame:
-        return sessions.author_sessions(rows, gap).withColumn("copies", F.lit(1))
-
-    layout = sessions_of(seen.changes(before=0))
-    columns = layout.drop("copies").columns
-    table = totals_table(f"{target.folder}/sessions", layout, columns)
-
-    def revise(batch: DataFrame, number: int) -> None:
-        arrived = batch.distinct().persist()
-        try:
-            new_spans = _spans(arrived, "created", "created")
-            in_reach = f"last_created >= span_from - {gap} AND first_created <= span_to + {gap}"
-            stored = lookup_join(table.changes(before=number), new_spans, "author").where(in_reach)
-            withdrawn = table.combine(stored.drop("span_from", "span_to"))
-
-            old_spans = withdrawn.selectExpr("author", "first_created AS span_from", "last_created AS span_to")
-            spans = _spans(new_spans.unionByName(old_spans), "span_from", "span_to")
-            earlier = lookup_join(seen.changes(before=number), spans, "author")
-            nearby = earlier.where("created BETWEEN span_from AND span_to").select(*events.columns)
-
-            rebuilt = sessions_of(nearby.unionByName(arrived))
-            table.merge(table.combine(rebuilt.unionByName(retracted(withdrawn, columns))), number)
-            seen.merge(arrived, number)
-        finally:
-            arrived.unpersist()
-
-    return LiveTable([target.for_each_batch("sessions", events, revise)], lambda: table.read().drop("copies"))
+    table = totals_table(comments.sparkSession, f"{target.folder}/sessions", SESSIONS_SCHEMA, SESSION_COLUMNS)
+
+    def rebuild(arrived: DataFrame, earlier: DataFrame, number: int) -> DataFrame:
+        new_spans = _spans(arrived, "created", "created")
+        in_reach = f"last_created >= span_from - {gap} AND first_created <= span_to + {gap}"
+        stored = lookup_join(table.changes(before=number), new_spans, "author").where(in_reach)
+        withdrawn = table.combine(stored.drop("span_from", "span_to"))
+
+        old_spans = withdrawn.selectExpr("author", "first_created AS span_from", "last_created AS span_to")
+        spans = _spans(new_spans.unionByName(old_spans), "span_from", "span_to")
+        nearby = lookup_join(earlier, spans, "author").where("created BETWEEN span_from AND span_to")
+        rebuilt = sessions.author_sessions(nearby.select(*events.columns).unionByName(arrived), gap)
+        return rebuilt.selectExpr("*", "1L AS copies").unionByName(retracted(withdrawn, SESSION_COLUMNS))
+
+    live = keep_revised(events, DataFrame.distinct, table, rebuild, target)
+    return LiveTable(live.queries, lambda: live.read().drop("copies"))
 
 
 def _spans(rows: DataFrame, first: str, last: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.ordering import with_previous
 from tickertalk.operators.series import priced
 from tickertalk.sinks.merged_table import MergedTable
-from tickertalk.streaming.runtime import LiveTable, Target
+from tickertalk.streaming.runtime import LiveTable, Target, keep_revised
 
 POINT = ["series", "quoted_at", "price"]
 # A row without a direction withdraws the move that an earlier batch stored for its point.
@@ -24,31 +24,20 @@ def price_moves(quotes: DataFrame, target: Target, threshold: float = 0.05) -> L
     A late quote becomes the new predecessor of a stored point, so a batch judges its own points and
     those that follow them directly.
     """
-    points = priced(quotes, positive=True).select(*POINT)
-    history = MergedTable(quotes.sparkSession, f"{target.folder}/points", points.schema, DataFrame.distinct)
-    moves = MergedTable(quotes.sparkSession, f"{target.folder}/moves", MOVES_SCHEMA, _standing_moves)
-    direction = f"""
-        if(abs(price - previous.price) > {threshold}D * previous.price, if(price > previous.price, 'up', 'down'), NULL)"""
+    price, previous = F.col("price"), F.col("previous.price")
+    direction = F.when(F.abs(price - previous) > threshold * previous, F.when(price > previous, "up").otherwise("down"))
 
-    def revise(batch: DataFrame, number: int) -> None:
-        arrived = batch.distinct().persist()
-        try:
-            around = _neighbourhood(history.changes(before=number), arrived)
-            compared = with_previous(around, ["series"], "quoted_at", previous=F.struct("quoted_at", "price", "new"))
-            judged = compared.where("new OR previous.new").withColumn("direction", F.expr(direction))
-            changes = judged.where("stored OR direction IS NOT NULL").selectExpr(
-                *POINT,
-                "previous.quoted_at AS previous_at",
-                "previous.price AS previous_price",
-                "direction",
-                f"{number}L AS batch",
-            )
-            moves.merge(changes, number)
-            history.merge(arrived, number)
-        finally:
-            arrived.unpersist()
+    def judge(arrived: DataFrame, earlier: DataFrame, number: int) -> DataFrame:
+        around = _neighbourhood(earlier, arrived)
+        compared = with_previous(around, ["series"], "quoted_at", previous=F.struct("quoted_at", "price", "new"))
+        judged = compared.where("new OR previous.new").withColumn("direction", direction)
+        return judged.where("stored OR direction IS NOT NULL").selectExpr(
+            *POINT, "previous.quoted_at AS previous_at", "previous.price AS previous_price", "direction", f"{number}L AS batch"
+        )
 
-    return LiveTable([target.for_each_batch("moves", points, revise)], lambda: moves.read().drop("batch"))
+    moves = MergedTable(quotes.sparkSession, f"{target.folder}/moves", MOVES_SCHEMA, _standing_moves)
+    live = keep_revised(priced(quotes, positive=True).select(*POINT), DataFrame.distinct, moves, judge, target)
+    return LiveTable(live.queries, lambda: live.read().drop("batch"))
 
 
 def _neighbourhood(stored: DataFrame, arrived: DataFrame) -> DataFrame:

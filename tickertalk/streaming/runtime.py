@@ -41,11 +41,9 @@ class Target:
         writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
         return self._start(rows.sparkSession, writer, name)
 
-    def for_each_batch(
-        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "update"
-    ) -> StreamingQuery:
+    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start handing each batch and its number to `apply`, which sees a batch again if it failed."""
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(apply), name)
+        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply), "batches")
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -60,12 +58,6 @@ class Target:
                 spark.conf.unset(key)
 
 
-def merge_batch(table: MergedTable, changes: DataFrame, number: int) -> None:
-    """Merge a batch's changes once. A replayed batch is still computed, so that the state behind it is committed."""
-    if not table.merge(changes, number):
-        changes.write.format("noop").mode("append").save()
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """Running streams, and a way to `read` the table that they keep, at any time."""
@@ -87,3 +79,29 @@ class LiveTable:
         """Stop the streams. They resume from their recorded progress when started again."""
         for query in self.queries:
             query.stop()
+
+
+def keep_revised(
+    stream: DataFrame,
+    condense: Callable[[DataFrame], DataFrame],
+    result: MergedTable,
+    revise: Callable[[DataFrame, DataFrame, int], DataFrame],
+    target: Target,
+) -> LiveTable:
+    """Keep a result in which new rows can overturn what earlier rows gave.
+
+    The stream's rows are remembered, reduced by `condense`, in the table `seen`. For each batch,
+    `revise(arrived, earlier, number)` gives the changes to `result`. It should narrow `earlier` to what the
+    arrived rows touch before anything else, so that the history is scanned but not shuffled.
+    """
+    seen = MergedTable(stream.sparkSession, f"{target.folder}/seen", stream.schema, condense)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        arrived = condense(batch).persist()
+        try:
+            seen.merge(arrived, number)
+            result.merge(revise(arrived, seen.changes(before=number), number), number)
+        finally:
+            arrived.unpersist()
+
+    return LiveTable([target.for_each_batch(stream, apply)], result.read)

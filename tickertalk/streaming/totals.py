@@ -2,24 +2,25 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickertalk.operators.fetches import keep_latest
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import sum_by
 from tickertalk.sinks.merged_table import MergedTable
-from tickertalk.streaming.runtime import LiveTable, Target, merge_batch
+from tickertalk.streaming.runtime import LiveTable, Target, keep_revised
 
 
-def totals_table(path: str, like: DataFrame, keys: Sequence[str]) -> MergedTable:
-    """Sums per key, with the columns of `like`. A key is gone once all its sums are back at 0."""
+def totals_table(spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> MergedTable:
+    """Sums of 64-bit amounts per key. A key is gone once all its sums are back at 0."""
+    return MergedTable(spark, path, schema, lambda amounts: net_amounts(amounts, keys))
 
-    def add_up(amounts: DataFrame) -> DataFrame:
-        remains = " OR ".join(f"`{name}` != 0" for name in amounts.columns if name not in keys)
-        return sum_by(keys, amounts).where(remains)
 
-    return MergedTable(like.sparkSession, path, add_up(like).schema, add_up)
+def net_amounts(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums per key, where they do not all cancel out."""
+    return sum_by(keys, amounts).where(" OR ".join(f"`{name}` != 0" for name in amounts.columns if name not in keys))
 
 
 def retracted(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,12 +43,14 @@ def keep_totals(
 ) -> LiveTable:
     """Keep the sums of `amounts(batch)`, which has one row per key, over all batches."""
     no_rows = stream.sparkSession.createDataFrame([], stream.schema)
-    totals = totals_table(f"{target.folder}/totals", amounts(no_rows), keys)
+    totals = totals_table(stream.sparkSession, f"{target.folder}/totals", amounts(no_rows).schema, keys)
 
     def add(batch: DataFrame, number: int) -> None:
-        merge_batch(totals, amounts(batch), number)
+        if not totals.merge(amounts(batch), number):
+            # A replayed batch must still be computed, so that the state behind it is committed.
+            batch.write.format("noop").mode("append").save()
 
-    return LiveTable([target.for_each_batch("totals", stream, add)], totals.read)
+    return LiveTable([target.for_each_batch(stream, add)], totals.read)
 
 
 def keep_totals_of_latest(fetches: DataFrame, item: str, keys: Sequence[str], target: Target) -> LiveTable:
@@ -60,17 +63,10 @@ def keep_totals_of_latest(fetches: DataFrame, item: str, keys: Sequence[str], ta
     def latest(rows: DataFrame) -> DataFrame:
         return keep_latest(rows, [item], "fetched_at")
 
-    items = MergedTable(fetches.sparkSession, f"{target.folder}/items", fetches.schema, latest)
-    totals = totals_table(f"{target.folder}/totals", fetches.drop(item, "fetched_at"), keys)
+    def differences(arrived: DataFrame, earlier: DataFrame, _: int) -> DataFrame:
+        before = latest(lookup_join(earlier, arrived.select(item), item, "left_semi"))
+        old, new = (rows.drop(item, "fetched_at") for rows in (before, latest(before.unionByName(arrived))))
+        return net_amounts(new.unionByName(retracted(old, keys)), keys)
 
-    def revise(batch: DataFrame, number: int) -> None:
-        arrived = latest(batch).persist()
-        try:
-            before = latest(lookup_join(items.changes(before=number), arrived.select(item), item, "left_semi"))
-            old, new = (rows.drop(item, "fetched_at") for rows in (before, latest(before.unionByName(arrived))))
-            totals.merge(totals.combine(new.unionByName(retracted(old, keys))), number)
-            items.merge(arrived, number)
-        finally:
-            arrived.unpersist()
-
-    return LiveTable([target.for_each_batch("totals", fetches, revise)], totals.read)
+    totals = totals_table(fetches.sparkSession, f"{target.folder}/totals", fetches.drop(item, "fetched_at").schema, keys)
+    return keep_revised(fetches, latest, totals, differences, target)
