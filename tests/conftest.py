@@ -5,7 +5,7 @@ import pytest
 
 from tests import odd_tables
 from tests.support import add_file
-from tickertalk.operators import ordering
+from tickertalk.operators import ordering, tag_sets
 from tickertalk.session import build_session
 from tickertalk.sources.tables import SCHEMAS
 
@@ -69,6 +69,7 @@ def configure(spark):
 
 @pytest.fixture
 def fragmented(configure, monkeypatch):
-    """Make small data behave like large data: many partitions, tiny blocks and no automatic broadcasts."""
+    """Make small data behave like large data: many partitions and blocks, long tag sets, no broadcasts."""
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(tag_sets, "SHORT_SET", 3)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

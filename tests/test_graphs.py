@@ -15,6 +15,7 @@ from tickertalk.graphs.communities import hashtag_communities
 from tickertalk.graphs.components import connected_components
 from tickertalk.graphs.forests import find_roots, subtree_sums
 from tickertalk.graphs.pagerank import pagerank
+from tickertalk.operators import tag_sets
 from tickertalk.plans import networks
 from tickertalk.plans.sql import statement
 
@@ -82,8 +83,9 @@ def test_pagerank_on_a_chain_into_a_hub_with_loops_and_loners(spark, monkeypatch
     assert_same_rows(pagerank(frame(spark, "src int, dst int", links)), solved_pagerank(links), tolerance=1e-8)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_polarity_spreads_as_ten_simultaneous_means(spark, request, tables):
+@pytest.mark.parametrize(("tables", "short_set"), [("sample_dir", 32), ("sample_dir", 3), ("odd_dir", 2)])
+def test_polarity_spreads_as_ten_simultaneous_means(spark, request, monkeypatch, tables, short_set):
+    monkeypatch.setattr(tag_sets, "SHORT_SET", short_set)
     folder = request.getfixturevalue(tables)
     lexicon = dict(sql_rows(statement("shared/lexicon"), folder))
     tagged = defaultdict(set)

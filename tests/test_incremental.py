@@ -146,7 +146,8 @@ def test_a_merged_table_takes_snapshots_and_refuses_to_go_back(spark, tmp_path):
 
     assert all("snapshot" in path for path in numbers.read().inputFiles())
     assert_same_rows(numbers.changes(before=4).distinct(), zip(range(4)))
-    assert sorted(int(Path(folder).name.partition("-")[0]) for folder in numbers.superseded_folders()) == [0, 1]
+    superseded = [Path(folder).name.split("-") for folder in sorted(numbers.superseded_folders())]
+    assert [(int(version), kind) for version, kind, _ in superseded] == [(0, "changes"), (1, "changes"), (2, "changes")]
     assert not numbers.merge(frame(spark, "n int", [(99,)]), 4)
     with pytest.raises(ValueError, match="progress"):
         numbers.merge(frame(spark, "n int", [(99,)]), 0)

@@ -85,7 +85,7 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
 
 
 def test_pairs_of_very_long_tweets_are_whole(spark):
-    sets = [range(200), range(50, 260), range(50, 260), range(0, 400, 3), (1, 2), (2, 399)]
+    sets = [range(200), range(50, 260), range(50, 260), range(0, 400, 3), (1, 2), (2, 399), (2, 60), (3, 399)]
     tagged = [sorted(f"#t{number}" for number in numbers) for numbers in sets]
     expected = Counter(pair for tags in tagged for pair in combinations(tags, 2))
     found = hashtags.hashtag_pairs(tweets(spark, map(" ".join, tagged))).drop("lift")

@@ -1,8 +1,10 @@
 """All file contents here, the deliberately corrupted ones included, are made up for the tests."""
 
+import csv
 import gzip
 import json
 import os
+import random
 from datetime import date, datetime
 
 import pytest
@@ -47,6 +49,16 @@ def test_csv_records_span_lines_and_splits(spark, tmp_path):
     assert [row.record_no for row in found[:4]] == [1, 2, 3, 8]
 
 
+@pytest.mark.usefixtures("tiny_splits", "fragmented")
+def test_stray_quotes_cut_records_where_a_sequential_reader_does(spark, tmp_path):
+    text = "".join(random.Random(6).choices('aaa,,""\n\n', k=3000)) + "\n"
+    reader = csv.reader(text.splitlines(keepends=True))
+    last_lines = [reader.line_num for _ in reader]
+    found = files.read_csv_records(spark, write_text(tmp_path / "noise.csv", text)).orderBy("record_no").collect()
+    assert [row.record_no for row in found] == [last + 1 for last in [0, *last_lines[:-1]]]
+    assert "".join(f"{row.record_text}\n" for row in found) == text
+
+
 def test_paths_say_what_a_download_or_an_index_is(spark, tmp_path):
     download = write_text(tmp_path / "prices/a b+c/coin/1.json", '{"bpi":\n{"2020-01-02": 2}}')
     os.utime(download, (0, 1_425_781_800.25))

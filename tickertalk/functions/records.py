@@ -37,6 +37,11 @@ def csv_text(field: ColumnOrName) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
+def ends_inside_quotes(line: ColumnOrName) -> Column:
+    """Whether a line leaves a quoted field open. A quote only opens a field at its start."""
+    return F.rlike(line, F.lit(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'))
+
+
 def json_object(text: ColumnOrName, schema: str) -> Column:
     """The attributes that `schema` declares, or null unless the whole text is one valid JSON object.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions.numbers import total
 from tickertalk.graphs.edges import Edges, both_ways, renamed
-from tickertalk.operators.hashtags import co_occurrences, tag_sets, tag_use
 from tickertalk.operators.joins import lookup_join
+from tickertalk.operators.tag_sets import TagSets
 from tickertalk.operators.totals import sum_by
 from tickertalk.workspace import materialize, materialize_and_measure
 
@@ -24,15 +24,17 @@ def hashtag_communities(tweets: DataFrame, resolution: float = 1.25) -> DataFram
     together. It is kept out of them, and heads the tags that appear with general tags only. A higher
     `resolution` gives smaller themes.
     """
-    sets, _ = tag_sets(tweets)
-    links = materialize(both_ways(co_occurrences(sets)))
+    sets = TagSets.of(tweets)
+    # A long set is a node of its own, linked to each of its tags, instead of linking them all in pairs.
+    stars = sets.long_members().toDF("a", "b", "n")
+    links = materialize(both_ways(sets.short_pairs().unionByName(stars)))
     general = _general_tags(links)
     specific = links.where(~F.col("src").isin(general))
     to_general = F.col("dst").isin(general)
 
     themes = find_communities(specific.where(~to_general), resolution).toDF("tag", "theme")
     heads = specific.where(to_general).groupBy(F.col("src").alias("tag")).agg(F.expr("max(struct(n, dst)).dst AS head"))
-    tags = tag_use(sets).join(themes, "tag", "left").join(heads, "tag", "left")
+    tags = sets.use().join(themes, "tag", "left").join(heads, "tag", "left")
     grouped = materialize(tags.selectExpr("tag AS hashtag", "tweets", "coalesce(theme, head, tag) AS group"))
     groups = grouped.groupBy("group").agg(
         F.expr("min(struct(-tweets, hashtag)).hashtag AS community"), F.expr("count(*) AS members")

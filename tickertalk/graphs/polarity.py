@@ -1,11 +1,12 @@
 """Sentiment for hashtags outside the lexicon, by label propagation (Zhu and Ghahramani 2002)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertalk.graphs.edges import Edges, both_ways
-from tickertalk.operators.hashtags import co_occurrences, tag_sets, tag_use
+from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.sentiment import match_lexicon
+from tickertalk.operators.tag_sets import TagSets
 from tickertalk.workspace import materialize
 
 STEPS_PER_CHECKPOINT = 10
@@ -20,17 +21,32 @@ def spread_polarity(tweets: DataFrame, lexicon: DataFrame, steps: int = 10) -> D
     In every step, all tags outside the lexicon take the mean of their neighbours' values, weighted by
     the tweets that they share.
     """
-    sets, _ = tag_sets(tweets, bare=True)
-    links = both_ways(co_occurrences(sets))
-    edges = Edges(match_lexicon(match_lexicon(links, lexicon, "dst", "left_anti"), lexicon, "src", "left"))
+    sets = TagSets.of(tweets, bare=True)
+    into_free_tags = match_lexicon(both_ways(sets.short_pairs()), lexicon, "dst", "left_anti")
+    edges = Edges(match_lexicon(into_free_tags, lexicon, "src", "left"))
+    members = materialize(match_lexicon(sets.long_members(), lexicon, how="left")) if sets.has_long_sets else None
 
     estimates = edges.rows.selectExpr("dst AS node", "0.5D AS estimate").limit(0)
     for step in range(1, steps + 1):
-        neighbours = edges.from_nodes(estimates, "left").groupBy(F.col("dst").alias("node"))
-        estimates = neighbours.agg(F.expr(f"sum(n * {_POSITIVITY}) / sum(n) AS estimate"))
-        if step % STEPS_PER_CHECKPOINT == 0:
+        heard = edges.from_nodes(estimates, "left").selectExpr("dst AS node", f"n * {_POSITIVITY} AS sum", "n")
+        if sets.has_long_sets:
+            heard = heard.unionByName(_heard_in_long_sets(members, estimates))
+        estimates = heard.groupBy("node").agg(F.expr("sum(sum) / sum(n) AS estimate"))
+        # With long sets a step reads the estimates twice, so the plan would double with every step.
+        if sets.has_long_sets or step % STEPS_PER_CHECKPOINT == 0:
             estimates = materialize(estimates)
 
-    tags = match_lexicon(tag_use(sets), lexicon, how="left")
+    tags = match_lexicon(sets.use(), lexicon, how="left")
     valued = tags.join(estimates.withColumnRenamed("node", "tag"), "tag", "left")
     return valued.selectExpr("tag", "polarity IS NOT NULL AS in_lexicon", f"{_POSITIVITY} AS positivity")
+
+
+def _heard_in_long_sets(members: DataFrame, estimates: DataFrame) -> DataFrame:
+    """A member's neighbours in a set add up to the set's total less its own value, so no pairs are needed."""
+    valued = lookup_join(members.withColumnRenamed("tag", "node"), estimates, "node", "left")
+    own, whole_set, tweets = F.expr(_POSITIVITY), Window.partitionBy("set"), F.col("tweets")
+    return valued.select(
+        "node",
+        (tweets * (F.sum(own).over(whole_set) - own)).alias("sum"),
+        (tweets * (F.count("*").over(whole_set) - 1)).alias("n"),
+    )

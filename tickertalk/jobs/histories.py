@@ -35,7 +35,7 @@ def merge_price_downloads(downloads: DataFrame, folder: str) -> None:
     read as it is.
     """
     with Run(downloads.sparkSession, f"{folder}/loads") as run:
-        _price_table(downloads.sparkSession, folder).merge(run.accept(parse_downloads(downloads)))
+        _price_table(downloads.sparkSession, folder).rewrite(run.accept(parse_downloads(downloads)))
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +83,7 @@ def vote_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _price_table(spark: SparkSession, folder: str) -> MergedTable:
-    return MergedTable(
-        spark, f"{folder}/history", PRICE_HISTORY_SCHEMA, latest_prices, "json", ["asset"], snapshot_every=1
-    )
+    return MergedTable(spark, f"{folder}/history", PRICE_HISTORY_SCHEMA, latest_prices, "json", ["asset"])
 
 
 def _tweet_table(spark: SparkSession, folder: str) -> MergedTable:

@@ -36,4 +36,6 @@ def index_comparison(lines: DataFrame, panels: DataFrame, output: str | None = N
     """Write `panels`: one folder per panel with the values of its bourses' indices, in series and day order."""
     with Run(lines.sparkSession, output) as run:
         values = series_panels(run.accept(parse_index_lines(lines)), panels)
-        return run.store("panels", values.orderBy("panel", "series", "day"), folder_by=["panel"])
+        # The line number lets the sort divide even a day that is repeated without end.
+        in_order = values.orderBy("panel", "series", "day", "line_no").select("panel", "series", "day", "value")
+        return run.store("panels", in_order, folder_by=["panel"])

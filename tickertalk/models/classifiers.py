@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertalk.functions.text import normalized_words, remove_hashtags
 from tickertalk.functions.times import day_of
 from tickertalk.models.word_odds import classify
+from tickertalk.operators.fetches import latest_fetch
 from tickertalk.operators.joins import join_by_day
 from tickertalk.operators.sentiment import message_sentiment
 from tickertalk.operators.series import priced
@@ -38,7 +39,8 @@ def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame, test_from: date) -> D
     The hashtags are cut out of every text that the model sees, since they are the answer.
     """
     day, text = day_of("posted_at").alias("day"), remove_hashtags("text").alias("text")
-    rated = message_sentiment(tweets, lexicon, day, text, unmatched=True).where("day IS NOT NULL")
+    texts = latest_fetch(tweets, "tweet_id", day, text).where("day IS NOT NULL")
+    rated = texts.join(message_sentiment(tweets, lexicon), "tweet_id", "left")
     labelled = rated.withColumn("label", F.expr("nullif(int(sign(sentiment)), 0)"))
     training = F.col("day") < test_from
     target, words = F.when(training, F.col("label") > 0), F.array_distinct(normalized_words("text"))

@@ -3,21 +3,18 @@
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertalk.functions.numbers import total
-from tickertalk.functions.text import extract_hashtags, extract_tags
+from tickertalk.functions.text import extract_hashtags
 from tickertalk.functions.times import day_of, month_of
 from tickertalk.operators.counts import count_tokens
 from tickertalk.operators.fetches import latest_fetch
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.ranking import top_per_group
+from tickertalk.operators.tag_sets import TagSets, tagged_tweets
 from tickertalk.workspace import materialize, materialize_and_measure
 
-# A set with more tags than this is paired up by several tasks, each taking this many first members.
-TAGS_PER_TASK = 64
-
 
 def hashtag_bursts(tweets: DataFrame, days: int = 28, factor: int = 5, min_tweets: int = 5) -> DataFrame:
     """The days on which a hashtag is in at least `factor` times its mean daily tweets of the `days` before."""
@@ -36,49 +33,18 @@ def monthly_top_hashtags(tweets: DataFrame, size: int = 10) -> DataFrame:
     return top.join(months, "month").selectExpr("month", "hashtag", "n", "rank", "n / month_n AS share")
 
 
-def tag_sets(tweets: DataFrame, bare: bool = False) -> tuple[DataFrame, int]:
-    """Each distinct, sorted set of `tags` with its number of `tweets`, and the number of tagged tweets.
-
-    Campaigns repeat one set thousands of times; from here on they are a single row.
-    """
-    found = extract_tags("text") if bare else extract_hashtags("text")
-    sets = _tagged(tweets, found).groupBy("tags").agg(F.count("*").alias("tweets"))
-    stored, measured = materialize_and_measure(sets, tagged=total("tweets"))
-    return stored, measured["tagged"]
-
-
-def tag_use(sets: DataFrame) -> DataFrame:
-    """Each `tag` of `tag_sets` with the number of `tweets` that hold it."""
-    return sets.selectExpr("explode(tags) AS tag", "tweets").groupBy("tag").agg(F.sum("tweets").alias("tweets"))
-
-
-def co_occurrences(sets: DataFrame) -> DataFrame:
-    """For tags `a` before `b` that appear together in `tag_sets`, the number `n` of tweets with both.
-
-    Ordinary sets are expanded where they lie. The rare set of a very long text is dealt out over the
-    cluster first, so that its pairs are not one task's work.
-    """
-    shares = sets.selectExpr("tags", "tweets", f"explode(sequence(1, size(tags), {TAGS_PER_TASK})) AS start")
-    is_long = F.size("tags") > TAGS_PER_TASK
-    dealt = shares.where(~is_long).unionByName(shares.where(is_long).repartition("tags", "start"))
-    firsts = dealt.selectExpr("*", f"posexplode(slice(tags, start, {TAGS_PER_TASK})) AS (offset, a)")
-    pairs = firsts.selectExpr("a", "explode(slice(tags, start + offset + 1, size(tags))) AS b", "tweets")
-    return pairs.groupBy("a", "b").agg(F.sum("tweets").alias("n"))
-
-
-def hashtag_pairs(tweets: DataFrame, min_tweets: int = 2) -> DataFrame:
-    """Hashtags that share at least `min_tweets`, and their `lift` over what independence would give."""
-    sets, tagged = tag_sets(tweets)
-    use = tag_use(sets).where(F.col("tweets") >= min_tweets)
-    pairs = co_occurrences(_without_rare_tags(sets, use)).where(F.col("n") >= min_tweets)
+def hashtag_pairs(tweets: DataFrame) -> DataFrame:
+    """Hashtags that share two tweets or more, and their `lift` over what independence would give."""
+    sets = TagSets.of(tweets)
+    pairs = sets.repeated_pairs()
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, use.toDF(side, f"with_{side}"), side)
-    return pairs.selectExpr("a AS hashtag_a", "b AS hashtag_b", "n", f"n / with_a * {tagged} / with_b AS lift")
+        pairs = lookup_join(pairs, sets.use().toDF(side, f"with_{side}"), side)
+    return pairs.selectExpr("a AS hashtag_a", "b AS hashtag_b", "n", f"n / with_a * {sets.tweets} / with_b AS lift")
 
 
 def frequent_hashtag_sets(tweets: DataFrame, min_tweets: int = 5, one_in: int = 1000) -> DataFrame:
     """Every set of two or more hashtags held by `min_tweets` and by `one_in` so many tagged tweets."""
-    baskets, measured = materialize_and_measure(_tagged(tweets, extract_hashtags("text")), tagged=F.count("*"))
+    baskets, measured = materialize_and_measure(tagged_tweets(tweets), tagged=F.count("*"))
     tagged = measured["tagged"]
     needed = max(min_tweets, math.ceil(tagged / one_in))
     if tagged < needed:
@@ -91,23 +57,6 @@ def frequent_hashtag_sets(tweets: DataFrame, min_tweets: int = 5, one_in: int =
     )
 
 
-def _tagged(tweets: DataFrame, found: Column) -> DataFrame:
-    latest = latest_fetch(tweets, "tweet_id", F.sort_array(F.array_distinct(found)).alias("tags"))
-    return latest.where("size(tags) > 0").select("tags")
-
-
 def _dated_hashtags(tweets: DataFrame) -> DataFrame:
     day, hashtags = day_of("posted_at").alias("day"), extract_hashtags("text").alias("hashtags")
     return latest_fetch(tweets, "tweet_id", day, hashtags).where("day IS NOT NULL")
-
-
-def _without_rare_tags(sets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Strip long sets of tags too rare to be in a frequent pair. For short sets the join would not pay."""
-    is_long = F.size("tags") > TAGS_PER_TASK
-    members = sets.where(is_long).selectExpr("sha2(array_join(tags, ' '), 256) AS id", "tweets", "explode(tags) AS tag")
-    stripped = (
-        lookup_join(members, frequent, "tag", "left_semi")
-        .groupBy("id", "tweets")
-        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-    )
-    return sets.where(~is_long).unionByName(stripped.drop("id"))

@@ -35,8 +35,9 @@ def hashtag_sentiment(
         .groupBy(*by, "tags")
         .agg(F.expr("count(*) AS messages"), F.expr("sum(length) AS l1"), F.expr("sum(length * length) AS l2"))
     )
-    occurrences = match_lexicon(alike.withColumn("tag", F.explode("tags")), lexicon)
-    rated = occurrences.withColumn("sentiment", F.sum("polarity").over(Window.partitionBy(*by, "tags")))
+    occurrences = alike.withColumn("digest", F.md5(F.array_join("tags", " "))).withColumn("tag", F.explode("tags"))
+    same_tags = Window.partitionBy(*by, "digest")
+    rated = match_lexicon(occurrences, lexicon).withColumn("sentiment", F.sum("polarity").over(same_tags))
     return rated.groupBy(*by, "tag").agg(
         F.expr("sum(messages) AS n"),
         F.expr("sum(messages * sentiment) AS sentiment_sum"),
@@ -44,18 +45,12 @@ def hashtag_sentiment(
     )
 
 
-def message_sentiment(
-    tweets: DataFrame, lexicon: DataFrame, *keep: ColumnOrName, unmatched: bool = False
-) -> DataFrame:
-    """Each tweet's lexicon `matches` and `sentiment` as of its latest fetch, beside the columns to `keep`.
-
-    Tweets without a match are left out, or with `unmatched` get a null sentiment.
-    """
+def message_sentiment(tweets: DataFrame, lexicon: DataFrame, *keep: ColumnOrName) -> DataFrame:
+    """The lexicon `matches` and `sentiment` of each tweet that has any, and the columns to `keep`, as last fetched."""
     latest = latest_fetch(tweets, "tweet_id", *keep, extract_tags("text").alias("tags"))
-    tweet = latest.columns[:-1]
-    tags = latest.select(*tweet, F.explode_outer("tags").alias("tag"))
-    matched = match_lexicon(tags, lexicon, how="left" if unmatched else "inner")
-    return matched.groupBy(*tweet).agg(F.count("polarity").alias("matches"), F.sum("polarity").alias("sentiment"))
+    tweet = latest.drop("tags").columns
+    matched = match_lexicon(latest.select(*tweet, F.explode("tags").alias("tag")), lexicon)
+    return matched.groupBy(*tweet).agg(F.count("*").alias("matches"), F.sum("polarity").alias("sentiment"))
 
 
 def daily_sentiment_index(tweets: DataFrame, lexicon: DataFrame, closes: DataFrame) -> DataFrame:

@@ -62,8 +62,7 @@ def stack_series(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def series_panels(index_values: DataFrame, panels: DataFrame) -> DataFrame:
     """Each index value once for every `panel` that lists its `bourse`."""
-    members = panels.select("panel", "bourse").distinct()
-    return index_values.join(members, "bourse").select("panel", "series", "day", "value")
+    return index_values.join(panels.select("panel", "bourse").distinct(), "bourse")
 
 
 def monthly_price_bars(points: DataFrame) -> DataFrame:

@@ -12,16 +12,17 @@ from tickertalk.filesystem import complete_folders, mark_complete
 
 # Text formats would otherwise cut times to milliseconds.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_SNAPSHOT = "snapshot"
+# The kinds of folder. A version's snapshot sorts after its changes, and includes them.
 _CHANGES = "changes"
+_SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table kept as numbered folders of changes, which `combine` reduces to its current rows.
 
-    A merge writes only its own changes. Every `snapshot_every` versions it writes the combined rows
-    instead, and earlier folders are no longer read. A folder counts once it is marked complete, so a
+    A merge writes only its own changes. Every `snapshot_every` versions it also writes the combined
+    rows, and earlier folders are no longer read. A folder counts once it is marked complete, so a
     stopped merge leaves the table as it was. `combine` must accept its own output among its input, as
     "latest per key", "sum per key" and "distinct" do. There is one writer at a time.
     """
@@ -51,20 +52,23 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, version: int | None = None) -> bool:
         """Add `changes` and return true. A stream passes its batch number: a replayed batch returns false."""
-        folders = self._live_folders()
-        current = _version(folders[-1]) if folders else -1
+        current = self.next_version() - 1
         version = current + 1 if version is None else version
         if version < current:
             raise ValueError(f"{self.path} is at version {current}: the progress of its stream was lost or reset")
-        if version == current:
-            return False
+        if version > current:
+            self._write(changes, version, _CHANGES)
+        if len(self._live_folders()) >= self.snapshot_every:
+            self._write(self.read(), version, _SNAPSHOT)
+        return version > current
 
-        kind = _SNAPSHOT if len(folders) + 1 >= self.snapshot_every else _CHANGES
-        rows = self.combine(self._scan(folders).unionByName(changes)) if kind == _SNAPSHOT else changes
-        folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.format(self.file_format).options(**_OPTIONS).partitionBy(*self.folder_by).save(folder)
-        mark_complete(self.spark, folder)
-        return True
+    def rewrite(self, changes: DataFrame) -> None:
+        """Add `changes` by writing a new snapshot right away, for a table that other tools read as plain files."""
+        self._write(self.combine(self.changes().unionByName(changes)), self.next_version(), _SNAPSHOT)
+
+    def last_changes(self) -> DataFrame:
+        """What the latest merge added, as it is stored."""
+        return self._scan([next(name for name in complete_folders(self.spark, self.path) if _CHANGES in name)])
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither readers nor a replayed batch need any more, for a retention job to delete."""
@@ -81,11 +85,20 @@ class MergedTable:
                     break
         return live
 
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.write.format(self.file_format).options(**_OPTIONS).partitionBy(*self.folder_by).save(folder)
+        mark_complete(self.spark, folder)
+
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**_OPTIONS).schema(self.schema)
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        if not folders:
+            # The limit tells Catalyst that this is empty, so that it drops the joins and unions with it.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.format(self.file_format).options(**_OPTIONS).schema(schema)
         # Folder by folder, because Spark discovers partition columns under one root only.
         scans = (reader.load(f"{self.path}/{name}") for name in folders)
-        return reduce(DataFrame.unionByName, scans, self.spark.createDataFrame([], self.schema).limit(0))
+        return reduce(DataFrame.unionByName, scans).select(*schema.names)
 
 
 def _version(folder_name: str) -> int:

@@ -8,8 +8,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickertalk.functions.numbers import parse_integer
 from tickertalk.functions.times import epoch_time
-from tickertalk.operators.ordering import with_running
 from tickertalk.sources import Parsed, split_malformed
+from tickertalk.sources.csv_records import assemble_records
 from tickertalk.sources.lists import parse_lexicon, parse_trend_dates
 from tickertalk.sources.tables import SCHEMAS
 from tickertalk.sources.threads import POST_COLUMNS
@@ -55,23 +55,8 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def read_csv_records(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`file_name`, `record_no` and `record_text` of CSV files whose quoted fields may hold line breaks.
-
-    A record's number is that of its first line. Spark's multi-line reader gives a whole file to one
-    task. Here files are split freely: a line continues a record if an odd number of quotes precedes it.
-    """
-    lines = read_lines(spark, paths, separator="\n")
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    placed = with_running(
-        lines,
-        ["file_name"],
-        ["line_no"],
-        quotes_before=(F.sum, quotes),
-        last_unbalanced=(F.max, F.when(F.bit_get(quotes, F.lit(0)) == 1, F.col("line_no"))),
-    )
-    first_line = F.expr("if(bit_get(quotes_before, 0) = 1, last_unbalanced, line_no) AS record_no")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    return placed.groupBy("file_name", first_line).agg(F.regexp_replace(joined, r"\r\z", "").alias("record_text"))
+    """`file_name`, `record_no` and `record_text` of CSV files whose quoted fields may hold line breaks."""
+    return assemble_records(read_lines(spark, paths, separator="\n"))
 
 
 def read_thread_lines(spark: SparkSession, paths: Paths) -> DataFrame:

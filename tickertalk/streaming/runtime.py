@@ -97,11 +97,7 @@ def keep_revised(
     seen = MergedTable(stream.sparkSession, f"{target.folder}/seen", stream.schema, condense)
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = condense(batch).persist()
-        try:
-            seen.merge(arrived, number)
-            result.merge(revise(arrived, seen.changes(before=number), number), number)
-        finally:
-            arrived.unpersist()
+        seen.merge(condense(batch), number)
+        result.merge(revise(seen.last_changes(), seen.changes(before=number), number), number)
 
     return LiveTable([target.for_each_batch(stream, apply)], result.read)
