@@ -43,7 +43,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def empty_dir(spark, tmp_path_factory) -> str:
     """Tables without rows, but for the side lists that jobs insist on."""
     folder = tmp_path_factory.mktemp("empty")
-    lists = [{"list_name": name, "line_no": 1, "line": ""} for name in ("positive", "negative", "rise_days", "fall_days")]
+    lists = [
+        {"list_name": name, "line_no": 1, "line": ""} for name in ("positive", "negative", "rise_days", "fall_days")
+    ]
     for name in SCHEMAS:
         add_file(folder, name, lists if name == "lookup_lines" else [])
     return str(folder)

@@ -88,7 +88,9 @@ class _Maker:
         return self.mostly(usual, -1, 1_420_070_399, 1_420_070_400, 1_421_280_000, 1_421_280_001, 1_492_537_581)
 
     def text(self) -> str:
-        words = [self.pick(self.pick([WORDS, WORDS, WORDS, TAGS, TAGS, ODD_WORDS])) for _ in range(self.pick([0, 3, 14]))]
+        words = [
+            self.pick(self.pick([WORDS, WORDS, WORDS, TAGS, TAGS, ODD_WORDS])) for _ in range(self.pick([0, 3, 14]))
+        ]
         return self.mostly(" ".join(words), " ", "  a  ", "N/A")
 
     def fetches(self, make, key: str, count: int) -> list[dict]:
@@ -100,7 +102,9 @@ class _Maker:
         return {
             "tweet_id": 2**62 + self.random.randrange(250),
             "username": self.pick(NAMES),
-            "posted_at": self.pick([self.mostly(self.time(), None, datetime(2010, 12, 31, 23, 59))] * 5 + [datetime(2015, 2, 9)]),
+            "posted_at": self.pick(
+                [self.mostly(self.time(), None, datetime(2010, 12, 31, 23, 59))] * 5 + [datetime(2015, 2, 9)]
+            ),
             "retweets": self.pick(COUNTS),
             "favorites": self.pick(COUNTS),
             "text": self.mostly(self.text(), None, "#good\n#bad\x0b#both\r\n#coin"),
@@ -126,7 +130,9 @@ class _Maker:
 
     def comment(self) -> dict:
         number = self.random.randrange(200)
-        parent = self.mostly(f"t1_{number - self.pick([1, 1, 2, 5]):x}", f"t1_{number:x}", f"t1_{number + 1:x}", "t2_1", "")
+        parent = self.mostly(
+            f"t1_{number - self.pick([1, 1, 2, 5]):x}", f"t1_{number:x}", f"t1_{number + 1:x}", "t2_1", ""
+        )
         return {
             **self.post(),
             "comment_id": f"{number:x}",
@@ -160,21 +166,39 @@ class _Maker:
         written = io.StringIO()
         csv.writer(written, quoting=self.mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)).writerow(fields)
         line = written.getvalue().removesuffix("\r\n")
-        return self.mostly(line, "", line[: len(line) // 2], f"{line},", f'"{line}', f'{line}"', f'""x{line}', "a,b,c,d,,,")
+        return self.mostly(
+            line, "", line[: len(line) // 2], f"{line},", f'"{line}', f'{line}"', f'""x{line}', "a,b,c,d,,,"
+        )
 
     def integer(self) -> str:
         return self.mostly(self.pick(["0", "7", "-2", "007"]), "", "N/A", "1.2K", "+1", " 1", "1.0", str(2**63), "٣")
 
     def tweet_line(self) -> str:
-        times = ["", "N/A", "2015-02-30T00:00:00Z", "2015-03-01T25:00:00Z", "2015-03-01 00:00:00", "2018-01-01T00:00:00Z"]
+        times = [
+            "", "N/A", "2015-02-30T00:00:00Z", "2015-03-01T25:00:00Z", "2015-03-01 00:00:00", "2018-01-01T00:00:00Z"
+        ]
         posted = self.mostly(f"{self.time():%Y-%m-%dT%H:%M:%SZ}", *times)
         fields = [self.pick(NAMES), posted, self.integer(), self.integer(), self.text(), "N/A", "", "#good #bad"]
         return self.record([*fields, self.mostly(str(2**63 - 1), "1.00E+16", ""), self.pick(["p", "", "\\"])])
 
     def post_record(self) -> str:
-        created = self.mostly(f"{self.time():%Y/%m/%d %H:%M:%S}", "2015/3/4 5:6:7", "2015/02/30 00:00:00", "", "1420070400")
-        head = ["id", self.text(), self.pick(NAMES), 'a,\r\n"b"', created, "", self.integer(), self.integer(), self.integer()]
-        return self.record([*head, "u", self.pick(["a.b", "A.b", ""]), "", "", "x", self.integer(), "", "False", "coin"])
+        created = self.mostly(
+            f"{self.time():%Y/%m/%d %H:%M:%S}", "2015/3/4 5:6:7", "2015/02/30 00:00:00", "", "1420070400"
+        )
+        head = [
+            "id",
+            self.text(),
+            self.pick(NAMES),
+            'a,\r\n"b"',
+            created,
+            "",
+            self.integer(),
+            self.integer(),
+            self.integer(),
+        ]
+        return self.record(
+            [*head, "u", self.pick(["a.b", "A.b", ""]), "", "", "x", self.integer(), "", "False", "coin"]
+        )
 
     def dated_line(self) -> str:
         return self.day_text(self.day()) + self.mostly(" ", "\t", "") + self.text()
@@ -183,14 +207,18 @@ class _Maker:
         def element() -> dict | None:
             comment = {"id": self.mostly(f"c{self.random.randrange(40)}", None), "body": self.mostly(self.text(), None)}
             details = {"parent_id": "t1_x", "created": self.second() + 0.5, "likes": self.pick([None, True, False])}
-            return self.mostly({**comment, **details, **self.votes(), "replies": self.replies(depth - 1)}, None, 7, comment)
+            return self.mostly(
+                {**comment, **details, **self.votes(), "replies": self.replies(depth - 1)}, None, 7, comment
+            )
 
         return self.mostly([element() for _ in range(self.pick([0, 1, 2]) if depth else 0)], None)
 
     def thread(self) -> str:
         post = self.post()
         post |= {"id": self.mostly(self.pick("abcd"), None), "selftext": post["text"], "comments": self.replies(5)}
-        post |= {"created": self.mostly(post["created"] + self.pick([0, 0.9]), None, "soon"), "gilded": self.pick([1, "x"])}
+        post |= {
+            "created": self.mostly(post["created"] + self.pick([0, 0.9]), None, "soon"), "gilded": self.pick([1, "x"])
+        }
         line = json.dumps(post, ensure_ascii=self.pick([True, False]))
         return self.mostly(line, "", line[:-1], f"{line}}}", f"[{line}]", line + line, '{"error": 503}')
 
@@ -210,10 +238,14 @@ class _Maker:
         }
 
     def index_file(self, series: str) -> list[dict]:
-        values = [self.mostly(self.pick(["10", "10.5", "9.25"]), "", "N/A", "0", "-1", "1e3", "1.", "1,000") for _ in range(90)]
+        values = [
+            self.mostly(self.pick(["10", "10.5", "9.25"]), "", "N/A", "0", "-1", "1e3", "1.", "1,000")
+            for _ in range(90)
+        ]
         lines = [self.record([self.day_text(self.day()), 1, 2, 3, "4,000", 5, 6, value]) for value in values]
         return [
-            {"series": series, "bourse": f"b{series}", "line_no": number, "line": line} for number, line in enumerate(lines, 1)
+            {"series": series, "bourse": f"b{series}", "line_no": number, "line": line}
+            for number, line in enumerate(lines, 1)
         ]
 
     def lookups(self) -> list[dict]:

@@ -84,7 +84,9 @@ def write_text(path: Path, text: str) -> str:
 
 def written_lines(folder: Path | str) -> list[str]:
     """The lines of a text output, in the order of its part files."""
-    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+    return [
+        line for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]
+    ]
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -53,7 +53,9 @@ def export_files(tmp_path):
         replies = [{"id": str(number), "body": text} for number, text in enumerate(AWKWARD_TEXTS)]
         post = {"id": post_id, "sub": sub, "created": 100.0, "selftext": AWKWARD_TEXTS[0], "url": "http://A.example/x"}
         votes = {"ups": ups, "downs": 0, "score": ups, "num_comments": 2}
-        return json.dumps({**post, **votes, "comments": [{"id": "top", "body": "", "replies": replies}, {"id": "stub"}]})
+        return json.dumps(
+            {**post, **votes, "comments": [{"id": "top", "body": "", "replies": replies}, {"id": "stub"}]}
+        )
 
     write_text(tmp_path / "threads/1.json", "\n".join([thread("q", 1, "other"), "{", thread("p", 1)]))
     write_text(tmp_path / "threads/2.json", thread("p", 7))
@@ -77,7 +79,11 @@ def csv_rows(folder: str) -> list[dict]:
         ("raw-line-hashtags", "counts", ["#gold\t1", "#scam\t1"]),
         ("raw-field-words", "counts", ["gold\t2", "text\t2", '"the\t1', "#gold\t1", "#scam\t1", "rt\t1"]),
         ("sentiment-report --positive ./positive --negative ./negative", "scores", ["gold\t[406,0]", "scam\t[196,0]"]),
-        ("raw-line-sentiment --positive ./positive --negative ./negative", "scores", ["gold\t[3540,0]", "scam\t[3306,0]"]),
+        (
+            "raw-line-sentiment --positive ./positive --negative ./negative",
+            "scores",
+            ["gold\t[3540,0]", "scam\t[3306,0]"],
+        ),
     ],
 )
 def test_text_reports(run, command, name, expected):
@@ -113,7 +119,9 @@ def test_trend_lists_feed_word_scores(spark, run):
 
     again = run(f"trend-word-scores ./dated ./again --rising {folder}/days/up --falling {folder}/days/down")
     assert written_lines(f"{again}/scores") == written_lines(f"{folder}/scores")
-    assert written_lines(run("dated-word-counts ./dated ./counts") + "/counts") == ["\t3", "buy\t3", "hold\t1", "sell\t1"]
+    assert written_lines(
+        run("dated-word-counts ./dated ./counts") + "/counts"
+    ) == ["\t3", "buy\t3", "hold\t1", "sell\t1"]
 
 
 @pytest.mark.usefixtures("price_files")
@@ -140,13 +148,19 @@ def test_downloads_are_compared_and_stored(spark, run, tmp_path):
 def test_each_panel_is_written_in_series_and_day_order(spark, run, tmp_path):
     days = [date(2020, 1, number) for number in range(1, 29)]
     for path in ("east/b.csv", "west/a.csv"):
-        write_text(tmp_path / "indices" / path, "\n".join(["header", *(f"{day},1,2,3,4,5,6,7" for day in reversed(days))]))
+        write_text(
+            tmp_path / "indices" / path, "\n".join(["header", *(f"{day},1,2,3,4,5,6,7" for day in reversed(days))])
+        )
     write_text(tmp_path / "panels/both.txt", "east\nwest\neast\n")
     write_text(tmp_path / "panels/one.txt", "west\n")
 
     folder = Path(run("index-comparison ./indices ./out --panels ./panels"), "panels")
     for panel, names in (("both", "ab"), ("one", "a")):
-        written = [row for part in sorted(folder.glob(f"panel={panel}/part-*")) for row in rows_of(spark.read.parquet(str(part)))]
+        written = [
+            row
+            for part in sorted(folder.glob(f"panel={panel}/part-*"))
+            for row in rows_of(spark.read.parquet(str(part)))
+        ]
         assert written == [(name, day, 7.0) for name in names for day in days]
 
 

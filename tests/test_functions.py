@@ -36,11 +36,16 @@ def test_tags_are_bare_and_can_be_cut_out(check):
 
 
 def test_normalized_words(check):
-    check(text.normalized_words, {'This, "É" ... @a\t#B it\'s:': ["this", "é", "@a", "#b", "it's:"], " ": [], None: None})
+    check(
+        text.normalized_words, {'This, "É" ... @a\t#B it\'s:': ["this", "é", "@a", "#b", "it's:"], " ": [], None: None}
+    )
 
 
 def test_verbatim_split_keeps_all_but_trailing_empty_pieces(check):
-    check(lambda value: text.split_verbatim(value, " "), {" a  b  ": ["", "a", "", "b"], "": [""], "  ": [], "a\t": ["a\t"]})
+    check(
+        lambda value: text.split_verbatim(value, " "),
+        {" a  b  ": ["", "a", "", "b"], "": [""], "  ": [], "a\t": ["a\t"]},
+    )
     check(lambda value: text.split_verbatim(value, "."), {"a.b..": ["a", "b"]})
 
 
@@ -59,7 +64,9 @@ def test_numbers_are_strict(check):
 def test_times_are_strict(check):
     check(times.parse_day, {"2016-02-29": date(2016, 2, 29), "2015-02-29": None, "2016-2-9": None, "0000-01-01": None})
     skipped_hour = datetime(2015, 3, 8, 2, 30)
-    check(times.parse_tweet_time, {"2015-03-08T02:30:00Z": skipped_hour, "2015-03-08T24:00:00Z": None, "2015-03-08": None})
+    check(
+        times.parse_tweet_time, {"2015-03-08T02:30:00Z": skipped_hour, "2015-03-08T24:00:00Z": None, "2015-03-08": None}
+    )
     check(times.parse_post_time, {"2015/3/8 2:30:0": skipped_hour, "2015/3/8 2:30:60": None, "1420070400": None})
 
 
@@ -88,8 +95,13 @@ def test_csv_is_read_by_the_standard_and_never_repaired(check):
 
 def test_json_must_be_one_whole_valid_object(check):
     nested = '{"b":' + "[" * 5000 + "]" * 5000 + ',"a":1}'
-    invalid = ["", "null", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}]}', '{"a":1},{"a":2}', "{'a':1}", '{"a":1,"b":NaN}']
-    check(lambda value: records.json_object(value, "a string")["a"], {' {"a":1}\n': "1", nested: "1", **dict.fromkeys(invalid)})
+    invalid = [
+        "", "null", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}]}', '{"a":1},{"a":2}', "{'a':1}", '{"a":1,"b":NaN}'
+    ]
+    check(
+        lambda value: records.json_object(value, "a string")["a"],
+        {' {"a":1}\n': "1", nested: "1", **dict.fromkeys(invalid)},
+    )
 
 
 def test_correlation_is_null_where_a_side_is_constant(spark):

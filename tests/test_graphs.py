@@ -59,7 +59,9 @@ def test_subtree_sums_count_each_node_once_even_in_cycles(spark):
     expected = Counter()
     for node in PARENTS:
         expected.update(dict.fromkeys(walk(node), node))
-    nodes = frame(spark, "node int, parent int, amount bigint", [(node, parent, node) for node, parent in PARENTS.items()])
+    nodes = frame(
+        spark, "node int, parent int, amount bigint", [(node, parent, node) for node, parent in PARENTS.items()]
+    )
     assert_same_rows(subtree_sums(nodes), expected.items())
 
 
@@ -79,7 +81,15 @@ def test_mention_ranks_solve_their_equations(spark, sample_dir):
 
 def test_pagerank_on_a_chain_into_a_hub_with_loops_and_loners(spark, monkeypatch):
     monkeypatch.setattr(edges, "HUB_EDGES", 5)
-    links = [*zip(range(30), range(1, 31)), *((30, leaf) for leaf in range(31, 45)), (3, 3), (0, 1), (50, None), (60, 61), (61, 60)]
+    links = [
+        *zip(range(30), range(1, 31)),
+        *((30, leaf) for leaf in range(31, 45)),
+        (3, 3),
+        (0, 1),
+        (50, None),
+        (60, 61),
+        (61, 60),
+    ]
     assert_same_rows(pagerank(frame(spark, "src int, dst int", links)), solved_pagerank(links), tolerance=1e-8)
 
 
@@ -106,9 +116,13 @@ def test_polarity_spreads_as_ten_simultaneous_means(spark, request, monkeypatch,
 def test_planted_themes_are_found_although_one_tag_goes_with_all(spark):
     source = random.Random(3)
     themes = [[f"#{theme}{number}" for number in range(12)] for theme in "abcde"]
-    texts = [" ".join([*source.sample(source.choice(themes), 3), source.choice(["#hub", "#hub", ""])]) for _ in range(900)]
+    texts = [
+        " ".join([*source.sample(source.choice(themes), 3), source.choice(["#hub", "#hub", ""])]) for _ in range(900)
+    ]
     texts += [f"{source.choice(source.choice(themes))} {source.choice(source.choice(themes))}" for _ in range(60)]
-    rows = [{"tweet_id": n, "text": text, "fetched_at": datetime.min} for n, text in enumerate([*texts, "#lonely", None])]
+    rows = [
+        {"tweet_id": n, "text": text, "fetched_at": datetime.min} for n, text in enumerate([*texts, "#lonely", None])
+    ]
 
     found = {row.hashtag: row for row in hashtag_communities(table(spark, "tweets", rows)).collect()}
     labels = [{found[tag].community for tag in theme} for theme in themes]

@@ -96,15 +96,24 @@ def test_posts_are_ingested_once_and_whole(spark, odd_dir, tmp_path):
         add_file(source, "forum_threads", batch)
         posts = streams.ingest_posts(spark, str(source), str(output))
 
-    assert_same_rows(posts.select("post_id", "created"), sql_rows(f"SELECT post_id, created FROM ({statement('project_posts')})", source))
+    assert_same_rows(
+        posts.select("post_id", "created"),
+        sql_rows(f"SELECT post_id, created FROM ({statement('project_posts')})", source),
+    )
     threads = parse_threads(Tables(spark, str(source)).read("forum_threads"))
     assert set(rows_of(posts)) <= set(rows_of(threads.good.select(*posts.columns)))
     assert_same_rows(spark.read.parquet(str(output / "rejected")), rows_of(threads.rejected))
 
 
 def test_a_late_comment_joins_two_sessions(spark, tmp_path):
-    for times, expected in [([0, 100, 3700, 9000], [(0, 100), (3700, 3700), (9000, 9000)]), ([1900], [(0, 3700), (9000, 9000)])]:
-        add_file(tmp_path, "forum_comments", [{"author": "a", "created": at, "comment_id": str(at), "post_id": "p"} for at in times])
+    for times, expected in [
+        ([0, 100, 3700, 9000], [(0, 100), (3700, 3700), (9000, 9000)]), ([1900], [(0, 3700), (9000, 9000)])
+    ]:
+        add_file(
+            tmp_path,
+            "forum_comments",
+            [{"author": "a", "created": at, "comment_id": str(at), "post_id": "p"} for at in times],
+        )
         sessions = streams.stream_author_sessions(spark, str(tmp_path), str(tmp_path / "output"))
         assert_same_rows(sessions.select("first_created", "last_created"), expected)
 

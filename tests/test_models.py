@@ -49,7 +49,8 @@ def test_later_prices_do_not_reach_the_price_model(spark, sample_dir):
     dated = parse_dated_text(tables.read("dated_lines")).good
     upside_down = tables.closes().withColumn("price", F.expr("if(day > DATE '2016-01-01', 1 / price, price)"))
     honest, altered = (
-        classifiers.price_direction(dated, closes, date(2016, 1, 1))[0].drop("rose") for closes in (tables.closes(), upside_down)
+        classifiers.price_direction(dated, closes, date(2016, 1, 1))[0].drop("rose")
+        for closes in (tables.closes(), upside_down)
     )
     assert_same_rows(altered, rows_of(honest))
 
@@ -81,7 +82,9 @@ def test_every_later_tweet_is_labelled_and_scored_however_odd(spark, odd_dir):
 @pytest.mark.parametrize(("targets", "probability"), [([], 0.5), ([True], 2 / 3), ([True, False], 0.5)])
 def test_without_evidence_the_classifier_gives_the_base_rate(spark, targets, probability):
     rows = [(number, target, "same", 1) for number, target in enumerate(targets)]
-    words = frame(spark, "id int, target boolean, word string, n int", [*rows, (8, None, "same", 1), (9, None, None, 1)])
+    words = frame(
+        spark, "id int, target boolean, word string, n int", [*rows, (8, None, "same", 1), (9, None, None, 1)]
+    )
     assert_same_rows(classify(words), [(8, probability), (9, probability)])
 
 
@@ -89,7 +92,9 @@ def test_retweets_are_predicted_better_than_by_the_mean_and_without_leaks(spark,
     found = learning.retweet_model(spark, sample_dir).toPandas()
     assert np.sqrt(np.mean((found.actual - found.predicted) ** 2)) < 0.75 * found.actual.std()
 
-    inflated = {name: F.expr(f"if(posted_at >= '2016-07-01', {name} * 9, {name})") for name in ("retweets", "favorites")}
+    inflated = {
+        name: F.expr(f"if(posted_at >= '2016-07-01', {name} * 9, {name})") for name in ("retweets", "favorites")
+    }
     tweets = Tables(spark, sample_dir).read("tweets").withColumns(inflated)
     altered = retweets.predict_retweets(tweets, learning.TEST_TWEETS_FROM)
     assert_same_rows(altered.drop("actual"), zip(found.tweet_id, found.predicted))
@@ -132,7 +137,11 @@ def test_planted_topics_and_their_monthly_shares_are_recovered(spark):
     source = random.Random(4)
     subjects = {name: [f"{name}{letter}" for letter in "abcdefghijkl"] for name in ("mine", "trade")}
     mixes = {date(2020, 1, 1): ["mine"] * 80 + ["trade"] * 20, date(2020, 2, 1): ["mine"] * 30 + ["trade"] * 70}
-    rows = [(month, "The " + " ".join(source.choices(subjects[name], k=40))) for month, names in mixes.items() for name in names]
+    rows = [
+        (month, "The " + " ".join(source.choices(subjects[name], k=40)))
+        for month, names in mixes.items()
+        for name in names
+    ]
     rows += [(date(2020, 1, 1), text) for text in (None, "", "the 42 unheard-of")]
 
     documents, stopwords = frame(spark, "month date, text string", rows), frame(spark, "word string", [("the",)])

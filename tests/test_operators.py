@@ -19,7 +19,9 @@ def texts(spark, *values):
 
 
 def tweets(spark, values):
-    return table(spark, "tweets", [{"tweet_id": n, "text": text, "fetched_at": datetime.min} for n, text in enumerate(values)])
+    return table(
+        spark, "tweets", [{"tweet_id": n, "text": text, "fetched_at": datetime.min} for n, text in enumerate(values)]
+    )
 
 
 def test_parsed_and_raw_lines_give_different_hashtags(spark):
@@ -44,7 +46,9 @@ def test_hashtag_scores(spark):
     message = texts(spark, "#gold #gold #scam #btc")
     lexicon = frame(spark, "word string, polarity int", [("gold", 1), ("scam", -1)])
     assert_same_rows(sentiment.hashtag_sentiment(message, lexicon), [("gold", 2, 2, 924), ("scam", 1, 1, 462)])
-    assert_same_rows(sentiment.hashtag_sentiment(message, lexicon, length=F.lit(0)), [("gold", 2, 2, 0), ("scam", 1, 1, 0)])
+    assert_same_rows(
+        sentiment.hashtag_sentiment(message, lexicon, length=F.lit(0)), [("gold", 2, 2, 0), ("scam", 1, 1, 0)]
+    )
 
 
 def test_words_take_the_weight_of_their_day(spark):
@@ -55,7 +59,9 @@ def test_words_take_the_weight_of_their_day(spark):
 
 
 def test_years_need_not_be_consecutive(spark):
-    days = frame(spark, "day date", [(date(2010, 12, 31),), (date(2011, 1, 1),), (date(2012, 6, 1),), (date(2013, 12, 31),)])
+    days = frame(
+        spark, "day date", [(date(2010, 12, 31),), (date(2011, 1, 1),), (date(2012, 6, 1),), (date(2013, 12, 31),)]
+    )
     assert_same_rows(activity.filter_years(days, {2013, 2011}), [(date(2011, 1, 1),), (date(2013, 12, 31),)])
     assert activity.filter_years(days, []).isEmpty()
 
@@ -74,7 +80,11 @@ def test_a_drawdown_dates_from_the_first_time_at_its_peak(spark):
     points = [(name, day(n), float(y)) for name, values in prices.items() for n, y in enumerate(values, 1)]
     assert_same_rows(
         drawdowns(frame(spark, "series string, quoted_at timestamp_ntz, price double", points)),
-        [("dips", 0.5, day(2), day(5), day(7)), ("sinks", 0.75, day(1), day(2), None), ("rises", 0.0, day(1), day(1), day(2))],
+        [
+            ("dips", 0.5, day(2), day(5), day(7)),
+            ("sinks", 0.75, day(1), day(2), None),
+            ("rises", 0.0, day(1), day(1), day(2)),
+        ],
     )
 
 

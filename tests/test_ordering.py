@@ -16,7 +16,9 @@ pytestmark = pytest.mark.usefixtures("fragmented")
 
 _RANDOM = random.Random(1)
 SEQUENCES = [
-    (key, at, _RANDOM.choice([None, *range(9)])) for key, size in (("a", 1), ("hot", 400), ("z", 17)) for at in range(size)
+    (key, at, _RANDOM.choice([None, *range(9)]))
+    for key, size in (("a", 1), ("hot", 400), ("z", 17))
+    for at in range(size)
 ]
 
 
@@ -74,11 +76,18 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark):
     history = [("hot", at, -at) for at in (5, 6, 300)] + [("hot", None, 0), ("other", 0, 1)]
     probes = [(key, at) for key in ("hot", "unknown") for at in (None, *range(310))]
     found = asof_join(
-        frame(spark, "key string, at int", probes), frame(spark, "key string, since int, value int", history), "key", "at", "since"
+        frame(spark, "key string, at int", probes),
+        frame(spark, "key string, since int, value int", history),
+        "key",
+        "at",
+        "since",
     )
 
     def in_force(key, at):
-        return min((value for name, since, value in history[:3] if name == key and at is not None and since <= at), default=None)
+        return min(
+            (value for name, since, value in history[:3] if name == key and at is not None and since <= at),
+            default=None,
+        )
 
     assert_same_rows(found.select("key", "at", "asof.value"), [(*probe, in_force(*probe)) for probe in probes])
 

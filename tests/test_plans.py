@@ -65,7 +65,9 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, conf
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    facts = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
+    )
     lookup = keep_latest(spark.range(60_000).selectExpr("id AS key", "id AS version"), ["key"], "version")
     per_key = lookup_join(facts, lookup, "key").groupBy("key").agg(F.max("payload").alias("payload"))
     assert "skew=true" in final_plan_of(per_key.agg(F.max("payload")))

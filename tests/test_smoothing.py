@@ -9,7 +9,9 @@ SHORT = SavgolFilter(window=5, order=2)
 
 
 def series(spark, prices):
-    return frame(spark, "series string, quoted_at int, price double", [("s", at, float(y)) for at, y in enumerate(prices)])
+    return frame(
+        spark, "series string, quoted_at int, price double", [("s", at, float(y)) for at, y in enumerate(prices)]
+    )
 
 
 def column(points, name):
@@ -34,7 +36,9 @@ def test_impossible_derivatives_are_refused(spark, derivative):
 
 def test_worked_example(spark):
     points = series(spark, [2, 5, 3, 8, 6])
-    assert [row.price for row in pad_series(points, SHORT).orderBy("quoted_at", "step").collect()] == [1, -1, 2, 5, 3, 8, 6, 8, 9]
+    assert [
+        row.price for row in pad_series(points, SHORT).orderBy("quoted_at", "step").collect()
+    ] == [1, -1, 2, 5, 3, 8, 6, 8, 9]
     assert column(savgol_smooth(points, SHORT), "smoothed") == pytest.approx(np.array([70, 124, 183, 205, 258]) / 35)
     assert column(savgol_derivative(points, SHORT), "derivative") == pytest.approx([1.0, 1.9, 1.1, 0.9, 1.2])
 

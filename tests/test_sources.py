@@ -94,8 +94,12 @@ def test_every_tweet_line_is_a_header_or_good_or_rejected(spark):
     good = 'u,2020-01-01T00:00:00Z,,"N/A","a, ""b""",N/A,"",#x,9007199254740993,p'
     texts = [HEADER, good, HEADER, "", good.replace("01-01", "02-30"), good.replace(",,", ",1.2K,"), f"{good},"]
     tweets = parse_tweets(lines(spark, texts))
-    assert rows_of(tweets.good) == [("f", 2, "u", datetime(2020, 1, 1), None, None, 'a, "b"', None, None, "#x", 2**53 + 1, "p")]
-    assert_same_rows(tweets.rejected.select("line_no", "reason"), [(4, "fields"), (5, "date"), (6, "retweets"), (7, "fields")])
+    assert rows_of(tweets.good) == [
+        ("f", 2, "u", datetime(2020, 1, 1), None, None, 'a, "b"', None, None, "#x", 2**53 + 1, "p")
+    ]
+    assert_same_rows(
+        tweets.rejected.select("line_no", "reason"), [(4, "fields"), (5, "date"), (6, "retweets"), (7, "fields")]
+    )
 
 
 def test_unreadable_downloads_are_rejected_and_odd_rows_are_not(spark):
@@ -104,14 +108,18 @@ def test_unreadable_downloads_are_rejected_and_odd_rows_are_not(spark):
     rows = [{"file_id": number, "asset": asset, "body": body} for number, (asset, body) in enumerate(bodies)]
     downloads = parse_downloads(table(spark, "price_files", rows))
     assert_same_rows(downloads.good.select("day", "price"), [(date(2020, 1, 2), None), (date(2020, 1, 3), 6.25)])
-    assert_same_rows(downloads.rejected.select("file_id", "reason"), [(2, "body"), (3, "body"), (4, "body"), (5, "asset")])
+    assert_same_rows(
+        downloads.rejected.select("file_id", "reason"), [(2, "body"), (3, "body"), (4, "body"), (5, "asset")]
+    )
 
 
 def test_an_unreadable_attribute_does_not_cost_the_thread(spark):
     post = {"id": "p", "sub": "s", "created": -0.5, "ups": "many", "downs": 1.5, "likes": 1, "score": 3, "title": ""}
     texts = [json.dumps(post), json.dumps({**post, "created": True}), json.dumps(post) + ","]
     threads = parse_threads(thread_lines(spark, texts))
-    assert rows_of(threads.good.select("created", "ups", "downs", "likes", "score", "title")) == [(-1, None, None, None, 3, "")]
+    assert rows_of(
+        threads.good.select("created", "ups", "downs", "likes", "score", "title")
+    ) == [(-1, None, None, None, 3, "")]
     assert_same_rows(threads.rejected.drop("line"), [(1, "attributes"), (2, "json")])
 
 
@@ -120,8 +128,12 @@ def test_a_stub_is_rejected_with_everything_below_it(spark):
     tree = [{"id": "top", "body": "é\n", "replies": [leaf, leaf]}, {"id": "stub", "replies": [leaf]}, None]
     line = json.dumps({"id": "p", "sub": "s", "created": 1, "comments": tree})
     comments = flatten_comments(parse_threads(thread_lines(spark, [line])).good)
-    assert_same_rows(comments.good.select("comment_id", "post_id", "text"), [("top", "p", "é\n"), *[("leaf", "p", "")] * 2])
-    assert sorted(str(json.loads(row.line).get("id")) for row in comments.rejected.collect()) == ["None", "leaf", "stub"]
+    assert_same_rows(
+        comments.good.select("comment_id", "post_id", "text"), [("top", "p", "é\n"), *[("leaf", "p", "")] * 2]
+    )
+    assert sorted(
+        str(json.loads(row.line).get("id")) for row in comments.rejected.collect()
+    ) == ["None", "leaf", "stub"]
 
 
 def test_trees_deeper_than_any_recursion_limit(spark):

@@ -161,7 +161,8 @@ def _price_history_load(spark: SparkSession, args: Namespace) -> None:
 @command("index-comparison", "input", "output", "--panels")
 def _index_comparison(spark: SparkSession, args: Namespace) -> None:
     """Sort stock indices saved as BOURSE/SERIES.csv into panels."""
-    prices.index_comparison(files.read_index_lines(spark, args.input), files.read_panels(spark, args.panels), args.output)
+    panels = files.read_panels(spark, args.panels)
+    prices.index_comparison(files.read_index_lines(spark, args.input), panels, args.output)
 
 
 @command("project-posts", "input", "output")

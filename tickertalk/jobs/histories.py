@@ -91,7 +91,9 @@ def _tweet_table(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def _vote_table(spark: SparkSession, folder: str) -> MergedTable:
-    return MergedTable(spark, folder, VOTE_SCHEMA, lambda rows: keep_latest(rows, ["post_id", "fetched_at"], "merge_no"))
+    return MergedTable(
+        spark, folder, VOTE_SCHEMA, lambda rows: keep_latest(rows, ["post_id", "fetched_at"], "merge_no")
+    )
 
 
 def _newest_state(tweets: DataFrame) -> DataFrame:

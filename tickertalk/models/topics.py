@@ -24,7 +24,8 @@ def forum_documents(post_fetches: DataFrame, comment_fetches: DataFrame) -> Data
     """`month` and `text` of every post, title included, and of every comment."""
     month = month_of(epoch_day("created")).alias("month")
     posts = latest_fetch(post_fetches, "post_id", month, F.concat_ws(" ", "title", "text").alias("text"))
-    return posts.drop("post_id").unionByName(latest_fetch(comment_fetches, "comment_id", month, "text").drop("comment_id"))
+    comments = latest_fetch(comment_fetches, "comment_id", month, "text")
+    return posts.drop("post_id").unionByName(comments.drop("comment_id"))
 
 
 def monthly_topics(
@@ -63,7 +64,9 @@ def monthly_topics(
     ).fit(counts)
 
     mixes = model.transform(counts).select("month", vector_to_array("topicDistribution").alias("mix"))
-    weights = mixes.selectExpr("month", "array_position(mix, array_max(mix)) - 1 AS main", "posexplode(mix) AS (topic, w)")
+    weights = mixes.selectExpr(
+        "month", "array_position(mix, array_max(mix)) - 1 AS main", "posexplode(mix) AS (topic, w)"
+    )
     shares = weights.where("w > 0").groupBy("topic", "month").agg(
         F.expr("count_if(topic = main) AS documents"), F.expr("avg(w) AS share")
     )

@@ -80,7 +80,9 @@ def harvest_totals(posts: DataFrame, harvest: Harvest = DEFAULT_HARVEST) -> Data
 def audit_harvest(post_fetches: DataFrame, comment_fetches: DataFrame) -> DataFrame:
     """Per sub, rows against distinct items, and the comments that lack a post or a parent or precede their post."""
     posts = materialize(latest_fetch(post_fetches, "post_id", "sub", "created"))
-    comments = latest_fetch(comment_fetches, "comment_id", "sub", "created", "post_id", parent_comment().alias("parent"))
+    comments = latest_fetch(
+        comment_fetches, "comment_id", "sub", "created", "post_id", parent_comment().alias("parent")
+    )
     with_post = lookup_join(comments, posts.selectExpr("post_id", "created AS post_created"), "post_id", "left")
     known = comment_fetches.selectExpr("comment_id AS parent", "true AS parent_found").distinct()
     return sum_by(

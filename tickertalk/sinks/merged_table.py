@@ -73,7 +73,9 @@ class MergedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that neither readers nor a replayed batch need any more, for a retention job to delete."""
         needed = self._live_folders(before=self.next_version() - 1)
-        return [f"{self.path}/{name}" for name in complete_folders(self.spark, self.path) if needed and name < needed[0]]
+        return [
+            f"{self.path}/{name}" for name in complete_folders(self.spark, self.path) if needed and name < needed[0]
+        ]
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The last snapshot and the changes after it, oldest first."""

@@ -17,7 +17,8 @@ from tickertalk.streaming.totals import first_sightings, keep_totals, keep_total
 COPY_SALTS = 1024
 EARLY_COMMENTS_SCHEMA = "post_id string, comment_id string, sub string, delay_seconds bigint"
 # A session is stored with 1 copy and withdrawn with -1.
-SESSIONS_SCHEMA = "author string, first_created bigint, last_created bigint, comments bigint, threads bigint, copies bigint"
+SESSIONS_SCHEMA = """
+    author string, first_created bigint, last_created bigint, comments bigint, threads bigint, copies bigint"""
 SESSION_COLUMNS = ["author", "first_created", "last_created", "comments", "threads"]
 
 
@@ -54,13 +55,17 @@ def author_stats(posts: DataFrame, target: Target) -> LiveTable:
 
 def early_comments(posts: DataFrame, comments: DataFrame, target: Target, within: int = 3600) -> LiveTable:
     """The comments written at most `within` seconds after their post, whichever of the two arrives first."""
-    events = union_sources(posts.select("post_id", "created", "sub"), comments.select("post_id", "created", "comment_id"))
+    events = union_sources(
+        posts.select("post_id", "created", "sub"), comments.select("post_id", "created", "comment_id")
+    )
 
     def matches(post_events: DataFrame, comment_events: DataFrame) -> DataFrame:
         opened = post_events.where("comment_id IS NULL").selectExpr("post_id", "sub", "created AS post_created")
         answers = comment_events.where("comment_id IS NOT NULL").drop("sub")
-        delays = lookup_join(answers, opened, "post_id").withColumn("delay_seconds", F.expr("created - post_created"))
-        return delays.where(F.col("delay_seconds").between(0, within)).select("post_id", "comment_id", "sub", "delay_seconds")
+        delays = lookup_join(answers, opened, "post_id").selectExpr(
+            "post_id", "comment_id", "sub", "created - post_created AS delay_seconds"
+        )
+        return delays.where(F.col("delay_seconds").between(0, within))
 
     def new_matches(arrived: DataFrame, earlier: DataFrame, _: int) -> DataFrame:
         return matches(arrived, earlier.unionByName(arrived)).unionByName(matches(earlier, arrived))

@@ -32,7 +32,11 @@ def price_moves(quotes: DataFrame, target: Target, threshold: float = 0.05) -> L
         compared = with_previous(around, ["series"], "quoted_at", previous=F.struct("quoted_at", "price", "new"))
         judged = compared.where("new OR previous.new").withColumn("direction", direction)
         return judged.where("stored OR direction IS NOT NULL").selectExpr(
-            *POINT, "previous.quoted_at AS previous_at", "previous.price AS previous_price", "direction", f"{number}L AS batch"
+            *POINT,
+            "previous.quoted_at AS previous_at",
+            "previous.price AS previous_price",
+            "direction",
+            f"{number}L AS batch",
         )
 
     moves = MergedTable(quotes.sparkSession, f"{target.folder}/moves", MOVES_SCHEMA, _standing_moves)

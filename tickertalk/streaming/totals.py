@@ -68,5 +68,7 @@ def keep_totals_of_latest(fetches: DataFrame, item: str, keys: Sequence[str], ta
         old, new = (rows.drop(item, "fetched_at") for rows in (before, latest(before.unionByName(arrived))))
         return net_amounts(new.unionByName(retracted(old, keys)), keys)
 
-    totals = totals_table(fetches.sparkSession, f"{target.folder}/totals", fetches.drop(item, "fetched_at").schema, keys)
+    totals = totals_table(
+        fetches.sparkSession, f"{target.folder}/totals", fetches.drop(item, "fetched_at").schema, keys
+    )
     return keep_revised(fetches, latest, totals, differences, target)
