@@ -103,7 +103,8 @@ def test_retweets_are_predicted_better_than_by_the_mean_and_without_leaks(spark,
 @pytest.mark.parametrize("test_from", [ODD_TEST_FROM, date(2011, 1, 1), date(2000, 1, 1)])
 def test_every_later_tweet_gets_a_finite_prediction_however_little_is_known(spark, odd_dir, test_from):
     found = retweets.predict_retweets(Tables(spark, odd_dir).read("tweets"), test_from)
-    actual = f"SELECT tweet_id, ln(1 + retweets) FROM ({LATEST_TWEETS}) WHERE posted_at >= '{test_from}' AND retweets >= 0"
+    actual = f"""
+        SELECT tweet_id, ln(1 + retweets) FROM ({LATEST_TWEETS}) WHERE posted_at >= '{test_from}' AND retweets >= 0"""
     assert_same_rows(found.drop("predicted"), sql_rows(actual, odd_dir))
     assert np.isfinite([row.predicted for row in found.collect()]).all()
 

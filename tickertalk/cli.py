@@ -16,7 +16,7 @@ from tickertalk.session import build_session
 from tickertalk.sinks.formats import write_parquet
 from tickertalk.sinks.runs import latest_run
 from tickertalk.sources import files
-from tickertalk.sources.downloads import COIN, parse_downloads
+from tickertalk.sources.downloads import COIN, parse_downloads, price_entries
 from tickertalk.sources.lists import default_stop_lines, parse_stopwords
 from tickertalk.streaming.forum import ingest_posts
 from tickertalk.streaming.runtime import Target
@@ -134,7 +134,7 @@ def _trend_word_scores(spark: SparkSession, args: Namespace) -> None:
 def _words_vs_trend(spark: SparkSession, args: Namespace) -> None:
     """Score the words of dated text files against the smoothed coin price."""
     downloads = files.read_downloads(spark, args.prices, market="benchmark", asset=COIN)
-    closes = latest_prices(parse_downloads(downloads).good).select("day", "price")
+    closes = latest_prices(price_entries(parse_downloads(downloads).good)).select("day", "price")
     savgol = SavgolFilter(args.window, args.order)
     dated_text.words_vs_trend(files.read_lines(spark, args.input), closes, args.output, savgol)
 

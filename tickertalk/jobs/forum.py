@@ -5,28 +5,29 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions.times import format_slashed, slice_start
 from tickertalk.operators import harvest as harvests
-from tickertalk.operators.engagement import post_stats
+from tickertalk.operators.engagement import MEASURES, REPORTED, post_stats
 from tickertalk.operators.harvest import DEFAULT_HARVEST, Harvest, filter_posts, latest_export, slice_totals
 from tickertalk.operators.totals import sum_by
 from tickertalk.sinks.formats import write_stats, write_table_csv
 from tickertalk.sinks.runs import Run
 from tickertalk.sources import threads as exports
 from tickertalk.sources.posts import SANITIZED_COLUMNS, parse_post_records
-from tickertalk.sources.threads import POST_COLUMNS, parse_threads
+from tickertalk.sources.threads import POST_COLUMNS, THREAD_KEY, parse_threads
 from tickertalk.workspace import materialize
 
 
 def project_posts(lines: DataFrame, output: str | None = None) -> DataFrame:
     """Write `posts`: the post of every exported thread, once, as a typed table."""
     with Run(lines.sparkSession, output) as run:
-        return run.store("posts", latest_export(run.accept(parse_threads(lines))).select(*POST_COLUMNS))
+        posts = run.accept(parse_threads(lines).read_once("line_id", *POST_COLUMNS))
+        return run.store("posts", latest_export(posts).drop("line_id"))
 
 
 def flatten_comments(lines: DataFrame, output: str | None = None) -> DataFrame:
     """Write `comments`: one typed row per comment of every exported thread."""
     with Run(lines.sparkSession, output) as run:
         threads = parse_threads(lines)
-        comments = exports.flatten_comments(latest_export(threads.good))
+        comments = exports.flatten_comments(latest_export(threads.good)).read_once()
         run.write("rejected", threads.rejected.unionByName(comments.rejected))
         return run.store("comments", comments.good)
 
@@ -39,7 +40,7 @@ def forum_export(lines: DataFrame, output: str | None = None, harvest: Harvest =
         posts = materialize(filter_posts(latest_export(threads.good), harvest).withColumn("slice_start", sliced))
         run.write("posts", posts.select(*POST_COLUMNS), write_table_csv)
 
-        comments = exports.flatten_comments(posts, "slice_start")
+        comments = exports.flatten_comments(posts, "slice_start").read_once()
         run.write("comments", comments.good.drop("slice_start"), write_table_csv)
         run.write("rejected", threads.rejected.unionByName(comments.rejected))
 
@@ -71,13 +72,14 @@ def split_post_records(records: DataFrame, output: str | None = None) -> DataFra
 def engagement_report(records: DataFrame, output: str | None = None) -> DataFrame:
     """Write `report`: engagement by day, author and domain, from sanitized post records."""
     with Run(records.sparkSession, output) as run:
-        return _publish_report(run, run.accept(parse_post_records(records)))
+        return _publish_report(run, run.accept(parse_post_records(records).read_once(*REPORTED)))
 
 
 def harvest_engagement_report(lines: DataFrame, output: str | None = None) -> DataFrame:
     """Like `engagement_report`, straight from exported threads."""
     with Run(lines.sparkSession, output) as run:
-        return _publish_report(run, harvests.sanitize_posts(latest_export(run.accept(parse_threads(lines)))))
+        posts = run.accept(parse_threads(lines).read_once("line_id", *THREAD_KEY, "author", "url", *MEASURES))
+        return _publish_report(run, harvests.sanitize_posts(latest_export(posts)))
 
 
 def _publish_report(run: Run, posts: DataFrame) -> DataFrame:

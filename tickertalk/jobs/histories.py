@@ -15,7 +15,7 @@ from tickertalk.operators.series import latest_prices
 from tickertalk.operators.totals import union_sources
 from tickertalk.sinks.merged_table import MergedTable
 from tickertalk.sinks.runs import Run
-from tickertalk.sources.downloads import parse_downloads
+from tickertalk.sources.downloads import parse_downloads, price_entries
 
 PRICE_HISTORY_SCHEMA = "market string, asset string, day date, price double, fetched_at timestamp_ntz"
 ARCHIVE_SCHEMA = """
@@ -35,7 +35,8 @@ def merge_price_downloads(downloads: DataFrame, folder: str) -> None:
     read as it is.
     """
     with Run(downloads.sparkSession, f"{folder}/loads") as run:
-        _price_table(downloads.sparkSession, folder).rewrite(run.accept(parse_downloads(downloads)))
+        entries = price_entries(run.accept(parse_downloads(downloads).read_once()))
+        _price_table(downloads.sparkSession, folder).rewrite(entries)
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tickertalk.operators.ranking import sort_by_count, sort_by_key
 from tickertalk.operators.sentiment import hashtag_sentiment
 from tickertalk.sinks.formats import write_counts, write_scores
 from tickertalk.sinks.runs import Run
-from tickertalk.sources import Parsed
+from tickertalk.sources.parsed import Parsed
 from tickertalk.sources.tweets import parse_tweets
 
 
@@ -39,7 +39,8 @@ def sentiment_report(lines: DataFrame, lexicon: DataFrame, output: str | None =
 def tweet_activity(lines: DataFrame, output: str | None = None, periods: Periods = PERIODS) -> DataFrame:
     """Write the retweet-weighted volume per day as `daily`, and again as one table per period."""
     with Run(lines.sparkSession, output) as run:
-        daily = sort_by_key(volume_by_period(run.accept(parse_tweets(lines)), periods), "day")
+        tweets = run.accept(parse_tweets(lines).read_once("posted_at", "retweets"))
+        daily = sort_by_key(volume_by_period(tweets, periods), "day")
         run.write("daily", daily)
         for period, years in periods.items():
             run.write(period, filter_years(daily, years).drop("period"))

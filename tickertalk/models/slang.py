@@ -26,7 +26,7 @@ def propose_slang(
     min_z_score: float = 3.0,
     examples: int = 3,
 ) -> DataFrame:
-    """Words outside the lexicon with a proposed `polarity`, and the evidence for a person to judge it by.
+    """Words outside the lexicon with a proposed `polarity`, and the evidence for it.
 
     `orientation` is the log odds of meeting the word in positive rather than negative passages, and
     `z_score` is that in standard errors; both must reach their minimum in size. `similar_words` are the

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.functions.text import extract_hashtags, normalized_words, split_verbatim
-from tickertalk.sources import Parsed, split_malformed
+from tickertalk.sources.parsed import Parsed
 
 
 def count_tokens(rows: DataFrame, tokens: Column, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +41,7 @@ def verbatim_word_counts(messages: DataFrame, text: str = "text") -> DataFrame:
 def project_field(lines: DataFrame, position: int = 4) -> Parsed:
     """As `text`, the piece at `position` of each `line` cut at every comma, quoted or not."""
     piece = F.get(split_verbatim("line", ","), position)
-    return split_malformed(lines, F.when(piece.isNull(), "fields"), [piece.alias("text")], raw=lines.columns)
+    return Parsed(lines, F.when(piece.isNull(), "fields"), [piece.alias("text")], raw=lines.columns)
 
 
 def late_lowercase_counts(messages: DataFrame, stopwords: DataFrame, text: str = "text") -> DataFrame:

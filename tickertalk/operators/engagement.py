@@ -9,6 +9,8 @@ from tickertalk.functions.times import day_of, format_slashed
 
 # A post's measure -> the name of its sum in a report.
 MEASURES = {"ups": "ups", "downs": "downs", "score": "score", "num_comments": "comments"}
+# All that a report reads of a sanitized post.
+REPORTED = ["created", "author", "domain", *MEASURES]
 
 
 def engagement_by(posts: DataFrame, *groups: ColumnOrName) -> DataFrame:

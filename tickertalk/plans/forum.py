@@ -36,7 +36,7 @@ def sanitize_posts(spark: SparkSession, data_dir: str, output: str | None = None
 def read_posts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields that the engagement report reads from each good sanitized post record."""
     posts = parse_post_records(Tables(spark, data_dir).read("post_records")).good
-    return posts.select("file_name", "record_no", "created", "author", "domain", *engagement.MEASURES)
+    return posts.select("file_name", "record_no", *engagement.REPORTED)
 
 
 def rejected_post_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

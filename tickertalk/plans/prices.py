@@ -7,7 +7,7 @@ from tickertalk.jobs import histories, prices
 from tickertalk.operators import returns, series, smoothing, trends
 from tickertalk.operators.fetches import fetch_batches
 from tickertalk.operators.smoothing import SavgolFilter
-from tickertalk.sources.downloads import COIN, GOLD, parse_downloads
+from tickertalk.sources.downloads import COIN, GOLD, parse_downloads, price_entries
 from tickertalk.sources.indices import parse_index_lines
 from tickertalk.sources.tables import Tables
 from tickertalk.workspace import scratch_folder
@@ -15,12 +15,12 @@ from tickertalk.workspace import scratch_folder
 
 def read_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every coin download, revised ones included."""
-    return parse_downloads(Tables(spark, data_dir).read("price_files")).good.where(F.col("asset") == COIN)
+    return _entries(Tables(spark, data_dir), COIN)
 
 
 def read_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every gold download, revised ones included."""
-    return parse_downloads(Tables(spark, data_dir).read("price_files")).good.where(F.col("asset") == GOLD)
+    return _entries(Tables(spark, data_dir), GOLD)
 
 
 def read_index_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +123,10 @@ def return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.regress_on_benchmark(_returns_beside_coin(Tables(spark, data_dir)))
 
 
+def _entries(tables: Tables, asset: str) -> DataFrame:
+    return price_entries(parse_downloads(tables.read("price_files").where(F.col("asset") == asset)).good)
+
+
 def _points(spark: SparkSession, data_dir: str, positive: bool = False) -> DataFrame:
     return series.quote_points(Tables(spark, data_dir).read("price_quotes"), positive)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertalk.filesystem import complete_folders, mark_complete
 from tickertalk.sinks.formats import write_parquet
-from tickertalk.sources import Parsed
+from tickertalk.sources.parsed import Parsed
 from tickertalk.workspace import scratch_folder
 
 

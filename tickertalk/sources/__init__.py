@@ -3,22 +3,3 @@
 `files` and `tables` deliver raw text with its origin. The other modules turn it into typed rows,
 on batches and streams alike, and set aside what they cannot read instead of failing on it.
 """
-
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
-
-
-class Parsed(NamedTuple):
-    """Typed rows, and the input that failed with its origin and a `reason`."""
-
-    good: DataFrame
-    rejected: DataFrame
-
-
-def split_malformed(rows: DataFrame, reason: Column, typed: list[Column | str], raw: list[str]) -> Parsed:
-    """Select `typed` from the rows whose `reason` is null, and `raw` and the reason from the others."""
-    return Parsed(
-        good=rows.where(reason.isNull()).select(*typed),
-        rejected=rows.where(reason.isNotNull()).select(*raw, reason.alias("reason")),
-    )

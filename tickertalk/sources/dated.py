@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.functions.times import parse_day
-from tickertalk.sources import Parsed, split_malformed
+from tickertalk.sources.parsed import Parsed
 
 
 def parse_dated_text(lines: DataFrame) -> Parsed:
     """Split each `line` into `day` and `text`. The text keeps whatever separates it from the day."""
     day = parse_day(F.substring("line", 1, 10))
     typed = [day.alias("day"), F.substr("line", F.lit(11)).alias("text")]
-    return split_malformed(lines, F.when(day.isNull(), "day"), typed, raw=lines.columns)
+    return Parsed(lines, F.when(day.isNull(), "day"), typed, raw=lines.columns)

@@ -1,8 +1,4 @@
-"""Saved price downloads: one JSON `body` per `market`, `asset` and `fetched_at`.
-
-Good rows are entries with a `day` and a `price`. An entry without a valid day is skipped. One
-without a numeric price stays, with a null price, because it withdraws an earlier figure.
-"""
+"""Saved price downloads: one JSON `body` per `market`, `asset` and `fetched_at`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +7,7 @@ from tickertalk.functions import evaluate_once
 from tickertalk.functions.numbers import parse_number
 from tickertalk.functions.records import json_object
 from tickertalk.functions.times import parse_day
-from tickertalk.sources import Parsed, split_malformed
+from tickertalk.sources.parsed import Parsed
 
 COIN = "coin"
 GOLD = "gold"
@@ -23,29 +19,33 @@ UNEVEN_ROWS_SCHEMA = "dataset struct<data array<string>>"
 GOLD_PRICE_POSITION = 6
 
 
-def price_map(body: str) -> Column:
-    """`[day, price]` texts of a body like `{"bpi": {"2016-03-04": 1.5}}`; null if it is not one."""
-    entries = F.map_entries(json_object(body, PRICE_MAP_SCHEMA)["bpi"])
-    return F.transform(entries, lambda entry: F.array(entry["key"], entry["value"]))
+def parse_downloads(downloads: DataFrame, gold_position: int = GOLD_PRICE_POSITION) -> Parsed:
+    """The `entries` of each coin or gold download. The rest is rejected for its `asset` or its `body`."""
+    asset = F.col("asset")
+    entries = F.when(asset == COIN, _price_map("body")).when(asset == GOLD, _price_rows("body", gold_position))
+    rows = downloads.withColumn("entries", evaluate_once(entries))
+    reason = F.when(~asset.isin(COIN, GOLD), "asset").when(F.isnull("entries"), "body")
+    return Parsed(rows, reason, ["market", "asset", "fetched_at", "entries"], raw=downloads.columns)
+
+
+def price_entries(parsed_downloads: DataFrame) -> DataFrame:
+    """One row per entry with a valid `day`. One without a numeric `price` stays: it withdraws an earlier figure."""
+    return parsed_downloads.select("market", "asset", "fetched_at", F.inline("entries")).where("day IS NOT NULL")
 
 
-def price_rows(body: str) -> Column:
-    """The rows, as texts, of a body like `{"dataset": {"data": [["2016-03-04", 1, ...]]}}`, or null."""
+def _price_map(body: str) -> Column:
+    """The entries of a body like `{"bpi": {"2016-03-04": 1.5}}`; null if it is not one."""
+    pairs = F.map_entries(json_object(body, PRICE_MAP_SCHEMA)["bpi"])
+    return F.transform(pairs, lambda pair: _entry(pair["key"], pair["value"]))
+
+
+def _price_rows(body: str, position: int) -> Column:
+    """The entries of a body like `{"dataset": {"data": [["2016-03-04", 1, ...]]}}`; null if it is not one."""
     uneven = json_object(body, UNEVEN_ROWS_SCHEMA)["dataset"]["data"]
     one_by_one = F.transform(uneven, lambda text: F.from_json(text, "array<string>"))
-    return F.coalesce(json_object(body, PRICE_ROWS_SCHEMA)["dataset"]["data"], one_by_one)
+    rows = F.coalesce(json_object(body, PRICE_ROWS_SCHEMA)["dataset"]["data"], one_by_one)
+    return F.transform(rows, lambda row: _entry(F.get(row, 0), F.get(row, position)))
 
 
-def parse_downloads(downloads: DataFrame, gold_position: int = GOLD_PRICE_POSITION) -> Parsed:
-    """Entries of coin and gold downloads. The rest is rejected for its `asset` or its `body`."""
-    asset = F.col("asset")
-    entries = F.when(asset == COIN, price_map("body")).when(asset == GOLD, price_rows("body"))
-    rows = downloads.withColumn("entries", evaluate_once(entries))
-    reason = F.when(~asset.isin(COIN, GOLD), "asset").when(F.isnull("entries"), "body")
-
-    origin = ["market", "asset", "fetched_at"]
-    read = split_malformed(rows, reason, [*origin, F.explode("entries").alias("entry")], raw=downloads.columns)
-    day = evaluate_once(parse_day(F.get("entry", 0)))
-    price = parse_number(F.get("entry", F.when(asset == GOLD, gold_position).otherwise(1)))
-    good = read.good.select(*origin, day.alias("day"), price.alias("price"))
-    return Parsed(good.where("day IS NOT NULL"), read.rejected)
+def _entry(day: Column, price: Column) -> Column:
+    return F.struct(parse_day(day).alias("day"), parse_number(price).alias("price"))

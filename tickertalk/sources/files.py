@@ -8,9 +8,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickertalk.functions.numbers import parse_integer
 from tickertalk.functions.times import epoch_time
-from tickertalk.sources import Parsed, split_malformed
 from tickertalk.sources.csv_records import assemble_records
 from tickertalk.sources.lists import parse_lexicon, parse_trend_dates
+from tickertalk.sources.parsed import Parsed
 from tickertalk.sources.tables import SCHEMAS
 from tickertalk.sources.threads import POST_COLUMNS
 
@@ -113,7 +113,7 @@ def read_counts(spark: SparkSession, paths: Paths) -> Parsed:
     tail = F.substring_index("line", "\t", -1)
     word, count = F.left("line", F.length("line") - F.length(tail) - 1), parse_integer(tail)
     reason = F.when(~F.contains("line", F.lit("\t")), "fields").when(count.isNull(), "count")
-    return split_malformed(lines, reason, ["file_name", word.alias("word"), count.alias("n")], raw=lines.columns)
+    return Parsed(lines, reason, ["file_name", word.alias("word"), count.alias("n")], raw=lines.columns)
 
 
 def _text(spark: SparkSession, paths: Paths, **options) -> DataFrame:

@@ -7,7 +7,7 @@ from tickertalk.functions import evaluate_once
 from tickertalk.functions.numbers import parse_decimal
 from tickertalk.functions.records import csv_fields
 from tickertalk.functions.times import parse_day
-from tickertalk.sources import Parsed, split_malformed
+from tickertalk.sources.parsed import Parsed
 
 
 def parse_index_lines(lines: DataFrame, day_position: int = 0, value_position: int = 7) -> Parsed:
@@ -21,4 +21,4 @@ def parse_index_lines(lines: DataFrame, day_position: int = 0, value_position: i
         .when(value.isNull(), "value")
     )
     typed = ["series", "bourse", "line_no", day.alias("day"), value.alias("value")]
-    return split_malformed(rows, reason, typed, raw=lines.columns)
+    return Parsed(rows, reason, typed, raw=lines.columns)

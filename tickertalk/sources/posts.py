@@ -7,7 +7,7 @@ from tickertalk.functions import evaluate_once
 from tickertalk.functions.numbers import parse_integer
 from tickertalk.functions.records import csv_fields, csv_text, parse_boolean
 from tickertalk.functions.times import parse_post_time
-from tickertalk.sources import Parsed, split_malformed
+from tickertalk.sources.parsed import Parsed
 
 # The columns of a sanitized file, in order.
 SANITIZED_COLUMNS = (
@@ -41,4 +41,4 @@ def parse_post_records(records: DataFrame) -> Parsed:
     reason = reason.when(values["created"].isNull(), "created")
 
     typed = [value.alias("post_id" if name == "id" else name) for name, value in values.items()]
-    return split_malformed(rows, reason, ["file_name", "record_no", *typed], raw=records.columns)
+    return Parsed(rows, reason, ["file_name", "record_no", *typed], raw=records.columns)

@@ -21,7 +21,7 @@ _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"|([\[{])|([\]}])')
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each row's `line` with one row per tree element: its `element` text and whether it is `kept`."""
+    """Turn each thread's row into one per tree element, with that as its `line` and whether it is `kept`."""
     for batch in batches:
         owners, elements, kept = [], [], []
         for owner, line in enumerate(batch.column("line")):
@@ -32,7 +32,7 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield (
             batch.drop_columns("line")
             .take(pa.array(owners, pa.int64()))
-            .append_column("element", pa.array(elements, pa.string()))
+            .append_column("line", pa.array(elements, pa.string()))
             .append_column("kept", pa.array(kept, pa.bool_()))
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickertalk.functions import evaluate_once
 from tickertalk.functions.numbers import parse_integer, parse_number
 from tickertalk.functions.records import json_object, parse_boolean
-from tickertalk.sources import Parsed, split_malformed
+from tickertalk.sources.parsed import Parsed
 from tickertalk.sources.reply_trees import cut_batches
 from tickertalk.workspace import materialize
 
@@ -65,26 +65,21 @@ def parse_threads(lines: DataFrame) -> Parsed:
     post = F.col("post")
     unidentified = post["id"].isNull() | post["sub"].isNull() | _epoch_seconds(post["created"]).isNull()
     reason = F.when(post.isNull(), "json").when(unidentified, "attributes")
-    return split_malformed(rows, reason, [*lines.columns, *_columns(post, POST_LAYOUT)], raw=lines.columns)
+    return Parsed(rows, reason, [*lines.columns, *_columns(post, POST_LAYOUT)], raw=lines.columns)
 
 
 def flatten_comments(threads: DataFrame, *keep: str) -> Parsed:
     """One row per comment of parsed threads, at any depth, with its post's id, sub and columns to `keep`.
 
     An element without an id or a body, such as a "load more" stub, is rejected as a `comment` together
-    with everything below it; its `line` is then the element alone. The trees are cut once, without a
-    shuffle, for both results.
+    with everything below it; its `line` is then the element alone. Nothing is shuffled.
     """
     trees = threads.select("line_id", "post_id", "sub", *keep, "line")
-    cut_schema = f"{trees.drop('line').schema.toDDL()}, element string, kept boolean"
-    elements = materialize(trees.mapInArrow(cut_batches, cut_schema))
-
-    comments = elements.where("kept").withColumn("comment", F.from_json("element", _schema(COMMENT_LAYOUT)))
+    elements = trees.mapInArrow(cut_batches, f"{trees.schema.toDDL()}, kept boolean")
+    rows = elements.withColumn("comment", F.from_json("line", _schema(COMMENT_LAYOUT)))
     comment_id, *attributes = _columns(F.col("comment"), COMMENT_LAYOUT)
-    return Parsed(
-        good=comments.select(comment_id, "post_id", *attributes, "sub", *keep),
-        rejected=elements.where("NOT kept").selectExpr("line_id", "element AS line", "'comment' AS reason"),
-    )
+    typed = [comment_id, "post_id", *attributes, "sub", *keep]
+    return Parsed(rows, F.when(~F.col("kept"), "comment"), typed, raw=["line_id", "line"])
 
 
 def _schema(layout: dict) -> str:

@@ -7,7 +7,7 @@ from tickertalk.functions import evaluate_once
 from tickertalk.functions.numbers import parse_integer
 from tickertalk.functions.records import csv_fields, csv_text
 from tickertalk.functions.times import parse_tweet_time
-from tickertalk.sources import Parsed, split_malformed
+from tickertalk.sources.parsed import Parsed
 
 # The header line of every file, and the two ways in which a value can be missing.
 HEADER = "username,date,retweets,favorites,text,geo,mentions,hashtags,id,permalink"
@@ -37,4 +37,4 @@ def parse_tweets(lines: DataFrame) -> Parsed:
         else:
             value = F.when(present, csv_text(field))
         typed.append(value.alias(_COLUMN_NAMES.get(name, name)))
-    return split_malformed(rows, reason, typed, raw=lines.columns)
+    return Parsed(rows, reason, typed, raw=lines.columns)

@@ -21,17 +21,17 @@ MOVES_SCHEMA = """
 def price_moves(quotes: DataFrame, target: Target, threshold: float = 0.05) -> LiveTable:
     """The points that differ from the point before them by more than `threshold` of its price.
 
-    A late quote becomes the new predecessor of a stored point, so a batch judges its own points and
+    A late quote becomes the new predecessor of a stored point, so a batch looks at its own points and
     those that follow them directly.
     """
     price, previous = F.col("price"), F.col("previous.price")
     direction = F.when(F.abs(price - previous) > threshold * previous, F.when(price > previous, "up").otherwise("down"))
 
-    def judge(arrived: DataFrame, earlier: DataFrame, number: int) -> DataFrame:
+    def compare(arrived: DataFrame, earlier: DataFrame, number: int) -> DataFrame:
         around = _neighbourhood(earlier, arrived)
         compared = with_previous(around, ["series"], "quoted_at", previous=F.struct("quoted_at", "price", "new"))
-        judged = compared.where("new OR previous.new").withColumn("direction", direction)
-        return judged.where("stored OR direction IS NOT NULL").selectExpr(
+        affected = compared.where("new OR previous.new").withColumn("direction", direction)
+        return affected.where("stored OR direction IS NOT NULL").selectExpr(
             *POINT,
             "previous.quoted_at AS previous_at",
             "previous.price AS previous_price",
@@ -40,7 +40,7 @@ def price_moves(quotes: DataFrame, target: Target, threshold: float = 0.05) -> L
         )
 
     moves = MergedTable(quotes.sparkSession, f"{target.folder}/moves", MOVES_SCHEMA, _standing_moves)
-    live = keep_revised(priced(quotes, positive=True).select(*POINT), DataFrame.distinct, moves, judge, target)
+    live = keep_revised(priced(quotes, positive=True).select(*POINT), DataFrame.distinct, moves, compare, target)
     return LiveTable(live.queries, lambda: live.read().drop("batch"))
 
 
