@@ -66,9 +66,9 @@ def test_subtree_sums_count_each_node_once_even_in_cycles(spark):
 
 
 def test_components_of_long_paths_and_stars(spark):
-    path = random.Random(2).sample(range(300), 300)
+    path = random.Random(2).sample(range(1000, 4000), 3000)
     links = [*zip(path, path[1:]), *((450, leaf) for leaf in range(400, 450)), (500, 501), (501, 500), (600, 600)]
-    groups = [range(300), range(400, 451), range(500, 502)]
+    groups = [range(1000, 4000), range(400, 451), range(500, 502)]
     found = connected_components(frame(spark, "src int, dst int", links))
     assert_same_rows(found, [(node, group[0], len(group)) for group in groups for node in group])
 

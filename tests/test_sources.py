@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, frame, lines, rows_of, table, write_text
 from tickertalk.sources import files, reply_trees
-from tickertalk.sources.downloads import parse_downloads
+from tickertalk.sources.downloads import parse_downloads, price_entries
 from tickertalk.sources.tables import Tables
 from tickertalk.sources.threads import flatten_comments, parse_threads
 from tickertalk.sources.tweets import HEADER, parse_tweets
@@ -62,7 +62,7 @@ def test_stray_quotes_cut_records_where_a_sequential_reader_does(spark, tmp_path
 def test_paths_say_what_a_download_or_an_index_is(spark, tmp_path):
     download = write_text(tmp_path / "prices/a b+c/coin/1.json", '{"bpi":\n{"2020-01-02": 2}}')
     os.utime(download, (0, 1_425_781_800.25))
-    entries = parse_downloads(files.read_downloads(spark, str(tmp_path / "prices"))).good
+    entries = price_entries(parse_downloads(files.read_downloads(spark, str(tmp_path / "prices"))).good)
     assert rows_of(entries) == [("a b+c", "coin", datetime(2015, 3, 8, 2, 30, 0, 250_000), date(2020, 1, 2), 2.0)]
 
     index = write_text(tmp_path / "são paulo/main.50.csv", "header")
@@ -107,7 +107,8 @@ def test_unreadable_downloads_are_rejected_and_odd_rows_are_not(spark):
     bodies += [("coin", None), ("coin", '{"bpi":{"2020-01-02":1}'), ("gold", '{"error":1}'), ("tin", "{}")]
     rows = [{"file_id": number, "asset": asset, "body": body} for number, (asset, body) in enumerate(bodies)]
     downloads = parse_downloads(table(spark, "price_files", rows))
-    assert_same_rows(downloads.good.select("day", "price"), [(date(2020, 1, 2), None), (date(2020, 1, 3), 6.25)])
+    entries = price_entries(downloads.good)
+    assert_same_rows(entries.select("day", "price"), [(date(2020, 1, 2), None), (date(2020, 1, 3), 6.25)])
     assert_same_rows(
         downloads.rejected.select("file_id", "reason"), [(2, "body"), (3, "body"), (4, "body"), (5, "asset")]
     )

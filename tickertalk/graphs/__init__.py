@@ -1 +1 @@
-"""Iterative work on reply trees and networks, as joins and aggregates with a checkpoint between passes."""
+"""Iterative work on reply trees and networks, as joins and aggregates whose state is stored between passes."""

@@ -10,7 +10,7 @@ from tickertalk.graphs.edges import Edges, both_ways, renamed
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.tag_sets import TagSets
 from tickertalk.operators.totals import sum_by
-from tickertalk.workspace import materialize, materialize_and_measure
+from tickertalk.workspace import materialize, materialize_and_measure, save_state
 
 # A tag is general if it has this share of all links' ends, and this many times as many as the average tag.
 GENERAL_SHARE = 0.1
@@ -58,7 +58,7 @@ def find_communities(links: DataFrame, resolution: float = 1.0, sweeps: Sequence
             edges = Edges(sum_by(["src", "dst"], between))
         placed = nodes.selectExpr("node", "degree", "node AS community", "degree AS volume")
         for sweep in range(count):
-            moved = materialize(_sweep(edges, placed, chance, upward_only=sweep % 2 == 0))
+            moved = save_state(_sweep(edges, placed, chance, upward_only=sweep % 2 == 0))
             nodes = sum_by(["node"], moved.selectExpr("community AS node", "degree"))
             placed = lookup_join(moved, nodes.toDF("community", "volume"), "community")
         levels.append(moved.drop("degree"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickertalk.graphs.edges import renamed
 from tickertalk.graphs.forests import find_roots
 from tickertalk.operators.joins import lookup_join
-from tickertalk.workspace import materialize, materialize_and_measure
+from tickertalk.workspace import save_state, save_state_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions: list[DataFrame] = []
     while True:
         simple = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges, measured = materialize_and_measure(simple.distinct(), edges=F.count("*"))
+        edges, measured = save_state_and_measure(simple.distinct(), edges=F.count("*"))
         if contractions and not measured["edges"]:
             break
         ends = edges.selectExpr("explode(array(src, dst)) AS node", "src")
@@ -30,5 +30,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = contractions.pop()
     while contractions:
         roots = renamed(contractions.pop(), "root", roots)
-    nodes = materialize(roots.withColumnRenamed("root", "component"))
+    nodes = save_state(roots.withColumnRenamed("root", "component"))
     return lookup_join(nodes, nodes.groupBy("component").agg(F.count("*").alias("members")), "component")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import sum_by, union_sources
-from tickertalk.workspace import materialize, materialize_and_measure
+from tickertalk.workspace import save_state, save_state_and_measure
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     settled: list[DataFrame] = []
     unsettled_before = None
     while True:
-        state, measured = materialize_and_measure(state, unsettled=F.expr("count_if(NOT settled)"))
+        state, measured = save_state_and_measure(state, unsettled=F.expr("count_if(NOT settled)"))
         settled.append(state.where("settled"))
         climbing = state.where("NOT settled")
         # Every chain that ends settles a node in each pass, so a pass without progress leaves only cycles.
@@ -49,7 +49,7 @@ def subtree_sums(nodes: DataFrame) -> DataFrame:
     climbing = lookup_join(nodes, nodes.selectExpr("node AS parent"), "parent", "left_semi")
     climbers_before = None
     while True:
-        climbing, measured = materialize_and_measure(climbing, climbers=F.count("*"))
+        climbing, measured = save_state_and_measure(climbing, climbers=F.count("*"))
         if measured["climbers"] in (0, climbers_before):
             break
         climbers_before = measured["climbers"]
@@ -75,7 +75,7 @@ def _sums_with_cycles(trapped: DataFrame, count: int) -> DataFrame:
     """
     cycles = _cycle_members(trapped, count)
     trees = trapped.join(cycles, "node", "left").withColumn("parent", F.expr("if(cycle IS NULL, parent, NULL)"))
-    sums = subtree_sums(materialize(trees.drop("cycle")))
+    sums = subtree_sums(save_state(trees.drop("cycle")))
     per_cycle = sum_by(["cycle"], sums.join(cycles, "node").drop("node"))
     return sums.join(cycles, "node", "left_anti").unionByName(lookup_join(cycles, per_cycle, "cycle").drop("cycle"))
 
@@ -85,7 +85,7 @@ def _cycle_members(trapped: DataFrame, count: int) -> DataFrame:
     walks = trapped.selectExpr("node", "parent", "parent AS cycle")
     for _ in range(count.bit_length()):
         ahead = walks.selectExpr("node AS parent", "struct(parent, cycle) AS up")
-        walks = materialize(
+        walks = save_state(
             lookup_join(walks, ahead, "parent").selectExpr("node", "up.parent", "least(cycle, up.cycle) AS cycle")
         )
-    return materialize(walks.drop("parent").join(walks.selectExpr("parent AS node").distinct(), "node"))
+    return save_state(walks.drop("parent").join(walks.selectExpr("parent AS node").distinct(), "node"))

@@ -8,7 +8,6 @@ from tickertalk.functions.numbers import parse_integer, parse_number
 from tickertalk.functions.records import json_object, parse_boolean
 from tickertalk.sources.parsed import Parsed
 from tickertalk.sources.reply_trees import cut_batches
-from tickertalk.workspace import materialize
 
 
 def _text(value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,8 +39,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_state(rows: DataFrame) -> DataFrame:
+    """Write the state of an iterative job as a scratch table, and return it as stored.
+
+    A checkpoint would inherit Catalyst's estimate of its size. Each self-join squares that number, and
+    after two dozen passes multiplying it takes longer than the job. A table has its real size.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/state"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate whole-table aggregates in the same pass."""
+    return _measure(materialize, rows, measures)
+
+
+def save_state_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `save_state`, and evaluate whole-table aggregates in the same pass."""
+    return _measure(save_state, rows, measures)
+
+
+def _measure(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    stored = store(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
