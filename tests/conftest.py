@@ -14,6 +14,7 @@ from tickertalk.sources.tables import SCHEMAS
 def spark():
     """The zone is deliberately not UTC and has daylight saving: no result may depend on it."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.ui.retainedExecutions": "10",

@@ -1,6 +1,7 @@
 """Comparing results, and building and reading small files."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -13,6 +14,13 @@ from pyspark.sql.types import StructType
 
 from tickertalk.sources.tables import SCHEMAS
 
+# Plan steps that cross two tables, call Python row by row, or sort everything in one task.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]

@@ -104,6 +104,11 @@ def test_json_must_be_one_whole_valid_object(check):
     )
 
 
+def test_json_strings_may_be_of_any_length(spark):
+    document = F.concat(F.lit('{"a":"'), F.repeat(F.col("id").cast("string"), 21_000_000), F.lit('"}'))
+    assert spark.range(1).select(F.length(records.json_object(document, "a string")["a"])).first()[0] == 21_000_000
+
+
 def test_correlation_is_null_where_a_side_is_constant(spark):
     points = [("line", 1.0, 2.0), ("line", 2.0, 0.0), ("flat", 0.1, 1.0), ("flat", 0.1, 2.0), ("lone", 1.0, 1.0)]
     found = frame(spark, "name string, x double, y double", points).groupBy("name").agg(numbers.pearson("x", "y"))

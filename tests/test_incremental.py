@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from tickertalk.sinks import merged_table
 from tickertalk.sinks.merged_table import MergedTable
 from tickertalk.sources.tables import Tables
 from tickertalk.sources.threads import parse_threads
-from tickertalk.streaming import forum
+from tickertalk.streaming import forum, revisions, totals
 from tickertalk.streaming.runtime import STATE_SETTINGS, Target
 
 STREAM_INPUTS = {
@@ -88,6 +89,17 @@ def test_a_stream_survives_disorder_failed_writes_and_replays(spark, odd_dir, tm
     catch_up()
 
 
+def test_revisions_carry_on_across_snapshots(spark, odd_dir, tmp_path, monkeypatch):
+    for module in (revisions, totals):
+        monkeypatch.setattr(module, "MergedTable", partial(MergedTable, snapshot_every=2))
+    for batch in deliveries(odd_dir, "forum_posts"):
+        forget_last_commit(tmp_path / "output")
+        add_file(tmp_path, "forum_posts", batch)
+        authors = streams.stream_author_stats(spark, str(tmp_path), str(tmp_path / "output"))
+    assert len(list(tmp_path.glob("output/*/*-snapshot-*"))) == 4
+    assert_matches_sql(authors, statement("stream_author_stats"), odd_dir)
+
+
 def test_posts_are_ingested_once_and_whole(spark, odd_dir, tmp_path):
     source, output = tmp_path / "source", tmp_path / "output"
     batches = deliveries(odd_dir, "forum_threads", 2)

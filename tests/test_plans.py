@@ -1,61 +1,28 @@
 """The properties of physical plans that scale depends on."""
 
-import contextlib
-import io
 import re
 
-import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import write_text
+from tests.support import UNSCALABLE, plan_of, write_text
 from tickertalk.operators.counts import hashtag_counts
 from tickertalk.operators.fetches import keep_latest
 from tickertalk.operators.joins import lookup_join
-from tickertalk.plans import catalog, forum, streams, tweets
+from tickertalk.plans import forum, tweets
 from tickertalk.sources.files import read_lines
 from tickertalk.sources.tables import Tables
 
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
-BATCH_QUERIES = {name: query for name, query in catalog().items() if query.__module__ != streams.__name__}
-
-
-def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
-
 
 def final_plan_of(rows: DataFrame) -> str:
     rows.collect()
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def executed_plans(spark, monkeypatch) -> list[str]:
-    """Collects the plan of everything that a query checkpoints or writes on the way to its result."""
-    plans, frame_type = [], type(spark.range(0))
-
-    def note(rows: DataFrame) -> DataFrame:
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return rows
-
-    checkpoint = frame_type.checkpoint
-    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(note(rows)))
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: DataFrameWriter(note(rows))))
-    return plans
-
-
 def test_the_pattern_catches_a_window_over_everything(spark):
     assert UNSCALABLE.search(plan_of(spark.range(99).selectExpr("rank() OVER (ORDER BY -id)")))
 
 
-@pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_no_step_crosses_tables_sorts_in_one_task_or_calls_python_per_row(spark, data_root, executed_plans, name):
-    result = BATCH_QUERIES[name](spark, str(data_root / "sf0.001"))
-    assert [found for plan in (*executed_plans, plan_of(result)) for found in UNSCALABLE.findall(plan)] == []
-
-
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, configure):
     configure(
         {

@@ -24,7 +24,8 @@ class MergedTable:
     A merge writes only its own changes. Every `snapshot_every` versions it also writes the combined
     rows, and earlier folders are no longer read. A folder counts once it is marked complete, so a
     stopped merge leaves the table as it was. `combine` must accept its own output among its input, as
-    "latest per key", "sum per key" and "distinct" do. There is one writer at a time.
+    "latest per key", "sum per key" and "distinct" do. Snapshots are ordered by `sort_by`, so that
+    filters on it skip most of them. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -33,6 +34,7 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     file_format: str = "parquet"
     folder_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     snapshot_every: int = 16
 
     def read(self) -> DataFrame:
@@ -88,6 +90,9 @@ class MergedTable:
         return live
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        if kind == _SNAPSHOT and self.sort_by:
+            # The other columns break ties, so that even one very frequent value is spread over tasks.
+            rows = rows.orderBy(*self.sort_by, *rows.drop(*self.sort_by).columns)
         folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.format(self.file_format).options(**_OPTIONS).partitionBy(*self.folder_by).save(folder)
         mark_complete(self.spark, folder)

@@ -11,7 +11,8 @@ from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import union_sources
 from tickertalk.sinks.merged_table import MergedTable
 from tickertalk.sources.threads import POST_COLUMNS, THREAD_KEY, parse_threads
-from tickertalk.streaming.runtime import LiveTable, Target, keep_revised
+from tickertalk.streaming.revisions import in_range, keep_revised
+from tickertalk.streaming.runtime import LiveTable, Target
 from tickertalk.streaming.totals import first_sightings, keep_totals, keep_totals_of_latest, retracted, totals_table
 
 COPY_SALTS = 1024
@@ -68,10 +69,11 @@ def early_comments(posts: DataFrame, comments: DataFrame, target: Target, within
         return delays.where(F.col("delay_seconds").between(0, within))
 
     def new_matches(arrived: DataFrame, earlier: DataFrame, _: int) -> DataFrame:
-        return matches(arrived, earlier.unionByName(arrived)).unionByName(matches(earlier, arrived))
+        nearby = in_range(earlier, "created", arrived, F.col("created") - within, F.col("created") + within)
+        return matches(arrived, nearby.unionByName(arrived)).unionByName(matches(nearby, arrived))
 
     table = MergedTable(posts.sparkSession, f"{target.folder}/matches", EARLY_COMMENTS_SCHEMA, DataFrame.distinct)
-    return keep_revised(events, DataFrame.distinct, table, new_matches, target)
+    return keep_revised(events, table, new_matches, target, sort_by="created")
 
 
 def author_sessions(comments: DataFrame, target: Target, gap: int = sessions.QUIET_SECONDS) -> LiveTable:
@@ -91,11 +93,12 @@ def author_sessions(comments: DataFrame, target: Target, gap: int = sessions.QUI
 
         old_spans = withdrawn.selectExpr("author", "first_created AS span_from", "last_created AS span_to")
         spans = _spans(new_spans.unionByName(old_spans), "span_from", "span_to")
-        nearby = lookup_join(earlier, spans, "author").where("created BETWEEN span_from AND span_to")
+        candidates = in_range(earlier, "created", spans, "span_from", "span_to")
+        nearby = lookup_join(candidates, spans, "author").where("created BETWEEN span_from AND span_to")
         rebuilt = sessions.author_sessions(nearby.select(*events.columns).unionByName(arrived), gap)
         return rebuilt.selectExpr("*", "1L AS copies").unionByName(retracted(withdrawn, SESSION_COLUMNS))
 
-    live = keep_revised(events, DataFrame.distinct, table, rebuild, target)
+    live = keep_revised(events, table, rebuild, target, sort_by="created")
     return LiveTable(live.queries, lambda: live.read().drop("copies"))
 
 

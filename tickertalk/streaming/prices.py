@@ -9,7 +9,8 @@ from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.ordering import with_previous
 from tickertalk.operators.series import priced
 from tickertalk.sinks.merged_table import MergedTable
-from tickertalk.streaming.runtime import LiveTable, Target, keep_revised
+from tickertalk.streaming.revisions import in_range, keep_revised
+from tickertalk.streaming.runtime import LiveTable, Target
 
 POINT = ["series", "quoted_at", "price"]
 # A row without a direction withdraws the move that an earlier batch stored for its point.
@@ -28,7 +29,7 @@ def price_moves(quotes: DataFrame, target: Target, threshold: float = 0.05) -> L
     direction = F.when(F.abs(price - previous) > threshold * previous, F.when(price > previous, "up").otherwise("down"))
 
     def compare(arrived: DataFrame, earlier: DataFrame, number: int) -> DataFrame:
-        around = _neighbourhood(earlier, arrived)
+        around = _neighbourhood(in_range(earlier, "series", arrived, "series", "series"), arrived)
         compared = with_previous(around, ["series"], "quoted_at", previous=F.struct("quoted_at", "price", "new"))
         affected = compared.where("new OR previous.new").withColumn("direction", direction)
         return affected.where("stored OR direction IS NOT NULL").selectExpr(
@@ -40,7 +41,7 @@ def price_moves(quotes: DataFrame, target: Target, threshold: float = 0.05) -> L
         )
 
     moves = MergedTable(quotes.sparkSession, f"{target.folder}/moves", MOVES_SCHEMA, _standing_moves)
-    live = keep_revised(priced(quotes, positive=True).select(*POINT), DataFrame.distinct, moves, compare, target)
+    live = keep_revised(priced(quotes, positive=True).select(*POINT), moves, compare, target, sort_by="series")
     return LiveTable(live.queries, lambda: live.read().drop("batch"))
 
 

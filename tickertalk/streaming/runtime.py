@@ -7,8 +7,6 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickertalk.sinks.merged_table import MergedTable
-
 # State is never evicted, so it lives on the executors' disks and only its changes are uploaded.
 # A value that the session sets itself takes precedence.
 STATE_SETTINGS = {
@@ -79,25 +77,3 @@ class LiveTable:
         """Stop the streams. They resume from their recorded progress when started again."""
         for query in self.queries:
             query.stop()
-
-
-def keep_revised(
-    stream: DataFrame,
-    condense: Callable[[DataFrame], DataFrame],
-    result: MergedTable,
-    revise: Callable[[DataFrame, DataFrame, int], DataFrame],
-    target: Target,
-) -> LiveTable:
-    """Keep a result in which new rows can overturn what earlier rows gave.
-
-    The stream's rows are remembered, reduced by `condense`, in the table `seen`. For each batch,
-    `revise(arrived, earlier, number)` gives the changes to `result`. It should narrow `earlier` to what the
-    arrived rows touch before anything else, so that the history is scanned but not shuffled.
-    """
-    seen = MergedTable(stream.sparkSession, f"{target.folder}/seen", stream.schema, condense)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        seen.merge(condense(batch), number)
-        result.merge(revise(seen.last_changes(), seen.changes(before=number), number), number)
-
-    return LiveTable([target.for_each_batch(stream, apply)], result.read)

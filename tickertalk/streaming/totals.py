@@ -10,7 +10,8 @@ from tickertalk.operators.fetches import keep_latest
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import sum_by
 from tickertalk.sinks.merged_table import MergedTable
-from tickertalk.streaming.runtime import LiveTable, Target, keep_revised
+from tickertalk.streaming.revisions import in_range, keep_revised
+from tickertalk.streaming.runtime import LiveTable, Target
 
 
 def totals_table(spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> MergedTable:
@@ -64,11 +65,12 @@ def keep_totals_of_latest(fetches: DataFrame, item: str, keys: Sequence[str], ta
         return keep_latest(rows, [item], "fetched_at")
 
     def differences(arrived: DataFrame, earlier: DataFrame, _: int) -> DataFrame:
-        before = latest(lookup_join(earlier, arrived.select(item), item, "left_semi"))
+        candidates = in_range(earlier, item, arrived, item, item)
+        before = latest(lookup_join(candidates, arrived.select(item), item, "left_semi"))
         old, new = (rows.drop(item, "fetched_at") for rows in (before, latest(before.unionByName(arrived))))
         return net_amounts(new.unionByName(retracted(old, keys)), keys)
 
     totals = totals_table(
         fetches.sparkSession, f"{target.folder}/totals", fetches.drop(item, "fetched_at").schema, keys
     )
-    return keep_revised(fetches, latest, totals, differences, target)
+    return keep_revised(fetches, totals, differences, target, sort_by=item, condense=latest)
