@@ -14,7 +14,8 @@ from tickertalk.workspace import scratch_folder
 
 def ingest_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The posts of arriving forum exports, each appended once."""
-    posts = forum.ingest_posts(Tables(spark, data_dir).stream("forum_threads"), _target(spark, output)).wait()
+    lines = Tables(spark, data_dir).stream("forum_threads", costly=True)
+    posts = forum.ingest_posts(lines, _target(spark, output)).wait()
     return posts.select("post_id", "created", "sub", "title", "author", "score")
 
 
@@ -53,7 +54,8 @@ def stream_daily_volume(spark: SparkSession, data_dir: str, output: str | None =
 def stream_hashtag_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily sentiment per lexicon hashtag, kept current as tweet CSV lines arrive."""
     tables = Tables(spark, data_dir)
-    return tweets.daily_hashtag_sentiment(tables.stream("tweet_lines"), tables.lexicon(), _target(spark, output)).wait()
+    lines = tables.stream("tweet_lines", costly=True)
+    return tweets.daily_hashtag_sentiment(lines, tables.lexicon(), _target(spark, output)).wait()
 
 
 def stream_price_moves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -64,22 +64,14 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def read(self, name: str) -> DataFrame:
-        """The whole table, for work that costs much per row.
+        """The whole table, for work that costs much per row."""
+        return self._spread(self.scan(name), name)
 
-        A row group cannot be split, so a table with only a few would leave most cores idle; such a table
-        is spread over them first. Any larger one is simply scanned.
-        """
-        rows = self.scan(name)
-        groups = row_group_sizes(self.spark, self._path(name), FEW_ROW_GROUPS) if name in SPREAD_KEYS else None
-        if not groups or len(groups) > FEW_ROW_GROUPS:
-            return rows
-        tasks = min(self.spark.sparkContext.defaultParallelism, sum(groups) // MIN_TASK_BYTES)
-        return rows.repartition(tasks, *SPREAD_KEYS[name]) if tasks >= 2 * len(groups) else rows
-
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files, present and future."""
+    def stream(self, name: str, costly: bool = False) -> DataFrame:
+        """The table as a stream of its files, present and future; spread like `read` if the work is `costly`."""
         # The stream reader takes a plain path for a folder; as a glob it may also name one file.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        rows = self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._spread(rows, name) if costly else rows
 
     def forum(self) -> tuple[DataFrame, DataFrame]:
         """The fetched posts and the fetched comments."""
@@ -119,5 +111,13 @@ class Tables:
         """`day` and `price`: the coin's benchmark close."""
         return self.read("coin_closes").withColumnRenamed("close_day", "day")
 
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Spread a table of a few row groups, which cannot be split, over the cores. Larger ones stay as they are."""
+        groups = row_group_sizes(self.spark, self._path(name), FEW_ROW_GROUPS) if name in SPREAD_KEYS else None
+        if not groups or len(groups) > FEW_ROW_GROUPS:
+            return rows
+        tasks = min(self.spark.sparkContext.defaultParallelism, sum(groups) // MIN_TASK_BYTES)
+        return rows.repartition(tasks, *SPREAD_KEYS[name]) if tasks >= 2 * len(groups) else rows
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
