@@ -51,7 +51,7 @@ def solved_pagerank(links: list[tuple]) -> list[tuple]:
 
 
 def test_roots_at_any_depth(spark):
-    expected = [(node, 0, len(walk(node)) - 1) if walk(node)[-1] == 0 else (node, None, None) for node in PARENTS]
+    expected = [(node, 0, len(walk(node)) - 1) for node in PARENTS if walk(node)[-1] == 0]
     assert_same_rows(find_roots(frame(spark, "node int, parent int", PARENTS.items())), expected)
 
 

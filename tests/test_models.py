@@ -2,7 +2,8 @@
 
 import csv
 import random
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -44,6 +45,24 @@ def test_wording_predicts_the_price_and_the_quality_is_reported(spark, sample_di
     assert float(report["model"]["brier"]) < float(report["constant"]["brier"])
 
 
+def test_a_planted_price_signal_is_learned_among_odd_days(spark):
+    source = random.Random(8)
+    days = [date(2020, 1, 1) + timedelta(number) for number in range(81)]
+    prices = dict(zip(days, source.sample(range(1, 99), len(days))))
+    rose = {day: prices[after] > prices[day] for day, after in pairwise(days)}
+    texts = [(day, text) for day in days[:77] for text in ("Moon!" if rose[day] else "doom,", "the coin")]
+    texts += [(days[77], ""), (days[78], None), (days[79], "never seen"), (days[80], "no next close")]
+    closes = [(day, float("nan") if day == days[70] else float(price)) for day, price in prices.items()]
+
+    predictions, _ = classifiers.price_direction(
+        frame(spark, "day date, text string", texts), frame(spark, "day date, price double", closes), days[60]
+    )
+    found = {row.day: row.probability for row in predictions.collect()}
+    assert sorted(found) == days[60:69] + days[71:80]
+    assert all((found[day] > 0.9) if rose[day] else (found[day] < 0.1) for day in found if day < days[77])
+    assert all(0 < found[day] < 1 for day in days[77:80])
+
+
 def test_later_prices_do_not_reach_the_price_model(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     dated = parse_dated_text(tables.read("dated_lines")).good
@@ -154,6 +173,20 @@ def test_planted_topics_and_their_monthly_shares_are_recovered(spark):
         assert row.share == pytest.approx(row.documents / 100, abs=0.02)
 
 
+def test_planted_slang_is_proposed_but_neutral_words_and_spam_are_not(spark):
+    texts = [f"{number} the coin #Good MOON, 42" for number in range(60)]
+    texts += [f"{number} the coin bad rekt" for number in range(60)]
+    texts += [f"{number} {text}" for number in range(3) for text in ("good rekt", "bad moon")]
+    texts += ["good spam"] * 500 + [None, "", "good " + "filler " * 5000 + "bad rekt"]
+    lexicon = frame(spark, "word string, polarity int", [("good", 1), ("bad", -1)])
+
+    found = slang.propose_slang(
+        frame(spark, "text string", zip(texts)), lexicon, frame(spark, "word string", [("the",)])
+    )
+    proposals = found.select("word", "polarity", "passages", "similar_words")
+    assert_same_rows(proposals, [("moon", 1, 63, "good"), ("rekt", -1, 64, "bad")])
+
+
 def test_words_hidden_from_the_lexicon_are_proposed_with_their_true_polarity(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     hidden = F.length("word") == 6

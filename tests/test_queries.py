@@ -41,6 +41,13 @@ def test_on_odd_rows_in_many_pieces(spark, odd_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir) > 0
 
 
+@pytest.mark.parametrize("name", ["forum_topics", "hashtag_communities", "mention_pagerank"])
+def test_odd_rows_leave_no_gaps_in_learned_results(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir).toPandas()
+    assert len(result) > 0
+    assert result.notna().all(axis=None)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from tests.support import assert_same_rows, frame, lines, rows_of, table, write_text
 from tickertalk.sources import files, reply_trees
 from tickertalk.sources.downloads import parse_downloads, price_entries
+from tickertalk.sources.posts import parse_post_records
 from tickertalk.sources.tables import Tables
 from tickertalk.sources.threads import flatten_comments, parse_threads
 from tickertalk.sources.tweets import HEADER, parse_tweets
@@ -102,6 +103,14 @@ def test_every_tweet_line_is_a_header_or_good_or_rejected(spark):
     )
 
 
+def test_post_records_in_another_layout_fail_for_the_first_reason_that_applies(spark):
+    texts = ["header", "1,2,3,4,2020/1/2 3:4:5", "x,2,3,never", "x,2,3,4,never", "1,2,3,4,never"]
+    records = lines(spark, texts).toDF("file_name", "record_no", "record_text")
+    posts = parse_post_records(records, ["ups", "downs", "score", "num_comments", "created"]).read_once("score")
+    assert rows_of(posts.good) == [(3,)]
+    assert_same_rows(posts.rejected.select("record_no", "reason"), [(3, "fields"), (4, "measure"), (5, "created")])
+
+
 def test_unreadable_downloads_are_rejected_and_odd_rows_are_not(spark):
     bodies = [("gold", '{"dataset":{"data":[7,["2020-01-02"],["2020-01-03",1,2,3,4,5,6.25]]}}'), ("coin", '{"bpi":{}}')]
     bodies += [("coin", None), ("coin", '{"bpi":{"2020-01-02":1}'), ("gold", '{"error":1}'), ("tin", "{}")]

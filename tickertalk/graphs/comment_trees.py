@@ -15,7 +15,7 @@ def comment_depths(comment_fetches: DataFrame) -> DataFrame:
     comments = latest_fetch(comment_fetches, "comment_id", "post_id", parent.alias("parent"))
     roots = find_roots(comments.selectExpr("comment_id AS node", "parent"))
     placed = roots.selectExpr("node AS comment_id", "root AS root_id", "distance + 1 AS depth")
-    return comments.drop("parent").join(placed, "comment_id")
+    return comments.drop("parent").join(placed, "comment_id", "left")
 
 
 def comment_subtree_totals(comment_fetches: DataFrame) -> DataFrame:

@@ -16,26 +16,25 @@ from tickertalk.workspace import save_state, save_state_and_measure
 def find_roots(links: DataFrame) -> DataFrame:
     """`node`, `root` and `distance` for rows of `node` and `parent`.
 
-    A root is its own parent. Both results are null for a node that never reaches one.
+    A root is its own parent, and nodes that never reach one are absent. Most chains are short, so the
+    nodes still climbing are soon few enough for Spark to broadcast, and the rest is then only scanned.
     """
-    state = links.selectExpr(
-        "node", "parent AS root", "int(parent != node) AS distance", "parent IS NULL OR parent = node AS settled"
-    )
+    state = links.selectExpr("node", "parent AS root", "int(parent != node) AS distance", "parent = node AS settled")
     settled: list[DataFrame] = []
-    unsettled_before = None
+    climbers_before = None
     while True:
-        state, measured = save_state_and_measure(state, unsettled=F.expr("count_if(NOT settled)"))
+        state, measured = save_state_and_measure(state, climbers=F.expr("count_if(NOT settled)"))
         settled.append(state.where("settled"))
-        climbing = state.where("NOT settled")
-        # Every chain that ends settles a node in each pass, so a pass without progress leaves only cycles.
-        if measured["unsettled"] in (0, unsettled_before):
-            return union_sources(*settled, climbing.select("node")).drop("settled")
-        unsettled_before = measured["unsettled"]
+        # Every chain that ends loses a climber in each pass, so a pass without progress leaves only cycles.
+        if measured["climbers"] in (0, climbers_before):
+            return union_sources(*settled).drop("settled")
+        climbers_before = measured["climbers"]
 
+        climbing = state.where("NOT settled")
         targets = union_sources(*settled, climbing).selectExpr("node AS root", "struct(root, distance, settled) AS up")
-        state = lookup_join(climbing, targets, "root", "left").selectExpr(
-            "node", "up.root", "distance + up.distance AS distance", "coalesce(up.settled, true) AS settled"
-        )
+        # Rebalanced, or every task that scans settled nodes would write a tiny file of its own.
+        jumped = lookup_join(climbing, targets, "root").hint("rebalance", "node")
+        state = jumped.selectExpr("node", "up.root", "distance + up.distance AS distance", "up.settled")
 
 
 def subtree_sums(nodes: DataFrame) -> DataFrame:

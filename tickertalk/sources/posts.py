@@ -1,5 +1,7 @@
 """Sanitized post CSV files: the harvested layout with a link domain and a readable time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +25,16 @@ _PARSERS = {
 }
 
 
-def parse_post_records(records: DataFrame) -> Parsed:
-    """Type every `record_text` but the header, which has `record_no` 1.
+def parse_post_records(records: DataFrame, layout: Sequence[str] = SANITIZED_COLUMNS) -> Parsed:
+    """Type every `record_text` but the header, which has `record_no` 1; `layout` names the fields in order.
 
-    A record is rejected for its `fields` if it is not 18 well-formed ones, then for a `measure` that
-    is no integer, then for its `created` time. Any other unreadable value is merely null.
+    A record is rejected for its `fields` if they are malformed or too few or many, then for a `measure`
+    that is no integer, then for its `created` time. Any other unreadable value is merely null.
     """
     rows = records.where("record_no != 1").withColumn("fields", evaluate_once(csv_fields("record_text")))
     values = {
         name: _PARSERS.get(name, csv_text)(F.get("fields", position))
-        for position, name in enumerate(SANITIZED_COLUMNS)
+        for position, name in enumerate(layout)
     }
 
     reason = F.when(~F.size("fields").eqNullSafe(len(values)), "fields")
