@@ -91,6 +91,11 @@ def test_a_missing_list_is_an_error(spark, tmp_path, odd_dir):
         Tables(spark, odd_dir).required_lookups("positive", "absent")
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Tables(spark, str(tmp_path)).stream("tweets")
+
+
 def test_every_tweet_line_is_a_header_or_good_or_rejected(spark):
     good = 'u,2020-01-01T00:00:00Z,,"N/A","a, ""b""",N/A,"",#x,9007199254740993,p'
     texts = [HEADER, good, HEADER, "", good.replace("01-01", "02-30"), good.replace(",,", ",1.2K,"), f"{good},"]

@@ -69,8 +69,9 @@ class Tables:
 
     def stream(self, name: str, costly: bool = False) -> DataFrame:
         """The table as a stream of its files, present and future; spread like `read` if the work is `costly`."""
-        # The stream reader takes a plain path for a folder; as a glob it may also name one file.
-        rows = self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        # The stream reader takes a plain path for a folder; a glob may also name one file. A glob that
+        # matches nothing is no error, so the schema comes from a scan, which insists that the table exists.
+        rows = self.spark.readStream.schema(self.scan(name).schema).parquet(f"{self.folder}/{{{name}.parquet}}")
         return self._spread(rows, name) if costly else rows
 
     def forum(self) -> tuple[DataFrame, DataFrame]:
