@@ -150,6 +150,14 @@ def test_a_running_stream_can_be_read_and_leaves_the_session_as_it_was(spark, tm
         live.stop()
 
 
+def test_a_table_is_not_continued_without_its_progress(spark, tmp_path):
+    add_file(tmp_path, "forum_posts", [{"post_id": "p", "sub": "s", "created": 5}])
+    streams.slice_counts(spark, str(tmp_path), str(tmp_path / "output"))
+    misplaced = Target(str(tmp_path / "output"), str(tmp_path / "elsewhere"))
+    with pytest.raises(FileNotFoundError, match="progress"):
+        forum.slice_counts(Tables(spark, str(tmp_path)).stream("forum_posts"), misplaced)
+
+
 @pytest.mark.parametrize("name", HISTORIES)
 def test_a_history_ignores_the_order_of_batches_and_repeated_merges(spark, odd_dir, tmp_path, name):
     input_name, merge, read = HISTORIES[name]

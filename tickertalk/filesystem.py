@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away with the application. An existing path is refused, never adopted."""
     filesystem, location = _locate(spark, path)

@@ -17,9 +17,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], h
     shuffle about. Null keys still match nothing.
     """
     twins = {name: f"_lookup_{name}" for name in ([key] if isinstance(key, str) else key)}
-    keyed = lookup.where(" AND ".join(f"`{name}` IS NOT NULL" for name in twins)).withColumnsRenamed(twins)
+    has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in twins)
     equal = F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in twins.items()))
-    return facts.join(keyed, equal, how).drop(*twins.values())
+    if how in ("inner", "left_semi"):
+        facts = facts.where(has_key)
+    return facts.join(lookup.where(has_key).withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
 def join_by_day(rows: DataFrame, daily: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries that fit a model to the tables and return what it finds or predicts."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tickertalk.sinks.formats import write_table_csv
 from tickertalk.sinks.runs import Run
 from tickertalk.sources.dated import parse_dated_text
 from tickertalk.sources.tables import Tables
+from tickertalk.workspace import materialize
 
 # Models learn from what lies before these days and are tested on the rest.
 TEST_DAYS_FROM = date(2016, 1, 1)
@@ -22,8 +24,10 @@ def price_direction_model(
     tables = Tables(spark, data_dir)
     dated = parse_dated_text(tables.read("dated_lines")).good
     predictions, base_rate = classifiers.price_direction(dated, tables.closes(), test_from)
+    quality = materialize(classifiers.quality(predictions, "rose", base_rate))
     with Run(spark, output) as run:
-        run.write("quality", classifiers.quality(predictions, "rose", base_rate), write_table_csv)
+        run.write("quality", quality, write_table_csv)
+        logging.getLogger(__name__).info("quality from %s on: %s", test_from, quality.collect())
     return predictions
 
 

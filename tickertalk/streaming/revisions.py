@@ -29,7 +29,7 @@ def keep_revised(
         seen.merge(condense(batch), number)
         result.merge(revise(seen.last_changes(), seen.changes(before=number), number), number)
 
-    return LiveTable([target.for_each_batch(stream, apply)], result.read)
+    return LiveTable([target.for_each_batch(result, stream, apply)], result.read)
 
 
 def in_range(earlier: DataFrame, column: str, rows: DataFrame, low: ColumnOrName, high: ColumnOrName) -> DataFrame:

@@ -7,6 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickertalk.filesystem import exists
+from tickertalk.sinks.merged_table import MergedTable
+
 # State is never evicted, so it lives on the executors' disks and only its changes are uploaded.
 # A value that the session sets itself takes precedence.
 STATE_SETTINGS = {
@@ -36,21 +39,28 @@ class Target:
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Start appending a stream to the Parquet table `name`, each row exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-        return self._start(rows.sparkSession, writer, name)
+        path = f"{self.folder}/{name}"
+        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), path)
+
+    def for_each_batch(
+        self, table: MergedTable, rows: DataFrame, apply: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start keeping `table` by handing each batch and its number to `apply`, again if it failed."""
+        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply), table.path)
 
-    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start handing each batch and its number to `apply`, which sees a batch again if it failed."""
-        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply), "batches")
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, table: str) -> StreamingQuery:
+        progress = f"{self.progress}/{table.rpartition('/')[2]}"
+        # Batches would be numbered from 0 again, and the table would skip them as replays.
+        if exists(spark, table) and not exists(spark, progress):
+            raise FileNotFoundError(f"{table} exists, but the progress of its stream is not at {progress}")
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         # A stream copies the session's settings when it starts, so they are only borrowed here.
         try:
             for key in unset:
                 spark.conf.set(key, STATE_SETTINGS[key])
-            return writer.option("checkpointLocation", f"{self.progress}/{name}").trigger(**trigger).start()
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()
         finally:
             for key in unset:
                 spark.conf.unset(key)

@@ -51,7 +51,7 @@ def keep_totals(
             # A replayed batch must still be computed, so that the state behind it is committed.
             batch.write.format("noop").mode("append").save()
 
-    return LiveTable([target.for_each_batch(stream, add)], totals.read)
+    return LiveTable([target.for_each_batch(totals, stream, add)], totals.read)
 
 
 def keep_totals_of_latest(fetches: DataFrame, item: str, keys: Sequence[str], target: Target) -> LiveTable:
