@@ -20,9 +20,24 @@ DAYS = 90
 FIRST_SECOND = 1_422_748_800
 NAN, INF = float("nan"), float("inf")
 
-WORDS = ["buy", "Buy", "sell", "the", "The", "good", "BAD", "both", "é", "É", "🚀", "ｃ", "a b", "n/a", "null"]
+WORDS = [
+    "buy", "Buy", "sell", "the", "The", "good", "BAD", "both", "é", "É", "🚀", "ｃ", "a\N{NO-BREAK SPACE}b", "n/a", "null"
+]
 ODD_WORDS = ["", "...", "so,", '"hi"', "\\", "x\ty", "http:// A.example/1", "HTTPS://b.example:80", "http://http://c.d"]
-TAGS = ["#coin", "#Coin", "##coin", "#good", "#BAD", "#both", "#a-b_1", "#café", "#good#bad", "no#tag", "#", "#K"]
+TAGS = [
+    "#coin",
+    "#Coin",
+    "##coin",
+    "#good",
+    "#BAD",
+    "#both",
+    "#a-b_1",
+    "#café",
+    "#good#bad",
+    "no#tag",
+    "#",
+    "#\N{KELVIN SIGN}",
+]
 NAMES = ["ann", "Ann", "bo", "bo ", "", "é", "🚀", "ｚ", "cy", "di"]
 SUBS = ["coin", "coin", "Coin", "economy", "altcoins", "other", ""]
 URLS = [None, "", "/r/x", "http://", "https://WWW.A.example:8/x", "HTTP://b.example x", " http://a.example", "ftp://f"]

@@ -159,6 +159,12 @@ def test_trees_deeper_than_any_recursion_limit(spark):
     assert_same_rows(comments.select("comment_id", "text"), [(str(level), ']}"NaN') for level in range(depth)])
 
 
+def test_a_crafted_line_cannot_fail_the_flattening(spark):
+    line = '{"id":"p","sub":"s","created":1}],"more":[0'
+    comments = flatten_comments(parse_threads(thread_lines(spark, [line])).good)
+    assert comments.good.isEmpty()
+
+
 def test_decoding_inside_out_equals_ordinary_decoding():
     value = {"a": [1, {"b": "}]\\", "c": [[], {}]}, [2.5, None]], "[": {'"': True}}
     assert reply_trees._decode_inside_out(json.dumps(value, indent=1)) == value

@@ -39,7 +39,11 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut_thread(line: str) -> Iterator[tuple[str, bool]]:
     """Each element's plain attributes as JSON, and whether it and all above it have an id and a body."""
-    pending = [(_decode(line).get("comments"), True)]
+    try:
+        pending = [(_decode(line).get("comments"), True)]
+    except (ValueError, IndexError):
+        # A line crafted to get past Spark's check is rejected like a stub; it must not fail the job.
+        pending = [([line], False)]
     while pending:
         elements, attached = pending.pop()
         for element in elements if isinstance(elements, list) else ():
