@@ -16,6 +16,7 @@ from tickertalk.operators.totals import union_sources
 from tickertalk.sinks.merged_table import MergedTable
 from tickertalk.sinks.runs import Run
 from tickertalk.sources.downloads import parse_downloads, price_entries
+from tickertalk.workspace import materialize
 
 PRICE_HISTORY_SCHEMA = "market string, asset string, day date, price double, fetched_at timestamp_ntz"
 ARCHIVE_SCHEMA = """
@@ -67,13 +68,12 @@ def merge_votes(posts: DataFrame, folder: str) -> None:
     standing, votes = F.struct("opens_version", "valid_to"), F.struct(*MEASURES)
 
     fetches = table.combine(union_sources(stored, arrived)).withColumn("stored_standing", standing)
-    marked = with_previous(fetches, ["post_id"], "fetched_at", votes_before=votes).withColumn(
-        "opens_version", ~F.equal_null(votes, "votes_before")
-    )
+    compared = with_previous(fetches, ["post_id"], "fetched_at", before=votes)
+    marked = materialize(compared.withColumn("opens_version", ~F.equal_null(votes, "before")).drop("before"))
     versions = with_next(marked.where("opens_version"), ["post_id"], "fetched_at", valid_to="fetched_at")
     reworked = union_sources(versions, marked.where("NOT opens_version").drop("valid_to"))
 
-    changed = reworked.where(~F.equal_null(standing, "stored_standing")).drop("stored_standing", "votes_before")
+    changed = reworked.where(~F.equal_null(standing, "stored_standing")).drop("stored_standing")
     table.merge(changed.withColumn("merge_no", F.lit(table.next_version()).cast("bigint")))
 
 

@@ -28,8 +28,8 @@ def price_trends(
 def asset_comparison(downloads: DataFrame, output: str | None = None) -> DataFrame:
     """Write `comparison`: each market's coin and gold prices on one date axis."""
     with Run(downloads.sparkSession, output) as run:
-        prices = latest_prices(price_entries(run.accept(parse_downloads(downloads).read_once())))
-        return run.store("comparison", align_series(prices, [COIN, GOLD]).orderBy("market", "day"))
+        entries = price_entries(run.accept(parse_downloads(downloads).read_once()))
+        return run.store("comparison", align_series(entries, [COIN, GOLD]).orderBy("market", "day"))
 
 
 def index_comparison(lines: DataFrame, panels: DataFrame, output: str | None = None) -> DataFrame:

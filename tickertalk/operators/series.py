@@ -45,10 +45,14 @@ def latest_prices(entries: DataFrame) -> DataFrame:
     return winners.select("market", "asset", "day", "won.price", "won.fetched_at")
 
 
-def align_series(prices: DataFrame, assets: Sequence[str]) -> DataFrame:
-    """Per `market` and `day` known for any of the `assets`, a column `<asset>_price` for each. Nothing is filled."""
-    columns = [F.max(F.when(F.col("asset") == asset, F.col("price"))).alias(f"{asset}_price") for asset in assets]
-    return prices.where(F.col("asset").isin(*assets)).groupBy("market", "day").agg(*columns)
+def align_series(entries: DataFrame, assets: Sequence[str]) -> DataFrame:
+    """Per `market` and `day` with an entry for any of the `assets`, each one's latest price as `<asset>_price`.
+
+    The same entries win as in `latest_prices`, here in a single shuffle. Nothing is filled in.
+    """
+    asset, entry = F.col("asset"), F.struct("fetched_at", "price")
+    prices = [F.max(F.when(asset == name, entry))["price"].alias(f"{name}_price") for name in assets]
+    return entries.where(asset.isin(*assets)).groupBy("market", "day").agg(*prices)
 
 
 def stack_series(sources: Mapping[str, DataFrame]) -> DataFrame:

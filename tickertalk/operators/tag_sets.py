@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.functions.numbers import total
@@ -48,7 +48,7 @@ class TagSets:
 
     def short_pairs(self) -> DataFrame:
         """For tags `a` before `b`, the number `n` of tweets with a short set that holds both."""
-        return _pairs(self.rows.where(F.size("tags") <= SHORT_SET).withColumn("start", F.lit(1)))
+        return _pairs(self.rows.where(F.size("tags") <= SHORT_SET), start=F.lit(1))
 
     def long_members(self) -> DataFrame:
         """The long sets, as one row per `set`, a digest, and `tag`, with the set's `tweets`."""
@@ -76,11 +76,12 @@ class TagSets:
             .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
         )
         shares = recurring.withColumn("start", F.expr(f"explode(sequence(1, size(tags), {SHORT_SET}))"))
-        return sum_by(["a", "b"], short, confirmed, _pairs(shares.repartition("set", "start"))).where("n > 1")
+        expanded = _pairs(shares.repartition("set", "start"), start=F.col("start"))
+        return sum_by(["a", "b"], short, confirmed, expanded).where("n > 1")
 
 
-def _pairs(shares: DataFrame) -> DataFrame:
+def _pairs(sets: DataFrame, start: Column) -> DataFrame:
     """Count the pairs whose first tag is among a row's `SHORT_SET` tags from position `start` on."""
-    firsts = shares.selectExpr("*", f"posexplode(slice(tags, start, {SHORT_SET})) AS (offset, a)")
-    seconds = "explode(slice(tags, start + offset + 1, size(tags))) AS b"
-    return sum_by(["a", "b"], firsts.selectExpr("a", seconds, "tweets AS n"))
+    firsts = sets.select("*", F.posexplode(F.slice("tags", start, SHORT_SET)).alias("offset", "a"))
+    later_tags = F.slice("tags", start + F.col("offset") + 1, F.size("tags"))
+    return sum_by(["a", "b"], firsts.select("a", F.explode(later_tags).alias("b"), F.col("tweets").alias("n")))

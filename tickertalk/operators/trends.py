@@ -9,6 +9,7 @@ from tickertalk.operators.joins import join_by_day
 from tickertalk.operators.ordering import over_neighbours, with_next, with_previous
 from tickertalk.operators.series import priced
 from tickertalk.operators.smoothing import DEFAULT_FILTER, NOISE, SavgolFilter
+from tickertalk.workspace import materialize
 
 
 def with_direction(rows: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def trend_runs(points: DataFrame, savgol: SavgolFilter = DEFAULT_FILTER) -> Data
     reach = savgol.reach
     marked = over_neighbours(points, ["series"], "quoted_at", mark_turns, before=reach + 2, after=reach + 1)
     ends = marked.where("opens OR closes").select("series", "quoted_at", "weight", "point", "opens", "closes")
-    runs = with_next(ends, ["series"], "quoted_at", next_end="point").where("opens")
+    # Checkpointed, or sampling them for the second sort would run the filter once more.
+    runs = with_next(materialize(ends), ["series"], "quoted_at", next_end="point").where("opens")
     return with_direction(runs.withColumn("last", F.expr("if(closes, point, next_end)"))).selectExpr(
         "series",
         "point.quoted_at AS first_at",
