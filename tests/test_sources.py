@@ -159,6 +159,12 @@ def test_trees_deeper_than_any_recursion_limit(spark):
     assert_same_rows(comments.select("comment_id", "text"), [(str(level), ']}"NaN') for level in range(depth)])
 
 
+def test_a_comment_of_any_length_stays_whole(spark):
+    line = json.dumps({"id": "p", "sub": "s", "created": 1, "comments": [{"id": "c", "body": "z" * 21_000_000}]})
+    comments = flatten_comments(parse_threads(thread_lines(spark, [line])).good).good
+    assert rows_of(comments.selectExpr("comment_id", "length(text)")) == [("c", 21_000_000)]
+
+
 def test_a_crafted_line_cannot_fail_the_flattening(spark):
     line = '{"id":"p","sub":"s","created":1}],"more":[0'
     comments = flatten_comments(parse_threads(thread_lines(spark, [line])).good)

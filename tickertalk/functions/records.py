@@ -16,11 +16,12 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
+# By default the parser gives up beyond 1,000 levels and on strings of 20 million characters.
+NO_JSON_LIMITS = {"maxNestingDepth": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
 _STRICT_JSON = {
+    **NO_JSON_LIMITS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNestingDepth": str(2**31 - 1),
-    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
 

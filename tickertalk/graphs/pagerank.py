@@ -25,7 +25,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     sum to 1, where A hands a damped value along the links. The largest entry of the residual 1 + Ax - x
     bounds every rank's relative error. Each pass applies A to the residual several times in one query,
     then takes the mix of those terms that leaves the least residual (restarted GMRES, Saad and Schultz
-    1986). That needs a third of the steps of power iteration; only the terms' inner products are collected.
+    1986). That needs far fewer steps than power iteration; only the terms' inner products are collected.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")

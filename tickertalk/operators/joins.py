@@ -9,7 +9,7 @@ from tickertalk.operators.ordering import with_running
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `facts`, where one key may be very frequent, to a `lookup` of any size with one row per key.
+    """Join `facts`, where one key may be very frequent, to a `lookup` of any size with few rows per key.
 
     Spark broadcasts the lookup if it measures small enough, and otherwise splits the oversized
     partitions of the facts. It only splits when both sides come straight from a shuffle, which a

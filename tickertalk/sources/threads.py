@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions import evaluate_once
 from tickertalk.functions.numbers import parse_integer, parse_number
-from tickertalk.functions.records import json_object, parse_boolean
+from tickertalk.functions.records import NO_JSON_LIMITS, json_object, parse_boolean
 from tickertalk.sources.parsed import Parsed
 from tickertalk.sources.reply_trees import cut_batches
 
@@ -75,7 +75,7 @@ def flatten_comments(threads: DataFrame, *keep: str) -> Parsed:
     """
     trees = threads.select("line_id", "post_id", "sub", *keep, "line")
     elements = trees.mapInArrow(cut_batches, f"{trees.schema.toDDL()}, kept boolean")
-    rows = elements.withColumn("comment", F.from_json("line", _schema(COMMENT_LAYOUT)))
+    rows = elements.withColumn("comment", F.from_json("line", _schema(COMMENT_LAYOUT), NO_JSON_LIMITS))
     comment_id, *attributes = _columns(F.col("comment"), COMMENT_LAYOUT)
     typed = [comment_id, "post_id", *attributes, "sub", *keep]
     return Parsed(rows, F.when(~F.col("kept"), "comment"), typed, raw=["line_id", "line"])
