@@ -1,6 +1,6 @@
 """The few folder operations that DataFrames lack, on any file system that Hadoop can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -19,13 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away with the application. An existing path is refused, never adopted."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a folder that goes away with the application, and return a function that removes it sooner.
+
+    An existing path is refused, never adopted.
+    """
     filesystem, location = _locate(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return lambda: filesystem.delete(location, True)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:

@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tickertalk.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,6 +62,46 @@ def save_state_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFra
     return _measure(save_state, rows, measures)
 
 
+class ScratchTable:
+    """A large intermediate result that is written once, and whose disk space can be given back early.
+
+    `rows` reads the table, and `measured` holds whole-table aggregates taken while it was written. The
+    shuffle files of the writing job are released as soon as it ends. Leaving a `with` block drops the table.
+    """
+
+    def __init__(self, rows: DataFrame, **measures: Column):
+        spark = rows.sparkSession
+        folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+        self._remove = make_temporary_folder(spark, folder)
+
+        def store(observed: DataFrame) -> DataFrame:
+            with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+                observed.write.parquet(f"{folder}/rows", compression="zstd")
+            return spark.read.schema(observed.schema).parquet(f"{folder}/rows")
+
+        self.rows, self.measured = _measure(store, rows, measures) if measures else (store(rows), {})
+
+    def drop(self) -> None:
+        """Remove the table's files; `rows` cannot be read afterwards."""
+        self._remove()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.drop()
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _measure(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
