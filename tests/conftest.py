@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests import odd_tables
-from tests.support import add_file
+from tests.support import add_file, plan_of
 from tickertalk.operators import ordering, tag_sets
 from tickertalk.session import build_session
 from tickertalk.sources.tables import SCHEMAS
@@ -27,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,3 +79,18 @@ def fragmented(configure, monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 16)
     monkeypatch.setattr(tag_sets, "SHORT_SET", 3)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """Collects the plan of everything that a query checkpoints or writes on the way to its result."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def note(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return rows
+
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(note(rows)))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: DataFrameWriter(note(rows))))
+    return plans

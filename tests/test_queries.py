@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import UNSCALABLE, assert_matches_sql, plan_of
 from tickertalk.plans import catalog
@@ -13,21 +12,6 @@ QUERIES = catalog()
 SQL = statements()
 
 
-@pytest.fixture
-def executed_plans(spark, monkeypatch) -> list[str]:
-    """Collects the plan of everything that a query checkpoints or writes on the way to its result."""
-    plans, frame_type = [], type(spark.range(0))
-
-    def note(rows: DataFrame) -> DataFrame:
-        plans.append(plan_of(rows))
-        return rows
-
-    checkpoint = frame_type.checkpoint
-    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(note(rows)))
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: DataFrameWriter(note(rows))))
-    return plans
-
-
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_sample_tables(spark, sample_dir, executed_plans, name):
     result = QUERIES[name](spark, sample_dir)
