@@ -1,11 +1,13 @@
 """Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any, Self
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tickertalk.filesystem import make_temporary_folder
@@ -14,6 +16,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def ship_with_tasks(module: str) -> None:
+    """Let tasks receive the functions of a module or package as code, so that executors do not need it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
