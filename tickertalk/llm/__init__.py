@@ -1,8 +1,5 @@
 """Operators that turn a large text corpus into training data for language models."""
 
-import sys
+from tickertalk.workspace import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks receive this package's functions as code, so executors do not need it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

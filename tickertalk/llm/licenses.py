@@ -131,6 +131,6 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, max_paragraphs: int = 8)
         F.sort_array(F.collect_set("license")).alias("licenses"),
         F.min_by("category", strictness).alias("category"),
         F.expr("any(entire AND license IS NOT NULL) AS is_license_text"),
-        F.sort_array(F.collect_list(match)).alias("matches"),
+        F.sort_array(F.collect_set(match)).alias("matches"),
     )
     return found.select(F.col("doc.id").alias("doc_id"), *found.columns[1:])

@@ -40,7 +40,7 @@ class GradeTraining:
     max_rows: int = 6000
     max_bytes: int = 20 << 20
     buckets: int = 1 << 20
-    penalty: float = 0.03
+    penalty: float = 0.06
     steps: int = 150
 
 
@@ -188,14 +188,19 @@ def _adam(
     penalties: np.ndarray | float,
     steps: int,
 ) -> np.ndarray:
-    """Minimise a smooth loss plus penalties on absolute values, by Adam steps followed by soft thresholding."""
+    """Minimise a smooth loss plus penalties on absolute values, by Adam steps followed by soft thresholding.
+
+    The penalties start out sixteen times as high, so that features with much evidence are fitted before rare ones.
+    """
     mean = square = np.zeros(len(parameters))
     for step in range(1, steps + 1):
         slope = gradient(parameters)
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
-        stride = rates * min(1, 2 - 2 * step / (steps + 1)) / (np.sqrt(square / (1 - 0.9**step)) + penalties + 1e-9)
+        left = 1 - step / (steps + 1)
+        penalty = penalties * 16 ** max(2 * left - 1, 0)
+        stride = rates * min(1, 3 * left) / (np.sqrt(square / (1 - 0.9**step)) + penalty + 1e-9)
         moved = parameters - stride * mean / (1 - 0.8**step)
-        parameters = np.sign(moved) * np.maximum(np.abs(moved) - stride * penalties, 0)
+        parameters = np.sign(moved) * np.maximum(np.abs(moved) - stride * penalty, 0)
     return parameters
 
 
