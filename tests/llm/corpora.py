@@ -15,7 +15,9 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their own working columns.
-CLASHING = ["doc", "_doc", "_key", "_0", "_copy", "_removal", "_removals", "key", "bucket", "weight", "m0", "a.b", "c`d"]
+CLASHING = [
+    "doc", "_doc", "_key", "_0", "_copy", "_removal", "_removals", "key", "bucket", "weight", "m0", "a.b", "c`d"
+]
 
 
 def prose(rng: random.Random, words: int, language: str = "aa") -> str:

@@ -28,7 +28,9 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 
 def test_scores_are_calibrated_and_odd_texts_are_rejected(spark, rng):
     labelled = [(prose(rng, 40, language), language) for language in SYLLABLES for _ in range(60)]
-    model = LanguageModel.fit(frame(spark, "text string, lang string", [*labelled, ("123", "zz"), (None, "zz"), ("a", None)]))
+    model = LanguageModel.fit(
+        frame(spark, "text string, lang string", [*labelled, ("123", "zz"), (None, "zz"), ("a", None)])
+    )
     assert model.languages == sorted(SYLLABLES)
 
     mostly_late = f"{prose(rng, 5000, 'aa')} {prose(rng, 200_000, 'cc')}"

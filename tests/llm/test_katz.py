@@ -89,7 +89,9 @@ def test_discounts_free_as_much_as_there_are_singletons():
 
 
 def test_parcels_round_trip():
-    columns = [np.array([3, 0, 2**62]), np.array([5, 5, 70_000]), np.zeros(4, int), np.zeros(0, int), np.array([0.1, -2.0])]
+    columns = [
+        np.array([3, 0, 2**62]), np.array([5, 5, 70_000]), np.zeros(4, int), np.zeros(0, int), np.array([0.1, -2.0])
+    ]
     assert [column.tolist() for column in parcels.unpack(parcels.pack(columns))] == [c.tolist() for c in columns]
 
 

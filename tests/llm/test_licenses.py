@@ -14,7 +14,9 @@ def wording(identifier: str) -> str:
 
 
 def test_canonical_form():
-    assert canonical_line(" * 2) The LICENCE, sub-licence & “Owner”") == canonical_line("the license sublicense and holder")
+    assert canonical_line(" * 2) The LICENCE, sub-licence & “Owner”") == canonical_line(
+        "the license sublicense and holder"
+    )
     assert canonical_line("version 1.0") != canonical_line("version 10")
     assert canonical_line("// Copyright (c) 2001 A. Nobody") == canonical_line("© Nobody") == b""
     assert canonical_line("copyright notice and this") == b"copyrightnoticeandthis"
@@ -25,18 +27,22 @@ def test_licences_are_found_in_any_layout_but_not_with_other_terms(spark, rng):
     mit, bsd = wording("MIT"), wording("BSD-3-Clause")
     commented = "\n".join(f" * {line}" for line in textwrap.wrap(mit.replace("sublicense", "sub-licence").upper(), 50))
     bulleted = bsd.replace("1. ", "* ").replace("2. ", "(b) ").replace("HOLDER OR", "OWNER OR")
+    embedded = "\n\n".join([prose(rng, 200_000), mit.replace("THE SOFTWARE IS", "\nTHE SOFTWARE IS"), "x"])
+    notices = "a\nReleased under the MIT Licence\nb\nLicensed under CC BY-NC 4.0."
     cases = [
         (f"/* Copyright 2020 Nobody Ltd\r\n{commented}\n */", ["MIT"], "permissive", True),
-        (f"Copyright (c) 1999, Nobody\nAll rights reserved.\n{bulleted}", ["BSD-3-Clause", RESERVED], "permissive", True),
-        (f"{prose(rng, 200_000)}\n\n{mit.replace('THE SOFTWARE IS', chr(10) + 'THE SOFTWARE IS')}\n\nx", ["MIT"], "permissive", False),
+        (f"Copyright (c) Nobody\nAll rights reserved.\n{bulleted}", ["BSD-3-Clause", RESERVED], "permissive", True),
+        (embedded, ["MIT"], "permissive", False),
         (mit.replace("without restriction", "with restriction"), [], None, False),
-        ("a\nReleased under the MIT Licence\nb\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "restricted", False),
+        (notices, ["CC-BY-NC-4.0", "MIT"], "restricted", False),
         ("This is not released under the MIT License.", [], None, False),
         ("text\n© 2020 Nobody. All rights reserved.", [RESERVED], "reserved", False),
         ("", [], None, False),
         (None, [], None, False),
     ]
-    found = scan_licenses(texts(spark, [case[0] for case in cases]), builtin_licenses(spark)).orderBy("doc_id").collect()
+    found = scan_licenses(
+        texts(spark, [case[0] for case in cases]), builtin_licenses(spark)
+    ).orderBy("doc_id").collect()
     assert [tuple(row[1:4]) for row in found] == [case[1:] for case in cases]
     assert [tuple(match) for match in found[4].matches] == [(2, 2, "MIT"), (4, 4, "CC-BY-NC-4.0")]
 

@@ -3,7 +3,13 @@ from collections import Counter
 
 from tests.llm.corpora import assert_clashes_survive, prose, texts, with_clashes
 from tests.support import assert_same_rows, frame
-from tickertalk.llm.line_rules import STATISTICS, LineLimits, apply_quality_rules, remove_frequent_lines, text_statistics
+from tickertalk.llm.line_rules import (
+    STATISTICS,
+    LineLimits,
+    apply_quality_rules,
+    remove_frequent_lines,
+    text_statistics,
+)
 
 SCHEMA = "doc_id long, source string, text string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")

@@ -13,14 +13,20 @@ def test_expected_and_drawn_tokens_meet_all_three_margins(spark, rng):
     for number in range(6000):
         source = rng.choice("aaabbc")
         lang = rng.choice(["en", "en", "en" if source == "a" else "de", "de", None])
-        rows.append((number, source, lang, rng.choice([0, 0, 1, 2 if lang == "de" else 1, 2]), "w " * rng.randint(1, 30)))
-    targets = {"source": {"a": 2, "b": 2, "c": 1, "absent": 5}, "lang": {"en": 5, "de": 3, None: 2}, "topic": Smoothed(0)}
+        rows.append(
+            (number, source, lang, rng.choice([0, 0, 1, 2 if lang == "de" else 1, 2]), "w " * rng.randint(1, 30))
+        )
+    targets = {
+        "source": {"a": 2, "b": 2, "c": 1, "absent": 5}, "lang": {"en": 5, "de": 3, None: 2}, "topic": Smoothed(0)
+    }
     found = mix(frame(spark, SCHEMA, rows), Mixture(targets, token_share=0.3)).toPandas().fillna("none")
 
     budget = 0.3 * found.n_tokens.sum()
     for margin, shares in {"source": [0.4, 0.4, 0.2], "lang": [0.3, 0.5, 0.2], "topic": [1 / 3] * 3}.items():
         for chance, tolerance in ((found.probability, 1e-4), (found.selected, 0.03)):
-            assert list((chance * found.n_tokens / budget).groupby(found[margin]).sum()) == pytest.approx(shares, abs=tolerance)
+            assert list(
+                (chance * found.n_tokens / budget).groupby(found[margin]).sum()
+            ) == pytest.approx(shares, abs=tolerance)
 
 
 def test_scarce_values_are_taken_whole_and_unlisted_ones_not_at_all(spark):

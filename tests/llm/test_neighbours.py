@@ -7,7 +7,13 @@ import pytest
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 from tickertalk.llm import queries
-from tickertalk.llm.neighbours import IncrementalSearch, KdTree, ProjectedSearch, chi_square_quantile, nearest_neighbours
+from tickertalk.llm.neighbours import (
+    IncrementalSearch,
+    KdTree,
+    ProjectedSearch,
+    chi_square_quantile,
+    nearest_neighbours,
+)
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -52,7 +58,9 @@ def test_recall_over_many_shards_and_blocks(spark):
     random = np.random.default_rng(2)
     points = (random.normal(size=(20, 24)).repeat(30, axis=0) * 5 + random.normal(size=(600, 24))).astype(np.float32)
     vectors = frame(spark, SCHEMA, enumerate(points.tolist()))
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), ProjectedSearch(shard_rows=200, block_rows=25))
+    found = nearest_neighbours(
+        vectors, vectors.where("vec_id % 10 = 0"), ProjectedSearch(shard_rows=200, block_rows=25)
+    )
     assert recall(rows_of(found), points.astype(float), range(0, 600, 10)) >= 0.95
 
 
@@ -64,7 +72,9 @@ def test_ties_among_many_equal_vectors_go_to_the_smaller_ids(spark):
 
 def test_unusable_vectors_take_no_part_and_repeats_count_once(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [4.0, 4.0]), (3, [1.0, 0.0, 0.0])]
-    unusable = [(None, [1.0, 0.0])] + [(9, v) for v in (None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf])]
+    unusable = [(None, [1.0, 0.0])] + [
+        (9, v) for v in (None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf])
+    ]
     vectors = with_clashes(frame(spark, SCHEMA, usable + unusable), "shard", "score", "rank")
     assert_same_rows(nearest_neighbours(vectors, vectors.where("vec_id % 3 = 0")), [(0, 1, 1, 2.0), (0, 2, 2, 5.0)])
 

@@ -84,7 +84,9 @@ def test_no_long_passage_survives_twice_and_short_ones_stay(spark, rng):
 def test_odd_rows(spark, rng):
     copied, other = prose(rng, 35), prose(rng, 60)
     twice = f"{other}\n{other}"
-    rows = [(1, None), (2, ""), (None, copied), (3, f" head\r\n{copied}\n\ntail é\n"), (4, copied), (5, twice), (5, twice)]
+    rows = [
+        (1, None), (2, ""), (None, copied), (3, f" head\r\n{copied}\n\ntail é\n"), (4, copied), (5, twice), (5, twice)
+    ]
     found = remove_repeats(with_clashes(texts(spark, rows), "removed", "words")).collect()
     assert_clashes_survive(found)
     assert_same_rows(

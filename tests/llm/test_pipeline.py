@@ -78,4 +78,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, rng, tmp_path):
     assert set(shortened) == set(distinct) - {205} and (shortened[204].text, shortened[204].n_chars) == (own, len(own))
     assert all(tuple(shortened[row[0]]) == row for row in clean)
     assert 0 < len(mixed) < len(shortened) and all(row == shortened[number] for number, row in mixed.items())
-    assert {row.doc_id for row in encoded} == set(mixed) and all(len(row.token_ids) == row.n_tokens > 0 for row in encoded)
+    assert {row.doc_id for row in encoded} == set(mixed) and all(
+        len(row.token_ids) == row.n_tokens > 0 for row in encoded
+    )

@@ -29,7 +29,9 @@ def test_groups_equal_brute_force(spark, rng):
     links = [(a, b) for a, b in combinations(range(len(rows)), 2) if is_close(prints[a], prints[b])]
     least = least_reachable(range(len(rows)), links)
     assert any(prints[a] != prints[b] for a, b in links)
-    assert_same_rows(near_duplicate_groups(texts(spark, rows)), [(i, f"{p:016x}", least[i]) for i, p in enumerate(prints)])
+    assert_same_rows(
+        near_duplicate_groups(texts(spark, rows)), [(i, f"{p:016x}", least[i]) for i, p in enumerate(prints)]
+    )
 
 
 @pytest.mark.usefixtures("block_sizes")
@@ -56,7 +58,9 @@ def test_the_distance_of_counts_is_a_lower_bound():
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(5, "a b c"), (5, "a b c"), (None, "A b c"), (7, "a b c"), (5, "d e f"), (None, "g h i"), (8, None), (9, "")]
+    rows = [
+        (5, "a b c"), (5, "a b c"), (None, "A b c"), (7, "a b c"), (5, "d e f"), (None, "g h i"), (8, None), (9, "")
+    ]
     docs = with_clashes(texts(spark, rows), "fingerprint", "leader")
     groups = near_duplicate_groups(docs).select("doc_id", "component_id")
     assert_same_rows(groups, [(5, 5), (5, 5), (None, 5), (7, 5), (5, 5), (None, None), (8, 8), (9, 8)])

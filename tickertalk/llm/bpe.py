@@ -81,7 +81,8 @@ class Merges:
             changed = np.flatnonzero(is_new[:-1] | is_new[1:])
 
         words = np.concatenate(done_words)
-        return np.concatenate(done_symbols)[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(lengths))
+        symbols = np.concatenate(done_symbols)[np.argsort(words, kind="stable")]
+        return symbols, np.bincount(words, minlength=len(lengths))
 
 
 class BytePairTokenizer:
@@ -126,15 +127,7 @@ class BytePairTokenizer:
         The ids are an array, or, if `packed`, bytes of little-endian unsigned 32-bit integers as training code
         reads them. Special tokens are recognised where a text spells them out, and none is added.
         """
-
-        def columns(texts: pa.Array) -> tuple:
-            ids, bounds = self.encode_texts(texts)
-            if not packed:
-                return pa.ListArray.from_arrays(bounds, ids), np.diff(bounds)
-            return [part.tobytes() for part in np.split(ids.astype(PACKED_ID), bounds[1:-1])], np.diff(bounds)
-
-        fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-        return annotate(docs, "text", fields, columns, ENCODE_BYTES)
+        return annotate(docs, "text", _id_fields(packed), lambda texts: self._id_columns(texts, packed), ENCODE_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Every row with `decoded`, the text of its `token_ids` in either form.
@@ -143,6 +136,21 @@ class BytePairTokenizer:
         """
         return annotate(encoded, "token_ids", "decoded string", lambda ids: [self.decode_ids(ids)], DECODE_IDS)
 
+    def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """The same as `encode` followed by `decode`, with one Python worker per task instead of two."""
+
+        def columns(texts: pa.Array) -> tuple:
+            ids, counts = self._id_columns(texts, packed)
+            return ids, counts, self.decode_ids(ids)
+
+        return annotate(docs, "text", f"{_id_fields(packed)}, decoded string", columns, ENCODE_BYTES)
+
+    def _id_columns(self, texts: pa.Array, packed: bool) -> tuple[pa.Array, np.ndarray]:
+        ids, bounds = self.encode_texts(texts)
+        if not packed:
+            return pa.ListArray.from_arrays(bounds, ids), np.diff(bounds)
+        return pa.array([part.tobytes() for part in np.split(ids.astype(PACKED_ID), bounds[1:-1])]), np.diff(bounds)
+
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text's share."""
         stretches, text_bounds = _cut_at_spaces(filled(texts))
@@ -164,7 +172,8 @@ class BytePairTokenizer:
             if index % 2:
                 pieces.append(f" {part}")
             else:
-                pieces += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(part))]
+                normal = self._normalizer.normalize_str(part)
+                pieces += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
         return pieces
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +200,10 @@ class BytePairTokenizer:
         return [text.decode(errors="replace") for text in pc.binary_join(tokens, self._separator).to_pylist()]
 
 
+def _id_fields(packed: bool) -> str:
+    return f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+
+
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut the texts, without copying them, before each space that follows a visible ASCII character.
 
@@ -204,7 +217,8 @@ def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
     is_cut[text_bounds - text_bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + text_bounds[0]
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, text_bounds)
+    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return stretches, np.searchsorted(cuts, text_bounds)
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -151,7 +151,8 @@ class Estimator:
 
         scores = log_probability(len(words), np.arange(bounds[-1]))
         add_one = np.log10((counts[0] + 1) / (vocabulary.tokens + vocabulary.sizes.sum() + 1))
-        return [segment_sums(column, bounds) for column in (np.sign(counts[0]), add_one, scores)] + concatenated(backoffs)
+        sums = [segment_sums(column, bounds) for column in (np.sign(counts[0]), add_one, scores)]
+        return sums + concatenated(backoffs)
 
 
 @dataclass(frozen=True, eq=False)
@@ -253,7 +254,8 @@ def _chunks(docs: DataFrame) -> ScratchTable:
         for address, batch in enumerate(bounded(batches, position, CHUNK_BYTES), TaskContext.get().partitionId() << 32):
             words = split_words(pc.ascii_lower(filled(batch.column(position))))
             lengths, hashes = np.diff(words.bounds), hash_strings(words.vocabulary) >> 2
-            rows, sink = batch.remove_column(position).append_column("n_tokens", pa.array(lengths + 1)), pa.BufferOutputStream()
+            rows = batch.remove_column(position).append_column("n_tokens", pa.array(lengths + 1))
+            sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema) as writer:
                 writer.write_batch(rows)
             chunk = parcel(address, [np.frombuffer(sink.getvalue(), np.uint8), lengths, words.codes, hashes])
@@ -261,7 +263,8 @@ def _chunks(docs: DataFrame) -> ScratchTable:
 
     numbered = docs.toDF(*(f"_{index}" for index in range(len(docs.columns))))
     sizes = {name: F.sum(F.col("sizes")[index]) for index, name in enumerate(("texts", "words", "distinct"))}
-    return ScratchTable(numbered.mapInArrow(tokenize, f"{PARCEL_SCHEMA}, sizes array<long>"), chunks=F.count("*"), **sizes)
+    chunks = numbered.mapInArrow(tokenize, f"{PARCEL_SCHEMA}, sizes array<long>")
+    return ScratchTable(chunks, chunks=F.count("*"), **sizes)
 
 
 def _number_words(chunks: DataFrame, sharding: Sharding, documents: int) -> tuple[Vocabulary, DataFrame]:

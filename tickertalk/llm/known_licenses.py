@@ -87,7 +87,8 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
     for (family, name), versions in _GNU_VERSIONS.items():
         for version in versions:
             for work in ("program", "library"):
-                yield f"{family}-{float(version)}", "copyleft", _GNU_HEADER.format(work=work, name=name, version=version)
+                header = _GNU_HEADER.format(work=work, name=name, version=version)
+                yield f"{family}-{float(version)}", "copyleft", header
 
     for identifier, category, names in _names():
         yield identifier, category, f"SPDX-License-Identifier: {identifier}"
@@ -104,7 +105,8 @@ def _names() -> Iterator[tuple[str, str, list[str]]]:
     yield "MPL-2.0", "copyleft", ["the Mozilla Public License 2.0"]
     for (family, name), versions in _GNU_VERSIONS.items():
         for version in versions:
-            yield f"{family}-{float(version)}", "copyleft", [f"the {name}, version {version}", f"the {family}v{version}"]
+            names = [f"the {name}, version {version}", f"the {family}v{version}"]
+            yield f"{family}-{float(version)}", "copyleft", names
     for terms in _COMMONS_LICENSES:
         name = "Creative Commons " + "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
         category = "restricted" if "-N" in terms else "copyleft" if "SA" in terms else "permissive"

@@ -40,7 +40,7 @@ class LanguageTraining:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The logits of a text with n subwords are its mean embedding times `output`, scaled by `gain * n / (n + damping)`."""
+    """A text of n subwords has the logits `mean embedding @ output * gain * n / (n + damping)`."""
 
     languages: list[str]
     embeddings: np.ndarray

@@ -100,7 +100,8 @@ def builtin_licenses(spark: SparkSession) -> DataFrame:
 def read_licenses(spark: SparkSession, path: str, category: str = "other") -> DataFrame:
     """More rows like `builtin_licenses`, from a folder with one `<identifier>.txt` per licence."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return spark.read.text(path, wholetext=True).select(name.alias("license"), F.lit(category).alias("category"), F.col("value").alias("text"))
+    files = spark.read.text(path, wholetext=True)
+    return files.select(name, F.lit(category), "value").toDF("license", "category", "text")
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame, max_paragraphs: int = 8) -> DataFrame:

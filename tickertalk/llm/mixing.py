@@ -74,7 +74,9 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     tokens = F.regexp_count(text(), F.lit(WORD)) if tokens is None else tokens
     counted = docs.withColumn("n_tokens", F.greatest(tokens.cast("long"), F.lit(0)))
     # Each value is wrapped in a struct, so that null joins like any other.
-    margins = [F.struct(F.col(name).cast("string").alias("value")).alias(f"m{i}") for i, name in enumerate(mixture.targets)]
+    margins = [
+        F.struct(F.col(name).cast("string").alias("value")).alias(f"m{i}") for i, name in enumerate(mixture.targets)
+    ]
     cells = rake(counted.groupBy(*margins).agg(F.sum("n_tokens").alias("tokens")), mixture)
 
     cell = F.struct(*(name for name in cells.columns if name not in ("tokens", "weight")))
@@ -114,7 +116,9 @@ def _goals(cells: DataFrame, margin: str, target: Smoothed | Mapping[str | None,
     if isinstance(target, Smoothed):
         share = F.pow("tokens", float(target.exponent))
     else:
-        listed = [F.lit(part) for key, weight in target.items() if key is not None for part in (str(key), float(weight))]
+        listed = [
+            F.lit(part) for key, weight in target.items() if key is not None for part in (str(key), float(weight))
+        ]
         named = F.try_element_at(F.create_map(*listed).cast("map<string, double>"), value)
         share = F.when(value.isNull(), float(target.get(None, 0))).otherwise(named)
     shares = ScratchTable(values.select(margin, share.alias("share")), whole=F.sum("share"))

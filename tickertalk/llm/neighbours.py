@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickertalk.llm.batches import ranges
@@ -187,7 +187,9 @@ def _by_length(rows: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarr
         yield length, (alike["vec_id"].to_numpy(), pc.list_flatten(alike["embedding"]).to_numpy().reshape(-1, length))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: ProjectedSearch = ProjectedSearch()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: ProjectedSearch = ProjectedSearch()
+) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score`, the Euclidean distance, for the nearest of each query.
 
     Both inputs have `vec_id` and `embedding`; other columns are ignored. A vector is no neighbour of a query
@@ -199,10 +201,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Projected
     shards = max(math.ceil(indexed.measured["rows_in"] / search.shard_rows), 1)
     blocks = max(math.ceil(asked.measured["rows_in"] / search.block_rows), 1)
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, visits: int):
-        placed = rows.selectExpr(
-            "*", f"int(pmod(xxhash64(vec_id, embedding), {parts})) AS {own}", f"explode(sequence(0, {visits - 1})) {other}"
-        )
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, visits: int) -> GroupedData:
+        place = f"int(pmod(xxhash64(vec_id, embedding), {parts})) AS {own}"
+        placed = rows.selectExpr("*", place, f"explode(sequence(0, {visits - 1})) AS {other}")
         return placed.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
 
     meetings = dealt(asked.rows, "block", blocks, "shard", shards).cogroup(

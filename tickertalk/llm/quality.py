@@ -27,6 +27,7 @@ from tickertalk.llm.batches import (
 from tickertalk.llm.labelled import labelled_sample
 
 STEM_LETTERS = 5
+SHAPES = {r"[\p{Ll}\p{Lo}\p{Lm}\pM]+": "a", r"\p{Lu}{2,}": "AA", r"\p{Lu}": "A", r"\pN+": "0"}
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def hashed_features(texts: pa.Array, buckets: int) -> Features:
     words = split_words(texts)
     letters = pc.utf8_lower(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM]+", ""))
     shapes = words.vocabulary
-    for pattern, symbol in ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"\pN+", "0")):
+    for pattern, symbol in SHAPES.items():
         shapes = pc.replace_substring_regex(shapes, pattern, symbol)
     views = [letters, pc.utf8_slice_codeunits(letters, 0, STEM_LETTERS), shapes]
 
@@ -81,10 +82,10 @@ def hashed_features(texts: pa.Array, buckets: int) -> Features:
         entries.append(np.arange(len(lengths)) * buckets + (mix(summary) % buckets).astype(np.int64))
         values.append(np.full(len(lengths), 0.2))
 
-    entries = np.concatenate(entries)
+    entries, values = np.concatenate(entries), np.concatenate(values, dtype=np.float32)
     order = np.argsort(entries, kind="stable")
     bounds = np.searchsorted(entries[order], np.arange(len(lengths) + 1) * buckets)
-    return Features((entries[order] % buckets).astype(np.int32), np.concatenate(values)[order].astype(np.float32), bounds)
+    return Features((entries[order] % buckets).astype(np.int32), values[order], bounds)
 
 
 @dataclass(frozen=True, eq=False)
@@ -120,7 +121,7 @@ class GradeModel:
         return cls(grades, _refit_thresholds(features.times(weights[is_used]), thresholds, levels, importance), weights)
 
     def grade(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
-        """Every row with `expected_grade`, `tail_probability` of at least `min_grade`, and `kept` if that is high enough.
+        """Every row with `expected_grade`, `tail_probability` of at least `min_grade`, and `kept` if that is high.
 
         Only `text` is read, all of it, and null counts as empty. A model that saw one grade gives it to every
         text. One that saw none gives nulls and keeps everything.
