@@ -42,14 +42,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, with the shares of sources, languages and topics smoothed. Null is a value like others."""
+    """Draw half of the tokens, with smoothed shares of sources, languages and topics. Null counts as a value."""
     return mix(docs.select(COLUMNS).withColumn("topic", lexical_topic()), BALANCED).where("selected").select(COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids` and `n_tokens`, with a digest of their decoding. A null text has none."""
-    tokenizer = BytePairTokenizer(TOKENIZER_FILE)
-    decoded = tokenizer.decode(tokenizer.encode(docs.select(COLUMNS)).drop("text"))
+    decoded = BytePairTokenizer(TOKENIZER_FILE).round_trip(docs.select(COLUMNS)).drop("text")
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
