@@ -162,10 +162,11 @@ def test_planted_topics_and_their_monthly_shares_are_recovered(spark):
         for month, names in mixes.items()
         for name in names
     ]
-    rows += [(date(2020, 1, 1), text) for text in (None, "", "the 42 unheard-of")]
+    rows += [(date(2020, 3, 1), text) for text in (None, "", "the 42")]
 
     documents, stopwords = frame(spark, "month date, text string", rows), frame(spark, "word string", [("the",)])
-    found = topics.monthly_topics(documents, stopwords, topics=2).collect()
+    wordless, *found = sorted(topics.monthly_topics(documents, stopwords, topics=2).collect())
+    assert tuple(wordless) == (-1, "", date(2020, 3, 1), 3, 1.0)
     assert len(found) == 4
     for row in found:
         (name,) = {word[:-1] for word in row.leading_words.split()}
@@ -173,6 +174,22 @@ def test_planted_topics_and_their_monthly_shares_are_recovered(spark):
         assert row.share == pytest.approx(row.documents / 100, abs=0.02)
 
 
+def test_topics_cover_every_word_and_document_in_any_partitioning(spark, configure):
+    source = random.Random(5)
+    january = [(date(2020, 1, 1), " ".join(f"old{(100 * n + k) % 55_000}" for k in range(100))) for n in range(1100)]
+    february = [(date(2020, 2, 1), " ".join(f"new{k}" for k in source.sample(range(200), 20))) for _ in range(500)]
+    documents, stopwords = frame(spark, "month date, text string", january + february), frame(spark, "word string", [])
+
+    found = topics.monthly_topics(documents.coalesce(1), stopwords, topics=3).toPandas()
+    assert found.groupby("month").documents.sum().tolist() == [1100, 500]
+    assert found.groupby("month").share.sum().tolist() == pytest.approx([1, 1])
+    assert found[found.month == date(2020, 2, 1)].nlargest(1, "documents").leading_words.item().startswith("new")
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    again = topics.monthly_topics(documents.repartition(5), stopwords, topics=3)
+    assert sorted(rows_of(again)) == sorted(found.itertuples(index=False, name=None))
+
+
 def test_planted_slang_is_proposed_but_neutral_words_and_spam_are_not(spark):
     texts = [f"{number} the coin #Good MOON, 42" for number in range(60)]
     texts += [f"{number} the coin bad rekt" for number in range(60)]

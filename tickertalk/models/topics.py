@@ -1,23 +1,40 @@
-"""What the forum talks about, by latent Dirichlet allocation (Hoffman, Blei and Bach 2010)."""
+"""What the forum talks about, by a mixture of word distributions over a common background.
+
+A message has one topic. Each of its distinct words comes from that topic or from the talk that all messages
+share (Zhai, Velivelli and Yu, 2004). The model is fitted by expectation maximisation in full passes over all
+messages. Every word is hashed into a vector of fixed width, so no vocabulary is gathered or cut off.
+"""
+
+import warnings
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import combinations
+from typing import Self
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertalk.functions.text import is_plain_word, normalized_words
 from tickertalk.functions.times import epoch_day, month_of
 from tickertalk.operators.counts import count_tokens, remove_stopwords
 from tickertalk.operators.fetches import latest_fetch
-from tickertalk.workspace import materialize, materialize_and_measure
+from tickertalk.workspace import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+NO_TOPIC = -1
+BUCKETS = 1 << 16
+BACKGROUND_SHARE = 0.7
+MAX_PASSES = 200
+MESSAGES_AT_ONCE = 2048
 
-TOPIC_SCHEMA = "topic int, leading_words string, month date, documents bigint, share double"
-# Each update learns from at least this many documents; all updates together take in the whole corpus.
-MIN_BATCH_DOCUMENTS = 3000
-# A flat prior lets a short message mix its subject with the talk that is common to all of them.
-TOPIC_PRIOR = 0.5
+# A fit starts with this many times the wanted topics and then merges the most alike, so that no theme is
+# left without a topic by an unlucky start.
+SPARE_FACTOR = 4
+# Shares are summed as whole multiples of 1 / UNIT. Integer sums are the same in any order and partitioning.
+UNIT = 1 << 16
 
 
 def forum_documents(post_fetches: DataFrame, comment_fetches: DataFrame) -> DataFrame:
@@ -28,55 +45,135 @@ def forum_documents(post_fetches: DataFrame, comment_fetches: DataFrame) -> Data
     return posts.drop("post_id").unionByName(comments.drop("comment_id"))
 
 
+@dataclass(frozen=True, eq=False)
+class TopicMixture:
+    """Each topic's log `prior`, and per bucket and topic the log `lift` of a word over the background."""
+
+    prior: np.ndarray
+    lift: np.ndarray
+
+    @classmethod
+    def of(cls, own_words: np.ndarray, messages: np.ndarray, background: np.ndarray) -> Self:
+        """From each topic's messages and the words that it does not owe to the background."""
+        ratio = (own_words / background[:, None] + 1e-3) / (own_words.sum(axis=0) + 1e-3)
+        lift = np.log(BACKGROUND_SHARE + (1 - BACKGROUND_SHARE) * ratio.astype(np.float32))
+        return cls(np.log((messages + 1) / (messages + 1).sum()), lift)
+
+    def posterior(self, buckets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """In `UNIT`s, each message's share in every topic, and its log likelihood over that of the background."""
+        starts = buckets.offsets.to_numpy()[:-1]
+        scores = np.add.reduceat(self.lift[buckets.flatten().to_numpy()], starts - starts[0], dtype=float) + self.prior
+        likelihood = np.logaddexp.reduce(scores, axis=1, keepdims=True)
+        return tuple(np.rint(values * UNIT).astype(np.int64) for values in (np.exp(scores - likelihood), likelihood))
+
+    def expectations(self, messages: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+        """One pass: the words per bucket and topic, the messages per topic, and the log likelihood."""
+        names = [f"t{topic}" for topic in range(len(self.prior))]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((BUCKETS + 2, len(names)), np.int64)
+            for batch in _slices(batches):
+                shares, likelihood = self.posterior(batch["buckets"])
+                cells = batch["buckets"].flatten().to_numpy()[:, None] * len(names) + np.arange(len(names))
+                np.add.at(sums.ravel(), cells.ravel(), shares.repeat(batch["buckets"].value_lengths(), axis=0).ravel())
+                sums[BUCKETS] += shares.sum(axis=0)
+                sums[BUCKETS + 1] += likelihood.sum()
+            used = np.flatnonzero(sums.any(axis=1))
+            yield pa.record_batch([used, *sums[used].T], ["row", *names])
+
+        parts = messages.select("buckets").mapInArrow(add_up, ", ".join(f"`{name}` long" for name in ["row", *names]))
+        rows, *columns = parts.groupBy("row").sum(*names).toArrow().columns
+        totals = np.zeros((BUCKETS + 2, len(names)))
+        totals[rows.to_numpy()] = np.column_stack(columns) / UNIT
+        return totals[:BUCKETS], totals[BUCKETS], totals[BUCKETS + 1, 0]
+
+
+def fit_topics(messages: DataFrame, topics: int, tolerance: float, seed: int) -> TopicMixture:
+    """Fit to rows with non-empty `buckets`, until the log likelihood changes by less than the relative `tolerance`."""
+
+    def converge(model: TopicMixture, tolerance: float) -> tuple[np.ndarray, ...]:
+        before = np.inf
+        for _ in range(MAX_PASSES):
+            words, sizes, likelihood = model.expectations(messages)
+            background = np.maximum(words.sum(axis=1), 1) / max(words.sum(), 1)
+            # One occurrence is left out, or a message would stay with its first topic for its own rare words.
+            own_words = np.maximum(words - 1, 0) * np.maximum(1 - BACKGROUND_SHARE * np.exp(-model.lift), 0)
+            if abs(likelihood - before) <= max(tolerance * abs(likelihood), 1 / UNIT):
+                break
+            model, before = TopicMixture.of(own_words, sizes, background), likelihood
+        else:
+            warnings.warn(f"the topics still changed after {MAX_PASSES} passes")
+        return words, own_words, sizes, background
+
+    spare = SPARE_FACTOR * topics
+    noise = 0.1 * np.random.default_rng(seed).standard_normal((BUCKETS, spare), np.float32)
+    words, own_words, sizes, background = converge(TopicMixture(np.full(spare, -np.log(spare)), noise), 20 * tolerance)
+    merged = _merge_alike(words[words.any(axis=1)], topics)
+    return TopicMixture.of(*converge(TopicMixture.of(own_words @ merged, sizes @ merged, background), tolerance)[1:])
+
+
 def monthly_topics(
-    documents: DataFrame,
-    stopwords: DataFrame,
-    topics: int = 10,
-    vocabulary_size: int = 50_000,
-    min_documents: int = 5,
-    updates: int = 25,
-    seed: int = 1,
+    documents: DataFrame, stopwords: DataFrame, topics: int = 10, tolerance: float = 1e-3, seed: int = 1
 ) -> DataFrame:
     """Per `topic` and `month`: its `leading_words`, the `documents` that it dominates and its mean `share` of all.
 
-    The model covers the `vocabulary_size` most widespread words, which bounds what is collected and
-    broadcast. Documents without any of them have no topics.
+    Documents without any word but stop words form the topic -1, so each month's documents and shares add up.
     """
-    texts, corpus = materialize_and_measure(
-        documents.where("text IS NOT NULL").select("month", normalized_words("text").alias("words")), size=F.count("*")
-    )
-    spread = remove_stopwords(count_tokens(texts, F.array_distinct("words"), "word"), stopwords)
-    eligible = spread.where(is_plain_word("word") & (F.col("n") >= min_documents))
-    vocabulary = [row.word for row in eligible.orderBy(F.desc("n"), "word").take(vocabulary_size)]
-    if not vocabulary:
-        return documents.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counts = materialize(counter.transform(texts).drop("words"))
-    model = LDA(
-        k=topics,
-        maxIter=updates,
-        subsamplingRate=min(1.0, max(1 / updates, MIN_BATCH_DOCUMENTS / corpus["size"])),
-        learningOffset=1.0,
-        docConcentration=[TOPIC_PRIOR],
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(counts)
-
-    mixes = model.transform(counts).select("month", vector_to_array("topicDistribution").alias("mix"))
-    weights = mixes.selectExpr(
-        "month", "array_position(mix, array_max(mix)) - 1 AS main", "posexplode(mix) AS (topic, w)"
+    # Numbered once and for all, so that a message's words find each other again after the join with the stop words.
+    numbered = materialize(documents.select("month", F.monotonically_increasing_id().alias("id"), "text"))
+    plain_words = F.filter(F.array_distinct(normalized_words("text")), lambda word: is_plain_word(word))
+    uses = remove_stopwords(numbered.select("month", "id", F.explode(plain_words).alias("word")), stopwords)
+    gathered = uses.unionByName(numbered.drop("text"), allowMissingColumns=True).groupBy("month", "id")
+    worded = gathered.agg(F.sort_array(F.collect_list("word")).alias("words")).drop("id")
+    messages = materialize(worded.withColumn("buckets", F.expr(f"transform(words, w -> pmod(hash(w), {BUCKETS}))")))
+    model = fit_topics(messages.where("size(words) > 0"), topics, tolerance, seed)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            shares, _ = model.posterior(batch["buckets"])
+            found = {"main": shares.argmax(axis=1).astype(np.int32), "shares": list(shares)}
+            yield pa.record_batch({"month": batch["month"], "words": batch["words"], **found})
+
+    schema = "month date, words array<string>, main int, shares array<long>"
+    assigned = materialize(messages.where("size(words) > 0").mapInArrow(assign, schema))
+    parts = assigned.selectExpr("month", "main", "posexplode(shares) AS (topic, share)").union(
+        messages.where("size(words) = 0").select("month", F.lit(NO_TOPIC), F.lit(NO_TOPIC), F.lit(UNIT))
     )
-    shares = weights.where("w > 0").groupBy("topic", "month").agg(
-        F.expr("count_if(topic = main) AS documents"), F.expr("avg(w) AS share")
+    totals = parts.groupBy("topic", "month").agg(
+        F.expr("count_if(topic = main) AS documents"), F.expr("sum(share) AS sum")
     )
-    labels = F.lit(_leading_words(model.topicsMatrix().toArray(), vocabulary))
-    return shares.select("topic", F.get(labels, "topic").alias("leading_words"), "month", "documents", "share")
+    label = F.coalesce(F.get(F.lit(_leading_words(assigned, topics)), "topic"), F.lit(""))
+    share = F.col("sum") / F.sum("sum").over(Window.partitionBy("month"))
+    return totals.select("topic", label.alias("leading_words"), "month", "documents", share.alias("share"))
 
 
-def _leading_words(word_topic_counts: np.ndarray, vocabulary: list[str], size: int = 10) -> list[str]:
+def _leading_words(assigned: DataFrame, topics: int, size: int = 10) -> list[str]:
     """Per topic, the words that add most to its divergence from the corpus: frequent in it, and not everywhere."""
-    in_topic = word_topic_counts / word_topic_counts.sum(axis=0)
-    overall = word_topic_counts.sum(axis=1, keepdims=True) / word_topic_counts.sum()
-    leading = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:size]
-    return [" ".join(vocabulary[index] for index in topic) for topic in leading.T]
+    lengths = dict(assigned.groupBy("main").agg(F.sum(F.size("words"))).collect())
+    weights = F.lit([lengths.get(topic, 0) / max(sum(lengths.values()), 1) for topic in range(topics)])
+    expected = F.sum("n").over(Window.partitionBy("word")) * F.get(weights, "main")
+    scored = count_tokens(assigned, F.col("words"), "word", by=["main"]).withColumn("expected", expected)
+    rank = F.row_number().over(Window.partitionBy("main").orderBy(F.expr("n * ln(expected / n)"), F.desc("n"), "word"))
+    leading = sorted(scored.select("main", rank.alias("rank"), "word").where(F.col("rank") <= size).collect())
+    return [" ".join(row.word for row in leading if row.main == topic) for topic in range(topics)]
+
+
+def _merge_alike(words: np.ndarray, topics: int) -> np.ndarray:
+    """A matrix that adds up columns of word counts into `topics`, always joining the two that lose least likelihood."""
+
+    def likelihood(group: tuple[int, ...]) -> float:
+        counts = words[:, group].sum(axis=1)
+        return counts[counts > 0] @ np.log(counts[counts > 0] / counts.sum())
+
+    groups, losses = {(topic,): likelihood((topic,)) for topic in range(words.shape[1])}, {}
+    while len(groups) > topics:
+        for a, b in set(combinations(groups, 2)) - losses.keys():
+            losses[a, b] = groups[a] + groups[b] - likelihood(a + b)
+        a, b = min(combinations(groups, 2), key=losses.get)
+        groups[a + b] = groups.pop(a) + groups.pop(b) - losses[a, b]
+    return np.array([[topic in group for group in groups] for topic in range(words.shape[1])], float)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, MESSAGES_AT_ONCE) for start in range(0, batch.num_rows, MESSAGES_AT_ONCE))
