@@ -11,7 +11,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, sql_rows, table
 from tickertalk.graphs import edges
-from tickertalk.graphs.communities import hashtag_communities
+from tickertalk.graphs.communities import find_communities, hashtag_communities, settle
 from tickertalk.graphs.components import connected_components
 from tickertalk.graphs.forests import find_roots, subtree_sums
 from tickertalk.graphs.pagerank import pagerank
@@ -129,3 +129,27 @@ def test_planted_themes_are_found_although_one_tag_goes_with_all(spark):
     assert all(len(label) == 1 for label in labels)
     assert len(set.union(*labels)) == len(themes)
     assert tuple(found["#lonely"]) == ("#lonely", "#lonely", 1, 1)
+
+
+def test_long_tweets_are_weighed_like_short_ones(spark, monkeypatch):
+    source = random.Random(8)
+    texts = [
+        " ".join(f"#{n % 3}x{k}" for k in source.sample(range(40), source.choice([2, 3, 4, 32, 33]))) for n in range(45)
+    ]
+    tweets = table(
+        spark, "tweets", [{"tweet_id": n, "text": text, "fetched_at": datetime.min} for n, text in enumerate(texts)]
+    )
+    found = []
+    for short_set in (3, 32, 1000):
+        monkeypatch.setattr(tag_sets, "SHORT_SET", short_set)
+        found.append(sorted(hashtag_communities(tweets).collect()))
+    assert found[0] == found[1] == found[2]
+
+
+def test_no_further_sweep_raises_the_modularity_of_found_communities(spark):
+    source = random.Random(9)
+    pairs = {tuple(sorted((a, (a + source.randint(1, 8)) % 90))) for a in source.choices(range(90), k=400)}
+    links = edges.both_ways(frame(spark, "a int, b int, n int", [(*pair, 1) for pair in pairs]))
+    degrees = links.groupBy("src").count().toDF("node", "degree")
+    _, sweeps = settle(edges.Edges(links), degrees.join(find_communities(links), "node"), 2 * len(pairs), 1.0)
+    assert sweeps == 0

@@ -1,7 +1,5 @@
 """Themes of hashtags, by the Louvain method (Blondel and others 2008) with simultaneous moves."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,30 +8,40 @@ from tickertalk.graphs.edges import Edges, both_ways, renamed
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.tag_sets import TagSets
 from tickertalk.operators.totals import sum_by
-from tickertalk.workspace import materialize, materialize_and_measure, save_state
+from tickertalk.workspace import materialize, materialize_and_measure, save_state_and_measure
 
-# A tag is general if it has this share of all links' ends, and this many times as many as the average tag.
+# A tag is general if it has this share of all tags' uses, and this many times as many as the average tag.
 GENERAL_SHARE = 0.1
 GENERAL_FACTOR = 4
 
+# All nodes move at once, so two of them could swap places for ever. These rules say who may move in a sweep.
+# They take turns: any node into a larger community; then also any node that is not alone into a smaller one.
+_UPWARD = "best > struct(volume, community)"
+MOVE_RULES = (_UPWARD, f"{_UPWARD} OR volume > degree")
+
+# A change of modularity this small is rounding.
+NOISE = 1e-12
+
 
-def hashtag_communities(tweets: DataFrame, resolution: float = 1.25) -> DataFrame:
+def hashtag_communities(tweets: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Every `hashtag` with its `community`, named after its most used tag, its `members` and its own `tweets`.
 
+    Each distinct set of tags is a node, linked to its tags by its number of tweets, however many tags it has.
     A general tag, such as the term that was searched for, goes with everything and would weld themes
     together. It is kept out of them, and heads the tags that appear with general tags only. A higher
     `resolution` gives smaller themes.
     """
     sets = TagSets.of(tweets)
-    # A long set is a node of its own, linked to each of its tags, instead of linking them all in pairs.
-    stars = sets.long_members().toDF("a", "b", "n")
-    links = materialize(both_ways(sets.short_pairs().unionByName(stars)))
-    general = _general_tags(links)
-    specific = links.where(~F.col("src").isin(general))
-    to_general = F.col("dst").isin(general)
-
-    themes = find_communities(specific.where(~to_general), resolution).toDF("tag", "theme")
-    heads = specific.where(to_general).groupBy(F.col("src").alias("tag")).agg(F.expr("max(struct(n, dst)).dst AS head"))
+    general = F.lit(_general_tags(sets.rows.where("size(tags) > 1"))).cast("array<string>")
+    divided = sets.rows.select(
+        F.array_except("tags", general).alias("tags"), F.array_intersect("tags", general).alias("heads"), "tweets"
+    )
+    specific = sum_by(["tags"], divided.where("size(tags) > 1").drop("heads"))
+    links = specific.selectExpr("md5(array_join(tags, ' ')) AS a", "explode(tags) AS b", "tweets AS n")
+    themes = find_communities(both_ways(links), resolution).toDF("tag", "theme")
+
+    with_heads = divided.withColumn("head", F.explode("heads")).selectExpr("explode(tags) AS tag", "head", "tweets")
+    heads = sum_by(["tag", "head"], with_heads).groupBy("tag").agg(F.expr("max(struct(tweets, head)).head AS head"))
     tags = sets.use().join(themes, "tag", "left").join(heads, "tag", "left")
     grouped = materialize(tags.selectExpr("tag AS hashtag", "tweets", "coalesce(theme, head, tag) AS group"))
     groups = grouped.groupBy("group").agg(
@@ -42,57 +50,72 @@ def hashtag_communities(tweets: DataFrame, resolution: float = 1.25) -> DataFram
     return lookup_join(grouped, groups, "group").select("hashtag", "community", "members", "tweets")
 
 
-def find_communities(links: DataFrame, resolution: float = 1.0, sweeps: Sequence[int] = (4, 3)) -> DataFrame:
+def find_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """`node` and `community` for links of weight `n` that are listed both ways, as `src` and `dst`.
 
-    Each level moves nodes for its number of `sweeps`; its communities are the nodes of the next level.
+    Nodes move while that raises modularity. Their communities are the nodes of the next level, until a level
+    brings no gain. The original nodes then move once more, since merging may have opened better places for them.
     """
     edges = Edges(links)
-    nodes, whole = _degrees(edges.rows)
-    chance = resolution / max(whole["volume"], 1)
+    degrees = sum_by(["node"], edges.rows.selectExpr("src AS node", "n AS degree"))
+    nodes, whole = materialize_and_measure(degrees, volume=total("degree"))
 
     levels: list[DataFrame] = []
-    for count in sweeps:
-        if levels:
-            between = renamed(renamed(edges.rows, "src", levels[-1]), "dst", levels[-1]).where("src != dst")
-            edges = Edges(sum_by(["src", "dst"], between))
-        placed = nodes.selectExpr("node", "degree", "node AS community", "degree AS volume")
-        for sweep in range(count):
-            moved = save_state(_sweep(edges, placed, chance, upward_only=sweep % 2 == 0))
-            nodes = sum_by(["node"], moved.selectExpr("community AS node", "degree"))
-            placed = lookup_join(moved, nodes.toDF("community", "volume"), "community")
-        levels.append(moved.drop("degree"))
-
-    membership = levels.pop()
-    while levels:
-        membership = renamed(levels.pop(), "community", membership)
-    return membership
-
-
-def _degrees(links: DataFrame) -> tuple[DataFrame, dict]:
-    degrees = sum_by(["node"], links.selectExpr("src AS node", "n AS degree"))
-    return materialize_and_measure(degrees, volume=total("degree"), mean=F.zeroifnull(F.avg("degree")))
-
-
-def _general_tags(links: DataFrame) -> list[str]:
-    """There are fewer than 1 / `GENERAL_SHARE` of them."""
-    nodes, whole = _degrees(links)
-    least = max(GENERAL_SHARE * whole["volume"], GENERAL_FACTOR * whole["mean"])
-    return [row.node for row in nodes.where(F.col("degree") > least).collect()]
-
-
-def _sweep(edges: Edges, placed: DataFrame, chance: float, upward_only: bool) -> DataFrame:
-    """Move each node to the neighbouring community to which its links most exceed chance.
-
-    All nodes move at once, so two of them could swap places for ever. A node that is alone therefore
-    only joins a larger community, and in every other sweep that holds for all nodes.
-    """
+    level_edges, level_nodes = edges, nodes
+    while True:
+        alone = level_nodes.withColumn("community", F.col("node"))
+        placed, sweeps = settle(level_edges, alone, whole["volume"], resolution)
+        if not sweeps:
+            break
+        levels.append(placed.select("node", "community"))
+        between = renamed(renamed(level_edges.rows, "src", levels[-1]), "dst", levels[-1]).where("src != dst")
+        level_edges = Edges(sum_by(["src", "dst"], between))
+        level_nodes = sum_by(["node"], placed.selectExpr("community AS node", "degree"))
+
+    placed = nodes.withColumn("community", F.col("node"))
+    for level in levels:
+        placed = renamed(placed, "community", level)
+    return settle(edges, materialize(placed), whole["volume"], resolution)[0].drop("degree")
+
+
+def settle(edges: Edges, placed: DataFrame, volume: int, resolution: float) -> tuple[DataFrame, int]:
+    """Move rows of `node`, `degree` and `community` until no rule's sweep raises modularity; also counts the sweeps."""
+    survey, modularity = _survey(edges, placed, volume, resolution)
+    sweeps = failures = turn = 0
+    while failures < len(MOVE_RULES):
+        rule, turn, failures = turn % len(MOVE_RULES), turn + 1, failures + 1
+        if modularity[f"movers_{rule}"]:
+            moved = survey.selectExpr(
+                "node", "degree", f"if({MOVE_RULES[rule]}, best.community, community) AS community"
+            )
+            trial = _survey(edges, moved, volume, resolution)
+            if trial[1]["value"] > modularity["value"] + NOISE:
+                (survey, modularity), sweeps, failures = trial, sweeps + 1, 0
+    return survey.select("node", "degree", "community"), sweeps
+
+
+def _survey(edges: Edges, placed: DataFrame, volume: int, resolution: float) -> tuple[DataFrame, dict]:
+    """Add to each node the `best` community, to which its links most exceed chance, and measure the modularity."""
+    chance = resolution / max(volume, 1)
+    placed = lookup_join(placed, sum_by(["community"], placed.selectExpr("community", "degree AS volume")), "community")
     offers = placed.selectExpr("node", "struct(volume, community) AS offer")
     linked = edges.from_nodes(offers).groupBy(F.col("dst").alias("node"), "offer").agg(F.sum("n").alias("n"))
     options = lookup_join(linked.unionByName(offers.withColumn("n", F.lit(0))), placed, "node")
 
     stays = "offer.community = community"
     gain = f"n - {chance}D * degree * (offer.volume - if({stays}, degree, 0))"
-    best = options.groupBy(*placed.columns).agg(F.expr(f"max(struct({gain}, {stays}, offer)).offer AS best"))
-    allowed = "best > struct(volume, community)" + ("" if upward_only else " OR volume > degree")
-    return best.selectExpr("node", "degree", f"if({allowed}, best.community, community) AS community")
+    survey = options.groupBy(*placed.columns).agg(
+        F.expr(f"max(struct({gain}, {stays}, offer)).offer AS best"), F.expr(f"sum(if({stays}, n, 0)) AS inner")
+    )
+    moves = (F.expr(f"best.community != community AND ({rule})") for rule in MOVE_RULES)
+    movers = {f"movers_{rule}": F.count_if(move) for rule, move in enumerate(moves)}
+    value = F.expr(f"sum(inner - {chance}D * degree * volume) / {max(volume, 1)}")
+    return save_state_and_measure(survey, value=value, **movers)
+
+
+def _general_tags(sets: DataFrame) -> list[str]:
+    """There are fewer than 1 / `GENERAL_SHARE` of them."""
+    uses = sum_by(["tag"], sets.selectExpr("explode(tags) AS tag", "tweets"))
+    uses, whole = materialize_and_measure(uses, all=total("tweets"), mean=F.zeroifnull(F.avg("tweets")))
+    least = max(GENERAL_SHARE * whole["all"], GENERAL_FACTOR * whole["mean"])
+    return [row.tag for row in uses.where(F.col("tweets") > least).collect()]

@@ -26,7 +26,7 @@ class Edges:
         sources = values.withColumnRenamed("node", "src")
         if self._has_hub:
             return lookup_join(self.rows, sources, "src", how)
-        return self.rows.join(sources.hint("merge"), "src", how)
+        return self.rows.join(sources, "src", how)
 
 
 def both_ways(links: DataFrame) -> DataFrame:

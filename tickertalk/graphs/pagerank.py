@@ -8,7 +8,7 @@ from tickertalk.functions.text import extract_mentions
 from tickertalk.graphs.edges import Edges
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import sum_by
-from tickertalk.workspace import materialize, materialize_and_measure
+from tickertalk.workspace import materialize, materialize_and_measure, save_state
 
 STEPS_PER_PASS = 12
 
@@ -23,7 +23,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
 
     Nodes without links share their rank evenly, so the ranks are the solution of x = 1 + Ax, scaled to
     sum to 1, where A hands a damped value along the links. The largest entry of the residual 1 + Ax - x
-    bounds every rank's relative error. Each pass applies A to the residual several times in one query,
+    bounds every rank's relative error. Each pass applies A to the residual several times,
     then takes the mix of those terms that leaves the least residual (restarted GMRES, Saad and Schultz
     1986). That needs far fewer steps than power iteration; only the terms' inner products are collected.
     """
@@ -59,16 +59,19 @@ def _numbered_graph(links: DataFrame, damping: float) -> tuple[DataFrame, Edges]
     weighted = lookup_join(sourced, nodes.selectExpr("name AS dst", "node"), "dst").selectExpr(
         "src_node AS src", "node AS dst", f"{damping}D / out_degree AS weight"
     )
-    # A loop of weight 0 at every node carries its earlier terms along, so that each step reads its input once.
-    return nodes, Edges(weighted.unionByName(nodes.selectExpr("node AS src", "node AS dst", "0D AS weight")))
+    return nodes, Edges(weighted)
 
 
 def _apply_repeatedly(edges: Edges, state: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Add `t1` = A `t0`, `t2` = A `t1` and so on, and measure the matrix of their inner products."""
+    """Add `t1` = A `t0`, `t2` = A `t1` and so on, and measure the matrix of their inner products.
+
+    Only the latest term travels along the edges; the terms are put side by side once, at the end.
+    """
+    steps = [state]
     for step in range(STEPS_PER_PASS):
-        own = [F.expr(f"max(if(src = dst, {name}, NULL)) AS {name}") for name in state.columns if name != "node"]
-        received = edges.from_nodes(state).groupBy(F.col("dst").alias("node"))
-        state = received.agg(*own, F.expr(f"sum(weight * t{step}) AS t{step + 1}"))
+        received = edges.from_nodes(steps[-1].select("node", f"t{step}")).groupBy(F.col("dst").alias("node"))
+        steps.append(save_state(received.agg(F.expr(f"sum(weight * t{step}) AS t{step + 1}"))))
+    state = sum_by(["node"], *steps)
 
     rows, columns = np.triu_indices(STEPS_PER_PASS + 1)
     sums = {f"t{i}_t{j}": F.expr(f"coalesce(sum(t{i} * t{j}), 0D)") for i, j in zip(rows, columns)}
