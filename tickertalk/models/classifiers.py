@@ -5,18 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertalk.functions.text import normalized_words, remove_hashtags
+from tickertalk.functions.text import extract_tags, normalized_words, remove_hashtags
 from tickertalk.functions.times import day_of
 from tickertalk.models.word_odds import classify
 from tickertalk.operators.fetches import latest_fetch
 from tickertalk.operators.joins import join_by_day
-from tickertalk.operators.sentiment import message_sentiment
+from tickertalk.operators.sentiment import match_lexicon
 from tickertalk.operators.series import priced
 from tickertalk.workspace import materialize
 
-# Probabilities that agree in this many decimals rank as ties, which bounds the rows behind a ROC curve.
-ROC_DECIMALS = 6
-
 
 def price_direction(dated: DataFrame, closes: DataFrame, test_from: date) -> tuple[DataFrame, float]:
     """Whether the close `rose` after each `day` from `test_from` on, and the `probability` that its text gave that.
@@ -39,8 +36,10 @@ def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame, test_from: date) -> D
     The hashtags are cut out of every text that the model sees, since they are the answer.
     """
     day, text = day_of("posted_at").alias("day"), remove_hashtags("text").alias("text")
-    texts = latest_fetch(tweets, "tweet_id", day, text).where("day IS NOT NULL")
-    rated = texts.join(message_sentiment(tweets, lexicon), "tweet_id", "left")
+    texts = materialize(latest_fetch(tweets, "tweet_id", day, text, extract_tags("text").alias("tags")))
+    matches = match_lexicon(texts.select("tweet_id", F.explode("tags").alias("tag")), lexicon)
+    sentiments = matches.groupBy("tweet_id").agg(F.sum("polarity").alias("sentiment"))
+    rated = texts.where("day IS NOT NULL").join(sentiments, "tweet_id", "left")
     labelled = rated.withColumn("label", F.expr("nullif(int(sign(sentiment)), 0)"))
     training = F.col("day") < test_from
     target, words = F.when(training, F.col("label") > 0), F.array_distinct(normalized_words("text"))
@@ -54,13 +53,13 @@ def quality(predictions: DataFrame, outcome: str, constant: float) -> DataFrame:
     guesses = predictions.selectExpr(
         f"stack(2, 'model', probability, 'constant', {constant}D) AS (predictor, p)", f"int(`{outcome}`) AS y"
     )
-    levels = guesses.groupBy("predictor", F.round("p", ROC_DECIMALS).alias("level")).agg(
+    levels = guesses.groupBy("predictor", "p").agg(
         F.expr("sum(y) AS positives"),
         F.expr("sum(1 - y) AS negatives"),
         F.expr("count_if(int(p > 0.5) = y) AS hits"),
         F.expr("sum(pow(p - y, 2)) AS squared_error"),
     )
-    ranked = levels.withColumn("so_far", F.sum("negatives").over(Window.partitionBy("predictor").orderBy("level")))
+    ranked = levels.withColumn("so_far", F.sum("negatives").over(Window.partitionBy("predictor").orderBy("p")))
     return ranked.groupBy("predictor").agg(
         F.expr("sum(positives + negatives) AS examples"),
         F.expr("sum(hits) / sum(positives + negatives) AS accuracy"),

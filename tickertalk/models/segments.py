@@ -42,11 +42,14 @@ def segment_authors(profiles: DataFrame, segments: int = 5) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
 
     kmeans = KMeans(k=min(segments, measured["n"]), weightCol="count", maxIter=MAX_ITERATIONS, predictionCol="cluster")
-    # A start can be so unlucky that a centre ends up without members; the next seed then tries again.
+    # A start can be so unlucky that it never settles, or leaves a centre without members; the next seed then tries.
     for seed in SEEDS:
         model = kmeans.setSeed(seed).fit(distinct.withColumn("features", point))
-        if all(model.summary.clusterSizes):
+        converged = model.summary.numIter < MAX_ITERATIONS
+        if converged and all(model.summary.clusterSizes):
             break
+    if not converged:
+        raise RuntimeError(f"the segments still moved after {MAX_ITERATIONS} iterations")
 
     by_activity = np.sum(model.clusterCenters(), axis=1).argsort().argsort().tolist()
     clustered = model.transform(profiles.withColumn("features", point))
