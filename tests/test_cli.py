@@ -2,15 +2,16 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, write_text, written_lines
+from tests.support import add_file, assert_same_rows, rows_of, write_text, written_lines
 from tickertalk import cli
 from tickertalk.jobs import histories
 from tickertalk.plans import catalog
+from tickertalk.sources import files
 from tickertalk.sources.tweets import HEADER
 
 AWKWARD_TEXTS = [' a "b",\r\nc\\ ', "\r", "#x\n", "\t", '"']
@@ -140,7 +141,7 @@ def test_downloads_are_compared_and_stored(spark, run, tmp_path):
 
     run("price-history-load ./prices ./store")
     assert histories.price_history(spark, str(tmp_path / "store")).count() == 8
-    (gold,) = tmp_path.glob("store/history/*/asset=gold")
+    (gold,) = tmp_path.glob("store/history/*/changes/asset=gold")
     assert [json.loads(line)["price"] for line in written_lines(gold)] == [6.5]
 
 
@@ -200,10 +201,54 @@ def test_exports_are_loaded_as_tables_and_as_a_stream(spark, run, tmp_path):
 def test_tweet_files_are_scored_as_they_land(spark, run, tmp_path):
     run("stream-hashtag-sentiment ./tweets ./live ./progress --positive ./positive --negative ./negative")
     expected = [(date(2011, 1, 1), "gold", 1, 1), (date(2015, 1, 1), "gold", 1, 0), (date(2015, 1, 1), "scam", 1, 0)]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "live/totals/*")), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "live/totals/*/changes")), expected)
     assert rows_of(spark.read.parquet(str(tmp_path / "live/rejected")).select("line")) == [("cut,off",)]
 
 
+def test_a_harvested_csv_is_split_and_its_bad_records_are_set_aside(spark, run, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    records = [f'p{n},t,a,"x\ny",100.0,True,{n or "1.2K"},0,1,,,,0,0,,False,coin' for n in range(200)]
+    path = write_text(tmp_path / "posts.csv", "\n".join(["header", *records]))
+    assert files.read_lines(spark, path).select("line").rdd.getNumPartitions() > 3
+    folder = run("sanitize-posts ./posts.csv ./out")
+    assert [row["text"] for row in csv_rows(f"{folder}/posts")] == ["x\ny"] * 199
+    assert rows_of(spark.read.parquet(f"{folder}/rejected").select("record_text", "reason")) == [(records[0], "number")]
+
+
+def test_from_raw_files_to_named_queries(spark, run, tmp_path):
+    def answers(name: str, *columns: str) -> list[tuple]:
+        run(f"query {name} ./tables --save ./{name}")
+        return rows_of(spark.read.parquet(str(tmp_path / name)).select(*columns))
+
+    tweets = [f"u,2015-01-01T00:00:00Z,0,0,#new,N/A,N/A,N/A,{number},p" for number in (1, 2, 3, 4, 5, 5, "N/A")]
+    reply = {"id": "b", "parent_id": "t1_a", "body": "", "created": 130, "score": 1}
+    tree = [{**reply, "id": "a", "score": 2, "replies": [reply]}, {**reply, "score": 3}]
+    tree.append({**reply, "id": "c", "created": None})
+    write_text(tmp_path / "tweets/a.csv", "\n".join([HEADER, *tweets]))
+    write_text(tmp_path / "threads/1.json", json.dumps({"id": "p", "sub": "coin", "created": 100, "comments": tree}))
+
+    for fetched_at in ("2015-01-02", "2015-01-03T00:00Z", "2015-01-03T01:00+01:00"):
+        run(f"load-harvest ./tables --fetched-at {fetched_at} --tweets ./tweets --threads ./threads")
+    sizes = {"tweets": 10, "forum_posts": 2, "forum_comments": 4, "rejected": 4}
+    assert {name: spark.read.parquet(str(tmp_path / f"tables/{name}.parquet")).count() for name in sizes} == sizes
+
+    write_text(tmp_path / "comments/2015-02.csv", 'header\nd,p,t3_p,x,"a\nb",110.0,,1,0,1,coin\ncut,off')
+    run("load-forum-csv ./tables --comments ./comments")
+    assert answers("hashtag_bursts", "hashtag", "n") == [("#new", 5)]
+    assert answers(
+        "thread_summary", "post_id", "comments", "first_reply_seconds", "top_comment_id"
+    ) == [("p", 3, 10, "b")]
+
+
+def test_named_queries_take_arguments(spark, run, tmp_path):
+    quotes = [{"series": "s", "quoted_at": datetime(2020, 1, n), "price": 2.0 * n} for n in (1, 2, 3)]
+    add_file(tmp_path, "price_quotes", quotes)
+    run("query savgol_derivative ./ --set window=3 order=1 rate=0.25 --save ./slopes")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "slopes")).drop("series", "quoted_at"), [(0.5,)] * 3)
+    with pytest.raises(SystemExit, match="takes: window, order, derivative, rate"):
+        run("query savgol_derivative ./ --set width=3")
+
+
 def test_named_queries_are_listed_shown_and_saved(spark, run, sample_dir, tmp_path):
     assert [line.split()[0] for line in run("list").splitlines()] == sorted(catalog())
     assert "#coin" in run(f"query top_hashtags {sample_dir} --files ./files")

@@ -1,16 +1,16 @@
 """Streams and stored histories end up as a batch over the same rows would, however the rows arrive."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
-from tests.support import add_file, assert_matches_sql, assert_same_rows, frame, rows_of, sql_rows, table
+from tests.support import add_file, assert_matches_sql, assert_same_rows, frame, rows_of, sql_rows, table, written_lines
 from tickertalk.jobs import histories
 from tickertalk.plans import catalog, streams
 from tickertalk.plans.sql import statement
@@ -18,8 +18,8 @@ from tickertalk.sinks import merged_table
 from tickertalk.sinks.merged_table import MergedTable
 from tickertalk.sources.tables import Tables
 from tickertalk.sources.threads import parse_threads
-from tickertalk.streaming import forum, revisions, totals
-from tickertalk.streaming.runtime import STATE_SETTINGS, Target
+from tickertalk.streaming import forum, prices, revisions, totals
+from tickertalk.streaming.runtime import STATE_SETTINGS, LiveTable, Target
 
 STREAM_INPUTS = {
     "slice_counts": ["forum_posts"],
@@ -31,6 +31,7 @@ STREAM_INPUTS = {
     "stream_hashtag_sentiment": ["tweet_lines"],
     "stream_price_moves": ["price_quotes"],
 }
+REVISING_STREAMS = [name for name in STREAM_INPUTS if "hashtag" not in name and name != "slice_counts"]
 HISTORIES = {
     "price_history_load": ("price_files", histories.merge_price_downloads, histories.price_history),
     "tweet_archive_merge": ("tweets", histories.merge_tweets, histories.tweet_archive),
@@ -89,15 +90,59 @@ def test_a_stream_survives_disorder_failed_writes_and_replays(spark, odd_dir, tm
     catch_up()
 
 
-def test_revisions_carry_on_across_snapshots(spark, odd_dir, tmp_path, monkeypatch):
-    for module in (revisions, totals):
-        monkeypatch.setattr(module, "MergedTable", partial(MergedTable, snapshot_every=2))
-    for batch in deliveries(odd_dir, "forum_posts"):
-        forget_last_commit(tmp_path / "output")
-        add_file(tmp_path, "forum_posts", batch)
-        authors = streams.stream_author_stats(spark, str(tmp_path), str(tmp_path / "output"))
-    assert len(list(tmp_path.glob("output/*/*-snapshot-*"))) == 4
-    assert_matches_sql(authors, statement("stream_author_stats"), odd_dir)
+@pytest.mark.parametrize("name", ["stream_author_stats", "stream_author_sessions", "stream_price_moves"])
+def test_a_backlog_runs_in_batches_and_across_compactions(spark, odd_dir, tmp_path, monkeypatch, name):
+    for module in (prices, revisions, totals):
+        monkeypatch.setattr(module, "MergedTable", partial(MergedTable, compact_every=2))
+    (input_name,) = STREAM_INPUTS[name]
+    for batch in deliveries(odd_dir, input_name, 4):
+        add_file(tmp_path, input_name, batch)
+    result = catalog()[name](spark, str(tmp_path), str(tmp_path / "output"), batch_bytes=1)
+    assert len(list(tmp_path.glob("output/seen/*/changes"))) == 4
+    assert any(tmp_path.glob("output/seen/*/compacted-2"))
+    assert_matches_sql(result, statement(name), odd_dir)
+
+
+def monthly_row(month: int, minute: int = 0) -> dict:
+    """A row that fits every table, from the middle of a bucket of time and with ids of a bucket of their own."""
+    created = (600 + month) * revisions.BUCKET_DAYS * 86_400 + 1_000_000 + 60 * minute
+    time = datetime(1970, 1, 1) + timedelta(seconds=created)
+    ids = {"tweet_id": (100 + month) * 10**8, "post_id": f"{month}aaa", "comment_id": f"c{created}"}
+    times = dict.fromkeys(["posted_at", "quoted_at", "fetched_at"], time)
+    return {**ids, **times, "created": created, "author": "a", "sub": "s", "series": "s", "price": 2.0**month + minute}
+
+
+@pytest.mark.parametrize("name", REVISING_STREAMS)
+def test_a_new_and_a_very_late_row_touch_only_their_own_buckets(spark, tmp_path, monkeypatch, name):
+    def deliver(rows: list[dict]) -> DataFrame:
+        for input_name in STREAM_INPUTS[name]:
+            add_file(tmp_path, input_name, rows)
+        return catalog()[name](spark, str(tmp_path), str(tmp_path / "output"))
+
+    deliver([monthly_row(month) for month in range(30)])
+    scanned, load = [], DataFrameReader.load
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "load", lambda reader, paths: scanned.extend(paths) or load(reader, paths))
+        patch.setattr(LiveTable, "wait", lambda live: [query.awaitTermination() for query in live.queries])
+        deliver([monthly_row(2, minute=5), monthly_row(29, minute=5)])
+
+    touched = {folder.name for folder in tmp_path.glob("output/seen/*01-*/*/bucket=*")}
+    assert len(list(tmp_path.glob("output/seen/*00-*/changes/bucket=*"))) > 25
+    assert len(touched) == 2 and {Path(path).name for path in scanned if "bucket=" in path} == touched
+    # A late quote also changes the move of its successor, which here lies in the next bucket.
+    successor = {"bucket=603"} if name == "stream_price_moves" else set()
+    assert {folder.name for folder in tmp_path.glob("output/*/*01-*/*/bucket=*")} == touched | successor
+    assert_matches_sql(deliver([]), statement(name), tmp_path)
+
+
+def test_a_price_load_writes_only_what_it_brings(spark, odd_dir, tmp_path):
+    histories.merge_price_downloads(Tables(spark, odd_dir).read("price_files"), str(tmp_path))
+    download = {
+        "market": "m", "asset": "coin", "fetched_at": datetime(2030, 1, 1), "body": '{"bpi": {"2020-01-01": 1}}'
+    }
+    histories.merge_price_downloads(table(spark, "price_files", [download]), str(tmp_path))
+    (written,) = tmp_path.glob("history/*01-*/*/asset=*")
+    assert len(written_lines(written)) == 1
 
 
 def test_posts_are_ingested_once_and_whole(spark, odd_dir, tmp_path):
@@ -167,16 +212,24 @@ def test_a_history_ignores_the_order_of_batches_and_repeated_merges(spark, odd_d
     assert_matches_sql(read(spark, str(tmp_path)), statement(name), odd_dir)
 
 
-def test_a_merged_table_takes_snapshots_and_refuses_to_go_back(spark, tmp_path):
-    numbers = MergedTable(spark, str(tmp_path), "n int", DataFrame.distinct, snapshot_every=3)
-    for version in range(5):
-        assert numbers.merge(frame(spark, "n int", [(version,), (0,)]), version)
-        assert_same_rows(numbers.read(), zip(range(version + 1)))
+def test_a_merged_table_compacts_only_full_buckets_and_refuses_to_go_back(spark, tmp_path):
+    schema = "n int, bucket int"
+    numbers = MergedTable(spark, str(tmp_path), schema, DataFrame.distinct, bucket_by="bucket", compact_every=2)
+    assert numbers.merge(frame(spark, schema, [(0, 0), (0, 1)]))
+    for version in range(1, 4):
+        assert numbers.merge(frame(spark, schema, [(version, 1), (0, 1)]), version)
+        assert_same_rows(numbers.read(), [(0, 0), *((n, 1) for n in range(version + 1))])
+
+    def named(folders) -> list[tuple]:
+        return sorted(
+            {(int(version[:12]), *rest) for version, *rest in (Path(folder).parts[-3:] for folder in folders)}
+        )
 
-    assert all("snapshot" in path for path in numbers.read().inputFiles())
-    assert_same_rows(numbers.changes(before=4).distinct(), zip(range(4)))
-    superseded = [Path(folder).name.split("-") for folder in sorted(numbers.superseded_folders())]
-    assert [(int(version), kind) for version, kind, _ in superseded] == [(0, "changes"), (1, "changes"), (2, "changes")]
-    assert not numbers.merge(frame(spark, "n int", [(99,)]), 4)
+    live = named(Path(path).parent for path in numbers.read().inputFiles())
+    assert live == [(0, "changes", "bucket=0"), (3, "compacted-2", "bucket=1")]
+    assert_same_rows(numbers.changes(before=3).distinct(), [(0, 0), (0, 1), (1, 1), (2, 1)])
+    superseded = [(0, "changes"), (1, "changes"), (3, "changes"), (3, "compacted-1")]
+    assert named(numbers.superseded_folders()) == [(*folder, "bucket=1") for folder in superseded]
+    assert not numbers.merge(frame(spark, schema, [(99, 1)]), 3)
     with pytest.raises(ValueError, match="progress"):
-        numbers.merge(frame(spark, "n int", [(99,)]), 0)
+        numbers.merge(frame(spark, schema, [(99, 1)]), 0)

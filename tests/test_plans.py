@@ -11,7 +11,6 @@ from tickertalk.operators.fetches import keep_latest
 from tickertalk.operators.joins import lookup_join
 from tickertalk.plans import forum, tweets
 from tickertalk.sources.files import read_lines
-from tickertalk.sources.tables import Tables
 
 
 def final_plan_of(rows: DataFrame) -> str:
@@ -66,11 +65,3 @@ def test_lines_are_not_numbered_unless_the_numbers_are_used(spark, tmp_path):
     lines = read_lines(spark, write_text(tmp_path / "lines.txt", "#a"))
     assert plan_of(lines).count("FileScan") == 2
     assert plan_of(hashtag_counts(lines, "line")).count("FileScan") == 1
-
-
-def test_only_sizeable_tables_with_few_row_groups_are_spread(spark, data_root, tmp_path):
-    one_group = Tables(spark, str(data_root / "sf0.1")).read("tweets")
-    one_group.repartition(8).write.parquet(str(tmp_path / "tweets.parquet"))
-    assert ("Exchange" in plan_of(one_group)) == (spark.sparkContext.defaultParallelism > 1)
-    assert "Exchange" not in plan_of(Tables(spark, str(tmp_path)).read("tweets"))
-    assert "Exchange" not in plan_of(Tables(spark, str(data_root / "sf0.001")).read("tweets"))

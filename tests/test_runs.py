@@ -2,8 +2,10 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import lines, write_text, written_lines
 from tickertalk import workspace
@@ -63,3 +65,12 @@ def test_one_machine_may_leave_the_folder_unset():
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         make_temporary_folder(spark, str(tmp_path))
+
+
+def test_a_scratch_table_measures_its_rows_and_removes_only_its_own_folder(spark):
+    kept = workspace.ScratchTable(spark.range(2))
+    with workspace.ScratchTable(spark.range(5).repartition(2), total=F.sum("id")) as passing:
+        folder = Path(urlparse(passing.rows.inputFiles()[0]).path).parent
+        assert (passing.measured, passing.rows.count()) == ({"total": 10}, 5)
+    assert not folder.exists() and kept.rows.count() == 2
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"

@@ -5,12 +5,14 @@ import gzip
 import json
 import os
 import random
+import re
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tests.support import assert_same_rows, frame, lines, rows_of, table, write_text
+from tickertalk.operators.harvest import latest_export
 from tickertalk.sources import files, reply_trees
 from tickertalk.sources.downloads import parse_downloads, price_entries
 from tickertalk.sources.posts import parse_post_records
@@ -51,15 +53,58 @@ def test_csv_records_span_lines_and_splits(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("tiny_splits", "fragmented")
-def test_stray_quotes_cut_records_where_a_sequential_reader_does(spark, tmp_path):
+def test_among_stray_quotes_lines_are_joined_only_where_the_quote_closes_properly(spark, tmp_path):
+    def is_open(text: str) -> bool:
+        return len(list(csv.reader([f"{text}\n", "x\n"]))) == 1
+
     text = "".join(random.Random(6).choices('aaa,,""\n\n', k=3000)) + "\n"
-    reader = csv.reader(text.splitlines(keepends=True))
-    last_lines = [reader.line_num for _ in reader]
+    field, joined, opened_at = r'("([^"]|"")*"|[^",]*)', set(), None
+    for number, line in enumerate(text.splitlines(), 1):
+        if not (opened_at and re.fullmatch(rf'({field},)*({field}|"([^"]|"")*)', f'"{line}')):
+            opened_at = number if is_open(line) else None
+        elif not is_open(f'"{line}'):
+            joined.update(range(opened_at + 1, number + 1))
+            opened_at = None
+
     found = files.read_csv_records(spark, write_text(tmp_path / "noise.csv", text)).orderBy("record_no").collect()
-    assert [row.record_no for row in found] == [last + 1 for last in [0, *last_lines[:-1]]]
+    assert len(joined) > 50
+    assert [row.record_no for row in found] == [
+        number for number in range(1, text.count("\n") + 1) if number not in joined
+    ]
     assert "".join(f"{row.record_text}\n" for row in found) == text
 
 
+@pytest.mark.parametrize("last", ["plain", '"quoted"', '"two\nlines"'])
+def test_a_record_cut_off_inside_quotes_costs_no_other(spark, tmp_path, last):
+    records = [
+        "header", '1,2,3,4,2020/1/2 3:4:5,"cut off', *(f"1,2,3,4,2020/1/2 3:4:5,{x}" for x in ["x"] * 5000 + [last])
+    ]
+    read = files.read_csv_records(spark, write_text(tmp_path / "posts.csv", "\n".join(records)))
+    posts = parse_post_records(read, ["ups", "downs", "score", "num_comments", "created", "text"]).read_once()
+    assert posts.good.count() == 5001
+    assert rows_of(posts.rejected.select("record_text", "reason")) == [(records[1], "fields")]
+
+
+def test_fetch_times_are_read_from_paths(spark, tmp_path):
+    paths = ["/2001-01/m=2016-03/part-0-2016-03ab", "/a/posts_2016-03-04.csv"]
+    paths += ["/2016-03-04T05-06-07Z/x", "/2016-03-04T050607"]
+    times = frame(spark, "file_name string", zip(paths)).select(files.time_in_path())
+    assert rows_of(times) == list(
+        zip([datetime(2016, 3, 1), datetime(2016, 3, 4), *[datetime(2016, 3, 4, 5, 6, 7)] * 2])
+    )
+    with pytest.raises(SparkRuntimeException, match="no fetch time"):
+        frame(spark, "file_name string", [("/posts.csv",)]).select(files.time_in_path()).collect()
+
+    download = write_text(tmp_path / "m/coin/2016-03-04.json", "{}")
+    assert files.read_downloads(spark, download, dated_paths=True).first().fetched_at == datetime(2016, 3, 4)
+
+
+def test_a_table_without_fetch_times_is_refused(spark, tmp_path):
+    spark.range(1).toDF("tweet_id").write.parquet(str(tmp_path / "tweets.parquet"))
+    with pytest.raises(LookupError, match="fetched_at"):
+        Tables(spark, str(tmp_path)).read("tweets")
+
+
 def test_paths_say_what_a_download_or_an_index_is(spark, tmp_path):
     download = write_text(tmp_path / "prices/a b+c/coin/1.json", '{"bpi":\n{"2020-01-02": 2}}')
     os.utime(download, (0, 1_425_781_800.25))
@@ -165,10 +210,29 @@ def test_a_comment_of_any_length_stays_whole(spark):
     assert rows_of(comments.selectExpr("comment_id", "length(text)")) == [("c", 21_000_000)]
 
 
-def test_a_crafted_line_cannot_fail_the_flattening(spark):
-    line = '{"id":"p","sub":"s","created":1}],"more":[0'
-    comments = flatten_comments(parse_threads(thread_lines(spark, [line])).good)
-    assert comments.good.isEmpty()
+@pytest.mark.parametrize("tail", ['],"more":[0', '],"closed":true} junk', ',{"_digest":null}]', ",{}] ", "]", " {}"])
+def test_text_after_an_object_is_rejected_and_replaces_nothing(spark, tail):
+    post = {"id": "p", "sub": "coin", "created": 1420070400, "ups": 5}
+    exports = [json.dumps({**post, "comments": [{"id": "c", "body": "b"}]}), json.dumps({**post, "ups": 99}) + tail]
+    threads = parse_threads(thread_lines(spark, exports))
+    assert rows_of(threads.rejected.drop("line")) == [(1, "json")]
+    assert rows_of(
+        flatten_comments(latest_export(threads.good), "line_id").good.select("text", "line_id")
+    ) == [("b", 0)]
+
+    bodies = ['{"bpi":{"2020-01-01":1}}', '{"bpi":{"2020-01-01":9}}' + tail]
+    downloads = parse_downloads(table(spark, "price_files", [{"asset": "coin", "body": body} for body in bodies]))
+    assert rows_of(price_entries(downloads.good).select("price")) == [(1.0,)]
+    assert rows_of(downloads.rejected.select("body")) == [(bodies[1],)]
+
+
+def test_arrays_and_objects_are_no_texts_but_quoted_numbers_are_numbers(spark):
+    post = {"id": "p", "sub": "s", "created": "7", "author": {"a": 1}, "url": [], "title": '{"a":1}', "selftext": "[1]"}
+    threads = parse_threads(thread_lines(spark, [json.dumps(post), json.dumps({**post, "sub": ["s"]})]))
+    assert rows_of(
+        threads.good.select("created", "author", "url", "title", "text")
+    ) == [(7, None, None, '{"a":1}', "[1]")]
+    assert rows_of(threads.rejected.drop("line")) == [(1, "attributes")]
 
 
 def test_decoding_inside_out_equals_ordinary_decoding():

@@ -4,10 +4,11 @@ import argparse
 import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertalk.jobs import dated_text, forum, histories, prices, tweets
+from tickertalk.jobs import dated_text, forum, histories, loads, prices, tweets
 from tickertalk.operators.harvest import DEFAULT_HARVEST, Harvest
 from tickertalk.operators.series import latest_prices
 from tickertalk.operators.smoothing import DEFAULT_FILTER, SavgolFilter
@@ -18,12 +19,20 @@ from tickertalk.sinks.runs import latest_run
 from tickertalk.sources import files
 from tickertalk.sources.downloads import COIN, parse_downloads, price_entries
 from tickertalk.sources.lists import default_stop_lines, parse_stopwords
+from tickertalk.sources.tables import BATCH_BYTES
 from tickertalk.streaming.forum import ingest_posts
 from tickertalk.streaming.runtime import Target
 from tickertalk.streaming.tweets import daily_hashtag_sentiment
 
 Command = Callable[[SparkSession, Namespace], None]
 
+
+def utc_time(text: str) -> datetime:
+    """An ISO date or time, taken as UTC unless it has an offset."""
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 ARGUMENTS = {
     "input": {"nargs": "+", "help": "files, globs or folders; subfolders are read too"},
     "output": {"help": "folder in which this run makes a folder of its own"},
@@ -46,10 +55,21 @@ ARGUMENTS = {
     "--start": {"type": int, "default": DEFAULT_HARVEST.start, "help": "first epoch second"},
     "--end": {"type": int, "default": DEFAULT_HARVEST.end, "help": "last epoch second"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "input per batch (default: %(default)s)"},
+    "--dated-paths": {"action": "store_true", "help": "take fetch times from paths, such as .../2016-03-04.json"},
+    "--fetched-at": {"required": True, "type": utc_time, "help": "when the files were harvested, in ISO format"},
+    "--tweets": {"nargs": "+", "help": "tweet CSV files or folders"},
+    "--threads": {"nargs": "+", "help": "forum exports or folders of them"},
+    "--posts": {"nargs": "+", "help": "17-column posts CSV files or folders; paths name the fetch time"},
+    "--comments": {"nargs": "+", "help": "11-column comments CSV files or folders; paths name the fetch time"},
+    "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "arguments of the query"},
     "--files": {"help": "folder for the files or the stored table that the query writes, if any"},
     "--save": {"help": "new folder for the whole result as Parquet; without it the first rows are printed"},
 }
 
+STREAM_ARGUMENTS = ("source", "target", "progress", "--every", "--batch-bytes")
+VALUE_READERS = {int: int, float: float, date: date.fromisoformat, datetime: utc_time}
+
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -130,32 +150,32 @@ def _trend_word_scores(spark: SparkSession, args: Namespace) -> None:
     dated_text.trend_word_scores(files.read_lines(spark, args.input), trend, args.output)
 
 
-@command("words-vs-trend", "input", "output", "--prices", "--window", "--order")
+@command("words-vs-trend", "input", "output", "--prices", "--dated-paths", "--window", "--order")
 def _words_vs_trend(spark: SparkSession, args: Namespace) -> None:
     """Score the words of dated text files against the smoothed coin price."""
-    downloads = files.read_downloads(spark, args.prices, market="benchmark", asset=COIN)
+    downloads = files.read_downloads(spark, args.prices, market="benchmark", asset=COIN, dated_paths=args.dated_paths)
     closes = latest_prices(price_entries(parse_downloads(downloads).good)).select("day", "price")
     savgol = SavgolFilter(args.window, args.order)
     dated_text.words_vs_trend(files.read_lines(spark, args.input), closes, args.output, savgol)
 
 
-@command("price-trends", "input", "output", "--window", "--order", "--invert")
+@command("price-trends", "input", "output", "--dated-paths", "--window", "--order", "--invert")
 def _price_trends(spark: SparkSession, args: Namespace) -> None:
     """List rising and falling days, from downloads saved as MARKET/coin/FILE."""
     savgol = SavgolFilter(args.window, args.order)
-    prices.price_trends(files.read_downloads(spark, args.input), args.output, savgol, args.invert)
+    prices.price_trends(_downloads(spark, args), args.output, savgol, args.invert)
 
 
-@command("asset-comparison", "input", "output")
+@command("asset-comparison", "input", "output", "--dated-paths")
 def _asset_comparison(spark: SparkSession, args: Namespace) -> None:
     """Align coin and gold prices, from downloads saved as MARKET/ASSET/FILE."""
-    prices.asset_comparison(files.read_downloads(spark, args.input), args.output)
+    prices.asset_comparison(_downloads(spark, args), args.output)
 
 
-@command("price-history-load", "input", "target")
+@command("price-history-load", "input", "target", "--dated-paths")
 def _price_history_load(spark: SparkSession, args: Namespace) -> None:
     """Merge downloads saved as MARKET/ASSET/FILE into a stored price history."""
-    histories.merge_price_downloads(files.read_downloads(spark, args.input), args.target)
+    histories.merge_price_downloads(_downloads(spark, args), args.target)
 
 
 @command("index-comparison", "input", "output", "--panels")
@@ -187,7 +207,7 @@ def _forum_export(spark: SparkSession, args: Namespace) -> None:
 @command("sanitize-posts", "input", "output")
 def _sanitize_posts(spark: SparkSession, args: Namespace) -> None:
     """Turn the posts CSV of forum-export into the sanitized CSV that engagement-report reads."""
-    forum.sanitize_posts(files.read_harvested_posts(spark, args.input), args.output)
+    forum.sanitize_post_records(files.read_csv_records(spark, args.input), args.output)
 
 
 @command("split-post-records", "input", "output")
@@ -208,26 +228,49 @@ def _harvest_engagement_report(spark: SparkSession, args: Namespace) -> None:
     forum.harvest_engagement_report(files.read_thread_lines(spark, args.input), args.output)
 
 
-@command("ingest-posts", "source", "target", "progress", "--every")
+@command("load-harvest", "tables", "--fetched-at", "--tweets", "--threads")
+def _load_harvest(spark: SparkSession, args: Namespace) -> None:
+    """Add tweet CSV files and forum exports to the tables that the named queries read."""
+    if not args.tweets and not args.threads:
+        raise SystemExit("give --tweets, --threads or both")
+    if args.tweets:
+        loads.load_tweets(files.read_lines(spark, args.tweets), args.fetched_at, args.tables)
+    if args.threads:
+        loads.load_threads(files.read_thread_lines(spark, args.threads), args.fetched_at, args.tables)
+
+
+@command("load-forum-csv", "tables", "--posts", "--comments")
+def _load_forum_csv(spark: SparkSession, args: Namespace) -> None:
+    """Add a harvester's posts and comments CSV files to the tables that the named queries read."""
+    if not args.posts and not args.comments:
+        raise SystemExit("give --posts, --comments or both")
+    for table, paths in (("forum_posts", args.posts), ("forum_comments", args.comments)):
+        if paths:
+            loads.load_harvested(files.read_csv_records(spark, paths), table, args.tables)
+
+
+@command("ingest-posts", *STREAM_ARGUMENTS)
 def _ingest_posts(spark: SparkSession, args: Namespace) -> None:
     """Append the posts of newly arrived forum exports to a table, once each."""
-    ingest_posts(files.stream_lines(spark, args.source), Target(args.target, args.progress, args.every)).wait()
+    lines = files.stream_lines(spark, args.source, args.batch_bytes)
+    ingest_posts(lines, Target(args.target, args.progress, args.every)).wait()
 
 
-@command("stream-hashtag-sentiment", "source", "target", "progress", "--positive", "--negative", "--every")
+@command("stream-hashtag-sentiment", *STREAM_ARGUMENTS, "--positive", "--negative")
 def _stream_hashtag_sentiment(spark: SparkSession, args: Namespace) -> None:
     """Add newly arrived tweet CSV files to the daily sentiment per hashtag."""
-    target = Target(args.target, args.progress, args.every)
-    daily_hashtag_sentiment(files.stream_lines(spark, args.source), _lexicon(spark, args), target).wait()
+    lines = files.stream_lines(spark, args.source, args.batch_bytes)
+    daily_hashtag_sentiment(lines, _lexicon(spark, args), Target(args.target, args.progress, args.every)).wait()
 
 
-@command("query", "name", "tables", "--files", "--save")
+@command("query", "name", "tables", "--set", "--files", "--save")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables."""
     query = catalog()[args.name]
     if args.files and "output" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} writes no files of its own; use --save to keep its result")
-    result = query(spark, args.tables, output=args.files) if args.files else query(spark, args.tables)
+    arguments = _query_arguments(query, args.set) | ({"output": args.files} if args.files else {})
+    result = query(spark, args.tables, **arguments)
     if args.save:
         write_parquet(result, args.save)
     else:
@@ -260,6 +303,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(latest_run(spark, args.output))
 
 
+def _query_arguments(query: Callable[..., DataFrame], settings: Sequence[str]) -> dict:
+    """Read each `name=value` as the type that the query declares for it."""
+    parameters = inspect.signature(query).parameters.values()
+    readers = {known.name: VALUE_READERS[known.annotation] for known in parameters if known.annotation in VALUE_READERS}
+    try:
+        return {name: readers[name](value) for name, _, value in (setting.partition("=") for setting in settings)}
+    except (KeyError, ValueError) as error:
+        raise SystemExit(f"cannot set {error}; {query.__name__} takes: {', '.join(readers) or 'nothing'}") from None
+
+
+def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    return files.read_downloads(spark, args.input, dated_paths=args.dated_paths)
+
+
 def _lexicon(spark: SparkSession, args: Namespace) -> DataFrame:
     return files.read_lexicon(spark, args.positive, args.negative)
 

@@ -46,17 +46,21 @@ def complete_folders(spark: SparkSession, parent: str) -> Iterator[str]:
             yield entry.getPath().getName()
 
 
-def row_group_sizes(spark: SparkSession, table: str, max_files: int) -> list[int] | None:
-    """Uncompressed bytes of each row group of a Parquet file or flat folder; None if it has more files."""
-    filesystem, location = _locate(spark, table)
-    entries = filesystem.listStatus(location)
-    if len(entries) > max_files or any(entry.isDirectory() for entry in entries):
-        return None
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    sizes = []
-    for entry in entries:
-        if not entry.getPath().getName().startswith(("_", ".")):
-            source = parquet.util.HadoopInputFile.fromStatus(entry, filesystem.getConf())
-            with closing(parquet.ParquetFileReader.open(source)) as footer:
-                sizes += [group.getTotalByteSize() for group in footer.getRowGroups().toArray()]
-    return sizes
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders directly under `parent`."""
+    filesystem, location = _locate(spark, parent)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location) if entry.isDirectory()]
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -44,19 +44,28 @@ def ends_inside_quotes(line: ColumnOrName) -> Column:
     return F.rlike(line, F.lit(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'))
 
 
+def continues_quotes(line: ColumnOrName) -> Column:
+    """Whether a line is well-formed if it starts inside a quoted field. It may leave another one open."""
+    return F.rlike(F.concat(F.lit('"'), line), F.lit(rf'\A(?:{_FIELD},)*+(?:{_FIELD}|"{_QUOTED_TEXT})\r?\z'))
+
+
 def json_object(text: ColumnOrName, schema: str) -> Column:
     """The attributes that `schema` declares, or null unless the whole text is one valid JSON object.
 
     A value that does not fit its declared type makes the result null too. Declare strings and
     convert them afterwards where one odd attribute must not cost the whole document.
     """
-    # The parser only reaches the closing attribute of this envelope if nothing trails the object.
-    envelope = F.concat(F.lit('{"found":['), as_column(text), F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"found array<struct<{schema}>>, closed boolean, corrupt string", _STRICT_JSON)
+    # The text is parsed as the middle one of three elements. It cannot break out of that array and forge its
+    # neighbours, for they hold its own digest.
+    text, digest = as_column(text), F.md5(text)
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    envelope = F.concat(F.lit('{"found":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(envelope, f"found array<struct<{schema}, _seal string>>, corrupt string", _STRICT_JSON)
 
     def only_object(read: Column) -> Column:
-        whole = read["closed"] & read["corrupt"].isNull() & (F.size(read["found"]) == 1)
-        return F.when(whole, F.get(read["found"], 0))
+        seals = read["found"]["_seal"]
+        sealed = (F.size(seals) == 3) & (F.get(seals, 0) == digest) & (F.get(seals, 2) == F.get(seals, 0))
+        return F.when(sealed & read["corrupt"].isNull(), F.get(read["found"], 1).dropFields("_seal"))
 
     return F.get(F.transform(F.array(parsed), only_object), 0)
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tickertalk.functions.times import format_slashed, slice_start
 from tickertalk.operators import harvest as harvests
 from tickertalk.operators.engagement import MEASURES, REPORTED, post_stats
-from tickertalk.operators.harvest import DEFAULT_HARVEST, Harvest, filter_posts, latest_export, slice_totals
+from tickertalk.operators.harvest import DEFAULT_HARVEST, Harvest, latest_export, latest_harvested, slice_totals
 from tickertalk.operators.totals import sum_by
 from tickertalk.sinks.formats import write_stats, write_table_csv
 from tickertalk.sinks.runs import Run
 from tickertalk.sources import threads as exports
+from tickertalk.sources.harvested import parse_harvested
 from tickertalk.sources.posts import SANITIZED_COLUMNS, parse_post_records
 from tickertalk.sources.threads import POST_COLUMNS, THREAD_KEY, parse_threads
 from tickertalk.workspace import materialize
@@ -37,7 +38,7 @@ def forum_export(lines: DataFrame, output: str | None = None, harvest: Harvest =
     with Run(lines.sparkSession, output) as run:
         threads = parse_threads(lines)
         sliced = slice_start("created", harvest.start, harvest.slice_seconds)
-        posts = materialize(filter_posts(latest_export(threads.good), harvest).withColumn("slice_start", sliced))
+        posts = materialize(latest_harvested(threads.good, harvest).withColumn("slice_start", sliced))
         run.write("posts", posts.select(*POST_COLUMNS), write_table_csv)
 
         comments = exports.flatten_comments(posts, "slice_start").read_once()
@@ -55,10 +56,14 @@ def forum_export(lines: DataFrame, output: str | None = None, harvest: Harvest =
 
 def sanitize_posts(posts: DataFrame, output: str | None = None) -> DataFrame:
     """Write `posts`: harvested posts as the CSV that `engagement_report` reads."""
-    sanitized = harvests.sanitize_posts(posts).withColumn("created", format_slashed("created"))
     with Run(posts.sparkSession, output) as run:
-        run.write("posts", sanitized.withColumnRenamed("post_id", "id").select(*SANITIZED_COLUMNS), write_table_csv)
-        return sanitized
+        return _publish_sanitized(run, posts)
+
+
+def sanitize_post_records(records: DataFrame, output: str | None = None) -> DataFrame:
+    """Like `sanitize_posts`, from the records of the 17-column posts CSV."""
+    with Run(records.sparkSession, output) as run:
+        return _publish_sanitized(run, run.accept(parse_harvested(records, "forum_posts").read_once(*POST_COLUMNS)))
 
 
 def split_post_records(records: DataFrame, output: str | None = None) -> DataFrame:
@@ -82,6 +87,12 @@ def harvest_engagement_report(lines: DataFrame, output: str | None = None) -> Da
         return _publish_report(run, harvests.sanitize_posts(latest_export(posts)))
 
 
+def _publish_sanitized(run: Run, posts: DataFrame) -> DataFrame:
+    sanitized = harvests.sanitize_posts(posts).withColumn("created", format_slashed("created"))
+    run.write("posts", sanitized.withColumnRenamed("post_id", "id").select(*SANITIZED_COLUMNS), write_table_csv)
+    return sanitized
+
+
 def _publish_report(run: Run, posts: DataFrame) -> DataFrame:
     report = materialize(post_stats(posts))
     run.write("report", report, write_stats)

@@ -32,12 +32,11 @@ _ARCHIVED = ["username", "posted_at", "retweets", "favorites", "text", "source_f
 def merge_price_downloads(downloads: DataFrame, folder: str) -> None:
     """Upsert downloads into the price history; each load keeps its unreadable ones under `loads`.
 
-    The history is JSON rows in one folder per asset. Every version is a full copy, which other tools can
-    read as it is.
+    The history is JSON rows in one folder per asset. A load writes only the prices that it brings.
     """
     with Run(downloads.sparkSession, f"{folder}/loads") as run:
         entries = price_entries(run.accept(parse_downloads(downloads).read_once()))
-        _price_table(downloads.sparkSession, folder).rewrite(entries)
+        _price_table(downloads.sparkSession, folder).merge(latest_prices(entries))
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +83,7 @@ def vote_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _price_table(spark: SparkSession, folder: str) -> MergedTable:
-    return MergedTable(spark, f"{folder}/history", PRICE_HISTORY_SCHEMA, latest_prices, "json", ["asset"])
+    return MergedTable(spark, f"{folder}/history", PRICE_HISTORY_SCHEMA, latest_prices, "json", "asset")
 
 
 def _tweet_table(spark: SparkSession, folder: str) -> MergedTable:

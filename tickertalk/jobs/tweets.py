@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from tickertalk.functions.text import extract_hashtags
 from tickertalk.operators.activity import PERIODS, Periods, filter_years, volume_by_period
-from tickertalk.operators.counts import hashtag_counts, late_lowercase_counts, merge_counts, project_field, word_counts
+from tickertalk.operators.counts import (
+    count_tokens,
+    hashtag_counts,
+    late_lowercase_counts,
+    merge_counts,
+    project_field,
+    word_counts,
+)
 from tickertalk.operators.ranking import sort_by_count, sort_by_key
-from tickertalk.operators.sentiment import hashtag_sentiment
+from tickertalk.operators.sentiment import hashtag_sentiment, tags_and_length
 from tickertalk.sinks.formats import write_counts, write_scores
 from tickertalk.sinks.runs import Run
 from tickertalk.sources.parsed import Parsed
@@ -21,19 +29,21 @@ def read_tweets(lines: DataFrame, output: str | None = None) -> DataFrame:
 def top_hashtags(lines: DataFrame, output: str | None = None) -> DataFrame:
     """Write `counts`: every hashtag of the tweets' texts, most frequent first."""
     with Run(lines.sparkSession, output) as run:
-        return _publish_ranking(run, hashtag_counts(run.accept(parse_tweets(lines))), "hashtag")
+        tagged = run.accept(parse_tweets(lines).read_once(extract_hashtags("text").alias("tags")))
+        return _publish_ranking(run, count_tokens(tagged, tagged.tags, "hashtag"), "hashtag")
 
 
 def top_words(lines: DataFrame, stopwords: DataFrame, output: str | None = None) -> DataFrame:
     """Write `counts`: every normalised word of the tweets' texts but the stop words, most frequent first."""
     with Run(lines.sparkSession, output) as run:
-        return _publish_ranking(run, word_counts(run.accept(parse_tweets(lines)), stopwords), "word")
+        return _publish_ranking(run, word_counts(run.accept(parse_tweets(lines).read_once("text")), stopwords), "word")
 
 
 def sentiment_report(lines: DataFrame, lexicon: DataFrame, output: str | None = None) -> DataFrame:
     """Write `scores`: every lexicon hashtag, scored by the sentiment and length of its tweets."""
     with Run(lines.sparkSession, output) as run:
-        return _publish_scores(run, hashtag_sentiment(run.accept(parse_tweets(lines)), lexicon))
+        tagged = run.accept(parse_tweets(lines).read_once(*tags_and_length()))
+        return _publish_scores(run, hashtag_sentiment(tagged, lexicon, length=tagged.length, tags=tagged.tags))
 
 
 def tweet_activity(lines: DataFrame, output: str | None = None, periods: Periods = PERIODS) -> DataFrame:

@@ -20,6 +20,11 @@ BLOCK_ROWS = 32_768
 _COUNTER_BITS = 33
 
 
+def calendar_order() -> WindowSpec:
+    """A window over a table with one row per `day`, which the calendar bounds. Undated rows are kept apart."""
+    return Window.partitionBy(F.isnull("day")).orderBy("day")
+
+
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, and return them in that order.
 

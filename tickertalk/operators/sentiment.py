@@ -21,17 +21,23 @@ def match_lexicon(tokens: DataFrame, lexicon: DataFrame, column: str = "tag", ho
 
 
 def hashtag_sentiment(
-    messages: DataFrame, lexicon: DataFrame, text: str = "text", length: Column | None = None, by: Sequence[str] = ()
+    messages: DataFrame,
+    lexicon: DataFrame,
+    text: str = "text",
+    length: Column | None = None,
+    by: Sequence[str] = (),
+    tags: Column | None = None,
 ) -> DataFrame:
     """Per lexicon `tag`: its occurrences `n`, and over them `sentiment_sum` of S and `score` of (L - S) * L.
 
     S is the message's sentiment and L its `length`, by default in code points. Messages with the same
     tags have the same S, and the score is a sum of L squared less S times a sum of L. So such messages
-    are added up before the shuffle, and none needs an id.
+    are added up before the shuffle, and none needs an id. Given `length` and `tags`, no text is needed.
     """
     length = (F.length(text) if length is None else length).cast("bigint")
+    tags = extract_tags(text) if tags is None else tags
     alike = (
-        messages.select(*by, extract_tags(text).alias("tags"), length.alias("length"))
+        messages.select(*by, tags.alias("tags"), length.alias("length"))
         .groupBy(*by, "tags")
         .agg(F.expr("count(*) AS messages"), F.expr("sum(length) AS l1"), F.expr("sum(length * length) AS l2"))
     )
@@ -45,6 +51,11 @@ def hashtag_sentiment(
     )
 
 
+def tags_and_length() -> list[Column]:
+    """The `tags` and `length` of `text`: all that `hashtag_sentiment` needs of a message that has to travel first."""
+    return [extract_tags("text").alias("tags"), F.length("text").alias("length")]
+
+
 def message_sentiment(tweets: DataFrame, lexicon: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """The lexicon `matches` and `sentiment` of each tweet that has any, and the columns to `keep`, as last fetched."""
     latest = latest_fetch(tweets, "tweet_id", *keep, extract_tags("text").alias("tags"))

@@ -4,17 +4,18 @@
 joined to them by day before it is split into words, so each lookup is made once per message.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickertalk.functions.numbers import pearson, total
 from tickertalk.functions.text import extract_hashtags, link_domain, linked_domains, normalized_words, split_words
 from tickertalk.functions.times import day_of, epoch_day
 from tickertalk.operators.activity import daily_volume, tweet_weight
-from tickertalk.operators.counts import remove_stopwords
+from tickertalk.operators.counts import count_tokens, remove_stopwords
 from tickertalk.operators.engagement import MEASURES, engagement_by
 from tickertalk.operators.fetches import latest_fetch
 from tickertalk.operators.joins import asof_join, join_by_day, lookup_join
+from tickertalk.operators.ordering import calendar_order
 from tickertalk.operators.returns import daily_returns
 from tickertalk.operators.series import quote_points
 from tickertalk.operators.totals import sum_by, union_sources
@@ -28,6 +29,34 @@ def trend_word_scores(dated: DataFrame, trend: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("n"), F.sum("weight").alias("score"))
 
 
+def word_signal_backtest(dated: DataFrame, closes: DataFrame, margin: float = 1e-9) -> DataFrame:
+    """Replay the days, holding the coin only when the day's words have preceded rises more often than words at large.
+
+    A word's rate is the share of its uses on earlier days that a rise followed. The `signal` is the mean rate
+    of the day's uses, and must beat the `base_rate` of all earlier uses by `margin`. `equity` compounds the
+    `next_return` of the `invested` days, and `hold_equity` that of all. No day sees its own or a later outcome.
+    """
+    outcomes = daily_returns(closes).selectExpr("day - 1 AS day", "change AS next_return")
+    uses = count_tokens(join_by_day(dated, outcomes), split_words("text"), "word", by=["day", "next_return"])
+
+    def earlier_rate(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.try_divide(F.sum(F.expr("if(next_return > 0, n, 0)")).over(earlier), F.sum("n").over(earlier))
+
+    # A word has at most one row per day, so even the most frequent one makes a small window.
+    rated = uses.withColumn("rate", earlier_rate(Window.partitionBy("word").orderBy("day")))
+    days = union_sources(rated, outcomes).groupBy("day", "next_return").agg(
+        F.expr("sum(n) AS n"), F.expr("sum(n * rate) / sum(if(rate IS NULL, NULL, n)) AS signal")
+    )
+    decided = days.withColumn("base_rate", earlier_rate(calendar_order()))
+    decided = decided.withColumn("invested", F.coalesce(F.col("signal") - F.col("base_rate") > margin, F.lit(False)))
+    return decided.select(
+        *("day", "next_return", "signal", "base_rate", "invested"),
+        F.product(F.expr("if(invested, 1 + next_return, 1)")).over(calendar_order()).alias("equity"),
+        F.product(1 + F.col("next_return")).over(calendar_order()).alias("hold_equity"),
+    )
+
+
 def hashtag_trend_scores(tweets: DataFrame, trend: DataFrame) -> DataFrame:
     """Per hashtag, its occurrences, those on rising and on falling days, and their difference."""
     latest = latest_fetch(

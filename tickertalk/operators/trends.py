@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickertalk.operators.joins import join_by_day
-from tickertalk.operators.ordering import over_neighbours, with_next, with_previous
+from tickertalk.operators.ordering import calendar_order, over_neighbours, with_next, with_previous
 from tickertalk.operators.series import priced
 from tickertalk.operators.smoothing import DEFAULT_FILTER, NOISE, SavgolFilter
 from tickertalk.workspace import materialize
@@ -41,8 +41,8 @@ def smoothed_trend(
 
 
 def daily_trend(closes: DataFrame, savgol: SavgolFilter = DEFAULT_FILTER) -> DataFrame:
-    """The `smoothed_trend` of a single asset with one `price` per `day`."""
-    return smoothed_trend(priced(closes), savgol, keys=(), time="day")
+    """The `smoothed_trend` of a single asset with one `price` per `day`, which one plain window can hold."""
+    return with_direction(_with_smoothed_weight(priced(closes), calendar_order(), savgol))
 
 
 def market_trends(closes: DataFrame, savgol: SavgolFilter = DEFAULT_FILTER, invert: bool = False) -> DataFrame:

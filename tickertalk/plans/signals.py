@@ -41,6 +41,12 @@ def rise_fall_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.rise_fall_words(dated, tables.closes(), tables.stopwords())
 
 
+def word_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding the coin only when forum wording favoured a rise by what was known then, against always holding it."""
+    tables = Tables(spark, data_dir)
+    return signals.word_signal_backtest(parse_dated_text(tables.read("dated_lines")).good, tables.closes())
+
+
 def volume_return_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tweet volume leads or follows price moves, at lags of up to two weeks."""
     tables = Tables(spark, data_dir)
@@ -56,13 +62,13 @@ def big_move_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price moves on the day after each account tweets."""
     tables = Tables(spark, data_dir)
-    return signals.account_price_impact(tables.scan("tweets"), tables.closes())
+    return signals.account_price_impact(tables.read("tweets"), tables.closes())
 
 
 def tweet_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coin's price when each tweet was posted, and a day later."""
     tables = Tables(spark, data_dir)
-    return signals.tweet_prices(tables.scan("tweets"), tables.read("price_quotes"))
+    return signals.tweet_prices(tables.read("tweets"), tables.read("price_quotes"))
 
 
 def shared_link_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,66 +1,90 @@
 """Queries that read tables as streams.
 
-Each takes in all files that have arrived and returns the stored result. Called again with the same
-`output`, it reads only the files that are new.
+Each takes in all files that have arrived, about `batch_bytes` at a time, and returns the stored result.
+Called again with the same `output`, it reads only the files that are new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertalk.sources.tables import Tables
+from tickertalk.sources.tables import BATCH_BYTES, Tables
 from tickertalk.streaming import forum, prices, tweets
 from tickertalk.streaming.runtime import Target
 from tickertalk.workspace import scratch_folder
 
 
-def ingest_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_posts(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The posts of arriving forum exports, each appended once."""
-    lines = Tables(spark, data_dir).stream("forum_threads", costly=True)
+    lines = Tables(spark, data_dir).stream("forum_threads", batch_bytes)
     posts = forum.ingest_posts(lines, _target(spark, output)).wait()
     return posts.select("post_id", "created", "sub", "title", "author", "score")
 
 
-def slice_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def slice_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Arriving posts counted per sub in two-week slices."""
-    return forum.slice_counts(Tables(spark, data_dir).stream("forum_posts"), _target(spark, output)).wait()
+    arriving = Tables(spark, data_dir).stream("forum_posts", batch_bytes)
+    return forum.slice_counts(arriving, _target(spark, output)).wait()
 
 
-def stream_author_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_author_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each author's posts, votes and comments, kept current as posts are fetched again."""
-    return forum.author_stats(Tables(spark, data_dir).stream("forum_posts"), _target(spark, output)).wait()
+    arriving = Tables(spark, data_dir).stream("forum_posts", batch_bytes)
+    return forum.author_stats(arriving, _target(spark, output)).wait()
 
 
-def stream_early_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_early_comments(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The comments that each arriving post draws in its first hour."""
     tables = Tables(spark, data_dir)
-    posts, comments = tables.stream("forum_posts"), tables.stream("forum_comments")
+    posts, comments = tables.stream("forum_posts", batch_bytes), tables.stream("forum_comments", batch_bytes)
     return forum.early_comments(posts, comments, _target(spark, output)).wait()
 
 
-def stream_author_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_author_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each author's arriving comments in sessions that end after 30 quiet minutes."""
-    return forum.author_sessions(Tables(spark, data_dir).stream("forum_comments"), _target(spark, output)).wait()
+    arriving = Tables(spark, data_dir).stream("forum_comments", batch_bytes)
+    return forum.author_sessions(arriving, _target(spark, output)).wait()
 
 
-def stream_hashtag_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hashtag_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Hashtag counts over seven-day periods that advance daily."""
-    return tweets.hashtag_windows(Tables(spark, data_dir).stream("tweets"), _target(spark, output)).wait()
+    arriving = Tables(spark, data_dir).stream("tweets", batch_bytes)
+    return tweets.hashtag_windows(arriving, _target(spark, output)).wait()
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_volume(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Daily tweet volume, kept current as retweet counts are revised."""
-    return tweets.daily_volume(Tables(spark, data_dir).stream("tweets"), _target(spark, output)).wait()
+    arriving = Tables(spark, data_dir).stream("tweets", batch_bytes)
+    return tweets.daily_volume(arriving, _target(spark, output)).wait()
 
 
-def stream_hashtag_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hashtag_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Daily sentiment per lexicon hashtag, kept current as tweet CSV lines arrive."""
     tables = Tables(spark, data_dir)
-    lines = tables.stream("tweet_lines", costly=True)
+    lines = tables.stream("tweet_lines", batch_bytes)
     return tweets.daily_hashtag_sentiment(lines, tables.lexicon(), _target(spark, output)).wait()
 
 
-def stream_price_moves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_price_moves(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Price jumps above five percent, corrected when late quotes arrive."""
-    return prices.price_moves(Tables(spark, data_dir).stream("price_quotes"), _target(spark, output)).wait()
+    arriving = Tables(spark, data_dir).stream("price_quotes", batch_bytes)
+    return prices.price_moves(arriving, _target(spark, output)).wait()
 
 
 def _target(spark: SparkSession, output: str | None) -> Target:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertalk.functions import ColumnOrName
+from tickertalk.functions.text import extract_hashtags
 from tickertalk.jobs import histories
 from tickertalk.operators import activity, counts, hashtags, sentiment, sketches
 from tickertalk.operators.fetches import fetch_batches, latest_fetch
@@ -11,7 +13,8 @@ from tickertalk.workspace import scratch_folder
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each hashtag, with every tweet counted once however often it was fetched."""
-    return counts.hashtag_counts(_current(Tables(spark, data_dir), "text"))
+    tagged = _current(Tables(spark, data_dir), extract_hashtags("text").alias("tags"))
+    return counts.count_tokens(tagged, tagged.tags, "hashtag")
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +26,8 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon hashtags scored by the sentiment and length of their tweets, with every tweet counted once."""
     tables = Tables(spark, data_dir)
-    return sentiment.hashtag_sentiment(_current(tables, "text"), tables.lexicon())
+    tagged = _current(tables, *sentiment.tags_and_length())
+    return sentiment.hashtag_sentiment(tagged, tables.lexicon(), length=tagged.length, tags=tagged.tags)
 
 
 def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +38,17 @@ def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweet-weighted volume per day, summed over all search files."""
-    return activity.daily_volume(Tables(spark, data_dir).scan("tweets"))
+    return activity.daily_volume(Tables(spark, data_dir).read("tweets"))
 
 
 def volume_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume of the years 2011 to 2014 and 2015 to 2017; other years are left out."""
-    return activity.volume_by_period(Tables(spark, data_dir).scan("tweets")).where("period IS NOT NULL")
+    return activity.volume_by_period(Tables(spark, data_dir).read("tweets")).where("period IS NOT NULL")
 
 
 def volume_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweet-weighted volume per search file and day."""
-    return activity.daily_volume(Tables(spark, data_dir).scan("tweets"), by=["source_file"])
+    return activity.daily_volume(Tables(spark, data_dir).read("tweets"), by=["source_file"])
 
 
 def tweet_archive_merge(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:
@@ -91,5 +95,5 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_words(tables.messages(), tables.stopwords())
 
 
-def _current(tables: Tables, *columns: str) -> DataFrame:
+def _current(tables: Tables, *columns: ColumnOrName) -> DataFrame:
     return latest_fetch(tables.read("tweets"), "tweet_id", *columns)

@@ -1,31 +1,35 @@
 """Upserts into plain files, for clusters without a transactional table format."""
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertalk.filesystem import complete_folders, mark_complete
+from tickertalk.filesystem import complete_folders, mark_complete, read_note, subfolders, write_note
 
 # Text formats would otherwise cut times to milliseconds.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-# The kinds of folder. A version's snapshot sorts after its changes, and includes them.
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_INDEX = "_index.json"
+
+# For each bucket, the folders that hold its rows, oldest first, each with the number of times it was compacted.
+Index = dict[str, list[tuple[str, int]]]
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table kept as numbered folders of changes, which `combine` reduces to its current rows.
 
-    A merge writes only its own changes. Every `snapshot_every` versions it also writes the combined
-    rows, and earlier folders are no longer read. A folder counts once it is marked complete, so a
-    stopped merge leaves the table as it was. `combine` must accept its own output among its input, as
-    "latest per key", "sum per key" and "distinct" do. Snapshots are ordered by `sort_by`, so that
-    filters on it skip most of them. There is one writer at a time.
+    A merge writes only its own changes, in one subfolder per value of `bucket_by`. Once a bucket has
+    `compact_every` folders of one generation they are combined into one of the next, so a row is rewritten
+    only a logarithmic number of times, and only when its bucket is touched. A version counts once it is
+    marked complete, so a stopped merge leaves the table as it was. There is one writer at a time.
+
+    `combine` must give the same when it has already been applied to a part of its input, as "latest per key",
+    "sum per key" and "distinct" do. The rows of a key must share their bucket, and buckets must be few, like months.
     """
 
     spark: SparkSession
@@ -33,24 +37,24 @@ class MergedTable:
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame]
     file_format: str = "parquet"
-    folder_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-    snapshot_every: int = 16
+    bucket_by: str | None = None
+    compact_every: int = 8
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._live_folders()
-        rows = self._scan(folders)
-        return rows if len(folders) == 1 and _SNAPSHOT in folders[0] else self.combine(rows)
+        return self.combine(self.changes())
 
-    def changes(self, before: int | None = None) -> DataFrame:
-        """The stored rows of all versions below `before`, not yet combined, so that they can be narrowed first."""
-        return self._scan(self._live_folders(before))
+    def changes(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame:
+        """The stored rows of all versions below `before`, not yet combined; only of the buckets that `touched` has."""
+        index = self._index(before)
+        if index and touched is not None:
+            buckets = (f"{self.bucket_by}={value}" for (value,) in touched.select(self.bucket_by).distinct().collect())
+            index = {bucket: index[bucket] for bucket in buckets if bucket in index}
+        return self._scan(index)
 
     def next_version(self) -> int:
         """The number that the next merge takes."""
-        folders = self._live_folders()
-        return _version(folders[-1]) + 1 if folders else 0
+        return next((_version(name) + 1 for name in complete_folders(self.spark, self.path)), 0)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> bool:
         """Add `changes` and return true. A stream passes its batch number: a replayed batch returns false."""
@@ -58,54 +62,63 @@ class MergedTable:
         version = current + 1 if version is None else version
         if version < current:
             raise ValueError(f"{self.path} is at version {current}: the progress of its stream was lost or reset")
-        if version > current:
-            self._write(changes, version, _CHANGES)
-        if len(self._live_folders()) >= self.snapshot_every:
-            self._write(self.read(), version, _SNAPSHOT)
-        return version > current
-
-    def rewrite(self, changes: DataFrame) -> None:
-        """Add `changes` by writing a new snapshot right away, for a table that other tools read as plain files."""
-        self._write(self.combine(self.changes().unionByName(changes)), self.next_version(), _SNAPSHOT)
-
-    def last_changes(self) -> DataFrame:
-        """What the latest merge added, as it is stored."""
-        return self._scan([next(name for name in complete_folders(self.spark, self.path) if _CHANGES in name)])
+        if version == current:
+            return False
+
+        name, index = f"{version:012d}-{uuid.uuid4().hex[:8]}", self._index()
+        generation = 0
+        while True:
+            folder = f"{name}/compacted-{generation}" if generation else f"{name}/changes"
+            full: Index = {}
+            for bucket in self._write(changes, folder):
+                held = index.setdefault(bucket, [])
+                held.append((folder, generation))
+                if sum(age == generation for _, age in held) >= self.compact_every:
+                    index[bucket], full[bucket] = held[: -self.compact_every], held[-self.compact_every :]
+            if not full:
+                break
+            changes, generation = self.combine(self._scan(full)), generation + 1
+        write_note(self.spark, f"{self.path}/{name}/{_INDEX}", json.dumps(index))
+        mark_complete(self.spark, f"{self.path}/{name}")
+        return True
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither readers nor a replayed batch need any more, for a retention job to delete."""
-        needed = self._live_folders(before=self.next_version() - 1)
-        return [
-            f"{self.path}/{name}" for name in complete_folders(self.spark, self.path) if needed and name < needed[0]
-        ]
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot and the changes after it, oldest first."""
-        live: list[str] = []
+        last = self.next_version() - 1
+        needed = {*self._paths(self._index()), *self._paths(self._index(before=last))}
+        folders = [f"{self.path}/{name}" for name in complete_folders(self.spark, self.path)]
+        for _ in range(2 if self.bucket_by else 1):
+            folders = [f"{folder}/{name}" for folder in folders for name in subfolders(self.spark, folder)]
+        return [folder for folder in folders if folder not in needed]
+
+    def _index(self, before: int | None = None) -> Index:
         for name in complete_folders(self.spark, self.path):
             if before is None or _version(name) < before:
-                live.insert(0, name)
-                if _SNAPSHOT in name:
-                    break
-        return live
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if kind == _SNAPSHOT and self.sort_by:
-            # The other columns break ties, so that even one very frequent value is spread over tasks.
-            rows = rows.orderBy(*self.sort_by, *rows.drop(*self.sort_by).columns)
-        folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.format(self.file_format).options(**_OPTIONS).partitionBy(*self.folder_by).save(folder)
-        mark_complete(self.spark, folder)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        if not folders:
-            # The limit tells Catalyst that this is empty, so that it drops the joins and unions with it.
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format).options(**_OPTIONS).schema(schema)
-        # Folder by folder, because Spark discovers partition columns under one root only.
-        scans = (reader.load(f"{self.path}/{name}") for name in folders)
-        return reduce(DataFrame.unionByName, scans).select(*schema.names)
+                return json.loads(read_note(self.spark, f"{self.path}/{name}/{_INDEX}"))
+        return {}
+
+    def _paths(self, index: Index) -> list[str]:
+        return [f"{self.path}/{folder}/{bucket}".rstrip("/") for bucket, held in index.items() for folder, _ in held]
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Returns the buckets that got rows."""
+        if self.bucket_by:
+            # Spark recovers a folder's value under one root only, so the rows carry a copy of it.
+            copied = rows.withColumn(f"_{self.bucket_by}", F.col(self.bucket_by))
+            writer = copied.hint("rebalance", self.bucket_by).write.partitionBy(self.bucket_by)
+        else:
+            writer = rows.write
+        writer.format(self.file_format).options(**_OPTIONS).save(f"{self.path}/{folder}")
+        return subfolders(self.spark, f"{self.path}/{folder}") if self.bucket_by else [""]
+
+    def _scan(self, index: Index) -> DataFrame:
+        # The limit tells Catalyst that this is empty, so that it drops the joins and unions with it.
+        nothing, paths = self.spark.createDataFrame([], self.schema).limit(0), self._paths(index)
+        if not paths:
+            return nothing
+        stored = nothing.toDF(*(f"_{name}" if name == self.bucket_by else name for name in nothing.columns))
+        reader = self.spark.read.format(self.file_format).options(**_OPTIONS).schema(stored.schema)
+        return reader.load(paths).toDF(*nothing.columns)
 
 
 def _version(folder_name: str) -> int:

@@ -4,26 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickertalk.functions.numbers import parse_integer
 from tickertalk.functions.times import epoch_time
 from tickertalk.sources.csv_records import assemble_records
 from tickertalk.sources.lists import parse_lexicon, parse_trend_dates
 from tickertalk.sources.parsed import Parsed
-from tickertalk.sources.tables import SCHEMAS
-from tickertalk.sources.threads import POST_COLUMNS
+from tickertalk.sources.tables import BATCH_BYTES
 
 Paths = str | Sequence[str]
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_PATH_TIME = r".*(?<![0-9A-Za-z])(\d{4}-\d\d)(?:-(\d\d)(?:T(\d\d)-?(\d\d)-?(\d\d)Z?)?)?+(?![0-9A-Za-z])"
 
 
 def read_lines(spark: SparkSession, paths: Paths, recursive: bool = True, separator: str | None = None) -> DataFrame:
     """`file_name`, `line_no` and `line` of text files.
 
-    Large files are still read in parallel splits and the text is not shuffled: a first pass counts the
-    lines of each split. Catalyst drops that pass when nothing uses `line_no`.
+    Large files are still read in parallel splits: a first pass counts the lines of each split, and Spark
+    broadcasts these counts if they are few. Catalyst drops that pass when nothing uses `line_no`.
     """
     # Both passes must cut the files alike, even if the number of executors changes between them.
     if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
@@ -41,16 +40,13 @@ def read_lines(spark: SparkSession, paths: Paths, recursive: bool = True, separa
         .agg(F.max("id").alias("last_id"), F.count("*").alias("size"))
         .select("file_name", "split", (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    # One row per file split: no more than the list of splits that Spark holds to plan the scan.
-    numbered = lines.join(F.broadcast(splits), ["file_name", "split"], "left")
+    numbered = lines.join(splits, ["file_name", "split"], "left")
     return numbered.selectExpr("file_name", "id + shift AS line_no", "line")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """`file_name` and `line` of the text files that land in a folder or its subfolders."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """`file_name` and `line` of text files that land anywhere under a folder, about `batch_bytes` at a time."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     return reader.text(folder).selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
@@ -70,23 +66,19 @@ def read_index_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return read_lines(spark, paths).select(series.alias("series"), _path_part(-2).alias("bourse"), "line_no", "line")
 
 
-def read_harvested_posts(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The 17-column posts CSV of a forum export. It is machine-written, so a malformed record is an error."""
-    layout = StructType.fromDDL(SCHEMAS["forum_posts"])
-    # Some harvesters write whole seconds with a fraction of zero.
-    fields = [StructField(name, DoubleType()) if name == "created" else layout[name] for name in POST_COLUMNS]
-    reader = spark.read.schema(StructType(fields)).options(header=True, multiLine=True, escape='"', mode="FAILFAST")
-    return reader.csv(_listed(paths)).withColumn("created", F.floor("created"))
+def read_downloads(
+    spark: SparkSession, paths: Paths, market: str | None = None, asset: str | None = None, dated_paths: bool = False
+) -> DataFrame:
+    """Price downloads. Unless given, `<market>/<asset>/<any name>` says what they are.
 
-
-def read_downloads(spark: SparkSession, paths: Paths, market: str | None = None, asset: str | None = None) -> DataFrame:
-    """Price downloads, fetched when last modified. Unless given, `<market>/<asset>/<any name>` says what they are."""
-    modified = F.expr("_metadata.file_modification_time")
+    They were fetched when last modified or, with `dated_paths`, at their `time_in_path`, which survives copying.
+    """
+    modified = epoch_time(F.unix_millis(F.expr("_metadata.file_modification_time")) / 1000)
     return _text(spark, paths, recursiveFileLookup=True, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         (F.lit(market) if market else _path_part(-3)).alias("market"),
         (F.lit(asset) if asset else _path_part(-2)).alias("asset"),
-        epoch_time(F.unix_millis(modified) / 1000).alias("fetched_at"),
+        (time_in_path("_metadata.file_path") if dated_paths else modified).alias("fetched_at"),
         F.col("value").alias("body"),
     )
 
@@ -116,6 +108,17 @@ def read_counts(spark: SparkSession, paths: Paths) -> Parsed:
     return Parsed(lines, reason, ["file_name", word.alias("word"), count.alias("n")], raw=lines.columns)
 
 
+def time_in_path(path: str = "file_name") -> Column:
+    """The last month, day or time that a path names, as `2016-03`, `2016-03-04` or `2016-03-04T050607`, in UTC.
+
+    A path without one fails the job, since a guess would decide which fetch counts as the latest.
+    """
+    month, day, hour, minute, second = (F.regexp_extract(path, _PATH_TIME, group) for group in range(1, 6))
+    clock = F.concat_ws(":", *(F.lpad(part, 2, "0") for part in (hour, minute, second)))
+    named = F.concat(month, F.lit("-"), F.lpad(day, 2, "01"), F.lit(" "), clock).try_cast("timestamp_ntz")
+    return F.coalesce(named, F.raise_error(F.concat(F.lit("no fetch time in the path "), path)))
+
+
 def _text(spark: SparkSession, paths: Paths, **options) -> DataFrame:
     return spark.read.text(_listed(paths), **options)
 

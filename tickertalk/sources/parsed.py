@@ -30,14 +30,14 @@ class Parsed:
         """The `raw` columns of the other rows, and their `reason`."""
         return self.rows.where(self.reason.isNotNull()).select(*self.raw, self.reason.alias("reason"))
 
-    def read_once(self, *columns: str) -> Self:
-        """Parse now, and checkpoint the rejected rows with the named columns of the good ones, by default all.
+    def read_once(self, *columns: ColumnOrName) -> Self:
+        """Parse now, and checkpoint the rejected rows with `columns` of the good ones, by default all.
 
         Otherwise each side parses the input for itself. That is no dearer than a checkpoint where the
         columns are about as large as the input, and it needs no scratch space.
         """
         failure = F.when(self.reason.isNotNull(), F.struct(*self.raw, self.reason.alias("reason")))
         rows = self.rows.select(*self.typed, failure.alias("failure"))
-        kept = columns or rows.drop("failure").columns
-        stored = materialize(rows.select(*kept, "failure"))
-        return type(self)(stored, F.col("failure.reason"), kept, [f"failure.{name}" for name in self.raw])
+        stored = materialize(rows.select(*columns, "failure") if columns else rows)
+        raw = [f"failure.{name}" for name in self.raw]
+        return type(self)(stored, F.col("failure.reason"), stored.drop("failure").columns, raw)

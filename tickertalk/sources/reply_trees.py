@@ -6,51 +6,55 @@ types the pieces after it.
 """
 
 import json
+import math
 import re
-import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 
-# Tasks receive this module's functions as code, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tickertalk.functions.numbers import SCIENTIFIC
+from tickertalk.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"|([\[{])|([\]}])')
 
 
-def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each thread's row into one per tree element, with that as its `line` and whether it is `kept`."""
+def cut_batches(batches: Iterator[pa.RecordBatch], required: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Turn each thread's row into one per tree element: its `line`, its `position` and whether it is `kept`."""
     for batch in batches:
-        owners, elements, kept = [], [], []
-        for owner, line in enumerate(batch.column("line")):
-            for element, is_comment in cut_thread(line.as_py()):
-                owners.append(owner)
-                elements.append(element)
-                kept.append(is_comment)
-        yield (
-            batch.drop_columns("line")
-            .take(pa.array(owners, pa.int64()))
-            .append_column("line", pa.array(elements, pa.string()))
-            .append_column("kept", pa.array(kept, pa.bool_()))
-        )
-
-
-def cut_thread(line: str) -> Iterator[tuple[str, bool]]:
-    """Each element's plain attributes as JSON, and whether it and all above it have an id and a body."""
-    try:
-        pending = [(_decode(line).get("comments"), True)]
-    except (ValueError, IndexError):
-        # A line crafted to get past Spark's check is rejected like a stub; it must not fail the job.
-        pending = [([line], False)]
+        elements = [
+            (owner, element, position, kept)
+            for owner, line in enumerate(batch.column("line"))
+            for position, (element, kept) in enumerate(cut_thread(line.as_py(), required))
+        ]
+        if elements:
+            owners, *added = map(pa.array, zip(*elements))
+            carried = batch.drop_columns("line").take(owners)
+            yield pa.record_batch([*carried.columns, *added], [*carried.column_names, "line", "position", "kept"])
+
+
+def cut_thread(line: str, required: Sequence[str]) -> Iterator[tuple[str, bool]]:
+    """In the order of the text, each element's plain attributes as JSON, and whether it and all above it are whole."""
+    pending = _children(_decode(line).get("comments"), True)
     while pending:
-        elements, attached = pending.pop()
-        for element in elements if isinstance(elements, list) else ():
-            node = element if isinstance(element, dict) else {"value": element}
-            kept = attached and node.get("id") is not None and node.get("body") is not None
-            yield json.dumps({k: v for k, v in node.items() if not isinstance(v, (dict, list))}), kept
-            pending.append((node.get("replies"), kept))
+        element, attached = pending.pop()
+        node = element if isinstance(element, dict) else {"value": element}
+        plain = {name: value for name, value in node.items() if not isinstance(value, (dict, list))}
+        kept = attached and all(_is_given(name, plain.get(name)) for name in required)
+        yield json.dumps(plain), kept
+        pending += _children(node.get("replies"), kept)
+
+
+def _children(elements: Any, attached: bool) -> list[tuple[Any, bool]]:
+    return [(element, attached) for element in reversed(elements)] if isinstance(elements, list) else []
+
+
+def _is_given(attribute: str, value: Any) -> bool:
+    if attribute == "created":
+        return re.fullmatch(SCIENTIFIC, str(value)) is not None and math.isfinite(float(str(value)))
+    return value is not None
 
 
 def _decode(text: str) -> Any:

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertalk.filesystem import row_group_sizes
 from tickertalk.sources.lists import parse_lexicon, parse_stopwords
 
 _FILE_LINES = "file_name string, line_no bigint, line string"
@@ -35,21 +34,8 @@ SCHEMAS = {
 
 PANEL_LIST_PREFIX = "panel_"
 
-# What the tables with costly rows are spread by. For fetched items it is the id that they are grouped by
-# next, so spreading them adds no shuffle.
-SPREAD_KEYS = {
-    "tweets": ["tweet_id"],
-    "forum_posts": ["post_id"],
-    "forum_comments": ["comment_id"],
-    "tweet_lines": ["file_name", "line_no"],
-    "dated_lines": ["file_name", "line_no"],
-    "forum_threads": ["line_id"],
-    "post_records": ["file_name", "record_no"],
-    "price_files": ["file_id"],
-    "index_lines": ["series", "line_no"],
-}
-FEW_ROW_GROUPS = 4
-MIN_TASK_BYTES = 512 * 1024
+# A stream takes in a backlog in batches of about this size, so that a failure repeats only one of them.
+BATCH_BYTES = 16 << 30
 
 
 @dataclass(frozen=True)
@@ -59,20 +45,19 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def scan(self, name: str) -> DataFrame:
-        """The whole table as it is stored, for work that costs little per row."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-
     def read(self, name: str) -> DataFrame:
-        """The whole table, for work that costs much per row."""
-        return self._spread(self.scan(name), name)
-
-    def stream(self, name: str, costly: bool = False) -> DataFrame:
-        """The table as a stream of its files, present and future; spread like `read` if the work is `costly`."""
+        """The whole table. A column that its files lack is null, but they must have their `fetched_at`."""
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if "fetched_at" in rows.columns and "fetched_at" not in self.spark.read.parquet(self._path(name)).columns:
+            raise LookupError(f"{self._path(name)} lacks the column fetched_at, which tells the latest fetch")
+        return rows
+
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The table as a stream of its files, present and future, about `batch_bytes` at a time."""
         # The stream reader takes a plain path for a folder; a glob may also name one file. A glob that
         # matches nothing is no error, so the schema comes from a scan, which insists that the table exists.
-        rows = self.spark.readStream.schema(self.scan(name).schema).parquet(f"{self.folder}/{{{name}.parquet}}")
-        return self._spread(rows, name) if costly else rows
+        reader = self.spark.readStream.schema(self.read(name).schema).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def forum(self) -> tuple[DataFrame, DataFrame]:
         """The fetched posts and the fetched comments."""
@@ -112,13 +97,5 @@ class Tables:
         """`day` and `price`: the coin's benchmark close."""
         return self.read("coin_closes").withColumnRenamed("close_day", "day")
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Spread a table of a few row groups, which cannot be split, over the cores. Larger ones stay as they are."""
-        groups = row_group_sizes(self.spark, self._path(name), FEW_ROW_GROUPS) if name in SPREAD_KEYS else None
-        if not groups or len(groups) > FEW_ROW_GROUPS:
-            return rows
-        tasks = min(self.spark.sparkContext.defaultParallelism, sum(groups) // MIN_TASK_BYTES)
-        return rows.repartition(tasks, *SPREAD_KEYS[name]) if tasks >= 2 * len(groups) else rows
-
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

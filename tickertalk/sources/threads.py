@@ -1,5 +1,9 @@
 """Forum exports: one JSON object per `line`, holding a post and its whole comment tree."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,34 +57,64 @@ POST_COLUMNS = list(POST_LAYOUT)
 # An id alone is not trusted to be unique: a thread is its id together with its creation time.
 THREAD_KEY = ["post_id", "created"]
 
+_NESTED_START = r'\A[\[{]\s*+(?:[\[\]{}"0-9-]|true|false|null)'
+
 
 def parse_threads(lines: DataFrame) -> Parsed:
     """Add the typed `POST_COLUMNS` to each line.
 
     A line is rejected as `json` if it is not one valid object, and for its `attributes` if it lacks
-    an id, a sub or a numeric creation time.
+    an id, a sub or a numeric creation time. A number may be quoted. An array or an object is no text,
+    and is read as null.
     """
-    rows = lines.withColumn("post", evaluate_once(json_object("line", _schema(POST_LAYOUT))))
+    rows = lines.withColumn("post", evaluate_once(_post_attributes("line")))
     post = F.col("post")
     unidentified = post["id"].isNull() | post["sub"].isNull() | _epoch_seconds(post["created"]).isNull()
     reason = F.when(post.isNull(), "json").when(unidentified, "attributes")
     return Parsed(rows, reason, [*lines.columns, *_columns(post, POST_LAYOUT)], raw=lines.columns)
 
 
-def flatten_comments(threads: DataFrame, *keep: str) -> Parsed:
+def flatten_comments(threads: DataFrame, *keep: str, required: Sequence[str] = ("id", "body")) -> Parsed:
     """One row per comment of parsed threads, at any depth, with its post's id, sub and columns to `keep`.
 
-    An element without an id or a body, such as a "load more" stub, is rejected as a `comment` together
-    with everything below it; its `line` is then the element alone. Nothing is shuffled.
+    An element that lacks a `required` attribute, such as a "load more" stub, is rejected as a `comment`
+    together with everything below it; its `line` is then the element alone. `keep` may name `position`,
+    which numbers a thread's elements in the order in which they start. Nothing is shuffled.
     """
-    trees = threads.select("line_id", "post_id", "sub", *keep, "line")
-    elements = trees.mapInArrow(cut_batches, f"{trees.schema.toDDL()}, kept boolean")
+    carried = (name for name in keep if name not in ("line_id", "position"))
+    trees = threads.select("line_id", "post_id", "sub", *carried, "line")
+    cut = partial(cut_batches, required=required)
+    elements = trees.mapInArrow(cut, f"{trees.schema.toDDL()}, position bigint, kept boolean")
     rows = elements.withColumn("comment", F.from_json("line", _schema(COMMENT_LAYOUT), NO_JSON_LIMITS))
     comment_id, *attributes = _columns(F.col("comment"), COMMENT_LAYOUT)
     typed = [comment_id, "post_id", *attributes, "sub", *keep]
     return Parsed(rows, F.when(~F.col("kept"), "comment"), typed, raw=["line_id", "line"])
 
 
+def _post_attributes(line: str) -> Column:
+    """A post's attributes as strings.
+
+    Spark hands over an array or object as its JSON text. Where a text begins like one, the line is
+    parsed once more, to see whether it was in quotes.
+    """
+    texts = [attribute for attribute, read in POST_LAYOUT.values() if read is _text]
+    typed = F.from_json(line, ", ".join(f"{name} variant" for name in texts), NO_JSON_LIMITS)
+
+    def checked(post: Column) -> Column:
+        doubtful = {name: post[name].rlike(_NESTED_START) for name in texts}
+
+        def without_nested(values: Column) -> Column:
+            cleaned = post
+            for name in texts:
+                nested = doubtful[name] & ~F.schema_of_variant(values[name]).eqNullSafe("STRING")
+                cleaned = cleaned.withField(name, F.when(~nested, post[name]))
+            return cleaned
+
+        return F.when(reduce(or_, doubtful.values()), F.transform(F.array(typed), without_nested)[0]).otherwise(post)
+
+    return F.transform(F.array(json_object(line, _schema(POST_LAYOUT))), checked)[0]
+
+
 def _schema(layout: dict) -> str:
     return ", ".join(f"{attribute} string" for attribute, _ in layout.values())
 

@@ -1,5 +1,7 @@
 """Tweet CSV files, as a search scraper saves them: ten columns, one tweet per line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ _PARSERS = {"date": parse_tweet_time, "retweets": parse_integer, "favorites": pa
 _COLUMN_NAMES = {"date": "posted_at", "id": "tweet_id"}
 
 
-def parse_tweets(lines: DataFrame) -> Parsed:
+def parse_tweets(lines: DataFrame, required: Sequence[str] = ()) -> Parsed:
     """Type each `line`; other columns, such as its file and number, are kept as its origin.
 
     Headers are skipped wherever they stand, since files are often concatenated. The reason for a
-    rejected line is `fields` if it is not ten well-formed fields, or else the first unreadable field.
+    rejected line is `fields` if it is not ten well-formed fields, or else the first field that is
+    unreadable, or `required` and missing.
     """
     names = HEADER.split(",")
     rows = lines.where(F.col("line") != HEADER).withColumn("fields", evaluate_once(csv_fields("line")))
@@ -31,6 +34,8 @@ def parse_tweets(lines: DataFrame) -> Parsed:
     for position, name in enumerate(names):
         field = F.get("fields", position)
         present = ~field.isin(*MISSING)
+        if name in required:
+            reason = reason.when(~present, name)
         if name in _PARSERS:
             value = _PARSERS[name](field)
             reason = reason.when(present & value.isNull(), name)

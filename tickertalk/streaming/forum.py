@@ -1,6 +1,6 @@
 """Live tables over arriving forum posts and comments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.functions.times import slice_start
@@ -11,15 +11,16 @@ from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import union_sources
 from tickertalk.sinks.merged_table import MergedTable
 from tickertalk.sources.threads import POST_COLUMNS, THREAD_KEY, parse_threads
-from tickertalk.streaming.revisions import in_range, keep_revised
+from tickertalk.streaming.revisions import History, keep_revised, time_bucket
 from tickertalk.streaming.runtime import LiveTable, Target
 from tickertalk.streaming.totals import first_sightings, keep_totals, keep_totals_of_latest, retracted, totals_table
 
 COPY_SALTS = 1024
-EARLY_COMMENTS_SCHEMA = "post_id string, comment_id string, sub string, delay_seconds bigint"
-# A session is stored with 1 copy and withdrawn with -1.
+EARLY_COMMENTS_SCHEMA = "post_id string, comment_id string, sub string, delay_seconds bigint, bucket bigint"
+# A session is stored with 1 copy and withdrawn with -1, in every bucket that it reaches into.
 SESSIONS_SCHEMA = """
-    author string, first_created bigint, last_created bigint, comments bigint, threads bigint, copies bigint"""
+    author string, first_created bigint, last_created bigint, comments bigint, threads bigint, copies bigint,
+    bucket bigint"""
 SESSION_COLUMNS = ["author", "first_created", "last_created", "comments", "threads"]
 
 
@@ -47,60 +48,72 @@ def slice_counts(
     return keep_totals(first_sightings(posts.select("sub", *THREAD_KEY)), counts, ["sub", "slice_start"], target)
 
 
-def author_stats(posts: DataFrame, target: Target) -> LiveTable:
+def author_stats(posts: DataFrame, target: Target, bucket_digits: int = 3) -> LiveTable:
     """Engagement per author, revised whenever a post is fetched again. Deleted authors are the empty string."""
     measures = (f"{measure} AS {name}" for measure, name in MEASURES.items())
     fetches = posts.selectExpr("post_id", "fetched_at", "coalesce(author, '') AS author", "1L AS posts", *measures)
-    return keep_totals_of_latest(fetches, "post_id", ["author"], target)
+    return keep_totals_of_latest(fetches, "post_id", ["author"], target, bucket_digits)
 
 
 def early_comments(posts: DataFrame, comments: DataFrame, target: Target, within: int = 3600) -> LiveTable:
     """The comments written at most `within` seconds after their post, whichever of the two arrives first."""
     events = union_sources(
         posts.select("post_id", "created", "sub"), comments.select("post_id", "created", "comment_id")
-    )
+    ).withColumn("bucket", time_bucket("created"))
 
     def matches(post_events: DataFrame, comment_events: DataFrame) -> DataFrame:
         opened = post_events.where("comment_id IS NULL").selectExpr("post_id", "sub", "created AS post_created")
         answers = comment_events.where("comment_id IS NOT NULL").drop("sub")
         delays = lookup_join(answers, opened, "post_id").selectExpr(
-            "post_id", "comment_id", "sub", "created - post_created AS delay_seconds"
+            "post_id", "comment_id", "sub", "created - post_created AS delay_seconds", "bucket"
         )
         return delays.where(F.col("delay_seconds").between(0, within))
 
-    def new_matches(arrived: DataFrame, earlier: DataFrame, _: int) -> DataFrame:
-        nearby = in_range(earlier, "created", arrived, F.col("created") - within, F.col("created") + within)
+    def new_matches(arrived: DataFrame, earlier: History, _: int) -> DataFrame:
+        nearby = earlier(_in_each_bucket(arrived, F.col("created") - within, F.col("created") + within))
         return matches(arrived, nearby.unionByName(arrived)).unionByName(matches(nearby, arrived))
 
-    table = MergedTable(posts.sparkSession, f"{target.folder}/matches", EARLY_COMMENTS_SCHEMA, DataFrame.distinct)
-    return keep_revised(events, table, new_matches, target, sort_by="created")
+    path = f"{target.folder}/matches"
+    table = MergedTable(posts.sparkSession, path, EARLY_COMMENTS_SCHEMA, DataFrame.distinct, bucket_by="bucket")
+    return keep_revised(events, table, new_matches, target)
 
 
 def author_sessions(comments: DataFrame, target: Target, gap: int = sessions.QUIET_SECONDS) -> LiveTable:
     """Each author's sessions, unfinished ones included; a late comment may join two into one.
 
-    A batch withdraws the stored sessions within reach of its authors' new comments, and builds the
-    sessions of just that stretch of time anew.
+    Time is cut into cells of one `gap`, and a cell holds at most one session of an author. A batch withdraws
+    the sessions in and next to the cells of its comments, and builds sessions anew from those and its own.
     """
-    events = comments.where("author IS NOT NULL").select("author", "created", "comment_id", "post_id")
-    table = totals_table(comments.sparkSession, f"{target.folder}/sessions", SESSIONS_SCHEMA, SESSION_COLUMNS)
+    events = comments.where("author IS NOT NULL").select(
+        "author", "created", "comment_id", "post_id", time_bucket("created").alias("bucket")
+    )
+    keys = [*SESSION_COLUMNS, "bucket"]
+    table = totals_table(comments.sparkSession, f"{target.folder}/sessions", SESSIONS_SCHEMA, keys, "bucket")
+    created, first, last = F.col("created"), F.col("first_created"), F.col("last_created")
+
+    def in_each_cell(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        return rows.withColumn("cell", F.explode(F.sequence(F.floor(start / gap), F.floor(end / gap))))
+
+    def in_cells_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+        cells = others.select("author", "cell").distinct()
+        return lookup_join(rows, cells, ["author", "cell"], "left_semi").drop("cell")
+
+    def rebuild(arrived: DataFrame, earlier: History, number: int) -> DataFrame:
+        touched = table.changes(number, _in_each_bucket(arrived, created - gap, created + gap))
+        stored = table.combine(lookup_join(touched, arrived.select("author").distinct(), "author", "left_semi"))
+        in_reach = in_cells_of(in_each_cell(stored, first, last), in_each_cell(arrived, created - gap, created + gap))
+        withdrawn = in_reach.drop("bucket").distinct()
 
-    def rebuild(arrived: DataFrame, earlier: DataFrame, number: int) -> DataFrame:
-        new_spans = _spans(arrived, "created", "created")
-        in_reach = f"last_created >= span_from - {gap} AND first_created <= span_to + {gap}"
-        stored = lookup_join(table.changes(before=number), new_spans, "author").where(in_reach)
-        withdrawn = table.combine(stored.drop("span_from", "span_to"))
+        nearby = earlier(_in_each_bucket(withdrawn, first, last)).withColumn("cell", F.floor(created / gap))
+        released = in_cells_of(nearby, in_each_cell(withdrawn, first, last))
+        rebuilt = sessions.author_sessions(released.unionByName(arrived), gap).selectExpr("*", "1L AS copies")
+        return _in_each_bucket(rebuilt.unionByName(retracted(withdrawn, SESSION_COLUMNS)), first, last)
 
-        old_spans = withdrawn.selectExpr("author", "first_created AS span_from", "last_created AS span_to")
-        spans = _spans(new_spans.unionByName(old_spans), "span_from", "span_to")
-        candidates = in_range(earlier, "created", spans, "span_from", "span_to")
-        nearby = lookup_join(candidates, spans, "author").where("created BETWEEN span_from AND span_to")
-        rebuilt = sessions.author_sessions(nearby.select(*events.columns).unionByName(arrived), gap)
-        return rebuilt.selectExpr("*", "1L AS copies").unionByName(retracted(withdrawn, SESSION_COLUMNS))
+    def read() -> DataFrame:
+        return table.read().where(F.col("bucket") == time_bucket(first)).select(*SESSION_COLUMNS)
 
-    live = keep_revised(events, table, rebuild, target, sort_by="created")
-    return LiveTable(live.queries, lambda: live.read().drop("copies"))
+    return LiveTable(keep_revised(events, table, rebuild, target).queries, read)
 
 
-def _spans(rows: DataFrame, first: str, last: str) -> DataFrame:
-    return rows.groupBy("author").agg(F.min(first).alias("span_from"), F.max(last).alias("span_to"))
+def _in_each_bucket(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    return rows.withColumn("bucket", F.explode(F.sequence(time_bucket(start), time_bucket(end))))

@@ -1,35 +1,41 @@
 """Live tables over arriving price quotes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.functions.times import day_of
+from tickertalk.functions.times import SECONDS_PER_DAY, day_of
 from tickertalk.operators.fetches import keep_latest
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.ordering import with_previous
 from tickertalk.operators.series import priced
 from tickertalk.sinks.merged_table import MergedTable
-from tickertalk.streaming.revisions import in_range, keep_revised
+from tickertalk.streaming.revisions import History, keep_revised, time_bucket
 from tickertalk.streaming.runtime import LiveTable, Target
 
-POINT = ["series", "quoted_at", "price"]
+POINT = ["series", "quoted_at", "price", "bucket"]
 # A row without a direction withdraws the move that an earlier batch stored for its point.
 MOVES_SCHEMA = """
     series string, quoted_at timestamp_ntz, price double, previous_at timestamp_ntz, previous_price double,
-    direction string, batch bigint"""
+    direction string, batch bigint, bucket bigint"""
 
 
 def price_moves(quotes: DataFrame, target: Target, threshold: float = 0.05) -> LiveTable:
     """The points that differ from the point before them by more than `threshold` of its price.
 
     A late quote becomes the new predecessor of a stored point, so a batch looks at its own points and
-    those that follow them directly.
+    those that follow them directly. Its points' neighbours lie in their own buckets, or are among the
+    `ends`: each series' first and last point in every bucket.
     """
     price, previous = F.col("price"), F.col("previous.price")
     direction = F.when(F.abs(price - previous) > threshold * previous, F.when(price > previous, "up").otherwise("down"))
 
-    def compare(arrived: DataFrame, earlier: DataFrame, number: int) -> DataFrame:
-        around = _neighbourhood(in_range(earlier, "series", arrived, "series", "series"), arrived)
+    bucket = time_bucket(F.unix_date(day_of("quoted_at")).cast("bigint") * SECONDS_PER_DAY)
+    points = priced(quotes, positive=True).select("series", "quoted_at", "price", bucket.alias("bucket"))
+    ends = MergedTable(quotes.sparkSession, f"{target.folder}/ends", points.schema, _ends)
+
+    def compare(arrived: DataFrame, earlier: History, number: int) -> DataFrame:
+        ends.merge(_ends(arrived), number)
+        around = _neighbourhood(earlier(arrived).unionByName(ends.changes(before=number)), arrived)
         compared = with_previous(around, ["series"], "quoted_at", previous=F.struct("quoted_at", "price", "new"))
         affected = compared.where("new OR previous.new").withColumn("direction", direction)
         return affected.where("stored OR direction IS NOT NULL").selectExpr(
@@ -40,9 +46,18 @@ def price_moves(quotes: DataFrame, target: Target, threshold: float = 0.05) -> L
             f"{number}L AS batch",
         )
 
-    moves = MergedTable(quotes.sparkSession, f"{target.folder}/moves", MOVES_SCHEMA, _standing_moves)
-    live = keep_revised(priced(quotes, positive=True).select(*POINT), moves, compare, target, sort_by="series")
-    return LiveTable(live.queries, lambda: live.read().drop("batch"))
+    moves = MergedTable(
+        quotes.sparkSession, f"{target.folder}/moves", MOVES_SCHEMA, _latest_verdicts, bucket_by="bucket"
+    )
+    live = keep_revised(points, moves, compare, target)
+    return LiveTable(live.queries, lambda: live.read().where("direction IS NOT NULL").drop("batch"))
+
+
+def _ends(points: DataFrame, *finer: Column | str) -> DataFrame:
+    """The first and last of each series' points in every bucket, or in every `finer` part of one."""
+    point = F.struct("quoted_at", "price")
+    ends = points.groupBy("series", "bucket", *finer).agg(F.array(F.min(point), F.max(point)).alias("ends"))
+    return ends.selectExpr("series", "inline(array_distinct(ends))", "bucket")
 
 
 def _neighbourhood(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -53,16 +68,11 @@ def _neighbourhood(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     day = day_of("quoted_at").alias("day")
     same_series = lookup_join(stored, arrived.select("series").distinct(), "series", "left_semi")
     touched = arrived.select("series", day, F.lit(True).alias("touched")).distinct()
-    point = F.struct("quoted_at", "price")
-    candidates = (
-        lookup_join(same_series.select("*", day), touched, ["series", "day"], "left")
-        .groupBy("series", "day", F.when(F.col("touched"), F.col("quoted_at")))
-        .agg(F.array(F.min(point), F.max(point)).alias("ends"))
-        .selectExpr("series", "inline(ends)", "false AS new")
-    )
+    marked = lookup_join(same_series.select("*", day), touched, ["series", "day"], "left")
+    candidates = _ends(marked, "day", F.when(F.col("touched"), F.col("quoted_at"))).withColumn("new", F.lit(False))
     together = candidates.unionByName(arrived.withColumn("new", F.lit(True)))
     return together.groupBy(*POINT).agg(F.expr("any(new) AS new"), F.expr("any(NOT new) AS stored"))
 
 
-def _standing_moves(changes: DataFrame) -> DataFrame:
-    return keep_latest(changes, ["series", "quoted_at"], "batch").where("direction IS NOT NULL")
+def _latest_verdicts(changes: DataFrame) -> DataFrame:
+    return keep_latest(changes, ["series", "quoted_at"], "batch")

@@ -1,42 +1,55 @@
-"""Results in which a late row can overturn what earlier rows gave."""
+"""Results in which a late row can overturn what earlier rows gave.
+
+Their history is laid out in buckets of time or of ids, and a batch reads only the buckets that it touches.
+A row that is years late adds its own bucket, not the years in between.
+"""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.functions import ColumnOrName
+from tickertalk.functions import ColumnOrName, as_column
+from tickertalk.functions.times import SECONDS_PER_DAY
 from tickertalk.sinks.merged_table import MergedTable
 from tickertalk.streaming.runtime import LiveTable, Target
+from tickertalk.workspace import ScratchTable
+
+BUCKET_DAYS = 28
+ID_BUCKETS = 1024
+
+# Gives the rows of earlier batches that lie in the buckets of its argument.
+History = Callable[[DataFrame], DataFrame]
+
+
+def time_bucket(seconds: ColumnOrName) -> Column:
+    """The number of the bucket that holds an epoch second."""
+    return F.floor(as_column(seconds) / (BUCKET_DAYS * SECONDS_PER_DAY))
+
+
+def id_bucket(item: str, digits: int) -> Column:
+    """One bucket for ids that differ only in their last `digits` characters, as those issued together do."""
+    written = F.col(item).cast("string")
+    return F.pmod(F.xxhash64(F.left(written, F.length(written) - digits)), F.lit(ID_BUCKETS))
 
 
 def keep_revised(
     stream: DataFrame,
     result: MergedTable,
-    revise: Callable[[DataFrame, DataFrame, int], DataFrame],
+    revise: Callable[[DataFrame, History, int], DataFrame],
     target: Target,
-    sort_by: str,
     condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
 ) -> LiveTable:
     """Merge `revise(arrived, earlier, number)` into `result` for each batch.
 
-    The stream's rows are remembered in the table `seen`, reduced by `condense` and laid out by `sort_by`.
-    `revise` should narrow `earlier` to what the arrived rows touch before it does anything else.
+    The stream's rows are remembered in the table `seen`, reduced by `condense` and laid out by their `bucket`.
     """
-    seen = MergedTable(stream.sparkSession, f"{target.folder}/seen", stream.schema, condense, sort_by=[sort_by])
+    seen = MergedTable(stream.sparkSession, f"{target.folder}/seen", stream.schema, condense, bucket_by="bucket")
 
     def apply(batch: DataFrame, number: int) -> None:
-        seen.merge(condense(batch), number)
-        result.merge(revise(seen.last_changes(), seen.changes(before=number), number), number)
-
-    return LiveTable([target.for_each_batch(result, stream, apply)], result.read)
-
+        with ScratchTable(condense(batch)) as arrived:
+            seen.merge(arrived.rows, number)
+            result.merge(revise(arrived.rows, partial(seen.changes, number), number), number)
 
-def in_range(earlier: DataFrame, column: str, rows: DataFrame, low: ColumnOrName, high: ColumnOrName) -> DataFrame:
-    """The part of `earlier` whose `column` lies between the least `low` and the greatest `high` of `rows`.
-
-    As constants the bounds reach the Parquet reader, which then skips the history outside them.
-    """
-    if earlier.isEmpty():
-        return earlier
-    return earlier.where(F.col(column).between(*rows.agg(F.min(low), F.max(high)).first()))
+    return LiveTable([target.for_each_batch(result, stream, apply)], lambda: result.read().drop("bucket"))

@@ -30,7 +30,7 @@ def hashtag_windows(tweets: DataFrame, target: Target, days: int = 7) -> LiveTab
     return keep_totals(first_sightings(versions), occurrences, ["first_day", "hashtag"], target)
 
 
-def daily_volume(tweets: DataFrame, target: Target) -> LiveTable:
+def daily_volume(tweets: DataFrame, target: Target, bucket_digits: int = 8) -> LiveTable:
     """Tweets and retweet-weighted volume per day, revised whenever a tweet is fetched again."""
     # A fetch without a time contributes nothing, but it still replaces the tweet's earlier fetches.
     counted = F.isnotnull("posted_at").cast("bigint")
@@ -41,7 +41,7 @@ def daily_volume(tweets: DataFrame, target: Target) -> LiveTable:
         counted.alias("tweets"),
         (counted * tweet_weight()).alias("volume"),
     )
-    return keep_totals_of_latest(fetches, "tweet_id", ["day"], target)
+    return keep_totals_of_latest(fetches, "tweet_id", ["day"], target, bucket_digits)
 
 
 def daily_hashtag_sentiment(lines: DataFrame, lexicon: DataFrame, target: Target) -> LiveTable:
