@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickertalk.functions.numbers import total
 from tickertalk.graphs.edges import Edges, both_ways, renamed
 from tickertalk.operators.joins import lookup_join
-from tickertalk.operators.tag_sets import TagSets
+from tickertalk.operators.tag_sets import TagSets, spread_pairs
 from tickertalk.operators.totals import sum_by
 from tickertalk.workspace import materialize, materialize_and_measure, save_state_and_measure
 
@@ -23,10 +23,10 @@ MOVE_RULES = (_UPWARD, f"{_UPWARD} OR volume > degree")
 NOISE = 1e-12
 
 
-def hashtag_communities(tweets: DataFrame, resolution: float = 1.0) -> DataFrame:
+def hashtag_communities(tweets: DataFrame, resolution: float = 1.25) -> DataFrame:
     """Every `hashtag` with its `community`, named after its most used tag, its `members` and its own `tweets`.
 
-    Each distinct set of tags is a node, linked to its tags by its number of tweets, however many tags it has.
+    Two tags are linked by the number of tweets that they share, however many tags these have.
     A general tag, such as the term that was searched for, goes with everything and would weld themes
     together. It is kept out of them, and heads the tags that appear with general tags only. A higher
     `resolution` gives smaller themes.
@@ -37,8 +37,8 @@ def hashtag_communities(tweets: DataFrame, resolution: float = 1.0) -> DataFrame
         F.array_except("tags", general).alias("tags"), F.array_intersect("tags", general).alias("heads"), "tweets"
     )
     specific = sum_by(["tags"], divided.where("size(tags) > 1").drop("heads"))
-    links = specific.selectExpr("md5(array_join(tags, ' ')) AS a", "explode(tags) AS b", "tweets AS n")
-    themes = find_communities(both_ways(links), resolution).toDF("tag", "theme")
+    twins, links = _twin_graph(specific)
+    themes = renamed(twins, "node", find_communities(links, resolution)).selectExpr("tag", "string(node) AS theme")
 
     with_heads = divided.withColumn("head", F.explode("heads")).selectExpr("explode(tags) AS tag", "head", "tweets")
     heads = sum_by(["tag", "head"], with_heads).groupBy("tag").agg(F.expr("max(struct(tweets, head)).head AS head"))
@@ -50,14 +50,32 @@ def hashtag_communities(tweets: DataFrame, resolution: float = 1.0) -> DataFrame
     return lookup_join(grouped, groups, "group").select("hashtag", "community", "members", "tweets")
 
 
+def _twin_graph(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `node` of each `tag`, and the links between the nodes.
+
+    Tags that occur in exactly the same sets share a node, which has all their links. So a tweet with
+    thousands of tags of its own costs no more than one with a single such tag.
+    """
+    members = sets.selectExpr("xxhash64(tags) AS set", "explode(tags) AS tag", "tweets")
+    twins = materialize(members.groupBy("tag").agg(F.bit_xor("set").alias("node")))
+    counted = lookup_join(members, twins, "tag").groupBy("set", "tweets", "node").count()
+    reduced = counted.groupBy("set", "tweets").agg(
+        F.sort_array(F.collect_list(F.struct("node", "count"))).alias("tags")
+    )
+    between = spread_pairs(reduced).selectExpr("a.node AS a", "b.node AS b", "n * a.count * b.count AS n")
+    loops = counted.where("count > 1").selectExpr("node AS src", "node AS dst", "tweets * count * (count - 1) AS n")
+    return twins, sum_by(["src", "dst"], both_ways(between), loops)
+
+
 def find_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """`node` and `community` for links of weight `n` that are listed both ways, as `src` and `dst`.
+    """`node` and `community` for links of weight `n` that are listed both ways, as `src` and `dst`; loops once.
 
     Nodes move while that raises modularity. Their communities are the nodes of the next level, until a level
     brings no gain. The original nodes then move once more, since merging may have opened better places for them.
     """
-    edges = Edges(links)
-    degrees = sum_by(["node"], edges.rows.selectExpr("src AS node", "n AS degree"))
+    links = materialize(links)
+    edges = Edges(links.where("src != dst"))
+    degrees = sum_by(["node"], links.selectExpr("src AS node", "n AS degree"))
     nodes, whole = materialize_and_measure(degrees, volume=total("degree"))
 
     levels: list[DataFrame] = []

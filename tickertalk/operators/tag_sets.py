@@ -75,9 +75,13 @@ class TagSets:
             .groupBy("set", "tweets")
             .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
         )
-        shares = recurring.withColumn("start", F.expr(f"explode(sequence(1, size(tags), {SHORT_SET}))"))
-        expanded = _pairs(shares.repartition("set", "start"), start=F.col("start"))
-        return sum_by(["a", "b"], short, confirmed, expanded).where("n > 1")
+        return sum_by(["a", "b"], short, confirmed, spread_pairs(recurring)).where("n > 1")
+
+
+def spread_pairs(sets: DataFrame) -> DataFrame:
+    """For `a` before `b` among the `tags` of sets of any length, their `tweets` as `n`. Tasks share a long set."""
+    shares = sets.withColumn("start", F.expr(f"explode(sequence(1, size(tags), {SHORT_SET}))"))
+    return _pairs(shares.repartition("tags", "start"), start=F.col("start"))
 
 
 def _pairs(sets: DataFrame, start: Column) -> DataFrame:
