@@ -29,7 +29,7 @@ def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
-    return lambda: filesystem.delete(location, True)
+    return lambda: filesystem.delete(location, True) and filesystem.cancelDeleteOnExit(location)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
