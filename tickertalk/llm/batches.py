@@ -13,11 +13,22 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2 << 20
 
+# Spark's own default is eight times as much, and the JVM keeps several copies of a batch outside its heap.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows with long values. It limits the session's Arrow batches, unless the session does."""
+    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+    return rows.mapInArrow(function, schema)
+
 
 def bounded(batches: Iterable[pa.RecordBatch], column: int | str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices of about `size` bytes, or elements, of `column` or its first field. No value is cut."""
     for batch in batches:
-        starts = run_starts(np.cumsum(_lengths(batch.column(column)), dtype=np.int64) // size)
+        bounds = offsets(_lengths(batch.column(column)))
+        starts = run_starts(bounds[:-1] * round(bounds[-1] / size) // (bounds[-1] + 1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
 
@@ -46,7 +57,7 @@ def annotate(
 
     # Arrow functions cannot take names with dots or backticks, so the columns travel by position.
     numbered = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
-    extended = numbered.mapInArrow(add_columns, StructType(numbered.schema.fields + added.fields))
+    extended = map_texts(numbered, add_columns, StructType(numbered.schema.fields + added.fields))
     return extended.toDF(*rows.columns, *added.names)
 
 

@@ -8,8 +8,8 @@ pass notes a few *anchors*, runs of words chosen by winnowing. Where one recurs,
 by word with that around the anchor's first occurrence, and the match is removed to its full length.
 """
 
-import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertalk.llm.batches import annotate, bounded, filled, hash_strings, offsets, owners, ranges, split_words
+from tickertalk.llm.batches import (
+    annotate,
+    bounded,
+    filled,
+    hash_strings,
+    map_texts,
+    offsets,
+    owners,
+    ranges,
+    split_words,
+)
 from tickertalk.llm.documents import attach, identity, spare_name
 from tickertalk.llm.linking import LINK_SCHEMA, Pairs, cluster_buckets, spanning_links
 from tickertalk.llm.minhash import Banding, WordRanges, similar_pairs
@@ -30,7 +40,7 @@ from tickertalk.workspace import ScratchTable
 PAGE_WORDS = 128
 
 _UNIT_FIELDS = "start int, length int, digest long, bands array<long>"
-_WORD_AND_GAP = re.compile(rb"(\S+)(\s*)")
+_IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -124,22 +134,32 @@ class Repeats:
             elif not removed[start:end].all():
                 source = np.array(removal["words"].encode().split(), object)[start - removal["start"] :]
                 own = words[start : start + len(source)]
-                for first, last in _true_runs(own == source[: len(own)]):
-                    removed[start + first : start + last] |= last - first >= self.min_words
-
-        spans = _true_runs(removed)
-        pieces = [[b"", encoded[: len(encoded) - len(encoded.lstrip())]], *map(list, _WORD_AND_GAP.findall(encoded))]
-        for first, last in spans:
-            # Of the two gaps around a removal one stays, and a line break wins over a space.
-            if last == len(words) or first > 0 and b"\n" not in pieces[first][1]:
-                pieces[first][1] = pieces[last][1]
-        kept = b"".join(word + gap for (word, gap), gone in zip(pieces, [False, *removed.tolist()]) if not gone)
-        return kept.decode(), int(removed.sum()), [{"start": first, "end": last} for first, last in spans]
-
-
-def _true_runs(flags: np.ndarray) -> list[list[int]]:
+                for first, last in _true_runs(own == source[: len(own)]).tolist():
+                    if last - first >= self.min_words:
+                        removed[start + first : start + last] = True
+        spans = _true_runs(removed).tolist()
+        ranges_gone = [{"start": first, "end": last} for first, last in spans]
+        return _without_words(encoded, spans).decode(), int(removed.sum()), ranges_gone
+
+
+def _without_words(text: bytes, spans: list[list[int]]) -> bytes:
+    """Of the two gaps around a range of words one stays, and a line break wins over a space."""
+    starts, ends = _true_runs(np.frombuffer(text.translate(_IS_IN_WORD), bool)).T
+    pieces, kept_from = [], 0
+    for first, last in spans:
+        gap_start = ends[first - 1] if first else 0
+        if last < len(starts) and (first == 0 or b"\n" in text[gap_start : starts[first]]):
+            pieces.append(text[kept_from : starts[first]])
+            kept_from = starts[last]
+        else:
+            pieces.append(text[kept_from:gap_start])
+            kept_from = ends[last - 1]
+    return b"".join([*pieces, text[kept_from:]])
+
+
+def _true_runs(flags: np.ndarray) -> np.ndarray:
     padded = np.concatenate([[False], flags, [False]])
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
 
 
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -152,7 +172,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """
     texts = docs.select(identity().alias("doc"), F.col("text").cast("string"))
     schema = StructType([texts.schema["doc"], *StructType.fromDDL(_UNIT_FIELDS)])
-    with ScratchTable(texts.mapInArrow(repeats.units, schema)) as units:
+    with ScratchTable(map_texts(texts, repeats.units, schema)) as units:
         paragraphs = _repeated_paragraphs(texts, units.rows.where("size(bands) > 0"), repeats)
         passages = _repeated_passages(texts, units.rows.where("size(bands) = 0").drop("bands"), repeats)
     name = spare_name(docs, "_removals")
@@ -163,7 +183,9 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     def apply_cuts(work: pa.StructArray) -> list:
         return list(zip(*(repeats.cut(**row) if row else (None, 0, []) for row in work.to_pylist())))
 
-    work = F.when(F.isnotnull(name), F.struct(F.col("text").cast("string").alias("text"), F.col(name).alias("removals")))
+    work = F.when(
+        F.isnotnull(name), F.struct(F.col("text").cast("string").alias("text"), F.col(name).alias("removals"))
+    )
     shortened = spare_name(docs, "_shortened")
     fields = f"{shortened} string, n_removed_words long, removed array<struct<start: int, end: int>>"
     cut = annotate(attach(docs, identity(), per_doc.rows).withColumn(name, work), name, fields, apply_cuts)
@@ -179,8 +201,9 @@ def _repeated_paragraphs(texts: DataFrame, paragraphs: DataFrame, repeats: Repea
         clusters = cluster_buckets(members, lambda tiles: _verify(texts, distinct.rows.drop("bands"), tiles, repeats))
 
     clustered = lookup_join(paragraphs, clusters.withColumnRenamed("node", "digest"), "digest", "left")
-    later = _later_occurrences(clustered.selectExpr("doc", "start", "length", "coalesce(cluster, digest) AS digest"))
-    return ScratchTable(later.select("doc", "start", "length"))
+    clustered = clustered.selectExpr("doc", "start", "length", "coalesce(cluster, digest) AS digest")
+    with _later_occurrences(clustered) as later:
+        return ScratchTable(later.select("doc", "start", "length"))
 
 
 def _verify(texts: DataFrame, places: DataFrame, tiles: DataFrame, repeats: Repeats) -> DataFrame:
@@ -197,23 +220,27 @@ def _repeated_passages(texts: DataFrame, anchors: DataFrame, repeats: Repeats) -
     """For each recurring anchor, the `words` around its first occurrence, and the range of `doc` that they face."""
     margin = repeats.passage_words - repeats.min_words
     page_start = f"int(greatest(first.start - first.start % {PAGE_WORDS} - {margin}, 0))"
-    facing = _later_occurrences(anchors).selectExpr(
-        "doc",
-        f"start - first.start + {page_start} AS start",
-        f"{margin + PAGE_WORDS + repeats.passage_words} AS length",
-        f"struct(first.doc AS doc, {page_start} AS start) AS page",
-    )
-    with ScratchTable(facing.distinct()) as matches:
+    with _later_occurrences(anchors) as later:
+        facing = later.selectExpr(
+            "doc",
+            f"start - first.start + {page_start} AS start",
+            f"{margin + PAGE_WORDS + repeats.passage_words} AS length",
+            f"struct(first.doc AS doc, {page_start} AS start) AS page",
+        )
+        matches = ScratchTable(facing.distinct())
+    with matches:
         pages = matches.rows.select("page", "page.doc", "page.start", "length").distinct()
         return ScratchTable(lookup_join(matches.rows, _excerpts(texts, pages, "page"), "page").drop("page"))
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
+@contextmanager
+def _later_occurrences(units: DataFrame) -> Iterator[DataFrame]:
     """The units whose `digest` occurs in an earlier document, each with the `first` such `doc` and `start`."""
     recurring = units.groupBy("digest").count().where("count > 1").select("digest")
-    repeated = lookup_join(units, recurring, "digest", "left_semi")
-    firsts = repeated.groupBy("digest").agg(F.min(F.struct("doc", "start", "length")).alias("first"))
-    return lookup_join(repeated, firsts, "digest").where("doc != first.doc")
+    # Stored between the joins: Spark does not split a hot key while a second join counts on its partitioning.
+    with ScratchTable(lookup_join(units, recurring, "digest", "left_semi")) as repeated:
+        firsts = repeated.rows.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"))
+        yield lookup_join(repeated.rows, firsts, "digest").where("doc != first.doc")
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
