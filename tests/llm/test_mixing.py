@@ -50,8 +50,9 @@ def test_draws_are_repeatable_on_odd_rows(spark):
 
 def test_weights_that_do_not_settle_are_reported(spark):
     rows = [(0, "a", "en", 0, "w"), (1, "a", "de", 0, "w"), (2, "b", "de", 0, "w")]
+    mixture = Mixture({"source": Smoothed(0), "lang": Smoothed(0)}, token_share=0.1, max_sweeps=2)
     with pytest.warns(UserWarning, match="sweeps"):
-        mix(frame(spark, SCHEMA, rows), Mixture({"source": Smoothed(0), "lang": Smoothed(0)}, 0.1, max_sweeps=2), F.lit(9))
+        mix(frame(spark, SCHEMA, rows), mixture, F.lit(9))
 
 
 def test_topics_follow_the_most_used_words(spark):
