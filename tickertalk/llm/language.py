@@ -6,6 +6,7 @@ Texts set aside from training then calibrate the probabilities, so that a thresh
 """
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickertalk.llm.batches import annotate, mix, offsets, ranges, segment_sums, split_words
+from tickertalk.llm.batches import annotate, bounded, mix, offsets, ranges, segment_sums, split_words
 from tickertalk.llm.labelled import labelled_sample
 
 UNDETERMINED = "und"
@@ -139,18 +140,23 @@ def _with_excerpts(text: str, random: np.random.Generator) -> list[str]:
     return [text, *(" ".join(words[start : start + size]) for size, start in starts.items())]
 
 
+def _bags(examples: list[tuple[int, str]], buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each example with a subword: its label, its distinct buckets, and their shares of its subwords."""
+    for part in bounded([pa.record_batch(list(zip(*examples)), ["label", "text"])] if examples else [], "text"):
+        words = split_words(part["text"])
+        hashed, bounds = hashed_subwords(words.vocabulary, buckets)
+        sizes = np.diff(bounds)
+        for label, codes in zip(part["label"].to_pylist(), np.split(words.codes, words.bounds[1:-1])):
+            rows, counts = np.unique(hashed[ranges(bounds[codes], sizes[codes])], return_counts=True)
+            if len(rows):
+                yield label, rows, (counts / counts.sum()).astype(np.float32)
+
+
 def _descend(
     examples: list[tuple[int, str]], languages: int, training: LanguageTraining, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Embeddings and softmax weights. Embeddings start at zero, so a subword never seen speaks for no language."""
-    words = split_words(pa.array([text for _, text in examples], pa.string()))
-    buckets, bounds = hashed_subwords(words.vocabulary, training.buckets)
-    bags = []
-    for (label, _), codes in zip(examples, np.split(words.codes, words.bounds[1:-1])):
-        rows, counts = np.unique(buckets[ranges(bounds[codes], bounds[codes + 1] - bounds[codes])], return_counts=True)
-        if len(rows):
-            bags.append((label, rows, (counts / counts.sum()).astype(np.float32)))
-
+    bags = list(_bags(examples, training.buckets))
     embeddings = np.zeros((training.buckets, training.dimensions), np.float32)
     output = random.standard_normal((training.dimensions, max(languages, 1)), np.float32)
     for step, pick in enumerate(random.integers(len(bags), size=training.updates) if bags else ()):
