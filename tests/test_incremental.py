@@ -233,3 +233,10 @@ def test_a_merged_table_compacts_only_full_buckets_and_refuses_to_go_back(spark,
     assert not numbers.merge(frame(spark, schema, [(99, 1)]), 3)
     with pytest.raises(ValueError, match="progress"):
         numbers.merge(frame(spark, schema, [(99, 1)]), 0)
+
+
+def test_old_versions_without_live_rows_are_superseded_whole(spark, tmp_path):
+    numbers = MergedTable(spark, str(tmp_path), "n int", DataFrame.distinct, compact_every=2)
+    for version in range(3):
+        numbers.merge(frame(spark, "n int", [(version,)]))
+    assert numbers.superseded_folders() == [str(*tmp_path.glob("*01-*/changes")), str(*tmp_path.glob("*00-*"))]

@@ -103,6 +103,8 @@ def test_a_table_without_fetch_times_is_refused(spark, tmp_path):
     spark.range(1).toDF("tweet_id").write.parquet(str(tmp_path / "tweets.parquet"))
     with pytest.raises(LookupError, match="fetched_at"):
         Tables(spark, str(tmp_path)).read("tweets")
+    (tmp_path / "forum_posts.parquet").mkdir()
+    assert Tables(spark, str(tmp_path)).read("forum_posts").isEmpty()
 
 
 def test_paths_say_what_a_download_or_an_index_is(spark, tmp_path):

@@ -98,21 +98,21 @@ def find_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
 
 def settle(edges: Edges, placed: DataFrame, volume: int, resolution: float) -> tuple[DataFrame, int]:
     """Move rows of `node`, `degree` and `community` until no rule's sweep raises modularity; also counts the sweeps."""
-    survey, modularity = _survey(edges, placed, volume, resolution)
+    assessed, modularity = _assess(edges, placed, volume, resolution)
     sweeps = failures = turn = 0
     while failures < len(MOVE_RULES):
         rule, turn, failures = turn % len(MOVE_RULES), turn + 1, failures + 1
         if modularity[f"movers_{rule}"]:
-            moved = survey.selectExpr(
+            moved = assessed.selectExpr(
                 "node", "degree", f"if({MOVE_RULES[rule]}, best.community, community) AS community"
             )
-            trial = _survey(edges, moved, volume, resolution)
+            trial = _assess(edges, moved, volume, resolution)
             if trial[1]["value"] > modularity["value"] + NOISE:
-                (survey, modularity), sweeps, failures = trial, sweeps + 1, 0
-    return survey.select("node", "degree", "community"), sweeps
+                (assessed, modularity), sweeps, failures = trial, sweeps + 1, 0
+    return assessed.select("node", "degree", "community"), sweeps
 
 
-def _survey(edges: Edges, placed: DataFrame, volume: int, resolution: float) -> tuple[DataFrame, dict]:
+def _assess(edges: Edges, placed: DataFrame, volume: int, resolution: float) -> tuple[DataFrame, dict]:
     """Add to each node the `best` community, to which its links most exceed chance, and measure the modularity."""
     chance = resolution / max(volume, 1)
     placed = lookup_join(placed, sum_by(["community"], placed.selectExpr("community", "degree AS volume")), "community")
@@ -122,13 +122,13 @@ def _survey(edges: Edges, placed: DataFrame, volume: int, resolution: float) ->
 
     stays = "offer.community = community"
     gain = f"n - {chance}D * degree * (offer.volume - if({stays}, degree, 0))"
-    survey = options.groupBy(*placed.columns).agg(
+    assessed = options.groupBy(*placed.columns).agg(
         F.expr(f"max(struct({gain}, {stays}, offer)).offer AS best"), F.expr(f"sum(if({stays}, n, 0)) AS inner")
     )
     moves = (F.expr(f"best.community != community AND ({rule})") for rule in MOVE_RULES)
     movers = {f"movers_{rule}": F.count_if(move) for rule, move in enumerate(moves)}
     value = F.expr(f"sum(inner - {chance}D * degree * volume) / {max(volume, 1)}")
-    return save_state_and_measure(survey, value=value, **movers)
+    return save_state_and_measure(assessed, value=value, **movers)
 
 
 def _general_tags(sets: DataFrame) -> list[str]:

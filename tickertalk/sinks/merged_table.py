@@ -86,10 +86,15 @@ class MergedTable:
         """The folders that neither readers nor a replayed batch need any more, for a retention job to delete."""
         last = self.next_version() - 1
         needed = {*self._paths(self._index()), *self._paths(self._index(before=last))}
-        folders = [f"{self.path}/{name}" for name in complete_folders(self.spark, self.path)]
-        for _ in range(2 if self.bucket_by else 1):
-            folders = [f"{folder}/{name}" for folder in folders for name in subfolders(self.spark, folder)]
-        return [folder for folder in folders if folder not in needed]
+        superseded = []
+        for name in complete_folders(self.spark, self.path):
+            parts = [f"{self.path}/{name}"]
+            for _ in range(2 if self.bucket_by else 1):
+                parts = [f"{part}/{below}" for part in parts for below in subfolders(self.spark, part)]
+            if _version(name) < last - 1 and needed.isdisjoint(parts):
+                parts = [f"{self.path}/{name}"]
+            superseded += [part for part in parts if part not in needed]
+        return superseded
 
     def _index(self, before: int | None = None) -> Index:
         for name in complete_folders(self.spark, self.path):

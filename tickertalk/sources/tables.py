@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """The whole table. A column that its files lack is null, but they must have their `fetched_at`."""
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        if "fetched_at" in rows.columns and "fetched_at" not in self.spark.read.parquet(self._path(name)).columns:
+        if "fetched_at" in rows.columns and self._lacks(name, "fetched_at"):
             raise LookupError(f"{self._path(name)} lacks the column fetched_at, which tells the latest fetch")
         return rows
 
@@ -97,5 +98,14 @@ class Tables:
         """`day` and `price`: the coin's benchmark close."""
         return self.read("coin_closes").withColumnRenamed("close_day", "day")
 
+    def _lacks(self, name: str, column: str) -> bool:
+        try:
+            return column not in self.spark.read.parquet(self._path(name)).columns
+        except AnalysisException as error:
+            # A folder without files is an empty table, such as one that a stream is waiting on.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return False
+            raise
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
