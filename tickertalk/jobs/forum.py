@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickertalk.functions.times import format_slashed, slice_start
 from tickertalk.operators import harvest as harvests
 from tickertalk.operators.engagement import MEASURES, REPORTED, post_stats
-from tickertalk.operators.harvest import DEFAULT_HARVEST, Harvest, latest_export, latest_harvested, slice_totals
+from tickertalk.operators.harvest import DEFAULT_HARVEST, Harvest, in_harvest, latest_export, slice_totals
 from tickertalk.operators.totals import sum_by
 from tickertalk.sinks.formats import write_stats, write_table_csv
 from tickertalk.sinks.runs import Run
@@ -36,9 +36,12 @@ def flatten_comments(lines: DataFrame, output: str | None = None) -> DataFrame:
 def forum_export(lines: DataFrame, output: str | None = None, harvest: Harvest = DEFAULT_HARVEST) -> DataFrame:
     """Write the harvest's `posts` and `comments` as CSV, and return the `log` that counts them per slice."""
     with Run(lines.sparkSession, output) as run:
-        threads = parse_threads(lines)
+        # An export outside the harvest still replaces earlier ones of its thread, but only its key has to travel.
+        content = F.when(in_harvest(harvest), F.struct("line_id", "line", *POST_COLUMNS)).alias("content")
+        threads = parse_threads(lines).read_once(*THREAD_KEY, "line_id", content)
+        selected = latest_export(threads.good).where("content IS NOT NULL").select("content.*")
         sliced = slice_start("created", harvest.start, harvest.slice_seconds)
-        posts = materialize(latest_harvested(threads.good, harvest).withColumn("slice_start", sliced))
+        posts = materialize(selected.withColumn("slice_start", sliced))
         run.write("posts", posts.select(*POST_COLUMNS), write_table_csv)
 
         comments = exports.flatten_comments(posts, "slice_start").read_once()

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.functions.numbers import total
@@ -37,20 +37,14 @@ def latest_export(threads: DataFrame) -> DataFrame:
     return keep_latest(threads, THREAD_KEY, "line_id")
 
 
-def latest_harvested(threads: DataFrame, harvest: Harvest = DEFAULT_HARVEST) -> DataFrame:
-    """The `latest_export` of each thread, if that is in the harvest.
-
-    An export in another sub still replaces earlier ones, but only its key needs to be shuffled.
-    """
-    content = F.when(F.col("sub").isin(*harvest.subs), F.struct(*threads.drop(*THREAD_KEY, "line_id").columns))
-    in_time = threads.where(F.col("created").between(harvest.start, harvest.end))
-    latest = latest_export(in_time.select(*THREAD_KEY, "line_id", content.alias("content")))
-    return latest.where("content IS NOT NULL").select(*THREAD_KEY, "line_id", "content.*")
+def in_harvest(harvest: Harvest) -> Column:
+    """Whether a post is in the harvest's subs and time range."""
+    return F.col("sub").isin(*harvest.subs) & F.col("created").between(harvest.start, harvest.end)
 
 
 def filter_posts(posts: DataFrame, harvest: Harvest = DEFAULT_HARVEST) -> DataFrame:
-    """The posts in the harvest's subs and time range."""
-    return posts.where(F.col("sub").isin(*harvest.subs) & F.col("created").between(harvest.start, harvest.end))
+    """The posts that are `in_harvest`."""
+    return posts.where(in_harvest(harvest))
 
 
 def sanitize_posts(posts: DataFrame) -> DataFrame:
