@@ -127,3 +127,31 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     begins = np.ones(len(values), bool)
     begins[1:] = values[1:] != values[:-1]
     return np.flatnonzero(begins)
+
+
+def sorted_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable lexicographic order of rows of non-negative integers.
+
+    NumPy sorts values several times faster than indices. So as many bits of a row as fit, from the last ones
+    on, are sorted together with its position.
+    """
+    positions = np.arange(len(columns[0]))
+    position_bits = len(positions).bit_length()
+    digits, used = [], 63
+    for column in reversed(columns):
+        width, done = int(column.max(initial=0)).bit_length(), 0
+        while done < width:
+            if used == 63:
+                digits.append(np.zeros_like(positions))
+                used = position_bits
+            bits = min(width - done, 63 - used)
+            digits[-1] |= (column if bits == width else column >> done & (1 << bits) - 1) << used
+            done, used = done + bits, used + bits
+    order = positions
+    for turn, digit in enumerate(digits):
+        digit = digit[order] if turn else digit
+        digit |= positions
+        digit.sort()
+        digit &= (1 << position_bits) - 1
+        order = order[digit] if turn else digit
+    return order

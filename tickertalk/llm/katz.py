@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertalk.llm.batches import bounded, filled, hash_strings, offsets, owners, segment_sums, split_words
+from tickertalk.llm.batches import bounded, filled, hash_strings, map_texts, offsets, owners, segment_sums, split_words
 from tickertalk.llm.parcels import PARCEL_SCHEMA, Columns, concatenated, opened, parcel
 from tickertalk.llm.sharded import Lookup, PrefixIndex, Sharding, prefix_sums
 from tickertalk.workspace import ScratchTable
@@ -263,7 +263,7 @@ def _chunks(docs: DataFrame) -> ScratchTable:
 
     numbered = docs.toDF(*(f"_{index}" for index in range(len(docs.columns))))
     sizes = {name: F.sum(F.col("sizes")[index]) for index, name in enumerate(("texts", "words", "distinct"))}
-    chunks = numbered.mapInArrow(tokenize, f"{PARCEL_SCHEMA}, sizes array<long>")
+    chunks = map_texts(numbered, tokenize, f"{PARCEL_SCHEMA}, sizes array<long>")
     return ScratchTable(chunks, chunks=F.count("*"), **sizes)
 
 

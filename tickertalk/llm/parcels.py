@@ -5,7 +5,7 @@ a corpus. In a parcel, an n-gram takes about four bytes. Spark still partitions,
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tickertalk.llm.batches import mix, run_starts
+from tickertalk.llm.batches import mix, ranges, run_starts, sorted_order
 
 PARCEL_SCHEMA = "address long, data binary"
 
@@ -21,31 +21,39 @@ PARCEL_SCHEMA = "address long, data binary"
 # parcels large at any scale. Receivers unpack about `MERGE_ROWS` rows at a time.
 FAN_OUT = 512
 MERGE_ROWS = 1_250_000
+RECEIVERS_PER_TASK = 5
 
 Columns = list[np.ndarray]
 Handler = Callable[[int, Columns | None, Iterator[Columns]], Iterable[pa.RecordBatch]]
 
-_INTEGERS, _RISING, _FLOATS, _BYTES = range(4)
+_INTEGERS, _STEPS, _FLOATS, _BYTES = range(4)
 
 
 def pack(columns: Iterable[np.ndarray]) -> bytes:
-    """Compress arrays of bytes, doubles or non-negative integers. Integers go byte by byte, and as steps if they rise."""
-    layout, planes = [], []
-    for column in columns:
+    """Compress arrays of bytes, doubles or non-negative integers. Integers are stored byte by byte.
+
+    As far as the rows are sorted by their leading columns, a value is stored as the step from the row before
+    wherever these two agree in all earlier columns.
+    """
+    layout, planes, tied = [], [], None
+    for place, column in enumerate(columns):
         if column.dtype in (np.uint8, np.float64):
             layout += [_BYTES if column.dtype == np.uint8 else _FLOATS, len(column), column.itemsize]
             planes.append(column)
             continue
-        column = column.astype("<i8")
-        rises = (column[1:] >= column[:-1]).all()
-        if rises:
-            column[1:] -= column[:-1]
+        column, kind = column.astype("<i8"), _INTEGERS
+        if place == 0 or layout[-3] == _STEPS and layout[-2] == len(column):
+            steps = column[1:] - column[:-1]
+            tied = np.ones(len(steps), bool) if place == 0 else tied
+            if not (tied & (steps < 0)).any():
+                np.copyto(column[1:], steps, where=tied)
+                kind, tied = _STEPS, tied & (steps == 0)
         width = (int(column.max(initial=0)).bit_length() + 7) // 8
-        layout += [_RISING if rises else _INTEGERS, len(column), width]
-        planes += list(column.view(np.uint8).reshape(-1, 8).T[:width])
+        layout += [kind, len(column), width]
+        planes += list(column.view(np.uint8).reshape(-1, 8).T[:width].copy())
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=8 + 8 * len(layout) + sum(p.nbytes for p in planes))
     blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        stream.compress(np.ascontiguousarray(plane)) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         for plane in (np.array([len(layout), *layout], "<i8"), *planes)
     ]
     return b"".join(blocks) + stream.flush()
@@ -54,7 +62,7 @@ def pack(columns: Iterable[np.ndarray]) -> bytes:
 def unpack(packed: bytes) -> Columns:
     """The inverse of `pack`; integers come back with 64 bits."""
     data = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    start, columns = 8 + 8 * int(data[:8].view("<i8")[0]), []
+    start, columns, begins = 8 + 8 * int(data[:8].view("<i8")[0]), [], None
     for kind, length, width in data[8:start].view("<i8").reshape(-1, 3).tolist():
         part, start = data[start : start + length * width], start + length * width
         if kind in (_FLOATS, _BYTES):
@@ -63,7 +71,14 @@ def unpack(packed: bytes) -> Columns:
         values = np.zeros(length, "<i8")
         for byte, plane in enumerate(part.reshape(width, length)):
             values.view(np.uint8)[byte::8] = plane
-        columns.append(np.cumsum(values) if kind == _RISING else values)
+        if kind == _STEPS:
+            begins = begins if columns else np.arange(length) == 0
+            starts, sums = np.flatnonzero(begins), np.cumsum(values)
+            begins |= values != 0
+            if len(starts) > 1:
+                sums -= np.repeat(sums[starts] - values[starts], np.diff(starts, append=length))
+            values = sums
+        columns.append(values)
     return columns
 
 
@@ -84,14 +99,23 @@ def concatenated(parts: Iterable[Columns]) -> Columns:
     return [np.concatenate(pieces) for pieces in zip(*parts)]
 
 
+def grouped_order(addresses: np.ndarray) -> np.ndarray:
+    """The stable order of `addresses`. They mostly come in long runs, so only the runs are sorted."""
+    starts = run_starts(addresses)
+    runs = sorted_order(addresses[starts])
+    return ranges(starts[runs], np.diff(starts, append=len(addresses))[runs])
+
+
 def post(columns: Columns, receivers: int, hop: int = 1) -> pa.RecordBatch:
     """Parcels of the rows, whose first column names one of `receivers`. Rows for one receiver keep their order."""
     ways = FAN_OUT**hop
     addresses = columns[0] if receivers <= ways else (mix(columns[0]) % ways).astype(np.int64)
-    order = np.argsort(addresses, kind="stable")
-    starts = run_starts(addresses[order])
-    data = [pack(column[rows] for column in columns) for rows in np.split(order, starts)[1:]]
-    return pa.record_batch({"address": addresses[order[starts]], "data": pa.array(data, pa.binary())})
+    if (addresses[1:] < addresses[:-1]).any():
+        order = grouped_order(addresses)
+        addresses, columns = addresses[order], [column[order] for column in columns]
+    starts = run_starts(addresses)
+    data = [pack(column[start:end] for column in columns) for start, end in pairwise([*starts, len(addresses)])]
+    return pa.record_batch({"address": addresses[starts], "data": pa.array(data, pa.binary())})
 
 
 def deliver(posted: DataFrame, receivers: int, handle: Handler, schema, held: DataFrame | None = None) -> DataFrame:
@@ -114,7 +138,8 @@ def deliver(posted: DataFrame, receivers: int, handle: Handler, schema, held: Da
                 own = unpack(next(part)[-1])
             yield from handle(address, own, incoming)
 
-    return parcels.repartition(max(receivers, 1), "address").sortWithinPartitions("address", "posted").mapInArrow(receive, schema)
+    tasks = max(receivers // RECEIVERS_PER_TASK, 2 * parcels.sparkSession.sparkContext.defaultParallelism)
+    return parcels.repartition(tasks, "address").sortWithinPartitions("address", "posted").mapInArrow(receive, schema)
 
 
 def _relay(posted: DataFrame, receivers: int, hop: int) -> DataFrame:

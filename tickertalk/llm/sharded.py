@@ -12,33 +12,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickertalk.llm.batches import mix, owners, run_starts
-from tickertalk.llm.parcels import PARCEL_SCHEMA, Columns, concatenated, deliver, opened, parcel, post
+from tickertalk.llm.batches import owners, run_starts, sorted_order
+from tickertalk.llm.parcels import PARCEL_SCHEMA, Columns, concatenated, deliver, grouped_order, opened, parcel, post
 from tickertalk.workspace import ScratchTable
 
+# Arbitrary factors, with an odd sum, for multiply-shift hashing.
+_FACTORS = (0x5851F42D4C957F2D, 0x2545F4914F6CDD1E)
 
-def distinct_keys(keys: Columns) -> tuple[Columns, np.ndarray]:
-    """The distinct rows in lexicographic order, and for each row its place among them."""
-    combined = keys[0]
-    for column in keys[1:]:
-        span = int(column.max(initial=0)) + 1
-        if int(combined.max(initial=0)) * span >= 1 << 62:
-            combined = np.unique(combined, return_inverse=True)[1]
-        combined = combined * span + column
-    order = np.argsort(combined)
-    starts, places = run_starts(combined[order]), np.empty(len(order), np.int64)
-    places[order] = owners(np.append(starts, len(order)))
-    return [column[order[starts]] for column in keys], places
+
+def distinct_keys(keys: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """The distinct rows in lexicographic order, the order of all rows, and where in it each distinct one starts."""
+    order = sorted_order(*keys)
+    keys, begins = [column[order] for column in keys], np.arange(len(order)) == 0
+    for column in keys:
+        begins[1:] |= column[1:] != column[:-1]
+    starts = np.flatnonzero(begins)
+    return [column[starts] for column in keys], order, starts
 
 
 def summed(keys: Columns, values: Columns) -> Columns:
     """The distinct keys in order, followed by the sums of their values."""
-    keys, places = distinct_keys(keys)
-    return keys + [np.bincount(places, column, len(keys[0])).astype(column.dtype) for column in values]
+    keys, order, starts = distinct_keys(keys)
+    return keys + [np.add.reduceat(column[order], starts) for column in values]
 
 
 class PrefixIndex:
-    """Finds keys, and their leading parts, in sorted key columns. `starts[d]` are the rows where a prefix of d + 1 begins."""
+    """Finds keys and their prefixes in sorted columns. A new prefix of d + 1 columns begins at the rows `starts[d]`."""
 
     def __init__(self, keys: Columns):
         self.starts, self._levels = [], []
@@ -54,9 +53,11 @@ class PrefixIndex:
         """For each depth, the number of each key's prefix among the stored ones, or -1."""
         found = [np.zeros(len(keys[0]), np.int64)]
         for column, (span, stored) in zip(keys, self._levels):
-            codes = found[-1] * span + column
-            places = np.searchsorted(stored, codes)
-            found.append(np.where((stored[places] == codes) & (column < span), places, -1))
+            codes = np.where(column < span, found[-1] * span + column, -1)
+            starts = run_starts(codes)
+            places = np.searchsorted(stored, codes[starts])
+            places[stored[places] != codes[starts]] = -1
+            found.append(places.repeat(np.diff(starts, append=len(codes))))
         return found[1:]
 
 
@@ -81,13 +82,18 @@ class Sharding:
     def sized(cls, width: int, rows: int, shard_rows: int) -> "Sharding":
         return cls(width, max(math.ceil(rows / shard_rows), 1))
 
-    def shard_of(self, keys: Columns) -> np.ndarray:
-        return (mix(mix(keys[0]) + keys[min(self.width, 2) - 1].astype(np.uint64)) % self.shards).astype(np.int64)
+    def addressed(self, keys: Columns) -> Columns:
+        """The keys, after a column with their shards."""
+        hashes = keys[0] * _FACTORS[0]
+        hashes += keys[min(self.width, 2) - 1] * _FACTORS[1]
+        hashes >>= 33
+        hashes += 1 << 30
+        hashes *= self.shards
+        return [hashes >> 31, *keys]
 
     def contribute(self, keys: Columns, values: Columns) -> pa.RecordBatch:
         """Parcels with one sender's sums per key."""
-        sums = summed(keys, values)
-        return post([self.shard_of(sums), *sums], self.shards)
+        return post(summed(self.addressed(keys), values), self.shards)
 
     def total(self, contributions: DataFrame, finish: Callable[[Columns], Columns] = list) -> DataFrame:
         """One row per shard, holding what `finish` makes of its keys and their sums."""
@@ -115,8 +121,8 @@ class Lookup:
 
         def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for address, chunk in opened(batches):
-                keys, _ = distinct_keys(self.keys_of(chunk))
-                yield post([self.sharding.shard_of(keys), np.full(len(keys[0]), address), *keys], self.sharding.shards)
+                (shards, *keys), *_ = distinct_keys(self.sharding.addressed(self.keys_of(chunk)))
+                yield post([shards, np.full_like(shards, address), *keys], self.sharding.shards)
 
         def answer(_, shard: Columns | None, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
             *stored, values = shard or np.zeros((self.sharding.width + 1, 0), np.int64)
@@ -135,13 +141,13 @@ class Lookup:
         go_on: Callable[[int, Columns, Columns], Iterable[pa.RecordBatch]],
         schema=PARCEL_SCHEMA,
     ) -> DataFrame:
-        """The batches of `go_on(address, chunk, values of its keys)`. Answers carry no keys; they come in the order asked."""
+        """The batches of `go_on(address, chunk, its keys' values)`. Answers need no keys: they keep their order."""
 
         def receive(address: int, chunk: Columns, parts: Iterator[Columns]) -> Iterable[pa.RecordBatch]:
-            keys, places = distinct_keys(self.keys_of(chunk))
+            _, order, starts = distinct_keys(self.sharding.addressed(self.keys_of(chunk)))
             _, shards, *values = concatenated(parts) or np.zeros((3, 0), np.int64)
-            answer_of = np.empty(len(shards), np.int64)
-            answer_of[np.argsort(self.sharding.shard_of(keys), kind="stable")] = np.argsort(shards, kind="stable")
-            return go_on(address, chunk, [column[answer_of][places] for column in values])
+            places = np.empty_like(order)
+            places[order] = grouped_order(shards).repeat(np.diff(starts, append=len(order)))
+            return go_on(address, chunk, [column[places] for column in values])
 
         return deliver(answers, count, receive, schema, chunks)
