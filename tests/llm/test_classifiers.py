@@ -26,11 +26,13 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
     assert found.rejected.mean() <= 0.02
 
 
-def test_scores_are_calibrated_and_odd_texts_are_rejected(spark, rng):
+def test_scores_are_calibrated_and_odd_texts_are_rejected(spark, rng, tmp_path):
     labelled = [(prose(rng, 40, language), language) for language in SYLLABLES for _ in range(60)]
     model = LanguageModel.fit(
         frame(spark, "text string, lang string", [*labelled, ("123", "zz"), (None, "zz"), ("a", None)])
     )
+    model.save(spark, str(tmp_path / "model"))
+    model = LanguageModel.load(spark, str(tmp_path / "model"))
     assert model.languages == sorted(SYLLABLES)
 
     mostly_late = f"{prose(rng, 5000, 'aa')} {prose(rng, 200_000, 'cc')}"
@@ -75,12 +77,14 @@ def test_likelihood_slopes_match_finite_differences():
     assert below == pytest.approx([0, *numeric.diagonal(1)], abs=1e-5)
 
 
-def test_five_grades_are_learned_in_order(spark, rng):
+def test_five_grades_are_learned_in_order(spark, rng, tmp_path):
     def rated(grade: int) -> tuple[str, int]:
         return f"{prose(rng, 40)}{' sound' * 4 * grade}{' shoddy' * 4 * (5 - grade)}", grade
 
     schema = "text string, grade int"
     model = GradeModel.fit(frame(spark, schema, [(None, 1), ("a", None), *(rated(1 + n % 5) for n in range(500))]))
+    model.save(spark, str(tmp_path / "model"))
+    model = GradeModel.load(spark, str(tmp_path / "model"))
     assert model.grades.tolist() == [1, 2, 3, 4, 5] and (np.diff(model.thresholds) > 0).all()
     found = model.grade(frame(spark, schema, [rated(1 + n % 5) for n in range(200)]), min_grade=4).toPandas()
     assert (found.expected_grade - found.grade).abs().mean() < 0.3

@@ -105,6 +105,12 @@ def test_other_columns_and_repeated_rows_are_carried(spark):
     assert model.score(docs.limit(0)).count() == 0
 
 
+def test_a_saved_model_scores_alike(spark, rng, tmp_path):
+    model, docs = KatzModel.fit(texts(spark, zipf_texts(rng, 50)), shard_rows=500), texts(spark, zipf_texts(rng, 9))
+    model.save(spark, str(tmp_path))
+    assert_same_rows(KatzModel.load(spark, str(tmp_path)).score(docs), rows_of(model.score(docs)))
+
+
 def test_a_model_of_an_empty_table(spark):
     assert rows_of(KatzModel.fit(texts(spark, [])).score(texts(spark, ["a b"]))) == [(0, 3, 0, 0.0, 0.0)]
 

@@ -13,20 +13,21 @@ Ids are given out in the order of frequency, so a word's count can be read off i
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertalk.llm.batches import bounded, filled, hash_strings, map_texts, offsets, owners, segment_sums, split_words
 from tickertalk.llm.parcels import PARCEL_SCHEMA, Columns, concatenated, opened, parcel
 from tickertalk.llm.sharded import Lookup, PrefixIndex, Sharding, prefix_sums
+from tickertalk.llm.stored import load_arrays, save_arrays
 from tickertalk.workspace import ScratchTable
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
@@ -37,6 +38,7 @@ CHUNK_BYTES = 4 << 20
 LEAST_DISCOUNT = 1e-3
 FALLBACK_DISCOUNT = 0.5
 
+TABLES = ("ids", "counts", "weights")
 SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -159,7 +161,7 @@ class Estimator:
 class KatzModel:
     """A model of tokens: the words between ASCII white space, with A-Z in lower case, and one end per text.
 
-    Words are told apart by 62-bit hashes. The tables last as long as the application.
+    Words are told apart by 62-bit hashes. Unless it is saved, a model lasts as long as the application.
     """
 
     estimator: Estimator
@@ -203,6 +205,22 @@ class KatzModel:
         weights = by_context.total(counts.mapInArrow(sum_contexts, PARCEL_SCHEMA), estimator.backoff_weights)
         return cls(estimator, (by_word, ids), (by_ending, counts), (by_context, ScratchTable(weights).rows))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a new folder. Its summary is written last, so an unfinished copy cannot be loaded."""
+        for name in TABLES:
+            getattr(self, name)[1].write.parquet(f"{path}/{name}")
+        shardings = {f"{name}_sharding": astuple(getattr(self, name)[0]) for name in TABLES}
+        small_parts = {"vocabulary": astuple(self.estimator.vocabulary), "discounts": self.estimator.discounts}
+        save_arrays(spark, f"{path}/summary", **small_parts, **shardings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A model that was saved."""
+        summary = load_arrays(spark, f"{path}/summary")
+        shardings = (Sharding(*summary[f"{name}_sharding"].tolist()) for name in TABLES)
+        tables = (spark.read.parquet(f"{path}/{name}") for name in TABLES)
+        return cls(Estimator(Vocabulary(*summary["vocabulary"]), summary["discounts"]), *zip(shardings, tables))
+
     @property
     def train_tokens(self) -> int:
         return self.estimator.vocabulary.tokens

@@ -12,10 +12,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertalk.llm.batches import annotate, bounded, mix, offsets, ranges, segment_sums, split_words
 from tickertalk.llm.labelled import labelled_sample
+from tickertalk.llm.stored import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 SUBWORD_LENGTHS = (1, 2, 3, 4)
@@ -65,6 +66,16 @@ class LanguageModel:
         model = cls(languages, *_descend(learning, len(languages), training, random))
         return model._calibrated(calibrating or learning) if languages else model
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a new folder."""
+        save_arrays(spark, path, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A model that was saved."""
+        parts = load_arrays(spark, path)
+        return cls(parts.pop("languages").tolist(), **parts)
+
     def identify(self, docs: DataFrame, min_confidence: float = 0.65) -> DataFrame:
         """Every row with `lang_pred`, its calibrated probability `score`, and `rejected` if that is too low.
 

@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertalk.llm.batches import (
     annotate,
@@ -25,6 +25,7 @@ from tickertalk.llm.batches import (
     split_words,
 )
 from tickertalk.llm.labelled import labelled_sample
+from tickertalk.llm.stored import load_arrays, save_arrays
 
 STEM_LETTERS = 5
 SHAPES = {r"[\p{Ll}\p{Lo}\p{Lm}\pM]+": "a", r"\p{Lu}{2,}": "AA", r"\p{Lu}": "A", r"\pN+": "0"}
@@ -120,6 +121,15 @@ class GradeModel:
         importance = np.array([example.weight for example in examples])
         return cls(grades, _refit_thresholds(features.times(weights[is_used]), thresholds, levels, importance), weights)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a new folder."""
+        save_arrays(spark, path, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A model that was saved."""
+        return cls(**load_arrays(spark, path))
+
     def grade(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
         """Every row with `expected_grade`, `tail_probability` of at least `min_grade`, and `kept` if that is high.
 
