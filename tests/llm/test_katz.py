@@ -5,10 +5,13 @@ from functools import cache
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import assert_clashes_survive, texts, with_clashes
 from tests.support import assert_same_rows, rows_of
 from tickertalk.llm import katz, parcels, queries
+from tickertalk.llm.batches import sorted_order
 from tickertalk.llm.katz import KatzModel, good_turing_discounts
 
 END, START = " end", " start"
@@ -88,11 +91,13 @@ def test_discounts_free_as_much_as_there_are_singletons():
     assert good_turing_discounts(frequencies)[:6] @ frequencies[:6] == pytest.approx(1000)
 
 
-def test_parcels_round_trip():
-    columns = [
-        np.array([3, 0, 2**62]), np.array([5, 5, 70_000]), np.zeros(4, int), np.zeros(0, int), np.array([0.1, -2.0])
-    ]
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 300, 2**62])] * 3), max_size=9), st.integers(0, 3))
+def test_parcels_round_trip_however_far_they_are_sorted(rows, sorted_columns):
+    integers = np.array(sorted(rows, key=lambda row: row[:sorted_columns]), np.int64).reshape(-1, 3).T
+    columns = [*integers, np.array([0.1, -2.0]), np.frombuffer(b"text", np.uint8), np.arange(len(rows))]
     assert [column.tolist() for column in parcels.unpack(parcels.pack(columns))] == [c.tolist() for c in columns]
+    assert sorted_order(*integers).tolist() == np.lexsort(integers[::-1]).tolist()
 
 
 def test_other_columns_and_repeated_rows_are_carried(spark):

@@ -14,7 +14,7 @@ Ids are given out in the order of frequency, so a word's count can be read off i
 import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -157,6 +157,13 @@ class Estimator:
         return sums + concatenated(backoffs)
 
 
+class Table(NamedTuple):
+    """One row per shard."""
+
+    sharding: Sharding
+    rows: DataFrame
+
+
 @dataclass(frozen=True, eq=False)
 class KatzModel:
     """A model of tokens: the words between ASCII white space, with A-Z in lower case, and one end per text.
@@ -165,9 +172,9 @@ class KatzModel:
     """
 
     estimator: Estimator
-    ids: tuple[Sharding, DataFrame]
-    counts: tuple[Sharding, DataFrame]
-    weights: tuple[Sharding, DataFrame]
+    ids: Table
+    counts: Table
+    weights: Table
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, max_discounted: int = 5, shard_rows: int = 1_000_000) -> Self:
@@ -178,21 +185,19 @@ class KatzModel:
         """
         if order < 2 or max_discounted < 1:
             raise ValueError("need an order of at least 2, and at least one discounted count")
-        with _chunks(docs.select("text")) as chunks:
-            sizes = {name: size or 0 for name, size in chunks.measured.items()}
-            by_word = Sharding.sized(1, sizes["distinct"], shard_rows)
-            by_ending = Sharding.sized(order, sizes["words"] + sizes["texts"], shard_rows)
-            vocabulary, ids = _number_words(chunks.rows, by_word, sizes["texts"])
-
-            def count(_, chunk: Columns, found: Columns) -> Iterator[pa.RecordBatch]:
-                _, lengths, codes, _ = chunk
-                words = _ngrams(lengths, found[0][codes], order)
+        chunks = _chunks(docs.select("text"))
+        sizes = {name: size or 0 for name, size in chunks.measured.items()}
+        by_word = Sharding.sized(1, sizes["distinct"], shard_rows)
+        by_ending = Sharding.sized(order, sizes["words"] + sizes["texts"], shard_rows)
+        vocabulary, ids = _number_words(chunks.rows, by_word, sizes["texts"])
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, (_, lengths, tokens) in opened(batches):
+                words = _ngrams(lengths, tokens, order)
                 yield by_ending.contribute(words, [np.ones_like(words[0])])
 
-            lookup = Lookup(by_word, lambda chunk: chunk[3:])
-            with lookup.ask(ids, chunks.rows, sizes["chunks"]) as answers:
-                counted = lookup.resume(answers.rows, chunks.rows, sizes["chunks"], count)
-                counts = ScratchTable(by_ending.total(counted)).rows
+        with _with_ids(chunks, ids) as encoded:
+            counts = ScratchTable(by_ending.total(encoded.rows.mapInArrow(count, PARCEL_SCHEMA))).rows
 
         frequencies = _frequencies(vocabulary, counts, order, max_discounted + 1)
         estimator = Estimator(vocabulary, np.array([good_turing_discounts(row) for row in frequencies]))
@@ -203,13 +208,13 @@ class KatzModel:
                 yield from (by_context.contribute(*sums) for sums in estimator.context_sums(shard))
 
         weights = by_context.total(counts.mapInArrow(sum_contexts, PARCEL_SCHEMA), estimator.backoff_weights)
-        return cls(estimator, (by_word, ids), (by_ending, counts), (by_context, ScratchTable(weights).rows))
+        return cls(estimator, ids, Table(by_ending, counts), Table(by_context, ScratchTable(weights).rows))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the model in a new folder. Its summary is written last, so an unfinished copy cannot be loaded."""
         for name in TABLES:
-            getattr(self, name)[1].write.parquet(f"{path}/{name}")
-        shardings = {f"{name}_sharding": astuple(getattr(self, name)[0]) for name in TABLES}
+            getattr(self, name).rows.write.parquet(f"{path}/{name}")
+        shardings = {f"{name}_sharding": astuple(getattr(self, name).sharding) for name in TABLES}
         small_parts = {"vocabulary": astuple(self.estimator.vocabulary), "discounts": self.estimator.discounts}
         save_arrays(spark, f"{path}/summary", **small_parts, **shardings)
 
@@ -219,7 +224,7 @@ class KatzModel:
         summary = load_arrays(spark, f"{path}/summary")
         shardings = (Sharding(*summary[f"{name}_sharding"].tolist()) for name in TABLES)
         tables = (spark.read.parquet(f"{path}/{name}") for name in TABLES)
-        return cls(Estimator(Vocabulary(*summary["vocabulary"]), summary["discounts"]), *zip(shardings, tables))
+        return cls(Estimator(Vocabulary(*summary["vocabulary"]), summary["discounts"]), *map(Table, shardings, tables))
 
     @property
     def train_tokens(self) -> int:
@@ -233,11 +238,7 @@ class KatzModel:
         """
         added = StructType.fromDDL(SCORE_FIELDS)
         kept = docs.drop("text", *added.names)
-        estimator, order = self.estimator, self.counts[0].width
-
-        def identify(address: int, chunk: Columns, found: Columns) -> Iterator[pa.RecordBatch]:
-            rows, lengths, codes, _ = chunk
-            yield parcel(address, [rows, lengths, found[0][codes]])
+        estimator, order = self.estimator, self.counts.sharding.width
 
         def evaluate(address: int, chunk: Columns, found: Columns) -> Iterator[pa.RecordBatch]:
             rows, lengths, ids = chunk
@@ -250,18 +251,12 @@ class KatzModel:
             yield pa.record_batch([*columns, n_known, base_score, score], schema.names)
 
         schema = StructType(kept.toDF(*(f"_{i}" for i in range(len(kept.columns)))).schema.fields + added.fields)
-        steps = (
-            (self.ids, (lambda chunk: chunk[3:],), identify, PARCEL_SCHEMA),
-            (self.counts, (lambda chunk: _ngrams(*chunk[1:], order), prefix_sums), evaluate, PARCEL_SCHEMA),
-            (self.weights, (lambda chunk: chunk[5:],), add_weights, schema),
-        )
-        chunks = _chunks(docs.drop(*added.names))
-        count = chunks.measured["chunks"]
-        for (sharding, table), question, go_on, result in steps:
-            lookup = Lookup(sharding, *question)
-            with chunks, lookup.ask(table, chunks.rows, count) as answers:
-                chunks = ScratchTable(lookup.resume(answers.rows, chunks.rows, count, go_on, result))
-        return chunks.rows.toDF(*kept.columns, *added.names)
+        counting = Lookup(self.counts.sharding, lambda chunk: _ngrams(*chunk[1:], order), prefix_sums, waves=2)
+        weighting = Lookup(self.weights.sharding, lambda chunk: chunk[1 - order :])
+        encoded = _with_ids(_chunks(docs.drop(*added.names)), self.ids)
+        evaluated = counting.consult(self.counts.rows, encoded, evaluate)
+        scored = weighting.consult(self.weights.rows, evaluated, add_weights, schema)
+        return scored.rows.toDF(*kept.columns, *added.names)
 
 
 def _chunks(docs: DataFrame) -> ScratchTable:
@@ -282,10 +277,20 @@ def _chunks(docs: DataFrame) -> ScratchTable:
     numbered = docs.toDF(*(f"_{index}" for index in range(len(docs.columns))))
     sizes = {name: F.sum(F.col("sizes")[index]) for index, name in enumerate(("texts", "words", "distinct"))}
     chunks = map_texts(numbered, tokenize, f"{PARCEL_SCHEMA}, sizes array<long>")
-    return ScratchTable(chunks, chunks=F.count("*"), **sizes)
+    return ScratchTable(chunks, count=F.count("*"), **sizes)
+
+
+def _with_ids(chunks: ScratchTable, ids: Table) -> ScratchTable:
+    """Replace the codes and hashes of `_chunks` by the id of each word."""
+
+    def identify(address: int, chunk: Columns, found: Columns) -> Iterator[pa.RecordBatch]:
+        rows, lengths, codes, _ = chunk
+        yield parcel(address, [rows, lengths, found[0][codes]])
+
+    return Lookup(ids.sharding, lambda chunk: chunk[-1:]).consult(ids.rows, chunks, identify)
 
 
-def _number_words(chunks: DataFrame, sharding: Sharding, documents: int) -> tuple[Vocabulary, DataFrame]:
+def _number_words(chunks: DataFrame, sharding: Sharding, documents: int) -> tuple[Vocabulary, Table]:
     """The vocabulary, and the table from word hashes to ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,7 +303,7 @@ def _number_words(chunks: DataFrame, sharding: Sharding, documents: int) -> tupl
 
     with ScratchTable(sharding.total(chunks.mapInArrow(count, PARCEL_SCHEMA))) as word_counts:
         vocabulary = Vocabulary.of(word_counts.rows, sharding.shards, documents)
-        return vocabulary, ScratchTable(word_counts.rows.mapInArrow(number, PARCEL_SCHEMA)).rows
+        return vocabulary, Table(sharding, ScratchTable(word_counts.rows.mapInArrow(number, PARCEL_SCHEMA)).rows)
 
 
 def _frequencies(vocabulary: Vocabulary, counts: DataFrame, order: int, largest: int) -> np.ndarray:

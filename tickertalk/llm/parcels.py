@@ -26,27 +26,29 @@ RECEIVERS_PER_TASK = 5
 Columns = list[np.ndarray]
 Handler = Callable[[int, Columns | None, Iterator[Columns]], Iterable[pa.RecordBatch]]
 
-_INTEGERS, _STEPS, _FLOATS, _BYTES = range(4)
+_CONSTANT, _STEPS, _INTEGERS, _FLOATS, _BYTES = range(5)
 
 
-def pack(columns: Iterable[np.ndarray]) -> bytes:
+def pack(columns: Columns) -> bytes:
     """Compress arrays of bytes, doubles or non-negative integers. Integers are stored byte by byte.
 
     As far as the rows are sorted by their leading columns, a value is stored as the step from the row before
     wherever these two agree in all earlier columns.
     """
-    layout, planes, tied = [], [], None
-    for place, column in enumerate(columns):
+    layout, planes, tied = [], [], np.ones(max(len(columns[0]) - 1, 0), bool)
+    for column in columns:
         if column.dtype in (np.uint8, np.float64):
             layout += [_BYTES if column.dtype == np.uint8 else _FLOATS, len(column), column.itemsize]
             planes.append(column)
             continue
+        if (column == column[:1]).all():
+            layout += [_CONSTANT, len(column), int(column[:1].sum())]
+            continue
         column, kind = column.astype("<i8"), _INTEGERS
-        if place == 0 or layout[-3] == _STEPS and layout[-2] == len(column):
+        if _INTEGERS not in layout[::3] and len(tied) == len(column) - 1:
             steps = column[1:] - column[:-1]
-            tied = np.ones(len(steps), bool) if place == 0 else tied
             if not (tied & (steps < 0)).any():
-                np.copyto(column[1:], steps, where=tied)
+                column[1:] -= column[:-1] * tied
                 kind, tied = _STEPS, tied & (steps == 0)
         width = (int(column.max(initial=0)).bit_length() + 7) // 8
         layout += [kind, len(column), width]
@@ -64,6 +66,9 @@ def unpack(packed: bytes) -> Columns:
     data = np.frombuffer(zstandard.decompress(packed), np.uint8)
     start, columns, begins = 8 + 8 * int(data[:8].view("<i8")[0]), [], None
     for kind, length, width in data[8:start].view("<i8").reshape(-1, 3).tolist():
+        if kind == _CONSTANT:
+            columns.append(np.broadcast_to(np.int64(width), length))
+            continue
         part, start = data[start : start + length * width], start + length * width
         if kind in (_FLOATS, _BYTES):
             columns.append(part.copy().view(np.float64) if kind == _FLOATS else part)
@@ -72,7 +77,7 @@ def unpack(packed: bytes) -> Columns:
         for byte, plane in enumerate(part.reshape(width, length)):
             values.view(np.uint8)[byte::8] = plane
         if kind == _STEPS:
-            begins = begins if columns else np.arange(length) == 0
+            begins = np.arange(length) == 0 if begins is None else begins
             starts, sums = np.flatnonzero(begins), np.cumsum(values)
             begins |= values != 0
             if len(starts) > 1:
@@ -82,7 +87,7 @@ def unpack(packed: bytes) -> Columns:
     return columns
 
 
-def parcel(address: int, columns: Iterable[np.ndarray]) -> pa.RecordBatch:
+def parcel(address: int, columns: Columns) -> pa.RecordBatch:
     """One row in `PARCEL_SCHEMA`."""
     return pa.record_batch({"address": [address], "data": [pack(columns)]})
 
@@ -114,7 +119,7 @@ def post(columns: Columns, receivers: int, hop: int = 1) -> pa.RecordBatch:
         order = grouped_order(addresses)
         addresses, columns = addresses[order], [column[order] for column in columns]
     starts = run_starts(addresses)
-    data = [pack(column[start:end] for column in columns) for start, end in pairwise([*starts, len(addresses)])]
+    data = [pack([column[start:end] for column in columns]) for start, end in pairwise([*starts, len(addresses)])]
     return pa.record_batch({"address": addresses[starts], "data": pa.array(data, pa.binary())})
 
 

@@ -6,34 +6,39 @@ the most frequent key costs its shard only one row per chunk.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertalk.llm.batches import owners, run_starts, sorted_order
 from tickertalk.llm.parcels import PARCEL_SCHEMA, Columns, concatenated, deliver, grouped_order, opened, parcel, post
+from tickertalk.operators.totals import union_sources
 from tickertalk.workspace import ScratchTable
 
+Continuation = Callable[[int, Columns, Columns], Iterable[pa.RecordBatch]]
+
 # Arbitrary factors, with an odd sum, for multiply-shift hashing.
 _FACTORS = (0x5851F42D4C957F2D, 0x2545F4914F6CDD1E)
 
 
-def distinct_keys(keys: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
-    """The distinct rows in lexicographic order, the order of all rows, and where in it each distinct one starts."""
+def sorted_runs(keys: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """The lexicographic order of the rows, and where in it each distinct row starts."""
     order = sorted_order(*keys)
-    keys, begins = [column[order] for column in keys], np.arange(len(order)) == 0
-    for column in keys:
+    begins = np.arange(len(order)) == 0
+    for column in (column[order] for column in keys):
         begins[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(begins)
-    return [column[starts] for column in keys], order, starts
+    return order, np.flatnonzero(begins)
 
 
 def summed(keys: Columns, values: Columns) -> Columns:
     """The distinct keys in order, followed by the sums of their values."""
-    keys, order, starts = distinct_keys(keys)
-    return keys + [np.add.reduceat(column[order], starts) for column in values]
+    order, starts = sorted_runs(keys)
+    firsts = order[starts]
+    return [column[firsts] for column in keys] + [np.add.reduceat(column[order], starts) for column in values]
 
 
 class PrefixIndex:
@@ -110,44 +115,56 @@ class Sharding:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Looks up the keys that `keys_of` derives from each chunk. A missing key has the value 0."""
+    """Looks up the keys that `keys_of` derives from each chunk. A missing key has the value 0.
+
+    The shards are asked in so many `waves`, so that only a part of the requests is on disk at any time.
+    """
 
     sharding: Sharding
     keys_of: Callable[[Columns], Columns]
     values_of: Callable[[PrefixIndex, np.ndarray, Columns], Columns] = _exact_values
+    waves: int = 1
+
+    def consult(
+        self, table: DataFrame, chunks: ScratchTable, go_on: Continuation, schema=PARCEL_SCHEMA
+    ) -> ScratchTable:
+        """Replace the counted `chunks` by the batches, in `schema`, of `go_on(address, chunk, its keys' values)`."""
+
+        def receive(address: int, chunk: Columns, parts: Iterator[Columns]) -> Iterable[pa.RecordBatch]:
+            # Answers carry no keys: each shard's come in the order in which it was asked.
+            order, starts = sorted_runs(self.sharding.addressed(self.keys_of(chunk)))
+            _, shards, *values = concatenated(parts) or np.zeros((3, 0), np.int64)
+            places = np.empty_like(order)
+            places[order] = grouped_order(shards).repeat(np.diff(starts, append=len(order)))
+            return go_on(address, chunk, [column[places] for column in values])
+
+        with chunks, ExitStack() as scratch:
+            waves = range(min(self.waves, self.sharding.shards))
+            answers = union_sources(*(scratch.enter_context(self._ask(table, chunks, wave)).rows for wave in waves))
+            resumed = deliver(answers, chunks.measured["count"], receive, schema, chunks.rows)
+            return ScratchTable(resumed, count=F.count("*"))
 
-    def ask(self, table: DataFrame, chunks: DataFrame, count: int) -> ScratchTable:
-        """The table's answers to all `count` chunks."""
+    def _ask(self, table: DataFrame, chunks: ScratchTable, wave: int) -> ScratchTable:
+        chunk_count = chunks.measured["count"]
 
         def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for address, chunk in opened(batches):
-                (shards, *keys), *_ = distinct_keys(self.sharding.addressed(self.keys_of(chunk)))
+                addressed = self.sharding.addressed(self.keys_of(chunk))
+                due = np.flatnonzero(addressed[0] % self.waves == wave)
+                shards, *keys = summed([column[due] for column in addressed], [])
                 yield post([shards, np.full_like(shards, address), *keys], self.sharding.shards)
 
         def answer(_, shard: Columns | None, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
             *stored, values = shard or np.zeros((self.sharding.width + 1, 0), np.int64)
             index = PrefixIndex(stored)
             for shards, askers, *keys in parts:
-                yield post([askers, shards, *self.values_of(index, values, keys)], count)
-
-        requests = chunks.mapInArrow(request, PARCEL_SCHEMA)
-        return ScratchTable(deliver(requests, self.sharding.shards, answer, PARCEL_SCHEMA, table))
-
-    def resume(
-        self,
-        answers: DataFrame,
-        chunks: DataFrame,
-        count: int,
-        go_on: Callable[[int, Columns, Columns], Iterable[pa.RecordBatch]],
-        schema=PARCEL_SCHEMA,
-    ) -> DataFrame:
-        """The batches of `go_on(address, chunk, its keys' values)`. Answers need no keys: they keep their order."""
-
-        def receive(address: int, chunk: Columns, parts: Iterator[Columns]) -> Iterable[pa.RecordBatch]:
-            _, order, starts = distinct_keys(self.sharding.addressed(self.keys_of(chunk)))
-            _, shards, *values = concatenated(parts) or np.zeros((3, 0), np.int64)
-            places = np.empty_like(order)
-            places[order] = grouped_order(shards).repeat(np.diff(starts, append=len(order)))
-            return go_on(address, chunk, [column[places] for column in values])
-
-        return deliver(answers, count, receive, schema, chunks)
+                # Binary searches are several times faster in the order of their keys.
+                order, back = sorted_order(*keys[:2]), np.empty_like(askers)
+                back[order] = np.arange(len(order))
+                found = self.values_of(index, values, [column[order] for column in keys])
+                yield post([askers, shards, *(column[back] for column in found)], chunk_count)
+
+        requests, asked = chunks.rows.mapInArrow(request, PARCEL_SCHEMA), table.where(
+            f"address % {self.waves} = {wave}"
+        )
+        return ScratchTable(deliver(requests, self.sharding.shards, answer, PARCEL_SCHEMA, asked))
