@@ -5,6 +5,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import ScratchTable
 
 MAX_LABELS = 1000
@@ -18,15 +19,17 @@ class Example(NamedTuple):
     weight: float
 
 
-def labelled_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> list[Example]:
+def labelled_sample(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None) -> list[Example]:
     """At most `max_rows` distinct rows of `text` and `label`, of at most `max_bytes` in all, in a random order.
 
     The labels take turns, so rare ones are sampled as well as frequent ones. Rows are chosen by a hash of
     their text, so the sample depends neither on ids nor on partitioning. Rows with a null take no part.
+
+    The `label` may come from a table of `labels` instead, by `doc_id`. Only hashes are shuffled for that join.
     """
-    labelled = labelled.where("text IS NOT NULL AND label IS NOT NULL")
-    labelled = labelled.selectExpr("text", "label", "xxhash64(text) AS draw")
-    with ScratchTable(labelled.selectExpr("label", "draw", "octet_length(text) AS bytes").distinct()) as index:
+    hashed = docs.where("text IS NOT NULL").withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")})
+    labelled = hashed if labels is None else lookup_join(hashed.drop("text"), labels.distinct(), "doc_id")
+    with ScratchTable(labelled.where("label IS NOT NULL").select("label", "draw", "bytes").distinct()) as index:
         counts = dict(index.rows.groupBy("label").count().take(MAX_LABELS + 1))
         if len(counts) > MAX_LABELS:
             raise ValueError(f"more than {MAX_LABELS} different labels")
@@ -49,6 +52,6 @@ def labelled_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> list[
             max_bytes -= size
 
     # At most `max_rows` literals.
-    wanted = labelled.where(f"draw IN ({', '.join(f'{draw}L' for _, draw in chosen) or 'NULL'})")
-    rows = {(label, draw): text for text, label, draw in wanted.distinct().collect()}
-    return [Example(rows[label, draw], label, counts[label] / taken[label]) for label, draw in chosen]
+    wanted = hashed.where(f"draw IN ({', '.join(f'{draw}L' for _, draw in chosen) or 'NULL'})")
+    texts = dict(wanted.select("draw", "text").distinct().collect())
+    return [Example(texts[draw], label, counts[label] / taken[label]) for label, draw in chosen]

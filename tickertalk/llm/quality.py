@@ -98,17 +98,22 @@ class GradeModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rated: DataFrame, training: GradeTraining = GradeTraining()) -> Self:
-        """Learn from the `text` and numeric `grade` of a bounded sample. Rows with a null teach nothing."""
-        labelled = rated.selectExpr("string(text) AS text", "nanvl(double(grade), NULL) AS label")
-        examples = labelled_sample(labelled, training.max_rows, training.max_bytes)
+    def fit(cls, docs: DataFrame, ratings: DataFrame | None = None, training: GradeTraining = GradeTraining()) -> Self:
+        """Learn from the `text` and numeric `grade` of a bounded sample. Rows with a null teach nothing.
+
+        The grades are a column of `docs`, or else of `ratings`, by `doc_id`.
+        """
+        text, label = "string(text) AS text", "nanvl(double(grade), NULL) AS label"
+        labels = None if ratings is None else ratings.selectExpr("doc_id", label)
+        texts = docs.selectExpr(text, label if ratings is None else "doc_id")
+        examples = labelled_sample(texts, training.max_rows, training.max_bytes, labels)
         grades, levels = np.unique([example.label for example in examples], return_inverse=True)
         weights = np.zeros(training.buckets, np.float32)
         if len(grades) < 2:
             return cls(grades, np.zeros(0), weights)
 
-        texts = pa.record_batch({"text": [example.text for example in examples]})
-        parts = [hashed_features(part["text"], training.buckets) for part in bounded([texts], "text")]
+        sample = pa.record_batch({"text": [example.text for example in examples]})
+        parts = [hashed_features(part["text"], training.buckets) for part in bounded([sample], "text")]
         buckets = np.concatenate([part.buckets for part in parts])
         is_used = np.bincount(buckets, minlength=training.buckets) > 0
         features = Features(

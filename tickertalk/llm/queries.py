@@ -13,7 +13,6 @@ from tickertalk.llm.neighbours import nearest_neighbours
 from tickertalk.llm.paragraphs import remove_repeats
 from tickertalk.llm.quality import GradeModel
 from tickertalk.llm.simhash import near_duplicate_groups
-from tickertalk.operators.joins import lookup_join
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC, POOR, GOOD = range(3)
@@ -61,14 +60,14 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(5, 0).alias("held_out"), "text")
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
     grades = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min(grade).alias("grade"))
-    model = GradeModel.fit(lookup_join(docs.where("NOT held_out"), grades, "doc_id"))
+    model = GradeModel.fit(docs.where("NOT held_out"), grades)
     return model.grade(docs, min_grade=GOOD).drop("text")
 
 
 def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition statistics, and whether enough is left of it without its source's boilerplate."""
-    judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "n_removed_lines", "n_removed_chars", "depleted")
+    ruled = apply_quality_rules(read_table(spark, data_dir, "documents"))
+    return ruled.select("doc_id", *STATISTICS, "base_failed", "kept", "n_removed_lines", "n_removed_chars", "depleted")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
