@@ -31,12 +31,12 @@ class Mixture:
     """Draw `token_share` of all tokens, with `targets` for the columns that it names.
 
     A target is `Smoothed`, or gives values their relative weights; a value that it leaves out gets none, and
-    one that the corpus lacks is ignored. Fitting ends when no probability moves by more than `tolerance`.
+    one that the corpus lacks is ignored. Fitting ends when a sweep moves at most `tolerance` of the drawn tokens.
     """
 
     targets: Mapping[str, Smoothed | Mapping[str | None, float]]
     token_share: float = 0.5
-    tolerance: float = 1e-4
+    tolerance: float = 1e-3
     max_sweeps: int = 100
     seed: int = 0
 
@@ -102,8 +102,8 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
             scaled = lookup_join(scaled, factors, name)
             scaled = scaled.withColumn("weight", F.expr("least(weight * factor, tokens)")).drop("factor")
         with fitted:
-            fitted = ScratchTable(scaled, change=F.expr("max(abs(weight - before) / tokens)"))
-        if (fitted.measured["change"] or 0) <= mixture.tolerance:
+            fitted = ScratchTable(scaled, moved=F.expr("sum(abs(weight - before))"))
+        if (fitted.measured["moved"] or 0) <= mixture.tolerance * budget:
             break
     else:
         warnings.warn(f"the weights still changed after {mixture.max_sweeps} sweeps; the targets may conflict")
