@@ -1,13 +1,16 @@
 """The pipeline from end to end, and what holds for every named query."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from tests.llm.corpora import SYLLABLES, prose, with_clashes
 from tests.support import UNSCALABLE, frame, plan_of
-from tickertalk.llm import queries
+from tickertalk.llm import bpe, katz, language, neighbours, paragraphs, quality, queries, sharded, simhash
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -53,6 +56,13 @@ def test_plans_scale_and_every_document_is_answered(spark, data_root, executed_p
         assert sorted(result.select("doc_id").collect()) == sorted(ids.collect())
 
 
+def test_task_code_loads_where_the_library_is_not_installed():
+    classes = [language.LanguageModel, quality.GradeModel, katz.Estimator, sharded.Lookup, bpe.BytePairTokenizer]
+    classes += [neighbours.ProjectedSearch, paragraphs.Repeats, simhash.SimHash]
+    load = "import pickle, sys; sys.modules['tickertalk'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(classes), check=True)
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, rng, tmp_path):
     clean = [(n, prose(rng, 120, lang), lang, f"s{n % 2}", 0) for n, lang in enumerate([*SYLLABLES] * 40)]
     first, passage, own = clean[0][1], " ".join(clean[0][1].split()[20:80]), prose(rng, 300)

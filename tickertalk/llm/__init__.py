@@ -2,4 +2,5 @@
 
 from tickertalk.workspace import ship_with_tasks
 
-ship_with_tasks(__name__)
+# Models travel with their classes, whose methods also name helpers from the rest of the library.
+ship_with_tasks("tickertalk")
