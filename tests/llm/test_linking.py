@@ -17,7 +17,7 @@ def test_a_single_link_hidden_in_a_crowded_bucket_is_found(spark, monkeypatch):
         return frame(spark, linking.LINK_SCHEMA, {pair for tile in nodes for pair in combinations(tile, 2)} & links)
 
     expected = least_reachable({node for link in links for node in link}, links)
-    assert dict(rows_of(linking.cluster_buckets(members, link_tiles))) == expected
+    assert dict(rows_of(linking.SharedBuckets(members).clusters(link_tiles))) == expected
     assert max(tile_sizes) <= 20
 
 

@@ -81,6 +81,12 @@ def test_no_long_passage_survives_twice_and_short_ones_stay(spark, rng):
     assert found[-3].endswith(" ".join(source[400:]))
 
 
+def test_very_long_periodic_texts(spark):
+    rows = ["ha " * 200_000, f"first {'ha ' * 300_000}last"]
+    found = remove_repeats(texts(spark, rows)).select("doc_id", "text")
+    assert_same_rows(found, [(0, rows[0]), (1, "first last")])
+
+
 def test_odd_rows(spark, rng):
     copied, other = prose(rng, 35), prose(rng, 60)
     twice = f"{other}\n{other}"

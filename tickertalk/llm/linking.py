@@ -3,8 +3,8 @@
 A bucket is cut into blocks of bounded load, and a task compares the items of a *tile*, which is one block
 or two. It reports only enough links to connect what it found similar.
 
-The first round compares within blocks. Blocks are drawn anew for every bucket, so this already connects
-most of a large group of near copies. The second round takes the buckets of several blocks and compares
+The first pass compares within blocks. Blocks are drawn anew for every bucket, so this already connects
+most of a large group of near copies. The second pass takes the buckets of several blocks and compares
 each item outside the bucket's largest cluster with all the others. Pairs inside that cluster could add
 nothing, so the clusters are exactly those that comparing every pair would give.
 """
@@ -31,24 +31,31 @@ LINKS_PER_TASK = 500_000
 Pairs = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
-def cluster_buckets(members: DataFrame, link_tiles: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """`node` and `cluster`, its cluster's least node, for every node that is linked to another.
+class SharedBuckets(ScratchTable):
+    """The rows of `members` whose bucket holds more than one.
 
-    `members` has distinct rows of `bucket`, `node` and `load`, all integers; an item of load 3 takes the
-    room of three ordinary ones. `link_tiles` turns rows of `nodes`, an array, into `LINK_SCHEMA`.
+    `members` has distinct rows of `bucket`, `node` and `load`, all integers. An item of load 3 takes the room
+    of three ordinary ones.
     """
-    members = members.withColumn("load", F.least("load", F.lit(max(BLOCK_ITEMS // 2, 1))))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("items"), F.sum("load").alias("total"))
-    sharing = lookup_join(members, sizes.where("items > 1").drop("items"), "bucket")
-    with ScratchTable(sharing, crowded=F.count_if(F.col("total") > BLOCK_ITEMS)) as shared:
-        own_blocks = shared.rows.selectExpr("bucket", "node", f"{_block('total')} AS tile")
+
+    def __init__(self, members: DataFrame):
+        members = members.withColumn("load", F.least("load", F.lit(max(BLOCK_ITEMS // 2, 1))))
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("items"), F.sum("load").alias("total"))
+        sharing = lookup_join(members, sizes.where("items > 1").drop("items"), "bucket")
+        super().__init__(sharing, crowded=F.count_if(F.col("total") > BLOCK_ITEMS))
+
+    def clusters(self, link_tiles: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`node` and `cluster`, its cluster's least node, for every node that is linked to another.
+
+        `link_tiles` turns rows of `nodes`, an array, into `LINK_SCHEMA`.
+        """
+        own_blocks = self.rows.selectExpr("bucket", "node", f"{_block('total')} AS tile")
         clusters = clusters_of(link_tiles(_tiles(own_blocks)))
-        if not shared.measured["crowded"]:
+        if not self.measured["crowded"]:
             return clusters
-        crowded = shared.rows.where(F.col("total") > BLOCK_ITEMS).withColumn("cluster", F.col("node"))
+        crowded = self.rows.where(F.col("total") > BLOCK_ITEMS).withColumn("cluster", F.col("node"))
         with ScratchTable(renamed(crowded, "cluster", clusters)) as labelled:
-            more = link_tiles(_tiles(_tiles_of_strays(labelled.rows)))
-            return clusters_of(more.union(clusters))
+            return clusters_of(link_tiles(_tiles(_tiles_of_strays(labelled.rows))).union(clusters))
 
 
 def _blocks(load: str) -> str:

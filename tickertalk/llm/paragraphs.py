@@ -9,7 +9,7 @@ by word with that around the anchor's first occurrence, and the match is removed
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertalk.graphs.edges import renamed
 from tickertalk.llm.batches import (
     annotate,
     bounded,
@@ -31,14 +32,16 @@ from tickertalk.llm.batches import (
     split_words,
 )
 from tickertalk.llm.documents import attach, identity, spare_name
-from tickertalk.llm.linking import LINK_SCHEMA, Pairs, cluster_buckets, spanning_links
+from tickertalk.llm.linking import LINK_SCHEMA, Pairs, SharedBuckets, spanning_links
 from tickertalk.llm.minhash import Banding, WordRanges, similar_pairs
 from tickertalk.operators.joins import lookup_join
+from tickertalk.operators.totals import union_sources
 from tickertalk.workspace import ScratchTable
 
 # A paragraph takes one place in a block for so many words, and sources of passages are fetched in such pages.
 PAGE_WORDS = 128
 
+_RANGE = ("doc", "start", "length")
 _UNIT_FIELDS = "start int, length int, digest long, bands array<long>"
 _IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
@@ -127,16 +130,17 @@ class Repeats:
         encoded = text.encode()
         words = np.array(encoded.lower().split(), object)
         removed = np.zeros(len(words), bool)
-        for removal in removals:
-            start, end = max(removal["start"], 0), removal["start"] + removal["length"]
-            if removal["words"] is None:
-                removed[start:end] = True
-            elif not removed[start:end].all():
-                source = np.array(removal["words"].encode().split(), object)[start - removal["start"] :]
-                own = words[start : start + len(source)]
-                for first, last in _true_runs(own == source[: len(own)]).tolist():
-                    if last - first >= self.min_words:
-                        removed[start + first : start + last] = True
+        for starts, length, page in map(dict.values, removals):
+            if page is None:
+                removed[starts[0] : starts[0] + length] = True
+                continue
+            source = np.array(page.encode().split(), object)
+            for shift in starts:
+                start, end = max(shift, 0), min(shift + len(source), len(words))
+                if not removed[start:end].all():
+                    runs = start + _true_runs(words[start:end] == source[start - shift : end - shift])
+                    for first, last in runs[runs[:, 1] - runs[:, 0] >= self.min_words]:
+                        removed[first:last] = True
         spans = _true_runs(removed).tolist()
         ranges_gone = [{"start": first, "end": last} for first, last in spans]
         return _without_words(encoded, spans).decode(), int(removed.sum()), ranges_gone
@@ -170,15 +174,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     blank. Repetition within a document is left alone. Rows of equal id and text are one document and get the
     same result; other rows of equal id are ordered by a hash of their text, and a null id is the smallest.
     """
-    texts = docs.select(identity().alias("doc"), F.col("text").cast("string"))
-    schema = StructType([texts.schema["doc"], *StructType.fromDDL(_UNIT_FIELDS)])
-    with ScratchTable(map_texts(texts, repeats.units, schema)) as units:
-        paragraphs = _repeated_paragraphs(texts, units.rows.where("size(bands) > 0"), repeats)
-        passages = _repeated_passages(texts, units.rows.where("size(bands) = 0").drop("bands"), repeats)
     name = spare_name(docs, "_removals")
-    with paragraphs, passages:
-        removals = passages.rows.unionByName(paragraphs.rows, allowMissingColumns=True).groupBy("doc")
-        per_doc = ScratchTable(removals.agg(F.collect_list(F.struct("start", "length", "words")).alias(name)))
+    removals = _find_removals(docs.select(identity().alias("doc"), F.col("text").cast("string")), repeats)
 
     def apply_cuts(work: pa.StructArray) -> list:
         return list(zip(*(repeats.cut(**row) if row else (None, 0, []) for row in work.to_pylist())))
@@ -188,49 +185,54 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     )
     shortened = spare_name(docs, "_shortened")
     fields = f"{shortened} string, n_removed_words long, removed array<struct<start: int, end: int>>"
-    cut = annotate(attach(docs, identity(), per_doc.rows).withColumn(name, work), name, fields, apply_cuts)
+    marked = attach(docs, identity(), removals.toDF("doc", name))
+    cut = annotate(marked.withColumn(name, work), name, fields, apply_cuts)
     return cut.withColumn("text", F.coalesce(shortened, "text")).drop(name, shortened)
 
 
-def _repeated_paragraphs(texts: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> ScratchTable:
-    """`doc`, `start` and `length` of each paragraph whose component occurs in an earlier document."""
-    firsts = paragraphs.groupBy("digest").agg(F.min(F.struct("doc", "start", "length", "bands")).alias("first"))
-    with ScratchTable(firsts.selectExpr("digest AS node", "first.*")) as distinct:
-        load = f"1 + length div {PAGE_WORDS} AS load"
-        members = distinct.rows.selectExpr("explode(bands) AS bucket", "node", load)
-        clusters = cluster_buckets(members, lambda tiles: _verify(texts, distinct.rows.drop("bands"), tiles, repeats))
-
-    clustered = lookup_join(paragraphs, clusters.withColumnRenamed("node", "digest"), "digest", "left")
-    clustered = clustered.selectExpr("doc", "start", "length", "coalesce(cluster, digest) AS digest")
-    with _later_occurrences(clustered) as later:
-        return ScratchTable(later.select("doc", "start", "length"))
-
-
-def _verify(texts: DataFrame, places: DataFrame, tiles: DataFrame, repeats: Repeats) -> DataFrame:
-    """Fetch the words of the paragraphs in `tiles`, and only of those, and compare them."""
-    seats = tiles.selectExpr("xxhash64(nodes) AS tile", "explode(nodes) AS node")
-    wanted = places.join(seats.select("node").distinct(), "node", "left_semi")
-    seated = lookup_join(seats, _excerpts(texts, wanted, "node"), "node")
+def _find_removals(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Per `doc`, its `removals`: ranges of `length` at `starts`, to go whole or as far as they equal the `words`."""
+    schema = StructType([texts.schema["doc"], *StructType.fromDDL(_UNIT_FIELDS)])
+    with ExitStack() as scratch:
+        units = scratch.enter_context(ScratchTable(map_texts(texts, repeats.units, schema))).rows
+        paragraphs, anchors = units.where("size(bands) > 0"), units.where("size(bands) = 0")
+        matches = scratch.enter_context(_passage_matches(anchors.select("doc", "start", "digest"), repeats)).rows
+
+        firsts = paragraphs.groupBy("digest").agg(F.min(F.struct(*_RANGE, "bands")).alias("first"))
+        distinct = scratch.enter_context(ScratchTable(firsts.selectExpr("digest AS node", "first.*"))).rows
+        members = distinct.selectExpr("explode(bands) AS bucket", "node", f"1 + length div {PAGE_WORDS} AS load")
+        buckets = scratch.enter_context(SharedBuckets(members))
+
+        # One pass over the texts fetches the paragraphs that collide, which have a node, and the sources of passages.
+        colliding = distinct.join(buckets.rows.select("node").distinct(), "node", "left_semi").drop("bands")
+        wanted = union_sources(colliding, matches.select("page.*").distinct())
+        excerpts = scratch.enter_context(ScratchTable(_excerpts(texts, wanted))).rows
+
+        clusters = buckets.clusters(lambda tiles: _verify(tiles, excerpts.select("node", "words"), repeats))
+        later = scratch.enter_context(_later_occurrences(renamed(paragraphs.drop("bands"), "digest", clusters)))
+        pages = excerpts.where("node IS NULL").select(F.struct(*_RANGE).alias("page"), "words")
+        whole = later.selectExpr("doc", "array(start) AS starts", "length")
+        removals = union_sources(whole, lookup_join(matches, pages, "page")).groupBy("doc")
+        return ScratchTable(removals.agg(F.collect_list(F.struct("starts", "length", "words")).alias("removals"))).rows
+
+
+def _verify(tiles: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> DataFrame:
+    """Links between the similar paragraphs of each tile, given the `words` of each `node`."""
+    seated = lookup_join(tiles.selectExpr("xxhash64(nodes) AS tile", "explode(nodes) AS node"), paragraphs, "node")
     full = seated.groupBy("tile").agg(F.collect_list(F.struct("node", "words")).alias("members"))
     full = full.selectExpr("members.node AS nodes", r"array_join(members.words, '\n') AS words")
-    return full.mapInArrow(lambda batches: spanning_links(repeats.similar_paragraphs(batches)), LINK_SCHEMA)
+    return map_texts(full, lambda batches: spanning_links(repeats.similar_paragraphs(batches)), LINK_SCHEMA)
 
 
-def _repeated_passages(texts: DataFrame, anchors: DataFrame, repeats: Repeats) -> ScratchTable:
-    """For each recurring anchor, the `words` around its first occurrence, and the range of `doc` that they face."""
+def _passage_matches(anchors: DataFrame, repeats: Repeats) -> ScratchTable:
+    """The `page`s where a `doc`'s recurring anchors first occur, and the `starts` at which these align the two."""
     margin = repeats.passage_words - repeats.min_words
     page_start = f"int(greatest(first.start - first.start % {PAGE_WORDS} - {margin}, 0))"
+    length = f"{margin + PAGE_WORDS + repeats.passage_words} AS length"
+    page = f"struct(first.doc AS doc, {page_start} AS start, {length}) AS page"
     with _later_occurrences(anchors) as later:
-        facing = later.selectExpr(
-            "doc",
-            f"start - first.start + {page_start} AS start",
-            f"{margin + PAGE_WORDS + repeats.passage_words} AS length",
-            f"struct(first.doc AS doc, {page_start} AS start) AS page",
-        )
-        matches = ScratchTable(facing.distinct())
-    with matches:
-        pages = matches.rows.select("page", "page.doc", "page.start", "length").distinct()
-        return ScratchTable(lookup_join(matches.rows, _excerpts(texts, pages, "page"), "page").drop("page"))
+        aligned = later.selectExpr("doc", page, f"start - first.start + {page_start} AS start")
+        return ScratchTable(aligned.groupBy("doc", "page").agg(F.collect_set("start").alias("starts")))
 
 
 @contextmanager
@@ -243,17 +245,17 @@ def _later_occurrences(units: DataFrame) -> Iterator[DataFrame]:
         yield lookup_join(repeated.rows, firsts, "digest").where("doc != first.doc")
 
 
-def _excerpts(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """`key` and `words`, in lower case and joined by spaces, for rows of `key`, `doc`, `start` and `length`."""
-    per_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct(key, "start", "length")).alias("wanted"))
-    # A document that is repeated as a row must answer once.
-    asked = lookup_join(texts, per_doc, "doc").selectExpr("wanted", "struct(text, wanted.start, wanted.length) AS work")
+def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `wanted` ranges with their `words`, in lower case and joined by spaces."""
 
     def read(work: pa.StructArray) -> list:
         return [[_read_ranges(*row.values()) for row in work.to_pylist()]]
 
-    answered = annotate(asked, "work", "words array<string>", read).selectExpr("inline(arrays_zip(wanted, words))")
-    return answered.select(f"wanted.{key}", "words").distinct()
+    per_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("node", "start", "length")).alias("wanted"))
+    asked = lookup_join(texts, per_doc, "doc").withColumn("work", F.struct("text", "wanted.start", "wanted.length"))
+    answered = annotate(asked.drop("text"), "work", "words array<string>", read)
+    # A document that is repeated as a row must answer once.
+    return answered.selectExpr("doc", "inline(arrays_zip(wanted, words))").select("doc", "wanted.*", "words").distinct()
 
 
 def _read_ranges(text: str, starts: list[int], lengths: list[int]) -> list[bytes]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickertalk.graphs.edges import renamed
 from tickertalk.llm.batches import annotate, bounded, filled, mix
 from tickertalk.llm.documents import identity, spare_name
-from tickertalk.llm.linking import LINK_SCHEMA, Pairs, cluster_buckets, spanning_links
+from tickertalk.llm.linking import LINK_SCHEMA, Pairs, SharedBuckets, spanning_links
 from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import ScratchTable
 
@@ -98,11 +98,13 @@ class SimHash:
 
 def cluster_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """`node` and `cluster` for each value of the column `fingerprint` that is linked to another value."""
+
+    def link_tiles(tiles: DataFrame) -> DataFrame:
+        return tiles.mapInArrow(lambda batches: spanning_links(simhash.close_pairs(batches)), LINK_SCHEMA)
+
     cells = fingerprints.select("fingerprint").distinct().mapInArrow(simhash.cells, "bucket long, node long")
-    return cluster_buckets(
-        cells.withColumn("load", F.lit(1)),
-        lambda tiles: tiles.mapInArrow(lambda batches: spanning_links(simhash.close_pairs(batches)), LINK_SCHEMA),
-    )
+    with SharedBuckets(cells.withColumn("load", F.lit(1))) as shared:
+        return shared.clusters(link_tiles)
 
 
 def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
