@@ -63,7 +63,8 @@ def _repeated_words(found: Column) -> Column:
 
     def recurring_starts(windows: Column) -> Column:
         def recurs(window: Column, index: Column) -> Column:
-            return (window.digest == F.get(windows, index - 1).digest) | (window.digest == F.get(windows, index + 1).digest)
+            before, after = (F.get(windows, index + side).digest for side in (-1, 1))
+            return (window.digest == before) | (window.digest == after)
 
         return F.sort_array(F.filter(windows, recurs).start)
 
@@ -72,9 +73,9 @@ def _repeated_words(found: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     def repeated(digests: Column) -> Column:
-        windows = F.sort_array(F.transform(digests, lambda digest, i: F.struct(digest.alias("digest"), i.alias("start"))))
+        windows = F.transform(digests, lambda digest, i: F.struct(digest.alias("digest"), i.alias("start")))
         all_differ = F.size(F.array_distinct(digests)) == F.size(digests)
-        return F.when(all_differ, 0).otherwise(bind(bind(windows, recurring_starts), covered))
+        return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(windows), recurring_starts), covered))
 
     starts = F.sequence(F.lit(0), F.size(found) - WINDOW_WORDS)
     digests = F.transform(starts, lambda start: F.xxhash64(*(found[start + shift] for shift in range(WINDOW_WORDS))))
@@ -93,38 +94,49 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     form one host. Blank lines always stay, a null text stays null, and a document that loses nothing is
     never depleted. Texts are shuffled only if `clean_text` is used.
     """
-    key = F.struct(F.xxhash64(host).alias("host"), identity().alias("doc"))
-    described = F.transform(
-        F.split(text(), "\n"),
-        lambda line, index: F.struct(
-            F.when(line.rlike(WORD), line_digest(line)).alias("line"), index.alias("index"), F.length(line).alias("chars")
-        ),
-    )
-    pages = ScratchTable(docs.select(key.alias("key"), described.alias("lines")).distinct())
-    lines = pages.rows.selectExpr(
-        "key", "key.host", "aggregate(lines.chars, 0L, (sum, n) -> sum + n) AS all_chars", "lines"
-    ).selectExpr("key", "host", "all_chars", "inline(filter(lines, x -> x.line IS NOT NULL))")
-
-    removed = lookup_join(lines, _frequent_lines(pages.rows, limits), ["host", "line"], "left_semi")
-    per_doc = removed.groupBy("key", "all_chars").agg(F.collect_list("index").alias("gone"), F.sum("chars").alias("lost"))
-    least_kept = F.greatest(F.lit(limits.min_kept_chars), limits.min_kept_share * F.col("all_chars"))
+    return _with_removals(docs, host, _find_removals(docs, host, limits))
+
+
+def _page_key(host: str) -> Column:
+    return F.struct(F.xxhash64(host).alias("host"), identity().alias("doc"))
+
+
+def _find_removals(docs: DataFrame, host: str, limits: LineLimits) -> DataFrame:
+    """The `key` of each page that loses lines, and its `removal`: which lines, how long, and whether too many."""
+
+    def described(line: Column, index: Column) -> Column:
+        digest = F.when(line.rlike(WORD), line_digest(line))
+        return F.struct(digest.alias("line"), index.alias("index"), F.length(line).alias("chars"))
+
+    columns = _page_key(host).alias("key"), F.transform(F.split(text(), "\n"), described).alias("lines")
+    with ScratchTable(docs.select(*columns).distinct()) as pages:
+        sized = pages.rows.withColumn("all_chars", F.expr("aggregate(lines.chars, 0L, (sum, n) -> sum + n)"))
+        lines = sized.selectExpr("key", "key.host", "all_chars", "inline(lines)")
+        removed = lookup_join(lines, _frequent_lines(pages.rows, limits), ["host", "line"], "left_semi")
+        least_kept = F.greatest(F.lit(limits.min_kept_chars), limits.min_kept_share * F.col("all_chars"))
+        removal = F.struct(
+            F.collect_list("index").alias("gone"),
+            F.sum("chars").alias("lost"),
+            (F.col("all_chars") - F.sum("chars") < least_kept).alias("depleted"),
+        )
+        return ScratchTable(removed.groupBy("key", "all_chars").agg(removal.alias("removal")).drop("all_chars")).rows
+
+
+def _with_removals(docs: DataFrame, host: str, removals: DataFrame) -> DataFrame:
     name = spare_name(docs, "_removal")
-    verdict = F.struct("gone", "lost", (F.col("all_chars") - F.col("lost") < least_kept).alias("depleted"))
-    with pages:
-        verdicts = ScratchTable(per_doc.select("key", verdict.alias(name)))
+    removal = F.col(name)
 
     def kept_lines(all_lines: Column) -> Column:
         indices = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), removal.gone)
         return F.array_join(F.transform(indices, lambda index: all_lines[index]), "\n")
 
-    removal = F.col(name)
     results = {
         "clean_text": F.when(removal.isNull(), F.col("text")).otherwise(bind(F.split(text(), "\n"), kept_lines)),
         "n_removed_lines": F.coalesce(F.array_size(removal.gone), F.lit(0)).cast("long"),
         "n_removed_chars": F.coalesce(removal.lost, F.lit(0)),
         "depleted": F.coalesce(removal.depleted, F.lit(False)),
     }
-    return attach(docs, key, verdicts.rows).withColumns(results).drop(name)
+    return attach(docs, _page_key(host), removals.toDF("key", name)).withColumns(results).drop(name)
 
 
 def _frequent_lines(pages: DataFrame, limits: LineLimits) -> DataFrame:
@@ -139,5 +151,5 @@ def _frequent_lines(pages: DataFrame, limits: LineLimits) -> DataFrame:
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
     """The columns of `text_statistics` and `remove_frequent_lines`, and `kept` unless either fails the document."""
-    judged = remove_frequent_lines(text_statistics(docs), host, limits)
-    return judged.withColumn("kept", F.expr("NOT base_failed AND NOT depleted"))
+    assessed = _with_removals(text_statistics(docs), host, _find_removals(docs, host, limits))
+    return assessed.withColumn("kept", F.expr("NOT base_failed AND NOT depleted"))
