@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import UNSCALABLE, plan_of, write_text
+from tickertalk.graphs.edges import Edges
 from tickertalk.operators.counts import hashtag_counts
 from tickertalk.operators.fetches import keep_latest
 from tickertalk.operators.joins import lookup_join
@@ -39,6 +40,15 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, conf
     assert "skew=true" in final_plan_of(per_key.agg(F.max("payload")))
 
 
+def test_a_step_along_edges_shuffles_only_partial_sums(spark, executed_plans):
+    ring = Edges(spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst"))
+    values = spark.range(50).selectExpr("id AS node", "id AS value")
+    for _ in range(2):
+        values = ring.send(values, F.sum("value").alias("value"))
+    assert executed_plans[-1].count("Exchange") == executed_plans[-1].count("Sort [") == 1
+    assert dict(values.collect()) == {node: (node - 2) % 50 for node in range(50)}
+
+
 def test_the_lexicon_is_broadcast_only_while_it_is_small(spark, sample_dir, configure):
     assert "BroadcastHashJoin" in plan_of(tweets.message_sentiment(spark, sample_dir))
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})

@@ -1,10 +1,12 @@
 """Edges that node values are sent along, step after step."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.operators.joins import lookup_join
-from tickertalk.workspace import materialize
+from tickertalk.workspace import materialize, materialize_partitioned
 
 # The most edges of one node that a single task is left to handle.
 HUB_EDGES = 1_000_000
@@ -28,6 +30,22 @@ class Edges:
             return lookup_join(self.rows, sources, "src", how)
         return self.rows.join(sources, "src", how)
 
+    def send(self, values: DataFrame, received: Column) -> DataFrame:
+        """Checkpoint, for each `node` that `values` reach in one step, the aggregate `received` over its edges.
+
+        The edges are partitioned and sorted by source once, and the result lies where the next step needs it.
+        So a step shuffles nothing but partial aggregates. A hub's edges are split instead, as in `from_nodes`.
+        """
+        node = F.col("dst").alias("node")
+        if self._has_hub:
+            return materialize(self.from_nodes(values).groupBy(node).agg(received))
+        sent = self._by_source.join(values.withColumnRenamed("node", "src").hint("merge"), "src")
+        return materialize_partitioned(sent.groupBy(node).agg(received))
+
+    @cached_property
+    def _by_source(self) -> DataFrame:
+        return materialize_partitioned(self.rows.repartition("src").sortWithinPartitions("src"))
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Links between `a` and `b` of weight `n` as edges from `src` to `dst`, one in each direction."""

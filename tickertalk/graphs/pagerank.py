@@ -8,7 +8,7 @@ from tickertalk.functions.text import extract_mentions
 from tickertalk.graphs.edges import Edges
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import sum_by
-from tickertalk.workspace import materialize, materialize_and_measure, save_state
+from tickertalk.workspace import materialize, materialize_and_measure
 
 STEPS_PER_PASS = 12
 
@@ -69,8 +69,8 @@ def _apply_repeatedly(edges: Edges, state: DataFrame) -> tuple[DataFrame, np.nda
     """
     steps = [state]
     for step in range(STEPS_PER_PASS):
-        received = edges.from_nodes(steps[-1].select("node", f"t{step}")).groupBy(F.col("dst").alias("node"))
-        steps.append(save_state(received.agg(F.expr(f"sum(weight * t{step}) AS t{step + 1}"))))
+        next_term = F.expr(f"sum(weight * t{step}) AS t{step + 1}")
+        steps.append(edges.send(steps[-1].select("node", f"t{step}"), next_term))
     state = sum_by(["node"], *steps)
 
     rows, columns = np.triu_indices(STEPS_PER_PASS + 1)
