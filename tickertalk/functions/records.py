@@ -4,6 +4,8 @@ Spark's own parsers repair what they can: they close open quotes and ignore what
 value. A repaired record would be counted with wrong fields, so here it is null instead.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Drawn anew by every process, so that no input can know it. It never shows in a result.
+_SEAL = secrets.token_hex(16)
 
 
 def csv_fields(record: ColumnOrName) -> Column:
@@ -56,15 +60,14 @@ def json_object(text: ColumnOrName, schema: str) -> Column:
     convert them afterwards where one odd attribute must not cost the whole document.
     """
     # The text is parsed as the middle one of three elements. It cannot break out of that array and forge its
-    # neighbours, for they hold its own digest.
-    text, digest = as_column(text), F.md5(text)
-    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
-    envelope = F.concat(F.lit('{"found":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    # neighbours, for they hold the seal.
+    seal = f'{{"_seal":"{_SEAL}"}}'
+    envelope = F.concat(F.lit(f'{{"found":[{seal},'), as_column(text), F.lit(f",{seal}]}}"))
     parsed = F.from_json(envelope, f"found array<struct<{schema}, _seal string>>, corrupt string", _STRICT_JSON)
 
     def only_object(read: Column) -> Column:
         seals = read["found"]["_seal"]
-        sealed = (F.size(seals) == 3) & (F.get(seals, 0) == digest) & (F.get(seals, 2) == F.get(seals, 0))
+        sealed = (F.size(seals) == 3) & (F.get(seals, 0) == _SEAL) & (F.get(seals, 2) == _SEAL)
         return F.when(sealed & read["corrupt"].isNull(), F.get(read["found"], 1).dropFields("_seal"))
 
     return F.get(F.transform(F.array(parsed), only_object), 0)
