@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpora import assert_clashes_survive, prose, texts, with_clashes
 from tests.support import assert_same_rows, frame
 from tickertalk.llm import queries
-from tickertalk.llm.bpe import BytePairTokenizer, Merges
+from tickertalk.llm.bpe import CLOSING_MARKS, PLAIN_LETTERS, BytePairTokenizer, Merges
 
 AWKWARD = ["a", "aaa", " ", "  ", "\n", "\xa0", "\x1c", "\x85", "'s", "'", "İ", "ΑΣ", "é", "́", "😀", "12", "!"]
 AWKWARD += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "\x00", "Ġ"]
@@ -48,6 +48,20 @@ def test_every_character_and_very_long_words(pair, rng):
     assert_same_coding(pair, ["a ".join(characters), "".join(characters[:12_000]), *long_words])
 
 
+@settings(deadline=None, max_examples=100, database=None)
+@given(words=st.lists(st.tuples(st.text(PLAIN_LETTERS, max_size=6), st.text(f"{CLOSING_MARKS}'s\n", max_size=2))))
+def test_plain_words_and_their_marks_are_coded_as_by_the_library(pair, words):
+    assert_same_coding(pair, ["".join(f"a {word}{marks} a Q{word}{marks} " for word, marks in words)])
+
+
+@pytest.mark.parametrize("normalizer", [normalizers.NFD(), normalizers.Replace("ph", "f")])
+def test_a_file_that_changes_plain_words_is_obeyed(tmp_path, normalizer):
+    library, path = library_tokenizer("byte_bpe_50k.json"), str(tmp_path / "tokenizer.json")
+    library.normalizer = normalizer
+    library.save(path)
+    assert_same_coding((BytePairTokenizer(path), library), ["a photo of cafés, größer."])
+
+
 def test_merges_out_of_order_are_refused():
     with pytest.raises(ValueError, match="later merge"):
         Merges.of([(2, 0, 3), (0, 1, 2)])

@@ -4,7 +4,9 @@ The symbols of all distinct words of a batch lie in one flat array. In each roun
 of lowest rank, and ranks are found by binary search over the sorted keys of the vocabulary's pairs.
 
 Only the normaliser and word pattern of the tokenizer file run through the `tokenizers` library, once per
-distinct word. They depend on its Unicode tables, which differ from Python's.
+distinct word. They depend on its Unicode tables, which differ from Python's. Most words are *plain*: small
+Latin letters, with at most one capital before and one mark after them. These are split in Arrow instead, if a
+probe shows that this agrees with the file.
 """
 
 import json
@@ -12,6 +14,7 @@ import os
 import re
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_uppercase
 from typing import Self
 
 import numpy as np
@@ -27,6 +30,12 @@ PACKED_ID = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
 DECODE_IDS = 1 << 20
 
+PLAIN_LETTERS = "".join(filter(str.islower, map(chr, range(0x250))))
+CLOSING_MARKS = ".,;:!?"
+PLAIN_WORD = rf"\A [A-Z]?[{PLAIN_LETTERS}]+[{CLOSING_MARKS}]?\z"
+# UTF-8 never holds this byte, so it tells a special token from a word.
+SPECIAL_PREFIX = b"\xff"
+
 
 @dataclass(frozen=True, eq=False)
 class Merges:
@@ -104,13 +113,16 @@ class BytePairTokenizer:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges.of([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
         alphabet = _byte_alphabet()
-        self._inner_ids, self._final_ids = np.zeros((2, max(map(ord, alphabet)) + 1), np.int32)
-        for letter in alphabet:
-            self._inner_ids[ord(letter)], self._final_ids[ord(letter)] = ids[letter], ids[letter + suffix]
+        self._to_latin1 = str.maketrans(alphabet)
+        self._inner_ids, self._final_ids = np.zeros((2, len(alphabet)), np.int32)
+        for letter, byte in alphabet.items():
+            self._inner_ids[byte], self._final_ids[byte] = ids[letter], ids[letter + suffix]
 
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._lowers = self._normalizer.normalize_str("A") == "a"
+        self._plain_prefix = self._probe_plain_words() if _goes_by_letter(settings["normalizer"]) else None
 
         # Without a decoder, the format spells tokens as they are listed, with spaces between them.
         self._separator = b"" if settings["decoder"] else b" "
@@ -155,7 +167,7 @@ class BytePairTokenizer:
         """The ids of all texts, one after the other, and the bounds of each text's share."""
         stretches, text_bounds = _cut_at_spaces(filled(texts))
         stretches = stretches.dictionary_encode()
-        pieces = pa.array(map(self._pieces, stretches.dictionary.to_numpy(False)), pa.list_(pa.string()))
+        pieces = self._split(stretches.dictionary)
         words = pieces.flatten().dictionary_encode()
 
         ids, bounds = self._encode_words(words.dictionary.to_numpy(False).tolist())
@@ -165,23 +177,46 @@ class BytePairTokenizer:
             ids, bounds = ids[ranges(bounds[parts], lengths)], offsets(lengths)[groups]
         return ids, bounds
 
-    def _pieces(self, stretch: str) -> list[str]:
-        """Words in the byte alphabet. That has no space, so a leading space marks a special token."""
+    def _probe_plain_words(self) -> str | None:
+        """What becomes of the space before a plain word; None if the file changes or divides such words."""
+        words = [*PLAIN_LETTERS, PLAIN_LETTERS * 2, *(f"{capital}a" for capital in ascii_uppercase)]
+        trials = [(word, mark) for word in words for mark in ("", *CLOSING_MARKS)]
+        found, cased = [self._pieces(f" {word}{mark}") for word, mark in trials], str.lower if self._lowers else str
+        for prefix in ("", " "):
+            if found == [[piece.encode() for piece in (prefix + cased(word), *mark)] for word, mark in trials]:
+                return prefix
+        return None
+
+    def _split(self, stretches: pa.Array) -> pa.ListArray:
+        """The `_pieces` of each stretch."""
+        layout = pa.list_(pa.binary())
+        is_plain = pc.match_substring_regex(stretches, PLAIN_WORD).to_numpy(False) & (self._plain_prefix is not None)
+        plain = pc.utf8_replace_slice(stretches.filter(is_plain), 0, 1, self._plain_prefix or "")
+        plain = pc.ascii_lower(plain) if self._lowers else plain
+        for mark in CLOSING_MARKS:
+            plain = pc.replace_substring(plain, mark, f"\n{mark}")
+        others = pa.array(map(self._pieces, stretches.filter(~is_plain).to_numpy(False)), layout)
+        both = pa.concat_arrays([pc.split_pattern(plain, "\n").cast(layout), others])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
+    def _pieces(self, stretch: str) -> list[bytes]:
+        """The normalised words and the special tokens of a stretch."""
         pieces = []
         for index, part in enumerate(self._special.split(stretch)):
             if index % 2:
-                pieces.append(f" {part}")
+                pieces.append(SPECIAL_PREFIX + part.encode())
             else:
-                normal = self._normalizer.normalize_str(part)
-                pieces += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+                words = self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(part))
+                pieces += [word.translate(self._to_latin1).encode("latin-1") for word, _ in words]
         return pieces
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        specials = {index: self._special_ids[word[1:]] for index, word in enumerate(words) if word[0] == " "}
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        marked = (index for index, word in enumerate(words) if word[:1] == SPECIAL_PREFIX)
+        specials = {index: self._special_ids[words[index][1:].decode()] for index in marked}
         for index in specials:
-            words[index] = " "
+            words[index] = SPECIAL_PREFIX
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        letters, last = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32), np.cumsum(lengths) - 1
+        letters, last = np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - 1
         symbols = self._inner_ids[letters]
         symbols[last] = self._final_ids[letters[last]]
         symbols[last[list(specials)]] = list(specials.values())
@@ -228,6 +263,15 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
 
+def _goes_by_letter(normalizer: dict | None) -> bool:
+    """Whether a normaliser treats a plain letter alike in every word, so that a probe of the letters is enough."""
+    if normalizer is None:
+        return True
+    if normalizer["type"] == "Sequence":
+        return all(map(_goes_by_letter, normalizer["normalizers"]))
+    return normalizer["type"] in ("NFC", "NFD", "Lowercase") or normalizer.get("pattern") == {"Regex": r"\s+"}
+
+
 def _check_supported(settings: dict, pre_tokenizer: pre_tokenizers.PreTokenizer | None) -> None:
     model = settings["model"]
     words = [word for word, _ in pre_tokenizer.pre_tokenize_str("a \xe9")] if pre_tokenizer else []

@@ -72,9 +72,8 @@ def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text that they decode to."""
-    tokenizer = BytePairTokenizer(tokenizer_file)
-    encoded = tokenizer.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), packed=True)
-    return tokenizer.decode(encoded.drop("text")).selectExpr(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return BytePairTokenizer(tokenizer_file).round_trip(docs, packed=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
