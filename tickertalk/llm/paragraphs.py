@@ -25,7 +25,6 @@ from tickertalk.llm.batches import (
     bounded,
     filled,
     hash_strings,
-    map_texts,
     offsets,
     owners,
     ranges,
@@ -194,7 +193,7 @@ def _find_removals(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """Per `doc`, its `removals`: ranges of `length` at `starts`, to go whole or as far as they equal the `words`."""
     schema = StructType([texts.schema["doc"], *StructType.fromDDL(_UNIT_FIELDS)])
     with ExitStack() as scratch:
-        units = scratch.enter_context(ScratchTable(map_texts(texts, repeats.units, schema))).rows
+        units = scratch.enter_context(ScratchTable(texts.mapInArrow(repeats.units, schema))).rows
         paragraphs, anchors = units.where("size(bands) > 0"), units.where("size(bands) = 0")
         matches = scratch.enter_context(_passage_matches(anchors.select("doc", "start", "digest"), repeats)).rows
 
@@ -221,7 +220,7 @@ def _verify(tiles: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> DataFr
     seated = lookup_join(tiles.selectExpr("xxhash64(nodes) AS tile", "explode(nodes) AS node"), paragraphs, "node")
     full = seated.groupBy("tile").agg(F.collect_list(F.struct("node", "words")).alias("members"))
     full = full.selectExpr("members.node AS nodes", r"array_join(members.words, '\n') AS words")
-    return map_texts(full, lambda batches: spanning_links(repeats.similar_paragraphs(batches)), LINK_SCHEMA)
+    return full.mapInArrow(lambda batches: spanning_links(repeats.similar_paragraphs(batches)), LINK_SCHEMA)
 
 
 def _passage_matches(anchors: DataFrame, repeats: Repeats) -> ScratchTable:
