@@ -1,57 +1,67 @@
 """The bounded sample of labelled texts that a classifier is fitted on."""
 
+from collections import Counter
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertalk.functions import ColumnOrName, as_column
 from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import ScratchTable
 
-MAX_LABELS = 1000
-
 
 class Example(NamedTuple):
-    """A whole text, its label, and how many rows of that label it stands for."""
+    """A whole text, its label, and how many rows of its class it stands for."""
 
     text: str
     label: Any
     weight: float
 
 
-def labelled_sample(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None) -> list[Example]:
+def text_hash() -> Column:
+    """The column `text_hash`, by which texts are drawn and can be labelled without moving them."""
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
+def labelled_sample(
+    docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None, classes: ColumnOrName = "label"
+) -> list[Example]:
     """At most `max_rows` distinct rows of `text` and `label`, of at most `max_bytes` in all, in a random order.
 
-    The labels take turns, so rare ones are sampled as well as frequent ones. Rows are chosen by a hash of
-    their text, so the sample depends neither on ids nor on partitioning. Rows with a null take no part.
+    The `classes`, a function of the label, take turns, so rare ones are sampled as well as frequent ones. If there
+    are more of them than `max_rows`, the most frequent get a row each. Rows are chosen by a hash of their text, so
+    the sample depends neither on ids nor on partitioning. Rows with a null take no part.
 
-    The `label` may come from a table of `labels` instead, by `doc_id`. Only hashes are shuffled for that join.
+    The `label` may come from a table of `labels` instead, by `doc_id` or `text_hash`. That join moves no text.
     """
-    hashed = docs.where("text IS NOT NULL").withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")})
-    labelled = hashed if labels is None else lookup_join(hashed.drop("text"), labels.distinct(), "doc_id")
-    with ScratchTable(labelled.where("label IS NOT NULL").select("label", "draw", "bytes").distinct()) as index:
-        counts = dict(index.rows.groupBy("label").count().take(MAX_LABELS + 1))
-        if len(counts) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} different labels")
-        if not counts:
-            return []
-        quota = max(max_rows // len(counts), 1)
-        # Twice the needed share of each label is drawn, so that its quota is almost surely among them.
-        shares = F.create_map(*(F.lit(part) for label, n in counts.items() for part in (label, (2 * quota + 20) / n)))
-        drawn = index.rows.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("label")]).collect()
-
-    turns, taken = [], dict.fromkeys(counts, 0)
-    for label, draw, size in sorted(drawn):
-        turns.append((taken[label], draw, label, size))
-        taken[label] += 1
-    chosen, taken = {}, dict.fromkeys(counts, 0)
-    for turn, draw, label, size in sorted(turns):
-        if turn < quota and size <= max_bytes and len(chosen) < max_rows:
-            chosen[label, draw] = len(chosen)
-            taken[label] += 1
+    hashed = docs.where("text IS NOT NULL").select("*", text_hash(), F.octet_length("text").alias("bytes"))
+    if labels is None:
+        labelled = hashed
+    else:
+        labelled = lookup_join(hashed.drop("text"), labels.distinct(), labels.drop("label").columns)
+    entries = labelled.where("label IS NOT NULL").select("label", "text_hash", "bytes").distinct()
+    with ScratchTable(entries.withColumn("class", as_column(classes))) as index:
+        sizes = index.rows.groupBy("class").count().orderBy(F.desc("count"), "class").limit(max_rows)
+        with ScratchTable(sizes, classes=F.count("*")) as largest:
+            quota = max_rows // max(largest.measured["classes"], 1)
+            # Twice the needed share of each class is drawn, so that its quota is almost surely among them.
+            is_drawn = F.col("text_hash") / 2.0**64 + 0.5 <= (2 * quota + 20) / F.col("count")
+            drawn = index.rows.join(F.broadcast(largest.rows), "class").where(is_drawn)
+            candidates = drawn.select("text_hash", "class", "label", "bytes", "count").collect()
+
+    turns, seen = [], Counter()
+    for candidate in sorted(candidates):
+        turns.append((seen[candidate["class"]], *candidate))
+        seen[candidate["class"]] += 1
+    chosen, taken = [], Counter()
+    for turn, draw, own_class, label, size, count in sorted(turns):
+        if turn < quota and size <= max_bytes:
+            chosen.append((draw, own_class, label, count))
+            taken[own_class] += 1
             max_bytes -= size
 
     # At most `max_rows` literals.
-    wanted = hashed.where(f"draw IN ({', '.join(f'{draw}L' for _, draw in chosen) or 'NULL'})")
-    texts = dict(wanted.select("draw", "text").distinct().collect())
-    return [Example(texts[draw], label, counts[label] / taken[label]) for label, draw in chosen]
+    wanted = hashed.where(f"text_hash IN ({', '.join(f'{draw}L' for draw, *_ in chosen) or 'NULL'})")
+    texts = dict(wanted.select("text_hash", "text").distinct().collect())
+    return [Example(texts[draw], label, count / taken[own_class]) for draw, own_class, label, count in chosen]

@@ -4,27 +4,17 @@ One weight vector gives a text its score s. With ordered thresholds t, the proba
 above the j-th is `sigmoid(s - t[j])`. These tail probabilities give the expected grade, and select documents.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertalk.llm.batches import (
-    annotate,
-    bounded,
-    hash_strings,
-    mix,
-    offsets,
-    owners,
-    run_starts,
-    segment_sums,
-    split_words,
-)
+from tickertalk.llm.batches import annotate, bounded, hash_strings, mix, offsets, owners, run_starts, split_words
 from tickertalk.llm.labelled import labelled_sample
+from tickertalk.llm.linear import Features, sigmoid, sparse_adam
 from tickertalk.llm.stored import load_arrays, save_arrays
 
 STEM_LETTERS = 5
@@ -46,17 +36,6 @@ class GradeTraining:
     steps: int = 150
 
 
-class Features(NamedTuple):
-    """A sparse matrix. Row i has `values` in the columns `buckets`, both from `bounds[i]` to `bounds[i + 1]`."""
-
-    buckets: np.ndarray
-    values: np.ndarray
-    bounds: np.ndarray
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return segment_sums(weights[self.buckets] * self.values, self.bounds)
-
-
 def hashed_features(texts: pa.Array, buckets: int) -> Features:
     """Square roots of the shares of a text's words by letters, by stem and by shape; and its length and variety.
 
@@ -101,7 +80,7 @@ class GradeModel:
     def fit(cls, docs: DataFrame, ratings: DataFrame | None = None, training: GradeTraining = GradeTraining()) -> Self:
         """Learn from the `text` and numeric `grade` of a bounded sample. Rows with a null teach nothing.
 
-        The grades are a column of `docs`, or else of `ratings`, by `doc_id`.
+        The grades are a column of `docs`, or else of `ratings`, by `doc_id`. Equal texts of one grade count once.
         """
         text, label = "string(text) AS text", "nanvl(double(grade), NULL) AS label"
         labels = None if ratings is None else ratings.selectExpr("doc_id", label)
@@ -138,15 +117,16 @@ class GradeModel:
     def grade(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
         """Every row with `expected_grade`, `tail_probability` of at least `min_grade`, and `kept` if that is high.
 
-        Only `text` is read, all of it, and null counts as empty. A model that saw one grade gives it to every
-        text. One that saw none gives nulls and keeps everything.
+        Only `text` is read, all of it; null counts as empty, and a text must fit in a task's memory. A probability
+        equal to `min_probability` is kept. Repeated rows stay and are graded alike, and an empty table gives no rows.
+        A model that saw one grade gives it to every text. One that saw none gives nulls and keeps everything.
         """
 
         def predict(texts: pa.Array) -> tuple:
             if not len(self.grades):
                 return [None] * len(texts), [None] * len(texts), [True] * len(texts)
             scores = hashed_features(texts, len(self.weights)).times(self.weights.astype(np.float64))
-            at_least = _sigmoid(scores[:, None] - np.concatenate([[-np.inf], self.thresholds, [np.inf]]))
+            at_least = sigmoid(scores[:, None] - np.concatenate([[-np.inf], self.thresholds, [np.inf]]))
             tail = at_least[:, np.searchsorted(self.grades, min_grade)]
             return -np.diff(at_least) @ self.grades, tail, tail >= min_probability
 
@@ -156,7 +136,7 @@ class GradeModel:
 def likelihood_slopes(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Derivatives of each example's negative log likelihood by the threshold below and above its level."""
     cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    reaches, exceeds = _sigmoid(scores - cuts[levels]), _sigmoid(scores - cuts[levels + 1])
+    reaches, exceeds = sigmoid(scores - cuts[levels]), sigmoid(scores - cuts[levels + 1])
     narrowness = 1 / np.expm1(np.minimum(np.diff(cuts), 700))[levels]
     return 1 - reaches + narrowness, -exceeds - narrowness
 
@@ -175,7 +155,7 @@ def _maximise_likelihood(features: Features, levels: np.ndarray, training: Grade
     # A unit of weight on a bucket with small values moves a score little, so it may change faster.
     typical = np.bincount(features.buckets, features.values, width) / np.bincount(features.buckets)
     rates = np.append(np.minimum(0.05 / typical, 1.0), np.full(levels.max(), 0.05))
-    parameters = _adam(gradient, np.zeros(len(penalties)), rates, penalties, training.steps)
+    parameters = sparse_adam(gradient, np.zeros(len(penalties)), rates, penalties, training.steps)
     return parameters[:width], _thresholds(parameters[width:])
 
 
@@ -184,7 +164,7 @@ def _refit_thresholds(scores: np.ndarray, start: np.ndarray, levels: np.ndarray,
         below, above = likelihood_slopes(scores, _thresholds(spacing), levels)
         return _by_spacing(spacing, levels, below * importance, above * importance)
 
-    return _thresholds(_adam(gradient, np.append(start[0], np.log(np.diff(start))), 0.05, 0, 300))
+    return _thresholds(sparse_adam(gradient, np.append(start[0], np.log(np.diff(start))), 0.05, 0, 300))
 
 
 def _thresholds(spacing: np.ndarray) -> np.ndarray:
@@ -195,30 +175,3 @@ def _thresholds(spacing: np.ndarray) -> np.ndarray:
 def _by_spacing(spacing: np.ndarray, levels: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
     by_threshold = np.bincount(levels, below)[1:] + np.bincount(levels, above)[:-1]
     return np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
-
-
-def _adam(
-    gradient: Callable[[np.ndarray], np.ndarray],
-    parameters: np.ndarray,
-    rates: np.ndarray | float,
-    penalties: np.ndarray | float,
-    steps: int,
-) -> np.ndarray:
-    """Minimise a smooth loss plus penalties on absolute values, by Adam steps followed by soft thresholding.
-
-    The penalties start out sixteen times as high, so that features with much evidence are fitted before rare ones.
-    """
-    mean = square = np.zeros(len(parameters))
-    for step in range(1, steps + 1):
-        slope = gradient(parameters)
-        mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
-        left = 1 - step / (steps + 1)
-        penalty = penalties * 16 ** max(2 * left - 1, 0)
-        stride = rates * min(1, 3 * left) / (np.sqrt(square / (1 - 0.9**step)) + penalty + 1e-9)
-        moved = parameters - stride * mean / (1 - 0.8**step)
-        parameters = np.sign(moved) * np.maximum(np.abs(moved) - stride * penalty, 0)
-    return parameters
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
