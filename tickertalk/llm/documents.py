@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertalk.operators.joins import lookup_join
 
+WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
