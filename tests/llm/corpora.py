@@ -31,6 +31,14 @@ def edited(rng: random.Random, text: str, edits: int = 1) -> str:
     return " ".join(words)
 
 
+def scrambled(value: int) -> int:
+    """The SplitMix64 finaliser, in plain integers."""
+    value %= 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
 def texts(spark: SparkSession, rows: Iterable[str | None | tuple]) -> DataFrame:
     """`doc_id` and `text`; a row that is only a text has its position as its id."""
     numbered = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]

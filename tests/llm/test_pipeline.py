@@ -11,10 +11,14 @@ import corpus_pipeline
 from tests.llm.corpora import SYLLABLES, prose, with_clashes
 from tests.support import UNSCALABLE, frame, plan_of
 from tickertalk.llm import bpe, katz, language, neighbours, paragraphs, quality, queries, sharded, simhash
+from tickertalk.llm.agenda import EditCosts
+from tickertalk.llm.importance import ImportanceModel
+from tickertalk.llm.toxicity import ToxicityModel
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
     "embeddings": "vec_id long, embedding array<float>",
 }
 BUILT_IN_ONLY = [queries.line_frequency_rules, queries.raked_mixture]
@@ -28,6 +32,8 @@ QUERIES = [
     queries.bpe_round_trip,
     queries.license_scan,
     queries.katz_scores,
+    queries.toxicity_scores,
+    queries.importance_sample,
 ]
 
 
@@ -59,6 +65,7 @@ def test_plans_scale_and_every_document_is_answered(spark, data_root, executed_p
 def test_task_code_loads_where_the_library_is_not_installed():
     classes = [language.LanguageModel, quality.GradeModel, katz.Estimator, sharded.Lookup, bpe.BytePairTokenizer]
     classes += [neighbours.ProjectedSearch, paragraphs.Repeats, simhash.SimHash]
+    classes += [EditCosts, ImportanceModel, ToxicityModel]
     load = "import pickle, sys; sys.modules['tickertalk'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(classes), check=True)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertalk.llm.bpe import BytePairTokenizer
+from tickertalk.llm.importance import ImportanceModel, resample
 from tickertalk.llm.katz import KatzModel
 from tickertalk.llm.language import LanguageModel
 from tickertalk.llm.licenses import builtin_licenses, scan_licenses
@@ -13,13 +14,14 @@ from tickertalk.llm.neighbours import nearest_neighbours
 from tickertalk.llm.paragraphs import remove_repeats
 from tickertalk.llm.quality import GradeModel
 from tickertalk.llm.simhash import near_duplicate_groups
+from tickertalk.llm.toxicity import ToxicityModel
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC, POOR, GOOD = range(3)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's Parquet tables: `documents`, `labels` or `embeddings`."""
+    """One of the folder's Parquet tables: `documents`, `labels`, `embeddings`, `benchmark` or `conversations`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -97,3 +99,17 @@ def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being in a sample of half the tokens with smoothed margins, and whether it is."""
     docs = read_table(spark, data_dir, "documents").withColumn("topic", lexical_topic())
     return mix(docs, BALANCED).select("doc_id", *BALANCED.targets, "n_tokens", "probability", "selected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by a model that never saw the quarter of them that is `held_out`."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(4, 2).alias("held_out"), "text")
+    model = ToxicityModel.fit(docs.where("NOT held_out"), read_table(spark, data_dir, "labels"))
+    return model.score(docs).drop("text")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is among the tenth that is drawn."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = ImportanceModel.fit(docs, read_table(spark, data_dir, "benchmark"))
+    return resample(model.weigh(docs).drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
