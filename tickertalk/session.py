@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default of 100 compiled fragments is less than one iterative job uses again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default is eight times as much, and the JVM keeps several copies of an Arrow batch outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
