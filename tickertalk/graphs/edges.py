@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.operators.joins import lookup_join
-from tickertalk.workspace import materialize, materialize_partitioned
+from tickertalk.session import SideSession
+from tickertalk.workspace import materialize
 
 # The most edges of one node that a single task is left to handle.
 HUB_EDGES = 1_000_000
@@ -40,11 +41,19 @@ class Edges:
         if self._has_hub:
             return materialize(self.from_nodes(values).groupBy(node).agg(received))
         sent = self._by_source.join(values.withColumnRenamed("node", "src").hint("merge"), "src")
-        return materialize_partitioned(sent.groupBy(node).agg(received))
+        return self._keep_partitioned(sent.groupBy(node).agg(received))
 
     @cached_property
     def _by_source(self) -> DataFrame:
-        return materialize_partitioned(self.rows.repartition("src").sortWithinPartitions("src"))
+        return self._keep_partitioned(self.rows.repartition("src").sortWithinPartitions("src"))
+
+    def _keep_partitioned(self, rows: DataFrame) -> DataFrame:
+        return self._as_planned.hand_back(materialize(self._as_planned.take_over(rows)))
+
+    @cached_property
+    def _as_planned(self) -> SideSession:
+        """Of an adaptive plan's checkpoint, Catalyst knows neither how it is partitioned nor how it is sorted."""
+        return SideSession(self.rows.sparkSession, {"spark.sql.adaptive.enabled": "false"})
 
 
 def both_ways(links: DataFrame) -> DataFrame:

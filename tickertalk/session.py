@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,3 +24,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("tickertalk").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+class SideSession:
+    """A private copy of a session with other settings, so that the caller and its other threads never see them."""
+
+    def __init__(self, spark: SparkSession, settings: Mapping[str, object]):
+        self._spark, self._copy = spark, spark._jsparkSession.cloneSession()
+        for key, value in settings.items():
+            self._copy.conf().set(key, str(value))
+
+    def reader(self) -> DataFrameReader:
+        """A reader whose scans split their files by the copy's settings, even after they are handed back."""
+        reader = self._spark.read
+        reader._jreader = self._copy.read()
+        return reader
+
+    def take_over(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be computed under the copy's settings."""
+        return self._moved(rows, self._copy)
+
+    def hand_back(self, rows: DataFrame) -> DataFrame:
+        """The same rows, as a DataFrame of the caller's session."""
+        return self._moved(rows, self._spark._jsparkSession)
+
+    def _moved(self, rows: DataFrame, session) -> DataFrame:
+        datasets = self._spark._jvm.org.apache.spark.sql.classic.Dataset
+        return DataFrame(datasets.ofRows(session, rows._jdf.queryExecution().analyzed()), self._spark)

@@ -48,15 +48,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_partitioned(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, and let later joins rely on how `rows` are partitioned and sorted.
-
-    Catalyst knows neither of an adaptive plan. So this one runs as planned, and must have no hot key to split.
-    """
-    with _setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        return materialize(rows)
-
-
 def save_state(rows: DataFrame) -> DataFrame:
     """Write the state of an iterative job as a scratch table, and return it as stored.
 
