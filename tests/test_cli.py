@@ -12,6 +12,7 @@ from tickertalk import cli
 from tickertalk.jobs import histories
 from tickertalk.plans import catalog
 from tickertalk.sources import files
+from tickertalk.sources.posts import SANITIZED_COLUMNS
 from tickertalk.sources.tweets import HEADER
 
 AWKWARD_TEXTS = [' a "b",\r\nc\\ ', "\r", "#x\n", "\t", '"']
@@ -215,6 +216,49 @@ def test_a_harvested_csv_is_split_and_its_bad_records_are_set_aside(spark, run,
     assert rows_of(spark.read.parquet(f"{folder}/rejected").select("record_text", "reason")) == [(records[0], "number")]
 
 
+def test_the_engagement_report_counts_every_good_post_after_one_that_is_cut_off(spark, run, tmp_path):
+    texts = ["plain"] * 5000 + ['"\nstarts with a line break"']
+    records = [f"p{n},t,a,{text},2016/3/4 5:6:7,,2,1,1,,a.example,,,0,3,,False,coin" for n, text in enumerate(texts)]
+    write_text(tmp_path / "posts.csv", "\n".join([",".join(SANITIZED_COLUMNS), 'p,t,a,"cut off', *records]))
+    folder = run("engagement-report ./posts.csv ./out")
+    sums = {"posts": "5001", "ups": "10002", "downs": "5001", "score": "5001", "comments": "15003"}
+    for dimension, key in (("day", "2016/03/04"), ("author", "a"), ("domain", "a.example")):
+        assert csv_rows(f"{folder}/report/dimension={dimension}") == [{"group_key": key, **sums}]
+    assert rows_of(spark.read.parquet(f"{folder}/rejected").select("record_no", "reason")) == [(2, "fields")]
+
+
+@pytest.mark.usefixtures("fragmented")
+def test_searches_are_written_in_order_and_read_back_unchanged(spark, run, tmp_path):
+    def tweet(number: int, account: str, text: str | None, day: int | None = 8, fetch: int = 1) -> dict:
+        # The session's time zone skips this hour on the 8th.
+        times = {"posted_at": day and datetime(2015, 3, day, 2, 30), "fetched_at": datetime(2016, 1, fetch)}
+        return {"tweet_id": 2**62 + number, "username": account, "text": text, **times}
+
+    found = [tweet(1, "a", ' "Coin", c\\ ', 9), tweet(3, "a", "#COIN's"), tweet(2, "a", "écoin")]
+    found += [tweet(4, "a", "coin", None), tweet(5, "b", "$c++ coin", fetch=2)]
+    others = [tweet(5, "b", "coin"), tweet(6, "c", "coin"), tweet(7, "a", "altcoin coin_"), tweet(8, "a", "coin")]
+    add_file(tmp_path, "tweets", [*others, tweet(8, "a", None, fetch=2), *found, *found, tweet(9, "a", "$C++\nx")])
+    folder = run("search-tweets ./ ./out --terms coin $c++ coin --accounts a b") + "/searches"
+
+    written = csv_rows(f"{folder}/term=coin")
+    assert [int(row["id"]) for row in written] == [row["tweet_id"] for row in found]
+    assert (",".join(written[1]), written[1]["date"], written[1]["geo"]) == (HEADER, "2015-03-08T02:30:00Z", "N/A")
+    assert [row["text"] for row in csv_rows(f"{folder}/term=$c++")] == ["$C++ x", "$c++ coin"]
+    read_back = spark.read.parquet(run(f"read-tweets {folder}/term=coin ./again") + "/tweets")
+    assert_same_rows(read_back.select(*list(found[0])[:-1]), [tuple(row.values())[:-1] for row in found])
+
+
+def test_undated_harvest_files_feed_queries_on_other_subs_and_dates(spark, run, tmp_path):
+    posts = [f"{sub}{at},t,a,,{at},,1,0,1,,,,0,0,,False,{sub}" for sub in ("x", "y", "z") for at in (5, 50)]
+    write_text(tmp_path / "posts.csv", "\n".join(["header", *posts]))
+    comment = {"comment_id": "c", "post_id": "y50", "fetched_at": datetime(2016, 1, 1)}
+    add_file(tmp_path / "tables", "forum_comments", [comment])
+    run("load-forum-csv ./tables --posts ./posts.csv --fetched-at 2016-01-01")
+    for name, rows in (("filter_posts", 2), ("attach_post", 1), ("harvest_totals", 3)):
+        run(f"query {name} ./tables --set subs=x,y start=10 end=2000000 --save ./{name}")
+        assert spark.read.parquet(str(tmp_path / name)).count() == rows
+
+
 def test_from_raw_files_to_named_queries(spark, run, tmp_path):
     def answers(name: str, *columns: str) -> list[tuple]:
         run(f"query {name} ./tables --save ./{name}")

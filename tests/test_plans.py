@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import UNSCALABLE, plan_of, write_text
+from tickertalk.graphs import edges
 from tickertalk.graphs.edges import Edges
 from tickertalk.operators.counts import hashtag_counts
 from tickertalk.operators.fetches import keep_latest
@@ -75,3 +76,20 @@ def test_lines_are_not_numbered_unless_the_numbers_are_used(spark, tmp_path):
     lines = read_lines(spark, write_text(tmp_path / "lines.txt", "#a"))
     assert plan_of(lines).count("FileScan") == 2
     assert plan_of(hashtag_counts(lines, "line")).count("FileScan") == 1
+
+
+def test_line_splits_are_pinned_without_changing_the_session(spark, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    settings = spark.conf.getAll
+    lines = read_lines(spark, write_text(tmp_path / "lines.txt", "#a\n" * 1000))
+    assert spark.conf.getAll == settings
+    configure({"spark.sql.files.minPartitionNum": "200"})
+    assert lines.select(F.spark_partition_id()).distinct().count() <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_a_step_along_edges_leaves_adaptive_execution_on_for_everyone_else(spark, monkeypatch):
+    seen, materialize, setting = [], edges.materialize, "spark.sql.adaptive.enabled"
+    monkeypatch.setattr(edges, "materialize", lambda rows: seen.append(spark.conf.get(setting)) or materialize(rows))
+    sent = Edges(spark.range(5).selectExpr("id AS src", "0L AS dst")).send(spark.range(5).toDF("node"), F.count("*"))
+    assert seen == ["true"] * 3
+    assert "AdaptiveSparkPlan" in plan_of(sent.repartition(2))

@@ -47,39 +47,58 @@ def test_lines_are_numbered_across_splits_and_subfolders(spark, tmp_path):
 def test_csv_records_span_lines_and_splits(spark, tmp_path):
     records = ["header", *(f'{n},"a\r\n\n""b""\nc","d\ne"' if n % 3 else f'{n},"plain"' for n in range(60))]
     path = write_text(tmp_path / "posts.csv", "\r\n".join(records) + "\r\n")
-    found = files.read_csv_records(spark, path).orderBy("record_no").collect()
+    found = files.read_csv_records(spark, path, 3).orderBy("record_no").collect()
     assert [row.record_text for row in found] == records
     assert [row.record_no for row in found[:4]] == [1, 2, 3, 8]
 
 
 @pytest.mark.usefixtures("tiny_splits", "fragmented")
-def test_among_stray_quotes_lines_are_joined_only_where_the_quote_closes_properly(spark, tmp_path):
-    def is_open(text: str) -> bool:
-        return len(list(csv.reader([f"{text}\n", "x\n"]))) == 1
-
-    text = "".join(random.Random(6).choices('aaa,,""\n\n', k=3000)) + "\n"
-    field, joined, opened_at = r'("([^"]|"")*"|[^",]*)', set(), None
-    for number, line in enumerate(text.splitlines(), 1):
-        if not (opened_at and re.fullmatch(rf'({field},)*({field}|"([^"]|"")*)', f'"{line}')):
-            opened_at = number if is_open(line) else None
-        elif not is_open(f'"{line}'):
-            joined.update(range(opened_at + 1, number + 1))
-            opened_at = None
-
-    found = files.read_csv_records(spark, write_text(tmp_path / "noise.csv", text)).orderBy("record_no").collect()
+def test_among_stray_quotes_lines_are_joined_only_into_well_formed_records_of_the_layout(spark, tmp_path):
+    def is_record(text: str) -> bool:
+        return bool(re.fullmatch(r'(("([^"]|"")*+"|[^",\n]*),){2}', f"{text},"))
+
+    text = "".join(random.Random(6).choices('aaa,,""\n\n', k=30_000)) + "\n"
+    noise, joined = ["", *text.splitlines()], set()
+    unbalanced = [number for number, line in enumerate(noise) if line.count('"') % 2]
+    while len(unbalanced) > 1:
+        last = unbalanced.pop()
+        if is_record("\n".join(noise[unbalanced[-1] : last + 1])):
+            joined.update(range(unbalanced.pop() + 1, last + 1))
+
+    found = files.read_csv_records(spark, write_text(tmp_path / "noise.csv", text), 2).orderBy("record_no").collect()
     assert len(joined) > 50
-    assert [row.record_no for row in found] == [
-        number for number in range(1, text.count("\n") + 1) if number not in joined
-    ]
+    assert [row.record_no for row in found] == [number for number in range(1, len(noise)) if number not in joined]
     assert "".join(f"{row.record_text}\n" for row in found) == text
 
 
-@pytest.mark.parametrize("last", ["plain", '"quoted"', '"two\nlines"'])
-def test_a_record_cut_off_inside_quotes_costs_no_other(spark, tmp_path, last):
+@pytest.mark.usefixtures("fragmented")
+def test_a_valid_file_of_nothing_but_quotes_commas_and_line_breaks_is_read_exactly(spark, tmp_path):
+    source = random.Random(8)
+    rows = [["".join(source.choices('\n\n,"', k=source.randint(0, 3))) for _ in range(2)] for _ in range(3000)]
+    with (tmp_path / "valid.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(rows)
+    found = files.read_csv_records(spark, str(tmp_path / "valid.csv"), 2).orderBy("record_no").collect()
+    assert list(csv.reader(row.record_text for row in found)) == rows
+
+
+def test_a_record_cut_off_inside_quotes_costs_no_other(spark, tmp_path):
+    cut_off, after_text = '1,2,"cut off', ",3,4,2020/1/2 3:4:5"
+    last_texts = ["plain", '"quoted"', '"two\nlines"', '"\nstarts with a break"', '",\n,"', '""']
+    for number, last in enumerate(last_texts):
+        records = ["header", cut_off, *(f"1,2,{text}{after_text}" for text in ["x"] * 5000 + [last])]
+        write_text(tmp_path / f"{number}.csv", "\n".join(records))
+    layout = ["ups", "downs", "text", "score", "num_comments", "created"]
+    posts = parse_post_records(files.read_csv_records(spark, str(tmp_path), len(layout)), layout).read_once()
+    assert rows_of(posts.good.groupBy("file_name").count().select("count")) == [(5001,)] * len(last_texts)
+    assert rows_of(posts.rejected.select("record_text", "reason")) == [(cut_off, "fields")] * len(last_texts)
+
+
+@pytest.mark.parametrize("last", ['"quoted"', '"two\nlines"', '"\nstarts with a break"'])
+def test_a_record_cut_off_in_its_last_field_costs_no_other(spark, tmp_path, last):
     records = [
         "header", '1,2,3,4,2020/1/2 3:4:5,"cut off', *(f"1,2,3,4,2020/1/2 3:4:5,{x}" for x in ["x"] * 5000 + [last])
     ]
-    read = files.read_csv_records(spark, write_text(tmp_path / "posts.csv", "\n".join(records)))
+    read = files.read_csv_records(spark, write_text(tmp_path / "posts.csv", "\n".join(records)), 6)
     posts = parse_post_records(read, ["ups", "downs", "score", "num_comments", "created", "text"]).read_once()
     assert posts.good.count() == 5001
     assert rows_of(posts.rejected.select("record_text", "reason")) == [(records[1], "fields")]
@@ -107,6 +126,12 @@ def test_a_table_without_fetch_times_is_refused(spark, tmp_path):
     assert Tables(spark, str(tmp_path)).read("forum_posts").isEmpty()
 
 
+def test_a_table_may_be_partitioned_by_one_of_its_columns(spark, tmp_path):
+    quotes = table(spark, "price_quotes", [{"series": "coin", "price": 2.0}])
+    quotes.write.partitionBy("series").parquet(str(tmp_path / "price_quotes.parquet"))
+    assert rows_of(Tables(spark, str(tmp_path)).read("price_quotes").select("series", "price")) == [("coin", 2.0)]
+
+
 def test_paths_say_what_a_download_or_an_index_is(spark, tmp_path):
     download = write_text(tmp_path / "prices/a b+c/coin/1.json", '{"bpi":\n{"2020-01-02": 2}}')
     os.utime(download, (0, 1_425_781_800.25))
@@ -206,6 +231,15 @@ def test_trees_deeper_than_any_recursion_limit(spark):
     assert_same_rows(comments.select("comment_id", "text"), [(str(level), ']}"NaN') for level in range(depth)])
 
 
+def test_a_number_of_thousands_of_digits_is_null_and_costs_nothing_else(spark):
+    digits = "9" * 5000
+    comment = f'{{"id": "c", "body": "b", "ups": {digits}, "downs": 0.{digits}, "score": 3}}'
+    line = f'{{"id": "p", "sub": "s", "created": 1, "ups": -{digits}, "score": 2, "comments": [{comment}]}}'
+    threads = parse_threads(thread_lines(spark, [line])).good
+    assert rows_of(threads.select("ups", "score")) == [(None, 2)]
+    assert rows_of(flatten_comments(threads).good.select("ups", "downs", "score")) == [(None, None, 3)]
+
+
 def test_a_comment_of_any_length_stays_whole(spark):
     line = json.dumps({"id": "p", "sub": "s", "created": 1, "comments": [{"id": "c", "body": "z" * 21_000_000}]})
     comments = flatten_comments(parse_threads(thread_lines(spark, [line])).good).good

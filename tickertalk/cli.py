@@ -19,7 +19,7 @@ from tickertalk.sinks.runs import latest_run
 from tickertalk.sources import files
 from tickertalk.sources.downloads import COIN, parse_downloads, price_entries
 from tickertalk.sources.lists import default_stop_lines, parse_stopwords
-from tickertalk.sources.tables import BATCH_BYTES
+from tickertalk.sources.tables import BATCH_BYTES, Tables
 from tickertalk.streaming.forum import ingest_posts
 from tickertalk.streaming.runtime import Target
 from tickertalk.streaming.tweets import daily_hashtag_sentiment
@@ -57,18 +57,26 @@ ARGUMENTS = {
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "input per batch (default: %(default)s)"},
     "--dated-paths": {"action": "store_true", "help": "take fetch times from paths, such as .../2016-03-04.json"},
-    "--fetched-at": {"required": True, "type": utc_time, "help": "when the files were harvested, in ISO format"},
+    "--fetched-at": {"type": utc_time, "help": "when the files were harvested, in ISO format"},
     "--tweets": {"nargs": "+", "help": "tweet CSV files or folders"},
     "--threads": {"nargs": "+", "help": "forum exports or folders of them"},
-    "--posts": {"nargs": "+", "help": "17-column posts CSV files or folders; paths name the fetch time"},
-    "--comments": {"nargs": "+", "help": "11-column comments CSV files or folders; paths name the fetch time"},
+    "--posts": {"nargs": "+", "help": "17-column posts files or folders; dated by their paths or --fetched-at"},
+    "--comments": {"nargs": "+", "help": "11-column comments files or folders; dated by their paths or --fetched-at"},
+    "--terms": {"nargs": "+", "required": True, "help": "words or phrases to search for, each on its own"},
+    "--accounts": {"nargs": "+", "default": [], "help": "accounts to search (default: all)"},
     "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "arguments of the query"},
     "--files": {"help": "folder for the files or the stored table that the query writes, if any"},
     "--save": {"help": "new folder for the whole result as Parquet; without it the first rows are printed"},
 }
 
 STREAM_ARGUMENTS = ("source", "target", "progress", "--every", "--batch-bytes")
-VALUE_READERS = {int: int, float: float, date: date.fromisoformat, datetime: utc_time}
+VALUE_READERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: utc_time,
+    Sequence[str]: lambda listed: listed.split(","),
+}
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -207,19 +215,19 @@ def _forum_export(spark: SparkSession, args: Namespace) -> None:
 @command("sanitize-posts", "input", "output")
 def _sanitize_posts(spark: SparkSession, args: Namespace) -> None:
     """Turn the posts CSV of forum-export into the sanitized CSV that engagement-report reads."""
-    forum.sanitize_post_records(files.read_csv_records(spark, args.input), args.output)
+    forum.sanitize_post_records(files.read_harvested_records(spark, args.input, "forum_posts"), args.output)
 
 
 @command("split-post-records", "input", "output")
 def _split_post_records(spark: SparkSession, args: Namespace) -> None:
     """Split sanitized post CSV files into a typed table and the records that fail."""
-    forum.split_post_records(files.read_csv_records(spark, args.input), args.output)
+    forum.split_post_records(files.read_post_records(spark, args.input), args.output)
 
 
 @command("engagement-report", "input", "output")
 def _engagement_report(spark: SparkSession, args: Namespace) -> None:
     """Report engagement by day, author and domain from sanitized post CSV files."""
-    forum.engagement_report(files.read_csv_records(spark, args.input), args.output)
+    forum.engagement_report(files.read_post_records(spark, args.input), args.output)
 
 
 @command("harvest-engagement-report", "input", "output")
@@ -231,22 +239,28 @@ def _harvest_engagement_report(spark: SparkSession, args: Namespace) -> None:
 @command("load-harvest", "tables", "--fetched-at", "--tweets", "--threads")
 def _load_harvest(spark: SparkSession, args: Namespace) -> None:
     """Add tweet CSV files and forum exports to the tables that the named queries read."""
-    if not args.tweets and not args.threads:
-        raise SystemExit("give --tweets, --threads or both")
+    if not args.fetched_at or not (args.tweets or args.threads):
+        raise SystemExit("give --fetched-at, and --tweets, --threads or both")
     if args.tweets:
         loads.load_tweets(files.read_lines(spark, args.tweets), args.fetched_at, args.tables)
     if args.threads:
         loads.load_threads(files.read_thread_lines(spark, args.threads), args.fetched_at, args.tables)
 
 
-@command("load-forum-csv", "tables", "--posts", "--comments")
+@command("load-forum-csv", "tables", "--posts", "--comments", "--fetched-at")
 def _load_forum_csv(spark: SparkSession, args: Namespace) -> None:
     """Add a harvester's posts and comments CSV files to the tables that the named queries read."""
     if not args.posts and not args.comments:
         raise SystemExit("give --posts, --comments or both")
     for table, paths in (("forum_posts", args.posts), ("forum_comments", args.comments)):
         if paths:
-            loads.load_harvested(files.read_csv_records(spark, paths), table, args.tables)
+            loads.load_harvested(files.read_harvested_records(spark, paths, table), table, args.tables, args.fetched_at)
+
+
+@command("search-tweets", "tables", "output", "--terms", "--accounts")
+def _search_tweets(spark: SparkSession, args: Namespace) -> None:
+    """Search the stored tweets, and write each term's as tweet CSV files."""
+    tweets.export_searches(Tables(spark, args.tables).read("tweets"), args.terms, args.accounts, args.output)
 
 
 @command("ingest-posts", *STREAM_ARGUMENTS)

@@ -52,6 +52,12 @@ def subfolders(spark: SparkSession, parent: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(location) if entry.isDirectory()]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders that a glob matches."""
+    filesystem, location = _locate(spark, pattern)
+    return (entry.getPath().toString() for entry in filesystem.globStatus(location) or ())
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new text file."""
     filesystem, location = _locate(spark, path)

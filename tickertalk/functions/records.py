@@ -18,8 +18,8 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
-# By default the parser gives up beyond 1,000 levels and on strings of 20 million characters.
-NO_JSON_LIMITS = {"maxNestingDepth": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
+# By default the parser gives up beyond 1,000 levels, 1,000 digits of a number and 20 million characters of a string.
+NO_JSON_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _STRICT_JSON = {
     **NO_JSON_LIMITS,
     "allowSingleQuotes": "false",
@@ -44,13 +44,18 @@ def csv_text(field: ColumnOrName) -> Column:
 
 
 def ends_inside_quotes(line: ColumnOrName) -> Column:
-    """Whether a line leaves a quoted field open. A quote only opens a field at its start."""
-    return F.rlike(line, F.lit(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'))
+    """Whether a line is the well-formed start of a record, and leaves a quoted field open."""
+    return F.rlike(line, F.lit(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'))
 
 
-def continues_quotes(line: ColumnOrName) -> Column:
-    """Whether a line is well-formed if it starts inside a quoted field. It may leave another one open."""
-    return F.rlike(F.concat(F.lit('"'), line), F.lit(rf'\A(?:{_FIELD},)*+(?:{_FIELD}|"{_QUOTED_TEXT})\r?\z'))
+def ends_record(line: ColumnOrName) -> Column:
+    """Whether a line is a well-formed record up to its end, which may be a carriage return."""
+    return F.rlike(line, F.lit(rf"\A{_RECORD}\r?\z"))
+
+
+def separators(line: ColumnOrName) -> Column:
+    """The number of commas outside the quotes of a line, whose last quote may be open."""
+    return F.regexp_count(F.regexp_replace(line, '"[^"]*+"?', ""), F.lit(","))
 
 
 def json_object(text: ColumnOrName, schema: str) -> Column:

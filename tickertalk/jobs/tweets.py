@@ -1,4 +1,6 @@
-"""Jobs over the lines of tweet CSV files."""
+"""Jobs that read the lines of tweet CSV files, and one that writes such files."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +15,9 @@ from tickertalk.operators.counts import (
     word_counts,
 )
 from tickertalk.operators.ranking import sort_by_count, sort_by_key
+from tickertalk.operators.search import search_tweets, with_account_positions
 from tickertalk.operators.sentiment import hashtag_sentiment, tags_and_length
-from tickertalk.sinks.formats import write_counts, write_scores
+from tickertalk.sinks.formats import write_counts, write_scores, write_tweet_csv
 from tickertalk.sinks.runs import Run
 from tickertalk.sources.parsed import Parsed
 from tickertalk.sources.tweets import parse_tweets
@@ -85,6 +88,18 @@ def merge_count_files(counts: Parsed, output: str | None = None) -> DataFrame:
         return _publish_ranking(run, merge_counts(run.accept(counts)), "word")
 
 
+def export_searches(
+    fetches: DataFrame, terms: Sequence[str], accounts: Sequence[str] = (), output: str | None = None
+) -> DataFrame:
+    """Write `searches`: a folder of tweet CSV files for each term that is found, by account and newest first."""
+    with Run(fetches.sparkSession, output) as run:
+        hits = search_tweets(fetches, terms, accounts)
+        run.write("searches", hits.sortWithinPartitions("term", "hit"), write_tweet_csv, folder_by=["term"])
+        return with_account_positions(hits).select(
+            "term", "tweet_id", "username", "position", "posted_at", "retweets", "favorites", "text"
+        )
+
+
 def _publish_ranking(run: Run, counts: DataFrame, key: str) -> DataFrame:
     ranked = sort_by_count(counts, key)
     run.write("counts", ranked, write_counts, key=key)

@@ -1,5 +1,7 @@
 """Queries over forum exports, sanitized post files and the typed tables of posts and comments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertalk.jobs import forum, histories
@@ -11,6 +13,8 @@ from tickertalk.sources.tables import Tables
 from tickertalk.sources.threads import POST_COLUMNS
 from tickertalk.workspace import scratch_folder
 
+SUBS, START, END = harvest.DEFAULT_HARVEST.subs, harvest.DEFAULT_HARVEST.start, harvest.DEFAULT_HARVEST.end
+
 
 def project_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The post of each exported thread, in the typed 17-column layout."""
@@ -74,23 +78,29 @@ def stats_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.stats_by_domain(_sanitized_posts(Tables(spark, data_dir)))
 
 
-def filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_posts(
+    spark: SparkSession, data_dir: str, subs: Sequence[str] = SUBS, start: int = START, end: int = END
+) -> DataFrame:
     """The posts of the studied subs and dates, as of their latest fetch."""
-    return harvest.filter_posts(_current_posts(Tables(spark, data_dir)))
+    return harvest.filter_posts(_current_posts(Tables(spark, data_dir)), harvest.Harvest(subs, start, end))
 
 
-def attach_post(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_post(
+    spark: SparkSession, data_dir: str, subs: Sequence[str] = SUBS, start: int = START, end: int = END
+) -> DataFrame:
     """The comments on posts of the studied subs and dates, each with its post's sub."""
     tables = Tables(spark, data_dir)
     comments = latest_fetch(
         tables.read("forum_comments"), "comment_id", "post_id", "parent_id", "author", "created", "score"
     )
-    return harvest.attach_post(comments, harvest.filter_posts(_current_posts(tables)))
+    return harvest.attach_post(comments, filter_posts(spark, data_dir, subs, start, end))
 
 
-def harvest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def harvest_totals(
+    spark: SparkSession, data_dir: str, subs: Sequence[str] = SUBS, start: int = START, end: int = END
+) -> DataFrame:
     """The harvester's log: posts per sub and search slice, empty ones too, and the grand total."""
-    return harvest.harvest_totals(_current_posts(Tables(spark, data_dir)))
+    return harvest.harvest_totals(_current_posts(Tables(spark, data_dir)), harvest.Harvest(subs, start, end))
 
 
 def harvest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

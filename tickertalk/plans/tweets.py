@@ -1,15 +1,20 @@
 """Queries over the typed table of fetched tweets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertalk.functions import ColumnOrName
 from tickertalk.functions.text import extract_hashtags
 from tickertalk.jobs import histories
+from tickertalk.jobs.tweets import export_searches
 from tickertalk.operators import activity, counts, hashtags, sentiment, sketches
 from tickertalk.operators.fetches import fetch_batches, latest_fetch
 from tickertalk.sources.tables import Tables
 from tickertalk.workspace import scratch_folder
 
+SEARCH_TERMS = ("coin", "gold", "wallet", "tax", "ledger")
+
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each hashtag, with every tweet counted once however often it was fetched."""
@@ -59,6 +64,17 @@ def tweet_archive_merge(spark: SparkSession, data_dir: str, output: str | None =
     return histories.tweet_archive(spark, folder)
 
 
+def tweet_search_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    terms: Sequence[str] = SEARCH_TERMS,
+    accounts: Sequence[str] = (),
+) -> DataFrame:
+    """The stored tweets that have each search term, by account and newest first, written as tweet CSV files."""
+    return export_searches(Tables(spark, data_dir).read("tweets"), terms, accounts, output)
+
+
 def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a hashtag is used five times as much as in the four weeks before."""
     return hashtags.hashtag_bursts(Tables(spark, data_dir).read("tweets"))

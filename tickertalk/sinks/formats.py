@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.functions.records import format_pair
+from tickertalk.sources.tweets import COLUMN_NAMES, HEADER, MISSING
 
 # RFC 4180 with a header: quotes are doubled, backslashes are ordinary and outer spaces stay.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -21,6 +22,15 @@ def write_table_csv(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -
     rows.write.options(**_CSV_OPTIONS).partitionBy(*folder_by).csv(path)
 
 
+def write_tweet_csv(tweets: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
+    """Tweet CSV files, as `parse_tweets` reads them. They have one tweet per line, so line breaks become spaces."""
+    texts = [name for name, kind in tweets.drop(*folder_by).dtypes if kind == "string"]
+    flat = {name: F.regexp_replace(name, r"[\r\n]", " ") for name in texts}
+    fields = (F.col(COLUMN_NAMES.get(name, name)).alias(name) for name in HEADER.split(","))
+    writer = tweets.withColumns(flat).select(*folder_by, *fields).write.options(**_CSV_OPTIONS).partitionBy(*folder_by)
+    writer.options(nullValue=MISSING[0], timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss'Z'").csv(path)
+
+
 def write_stats(report: DataFrame, path: str) -> None:
     """An engagement report as CSV, one folder per dimension."""
     write_table_csv(report, path, folder_by=["dimension"])

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions.numbers import parse_integer
 from tickertalk.functions.times import epoch_time
+from tickertalk.session import SideSession
 from tickertalk.sources.csv_records import assemble_records
+from tickertalk.sources.harvested import harvested_layout
 from tickertalk.sources.lists import parse_lexicon, parse_trend_dates
 from tickertalk.sources.parsed import Parsed
+from tickertalk.sources.posts import SANITIZED_COLUMNS
 from tickertalk.sources.tables import BATCH_BYTES
 
 Paths = str | Sequence[str]
@@ -25,10 +28,10 @@ def read_lines(spark: SparkSession, paths: Paths, recursive: bool = True, separa
     broadcasts these counts if they are few. Catalyst drops that pass when nothing uses `line_no`.
     """
     # Both passes must cut the files alike, even if the number of executors changes between them.
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-
-    lines = _text(spark, paths, recursiveFileLookup=recursive, lineSep=separator).selectExpr(
+    min_splits = spark.conf.get(_MIN_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    pinned = SideSession(spark, {_MIN_SPLITS_SETTING: min_splits})
+    scan = pinned.reader().text(_listed(paths), recursiveFileLookup=recursive, lineSep=separator)
+    lines = pinned.hand_back(scan).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS id",
@@ -50,9 +53,19 @@ def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTE
     return reader.text(folder).selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
-def read_csv_records(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`file_name`, `record_no` and `record_text` of CSV files whose quoted fields may hold line breaks."""
-    return assemble_records(read_lines(spark, paths, separator="\n"))
+def read_csv_records(spark: SparkSession, paths: Paths, fields: int) -> DataFrame:
+    """`file_name`, `record_no` and `record_text` of CSV files of so many `fields`, which may hold line breaks."""
+    return assemble_records(read_lines(spark, paths, separator="\n"), fields)
+
+
+def read_post_records(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The records of sanitized post files."""
+    return read_csv_records(spark, paths, len(SANITIZED_COLUMNS))
+
+
+def read_harvested_records(spark: SparkSession, paths: Paths, table: str) -> DataFrame:
+    """The records of a harvester's files for `forum_posts` or `forum_comments`."""
+    return read_csv_records(spark, paths, len(harvested_layout(table)))
 
 
 def read_thread_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -74,7 +87,7 @@ def read_downloads(
     They were fetched when last modified or, with `dated_paths`, at their `time_in_path`, which survives copying.
     """
     modified = epoch_time(F.unix_millis(F.expr("_metadata.file_modification_time")) / 1000)
-    return _text(spark, paths, recursiveFileLookup=True, wholetext=True).select(
+    return spark.read.text(_listed(paths), recursiveFileLookup=True, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         (F.lit(market) if market else _path_part(-3)).alias("market"),
         (F.lit(asset) if asset else _path_part(-2)).alias("asset"),
@@ -119,10 +132,6 @@ def time_in_path(path: str = "file_name") -> Column:
     return F.coalesce(named, F.raise_error(F.concat(F.lit("no fetch time in the path "), path)))
 
 
-def _text(spark: SparkSession, paths: Paths, **options) -> DataFrame:
-    return spark.read.text(_listed(paths), **options)
-
-
 def _listed(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 

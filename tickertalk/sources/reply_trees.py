@@ -18,6 +18,7 @@ from tickertalk.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_LONGEST_INTEGER = len(str(-(2**63)))
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"|([\[{])|([\]}])')
 
 
@@ -57,9 +58,14 @@ def _is_given(attribute: str, value: Any) -> bool:
     return value is not None
 
 
+def _integer(digits: str) -> int | str:
+    """Python refuses thousands of digits. No column holds such a number, so it is passed on as text."""
+    return int(digits) if len(digits) <= _LONGEST_INTEGER else digits
+
+
 def _decode(text: str) -> Any:
     try:
-        return json.loads(text)
+        return json.loads(text, parse_int=_integer)
     except RecursionError:
         return _decode_inside_out(text)
 
@@ -76,7 +82,7 @@ def _decode_inside_out(text: str) -> Any:
         elif closes:
             children.reverse()
             own_text = "".join(pieces) + text[cursor : token.end()]
-            value = json.loads(own_text, parse_constant=lambda _, waiting=children: waiting.pop())
+            value = json.loads(own_text, parse_int=_integer, parse_constant=lambda _, waiting=children: waiting.pop())
             (pieces, children), cursor = enclosing.pop(), token.end()
             children.append(value)
     return children[0]

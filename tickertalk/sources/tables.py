@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertalk.filesystem import matching_paths
 from tickertalk.sources.lists import parse_lexicon, parse_stopwords
 
 _FILE_LINES = "file_name string, line_no bigint, line string"
@@ -35,6 +36,9 @@ SCHEMAS = {
 
 PANEL_LIST_PREFIX = "panel_"
 
+# Loads keep a table's files in subfolders such as `fetch_day=2016-03-04`. That is no column of the table.
+FETCH_DAY = "fetch_day"
+
 # A stream takes in a backlog in batches of about this size, so that a failure repeats only one of them.
 BATCH_BYTES = 16 << 30
 
@@ -48,7 +52,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The whole table. A column that its files lack is null, but they must have their `fetched_at`."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name), **self._listing(name))
         if "fetched_at" in rows.columns and self._lacks(name, "fetched_at"):
             raise LookupError(f"{self._path(name)} lacks the column fetched_at, which tells the latest fetch")
         return rows
@@ -58,7 +62,7 @@ class Tables:
         # The stream reader takes a plain path for a folder; a glob may also name one file. A glob that
         # matches nothing is no error, so the schema comes from a scan, which insists that the table exists.
         reader = self.spark.readStream.schema(self.read(name).schema).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}", **self._listing(name))
 
     def forum(self) -> tuple[DataFrame, DataFrame]:
         """The fetched posts and the fetched comments."""
@@ -100,12 +104,17 @@ class Tables:
 
     def _lacks(self, name: str, column: str) -> bool:
         try:
-            return column not in self.spark.read.parquet(self._path(name)).columns
+            return column not in self.spark.read.parquet(self._path(name), **self._listing(name)).columns
         except AnalysisException as error:
             # A folder without files is an empty table, such as one that a stream is waiting on.
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
             raise
 
+    def _listing(self, name: str) -> dict[str, bool]:
+        """Subfolders only hold files, unless the table is partitioned by one of its own columns."""
+        partition = next(matching_paths(self.spark, f"{self._path(name)}/*=*"), None)
+        return {"recursiveFileLookup": partition is None or f"/{FETCH_DAY}=" in partition}
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -15,8 +15,10 @@ from tickertalk.sources.parsed import Parsed
 HEADER = "username,date,retweets,favorites,text,geo,mentions,hashtags,id,permalink"
 MISSING = ("N/A", "")
 
+# The fields that the typed table calls otherwise.
+COLUMN_NAMES = {"date": "posted_at", "id": "tweet_id"}
+
 _PARSERS = {"date": parse_tweet_time, "retweets": parse_integer, "favorites": parse_integer, "id": parse_integer}
-_COLUMN_NAMES = {"date": "posted_at", "id": "tweet_id"}
 
 
 def parse_tweets(lines: DataFrame, required: Sequence[str] = ()) -> Parsed:
@@ -41,5 +43,5 @@ def parse_tweets(lines: DataFrame, required: Sequence[str] = ()) -> Parsed:
             reason = reason.when(present & value.isNull(), name)
         else:
             value = F.when(present, csv_text(field))
-        typed.append(value.alias(_COLUMN_NAMES.get(name, name)))
+        typed.append(value.alias(COLUMN_NAMES.get(name, name)))
     return Parsed(rows, reason, typed, raw=lines.columns)
