@@ -5,16 +5,17 @@ from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameReader
 
 from tests.support import add_file, assert_matches_sql, assert_same_rows, frame, rows_of, sql_rows, table, written_lines
-from tickertalk.jobs import histories
+from tickertalk.jobs import histories, loads
 from tickertalk.plans import catalog, streams
 from tickertalk.plans.sql import statement
-from tickertalk.sinks import merged_table
+from tickertalk.sinks import id_ranges, merged_table
 from tickertalk.sinks.merged_table import MergedTable
 from tickertalk.sources.tables import Tables
 from tickertalk.sources.threads import parse_threads
@@ -31,7 +32,7 @@ STREAM_INPUTS = {
     "stream_hashtag_sentiment": ["tweet_lines"],
     "stream_price_moves": ["price_quotes"],
 }
-REVISING_STREAMS = [name for name in STREAM_INPUTS if "hashtag" not in name and name != "slice_counts"]
+BUCKETED_STREAMS = ["stream_early_comments", "stream_author_sessions", "stream_price_moves"]
 HISTORIES = {
     "price_history_load": ("price_files", histories.merge_price_downloads, histories.price_history),
     "tweet_archive_merge": ("tweets", histories.merge_tweets, histories.tweet_archive),
@@ -104,15 +105,15 @@ def test_a_backlog_runs_in_batches_and_across_compactions(spark, odd_dir, tmp_pa
 
 
 def monthly_row(month: int, minute: int = 0) -> dict:
-    """A row that fits every table, from the middle of a bucket of time and with ids of a bucket of their own."""
+    """A row that fits every table, from the middle of a bucket of time."""
     created = (600 + month) * revisions.BUCKET_DAYS * 86_400 + 1_000_000 + 60 * minute
     time = datetime(1970, 1, 1) + timedelta(seconds=created)
-    ids = {"tweet_id": (100 + month) * 10**8, "post_id": f"{month}aaa", "comment_id": f"c{created}"}
+    ids = {"post_id": f"{month}aaa", "comment_id": f"c{created}"}
     times = dict.fromkeys(["posted_at", "quoted_at", "fetched_at"], time)
     return {**ids, **times, "created": created, "author": "a", "sub": "s", "series": "s", "price": 2.0**month + minute}
 
 
-@pytest.mark.parametrize("name", REVISING_STREAMS)
+@pytest.mark.parametrize("name", BUCKETED_STREAMS)
 def test_a_new_and_a_very_late_row_touch_only_their_own_buckets(spark, tmp_path, monkeypatch, name):
     def deliver(rows: list[dict]) -> DataFrame:
         for input_name in STREAM_INPUTS[name]:
@@ -135,6 +136,64 @@ def test_a_new_and_a_very_late_row_touch_only_their_own_buckets(spark, tmp_path,
     assert_matches_sql(deliver([]), statement(name), tmp_path)
 
 
+def issued_at(minute: int, fetch: int = 0) -> dict:
+    """A tweet and a post of that minute. Tweet ids have 18 digits and count milliseconds; post ids count in base 36."""
+    time = datetime(2014, 1, 1) + timedelta(minutes=minute)
+    ids = {"tweet_id": (10**11 + 60_000 * minute) << 22, "post_id": np.base_repr(100 * minute, 36).lower()}
+    counts = dict.fromkeys(["retweets", "ups", "score"], fetch)
+    return {**ids, **counts, "posted_at": time, "fetched_at": time + timedelta(days=fetch), "author": f"a{minute % 7}"}
+
+
+@pytest.mark.parametrize(
+    ("name", "input_name"),
+    [("stream_daily_volume", "tweets"), ("stream_author_stats", "forum_posts"), ("post_vote_history", "forum_posts")],
+)
+def test_an_hour_and_a_late_fetch_open_two_files_of_four_years(spark, tmp_path, monkeypatch, name, input_name):
+    def deliver(rows: list[dict]) -> DataFrame:
+        add_file(tmp_path, input_name, rows)
+        if name in STREAM_INPUTS:
+            return catalog()[name](spark, str(tmp_path), output)
+        histories.merge_votes(table(spark, input_name, rows), output)
+        return histories.vote_history(spark, output)
+
+    output, minutes, opened = str(tmp_path / "output"), range(0, 4 * 525_600, 500), []
+    monkeypatch.setattr(id_ranges, "FILE_ROWS", 150)
+    deliver([issued_at(minute) for minute in minutes])
+    assert len(list(tmp_path.glob("output/**/changes/*.parquet"))) > 25
+
+    choose = id_ranges.files_holding
+    monkeypatch.setattr(merged_table, "files_holding", lambda *call: opened.extend(choose(*call)) or opened)
+    result = deliver([issued_at(minute, fetch=1) for minute in (minutes[1000], *range(minutes[-1], minutes[-1] + 60))])
+    assert len(opened) == 2
+    assert_matches_sql(result, statement(name), tmp_path)
+
+
+def test_ranges_are_found_at_their_very_ends_and_not_in_the_gaps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_ranges, "FILE_ROWS", 2)
+    stored = MergedTable(spark, str(tmp_path), "id string", DataFrame.distinct, range_by="id")
+    for ids in (["z", "b", "10", "1k", "é0", None], []):
+        stored.merge(frame(spark, "id string", zip(ids)))
+    for wanted, found in (([None], [None, "b"]), (["z", "10", "c"], ["z", "10"]), (["11", "100"], [])):
+        assert_same_rows(stored.changes(touched=frame(spark, "id string", zip(wanted))), zip(found))
+
+
+def test_a_csv_load_reads_only_the_stored_fetches_of_its_own_days(spark, tmp_path, monkeypatch):
+    def load(months: range, comments: str) -> None:
+        records = [(f"2016-{n:02d}.csv", 2, f"{own},p,t3_p,a,x,1,,1,0,1,s") for n in months for own in comments]
+        records = frame(spark, "file_name string, record_no long, record_text string", records)
+        loads.load_harvested(records, "forum_comments", str(tmp_path))
+
+    add_file(tmp_path, "forum_comments", [{"comment_id": "c", "fetched_at": datetime(2016, 5, 1)}])
+    load(range(1, 13), "a")
+    scanned, read = [], DataFrameReader.parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda *call, **more: scanned.extend(call[1:]) or read(*call, **more))
+        load(range(5, 6), "abc")
+    assert [Path(path).name for path in scanned] == ["part-0.parquet", "fetch_day=2016-05-01"]
+    assert Tables(spark, str(tmp_path)).read("forum_comments").count() == 14
+    assert rows_of(streams.stream_author_sessions(spark, str(tmp_path)).select("comments")) == [(2,)]
+
+
 def test_a_price_load_writes_only_what_it_brings(spark, odd_dir, tmp_path):
     histories.merge_price_downloads(Tables(spark, odd_dir).read("price_files"), str(tmp_path))
     download = {

@@ -4,6 +4,8 @@ Neither the order of the harvests nor how they are batched changes the outcome,
 changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +61,11 @@ def merge_votes(posts: DataFrame, folder: str) -> None:
     """Merge fetched posts into the history of their votes: one row per version, `valid_from` and `valid_to`.
 
     Fetches that changed nothing are stored too, since a late one between them can make them open a
-    version after all. Only the posts in this harvest are reworked, and only rows that differ are written.
+    version after all. Only the ranges of ids in this harvest are read, only its posts are reworked, and only rows
+    that differ are written.
     """
     table = _vote_table(posts.sparkSession, folder)
-    stored = lookup_join(table.changes(), posts.select("post_id").distinct(), "post_id", "left_semi")
+    stored = lookup_join(table.changes(touched=posts), posts.select("post_id").distinct(), "post_id", "left_semi")
     arrived = posts.select("post_id", "fetched_at", *MEASURES, F.lit(-1).alias("merge_no"))
     standing, votes = F.struct("opens_version", "valid_to"), F.struct(*MEASURES)
 
@@ -91,9 +94,8 @@ def _tweet_table(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def _vote_table(spark: SparkSession, folder: str) -> MergedTable:
-    return MergedTable(
-        spark, folder, VOTE_SCHEMA, lambda rows: keep_latest(rows, ["post_id", "fetched_at"], "merge_no")
-    )
+    last_merged = partial(keep_latest, keys=["post_id", "fetched_at"], order="merge_no")
+    return MergedTable(spark, folder, VOTE_SCHEMA, last_merged, range_by="post_id")
 
 
 def _newest_state(tweets: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertalk.filesystem import complete_folders, mark_complete, read_note, subfolders, write_note
+from tickertalk.sinks.id_ranges import files_holding, write_ranges
 
 # Text formats would otherwise cut times to milliseconds.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -30,6 +31,7 @@ class MergedTable:
 
     `combine` must give the same when it has already been applied to a part of its input, as "latest per key",
     "sum per key" and "distinct" do. The rows of a key must share their bucket, and buckets must be few, like months.
+    A Parquet table that is looked up by id names that column as `range_by` instead, and is kept in ranges of ids.
     """
 
     spark: SparkSession
@@ -38,6 +40,7 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     file_format: str = "parquet"
     bucket_by: str | None = None
+    range_by: str | None = None
     compact_every: int = 8
 
     def read(self) -> DataFrame:
@@ -45,12 +48,14 @@ class MergedTable:
         return self.combine(self.changes())
 
     def changes(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame:
-        """The stored rows of all versions below `before`, not yet combined; only of the buckets that `touched` has."""
+        """The stored rows of all versions below `before`, not yet combined; only where the `touched` rows belong."""
         index = self._index(before)
+        if touched is not None and self.range_by:
+            return self._scan(files_holding(touched, self.range_by, self._paths(index)))
         if index and touched is not None:
             buckets = (f"{self.bucket_by}={value}" for (value,) in touched.select(self.bucket_by).distinct().collect())
             index = {bucket: index[bucket] for bucket in buckets if bucket in index}
-        return self._scan(index)
+        return self._scan(self._paths(index))
 
     def next_version(self) -> int:
         """The number that the next merge takes."""
@@ -77,7 +82,7 @@ class MergedTable:
                     index[bucket], full[bucket] = held[: -self.compact_every], held[-self.compact_every :]
             if not full:
                 break
-            changes, generation = self.combine(self._scan(full)), generation + 1
+            changes, generation = self.combine(self._scan(self._paths(full))), generation + 1
         write_note(self.spark, f"{self.path}/{name}/{_INDEX}", json.dumps(index))
         mark_complete(self.spark, f"{self.path}/{name}")
         return True
@@ -107,6 +112,9 @@ class MergedTable:
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Returns the buckets that got rows."""
+        if self.range_by:
+            write_ranges(rows, self.range_by, f"{self.path}/{folder}")
+            return [""]
         if self.bucket_by:
             # Spark recovers a folder's value under one root only, so the rows carry a copy of it.
             copied = rows.withColumn(f"_{self.bucket_by}", F.col(self.bucket_by))
@@ -116,9 +124,9 @@ class MergedTable:
         writer.format(self.file_format).options(**_OPTIONS).save(f"{self.path}/{folder}")
         return subfolders(self.spark, f"{self.path}/{folder}") if self.bucket_by else [""]
 
-    def _scan(self, index: Index) -> DataFrame:
+    def _scan(self, paths: list[str]) -> DataFrame:
         # The limit tells Catalyst that this is empty, so that it drops the joins and unions with it.
-        nothing, paths = self.spark.createDataFrame([], self.schema).limit(0), self._paths(index)
+        nothing = self.spark.createDataFrame([], self.schema).limit(0)
         if not paths:
             return nothing
         stored = nothing.toDF(*(f"_{name}" if name == self.bucket_by else name for name in nothing.columns))

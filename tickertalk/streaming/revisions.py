@@ -1,7 +1,7 @@
 """Results in which a late row can overturn what earlier rows gave.
 
-Their history is laid out in buckets of time or of ids, and a batch reads only the buckets that it touches.
-A row that is years late adds its own bucket, not the years in between.
+Their history is laid out in buckets of time or ranges of ids, and a batch reads only those that it touches.
+A row that is years late adds its own bucket or range, not the years in between.
 """
 
 from collections.abc import Callable
@@ -17,9 +17,8 @@ from tickertalk.streaming.runtime import LiveTable, Target
 from tickertalk.workspace import ScratchTable
 
 BUCKET_DAYS = 28
-ID_BUCKETS = 1024
 
-# Gives the rows of earlier batches that lie in the buckets of its argument.
+# Gives the rows of earlier batches that lie in the buckets or ranges of its argument.
 History = Callable[[DataFrame], DataFrame]
 
 
@@ -28,24 +27,21 @@ def time_bucket(seconds: ColumnOrName) -> Column:
     return F.floor(as_column(seconds) / (BUCKET_DAYS * SECONDS_PER_DAY))
 
 
-def id_bucket(item: str, digits: int) -> Column:
-    """One bucket for ids that differ only in their last `digits` characters, as those issued together do."""
-    written = F.col(item).cast("string")
-    return F.pmod(F.xxhash64(F.left(written, F.length(written) - digits)), F.lit(ID_BUCKETS))
-
-
 def keep_revised(
     stream: DataFrame,
     result: MergedTable,
     revise: Callable[[DataFrame, History, int], DataFrame],
     target: Target,
     condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
+    range_by: str | None = None,
 ) -> LiveTable:
     """Merge `revise(arrived, earlier, number)` into `result` for each batch.
 
-    The stream's rows are remembered in the table `seen`, reduced by `condense` and laid out by their `bucket`.
+    The stream's rows are remembered in the table `seen`, reduced by `condense`. They are laid out in ranges of the
+    id `range_by`, or else by their `bucket`.
     """
-    seen = MergedTable(stream.sparkSession, f"{target.folder}/seen", stream.schema, condense, bucket_by="bucket")
+    layout = {"range_by": range_by} if range_by else {"bucket_by": "bucket"}
+    seen = MergedTable(stream.sparkSession, f"{target.folder}/seen", stream.schema, condense, **layout)
 
     def apply(batch: DataFrame, number: int) -> None:
         with ScratchTable(condense(batch)) as arrived:

@@ -10,7 +10,7 @@ from tickertalk.operators.fetches import keep_latest
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import sum_by
 from tickertalk.sinks.merged_table import MergedTable
-from tickertalk.streaming.revisions import History, id_bucket, keep_revised
+from tickertalk.streaming.revisions import History, keep_revised
 from tickertalk.streaming.runtime import LiveTable, Target
 
 
@@ -56,14 +56,11 @@ def keep_totals(
     return LiveTable([target.for_each_batch(totals, stream, add)], totals.read)
 
 
-def keep_totals_of_latest(
-    fetches: DataFrame, item: str, keys: Sequence[str], target: Target, bucket_digits: int
-) -> LiveTable:
+def keep_totals_of_latest(fetches: DataFrame, item: str, keys: Sequence[str], target: Target) -> LiveTable:
     """Keep sums per key in which only each item's latest fetch counts.
 
     `fetches` has `item`, `fetched_at`, the keys and the amounts. A batch looks up what its own items
     contributed so far, takes that back and adds what they contribute now, possibly under another key.
-    `bucket_digits` sizes the `id_bucket`s, and must stay the same for the life of the tables.
     """
 
     def latest(rows: DataFrame) -> DataFrame:
@@ -71,11 +68,10 @@ def keep_totals_of_latest(
 
     def differences(arrived: DataFrame, earlier: History, _: int) -> DataFrame:
         before = latest(lookup_join(earlier(arrived), arrived.select(item), item, "left_semi"))
-        old, new = (rows.drop(item, "fetched_at", "bucket") for rows in (before, latest(before.unionByName(arrived))))
+        old, new = (rows.drop(item, "fetched_at") for rows in (before, latest(before.unionByName(arrived))))
         return net_amounts(new.unionByName(retracted(old, keys)), keys)
 
     totals = totals_table(
         fetches.sparkSession, f"{target.folder}/totals", fetches.drop(item, "fetched_at").schema, keys
     )
-    bucketed = fetches.withColumn("bucket", id_bucket(item, bucket_digits))
-    return keep_revised(bucketed, totals, differences, target, condense=latest)
+    return keep_revised(fetches, totals, differences, target, condense=latest, range_by=item)
