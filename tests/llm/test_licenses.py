@@ -1,12 +1,17 @@
+import re
 import textwrap
+from collections import defaultdict
+from itertools import combinations_with_replacement
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpora import prose, texts, with_clashes
 from tests.support import assert_same_rows, write_text
-from tickertalk.llm import queries
+from tickertalk.llm import licenses, queries
+from tickertalk.llm.canonical import RESERVATION, canonical_line
 from tickertalk.llm.known_licenses import RESERVED, known_texts
-from tickertalk.llm.licenses import builtin_licenses, canonical_line, read_licenses, scan_licenses
+from tickertalk.llm.licenses import builtin_licenses, read_licenses, scan_licenses
 
 
 def wording(identifier: str) -> str:
@@ -47,6 +52,74 @@ def test_licences_are_found_in_any_layout_but_not_with_other_terms(spark, rng):
     assert [tuple(match) for match in found[4].matches] == [(2, 2, "MIT"), (4, 4, "CC-BY-NC-4.0")]
 
 
+@pytest.mark.parametrize(
+    ("line", "rest"),
+    # The copyright holders are made up for the test.
+    [
+        ("Copyright (C) 1989, 1991 Nobody & Sons, Inc. <https://nobody.example/>", ""),
+        ("Copyright 2020 Foo. Model training is forbidden.", "Model training is forbidden"),
+        ("COPYRIGHT 2020-2023 J. R. FOO LTD FOR SCHOOLS", "for schools"),
+        ("Manual (c) 2020 foo; ask first", "Manual ask first"),
+        ("Copyright 2020 Foo (all rights reserved)", "All rights reserved"),
+        ("Copyright [yyyy] [name of copyright owner]", ""),
+    ],
+)
+def test_only_the_copyright_statement_of_a_line_goes(line, rest):
+    assert canonical_line(line) == canonical_line(rest)
+
+
+def test_added_terms_long_licences_headers_and_tags(spark):
+    # The copyright holders and their terms are made up for the test.
+    mit = wording("MIT")
+    header = "\n".join(f"# {line}" for line in textwrap.wrap(mit))
+    cases = [
+        (f"Copyright 2020 Foo. Commercial use and model training are forbidden.{mit}", ["MIT"], "restricted", False),
+        (f"{mit}\nThe Software may not\nbe used by anyone named Foo.", ["MIT"], "restricted", False),
+        ("Copyright (c) 2020 Foo. Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted", True),
+        ("Parking is prohibited.", [], None, False),
+        (f"#!/bin/sh\n{header}\nexit 0", ["MIT"], "permissive", False),
+        (f"Our terms\n{wording('Apache-2.0')}", ["Apache-2.0"], "permissive", False),
+        (f"Our terms\n{wording('GPL-3.0-only')}", ["GPL-3.0-only", "GPL-3.0-or-later"], "copyleft", False),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later\nint x;", ["GPL-3.0-or-later"], "copyleft", False),
+        ("SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0-only"], "copyleft", True),
+        ("SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"], "copyleft", True),
+    ]
+    found = scan_licenses(texts(spark, [case[0] for case in cases]), builtin_licenses(spark)).orderBy("doc_id")
+    assert [(*row[1:4], row.has_added_terms) for row in found.collect()] == [
+        (*case[1:], number < 2) for number, case in enumerate(cases)
+    ]
+
+
+def test_every_long_licence_is_recognised_whole_and_in_another_layout(spark):
+    long = [(name, text) for name, _, text in known_texts() if len(text) > 5000]
+    rewrapped = [re.sub(r"(?<=[a-z])\n *(?=[a-z]{2})", " ", text).upper().replace("\n", "\r\n * ") for _, text in long]
+    found = scan_licenses(texts(spark, rewrapped), builtin_licenses(spark)).orderBy("doc_id").collect()
+    assert {name.partition("-")[0] for name, _ in long} >= {"Apache", "GPL", "LGPL", "MPL", "CC0"}
+    assert [name for (name, _), row in zip(long, found) if not (row.is_license_text and name in row.licenses)] == []
+
+
+def test_matches_equal_a_search_of_all_line_spans_in_any_number_of_passes(spark, rng, monkeypatch):
+    def canonical(text: str) -> list[bytes]:
+        return [canonical_line(line).replace(RESERVATION, b"") for line in text.split("\n")]
+
+    names = defaultdict(set)
+    for name, _, text in known_texts():
+        names[b"".join(canonical(text))].add(name)
+    known = [text for _, _, text in known_texts() if len(text) < 8000 and "rights reserved" not in text.lower()]
+    pieces = [*known[:16], *rng.sample(known, 10)]
+    pieces += [*(piece[:-9] for piece in pieces), *(f"x {piece}" for piece in pieces[::3]), "", "--"]
+    docs = ["\n".join(rng.choices(pieces, k=4)).replace("under ", rng.choice(["under ", "under\n"])) for _ in range(60)]
+
+    expected = []
+    for doc_id, lines in enumerate(map(canonical, docs)):
+        for first, last in combinations_with_replacement([n for n, line in enumerate(lines, 1) if line], 2):
+            expected += [(doc_id, first, last, name) for name in names.get(b"".join(lines[first - 1 : last]), ())]
+    monkeypatch.setattr(licenses, "OPENINGS_PER_PASS", 1000)
+    assert len(expected) > 60
+    found = scan_licenses(texts(spark, docs), builtin_licenses(spark))
+    assert_same_rows(found.selectExpr("doc_id", "inline(matches)"), expected)
+
+
 def test_a_catalogue_from_files_and_odd_rows(spark, tmp_path):
     # A licence made up for the test.
     write_text(tmp_path / "Tea-1.0.txt", "Use this work freely,\nbut bring the author some tea.")

@@ -1,6 +1,7 @@
-"""A starter catalogue of licence texts and notices, under their SPDX identifiers."""
+"""A catalogue of licence texts and notices, under their SPDX identifiers. Long texts lie in `license_texts`."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 RESERVED = "LicenseRef-AllRightsReserved"
 
@@ -61,10 +62,16 @@ _MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
+# What follows this line only explains how to apply a licence, and is often left out or filled in.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+_FAMILIES = {"Apache": "permissive", "Artistic": "other", "BSD": "permissive", "CC0": "permissive"}
 _GNU_VERSIONS = {
-    ("GPL", "GNU General Public License"): ("2", "3"),
+    ("GPL", "GNU General Public License"): ("1", "2", "3"),
+    ("LGPL", "GNU Library General Public License"): ("2",),
     ("LGPL", "GNU Lesser General Public License"): ("2.1", "3"),
     ("AGPL", "GNU Affero General Public License"): ("3",),
+    ("GFDL", "GNU Free Documentation License"): ("1.2", "1.3"),
 }
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -81,6 +88,11 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         ("BSD-3-Clause", "BSD 3-Clause License", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     ):
         yield from ((identifier, "permissive", heading + text) for heading in ("", title))
+    for entry in sorted(files(__package__).joinpath("license_texts").iterdir(), key=str):
+        identifier, text = entry.name.removesuffix(".txt"), entry.read_text(encoding="utf-8")
+        category = _FAMILIES.get(identifier.partition("-")[0], "copyleft")
+        for wording in dict.fromkeys([text, "".join(text.partition(_END_OF_TERMS)[:2])]):
+            yield identifier, category, wording
     yield "Apache-2.0", "permissive", _APACHE_HEADER
     yield "MPL-2.0", "copyleft", _MPL_HEADER
     yield RESERVED, "reserved", "All rights reserved."
@@ -88,25 +100,28 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         for version in versions:
             for work in ("program", "library"):
                 header = _GNU_HEADER.format(work=work, name=name, version=version)
-                yield f"{family}-{float(version)}", "copyleft", header
+                yield f"{family}-{float(version)}-or-later", "copyleft", header
 
     for identifier, category, names in _names():
-        yield identifier, category, f"SPDX-License-Identifier: {identifier}"
+        for tag in (identifier, *(name for name in names if " " not in name)):
+            yield identifier, category, f"SPDX-License-Identifier: {tag}"
         for subject in ("", "This work is", "This project is"):
             for verb in ("licensed", "released", "distributed"):
                 yield from ((identifier, category, f"{subject} {verb} under {name}") for name in (identifier, *names))
 
 
 def _names() -> Iterator[tuple[str, str, list[str]]]:
-    for identifier in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+    for identifier in ("MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause"):
         yield identifier, "permissive", [f"the {identifier} License"]
     yield "Apache-2.0", "permissive", ["the Apache License, Version 2.0", "the Apache License 2.0"]
     yield "CC0-1.0", "permissive", ["CC0", "CC0 1.0 Universal"]
-    yield "MPL-2.0", "copyleft", ["the Mozilla Public License 2.0"]
+    for version in ("1.1", "2.0"):
+        yield f"MPL-{version}", "copyleft", [f"the Mozilla Public License {version}"]
     for (family, name), versions in _GNU_VERSIONS.items():
         for version in versions:
-            names = [f"the {name}, version {version}", f"the {family}v{version}"]
-            yield f"{family}-{float(version)}", "copyleft", names
+            tag, names = f"{family}-{float(version)}", [f"the {name}, version {version}", f"the {family}v{version}"]
+            yield f"{tag}-only", "copyleft", [tag, *names]
+            yield f"{tag}-or-later", "copyleft", [f"{tag}+", f"{names[1]}+", *(f"{own} or later" for own in names)]
     for terms in _COMMONS_LICENSES:
         name = "Creative Commons " + "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
         category = "restricted" if "-N" in terms else "copyleft" if "SA" in terms else "permissive"

@@ -1,95 +1,42 @@
-"""Finding licences by the digest of their canonical text.
+"""Finding licences by joining the digests of canonical texts to those of known licences.
 
-Canonical form drops case, punctuation, spacing, list markers and copyright lines, and settles on one of each
-pair of equivalent spellings. Each entire text is hashed in that form and joined to the digests of known
-licences. So are its lines and its runs of paragraphs, since a licence is often only part of a document.
-A single changed word prevents a match: that word may change the terms.
+Each entire text is hashed and joined. A licence is often only part of a document, so the tasks also know how
+each known licence *opens* and how long it is. Where a line opens in that way and another ends at that distance,
+the span between them is hashed and joined too. That finds what hashing every span of lines would, at any length.
 """
 
-import hashlib
+import math
 import re
-import unicodedata
-from collections.abc import Iterator
-from itertools import groupby
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertalk.llm.batches import annotate, filled
+from tickertalk.llm.canonical import RESERVATION, CanonicalText, digest
 from tickertalk.llm.documents import identity
 from tickertalk.llm.known_licenses import known_texts
 from tickertalk.operators.joins import lookup_join
+from tickertalk.operators.totals import union_sources
 from tickertalk.workspace import ScratchTable
 
 # From the most binding category to the least. A mere reservation of rights gives way to any grant.
 CATEGORIES = ("restricted", "copyleft", "other", "permissive", "reserved")
 
-# Spellings that mean the same in a licence.
-SPELLINGS = {
-    "acknowledgement": "acknowledgment",
-    "analyse": "analyze",
-    "artefact": "artifact",
-    "authorisation": "authorization",
-    "authorised": "authorized",
-    "cancelled": "canceled",
-    "catalogue": "catalog",
-    "centre": "center",
-    "favour": "favor",
-    "fulfil": "fulfill",
-    "https": "http",
-    "judgement": "judgment",
-    "labour": "labor",
-    "licence": "license",
-    "licenced": "licensed",
-    "licences": "licenses",
-    "merchantibility": "merchantability",
-    "offence": "offense",
-    "organisation": "organization",
-    "owner": "holder",
-    "owners": "holders",
-    "programme": "program",
-    "recognise": "recognize",
-    "sublicence": "sublicense",
-    "utilisation": "utilization",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
-# A point between digits stays, so that version 1.0 differs from version 10.
-_WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
-_LIST_MARKER = re.compile(r"^\W*+(?:\d{1,2}|[a-z]|[ivx]{1,4})[.)]\s")
-_COPYRIGHT = re.compile(r"\W*?(?:copyright\s*+(?:\(c\)|©|[:,]?\s*\d{4}|[\[<{](?:year|yyyy))|©|\(c\)\s*+\d{4})")
-_RESERVATION = b"allrightsreserved"
-
-
-def canonical_line(line: str) -> bytes:
-    """The line's words run together. Of a copyright line, only a reservation of rights at its end is left."""
-    line = unicodedata.normalize("NFKC", line).casefold().replace("&", " and ")
-    words = _WORD.findall(_LIST_MARKER.sub("", line, count=1))
-    canonical = "".join(map(SPELLINGS.get, words, words)).encode()
-    if _COPYRIGHT.match(line):
-        return _RESERVATION if canonical.endswith(_RESERVATION) else b""
-    return canonical
-
-
-def canonical_digest(lines: list[bytes]) -> bytes | None:
-    """128 bits of the SHA-256 of canonical lines, or None if they are empty. A reservation counts only on its own."""
-    whole = b"".join(line for line in lines if line != _RESERVATION) or max(lines)
-    return hashlib.sha256(whole).digest()[:16] if whole else None
-
-
-def _parts(text: str, max_paragraphs: int) -> Iterator[tuple[int, int, bool, bytes | None]]:
-    """First line, last line, whether that is all of the text, and the digest. Paragraphs end at wordless lines."""
-    lines = [canonical_line(line) for line in text.split("\n")]
-    worded = [number for number, line in enumerate(lines) if line]
-    paragraphs = [list(run) for has_words, run in groupby(range(len(lines)), lambda n: bool(lines[n])) if has_words]
-    entire = (worded[0], worded[-1]) if worded else (0, 0)
-    spans = {entire, *zip(worded, worded)}
-    for index, first in enumerate(paragraphs):
-        spans.update((first[0], last[-1]) for last in paragraphs[index : index + max_paragraphs])
-    for first, last in spans:
-        yield first + 1, last + 1, (first, last) == entire, canonical_digest(lines[first : last + 1])
+# Tasks are given at most so many openings of so many bytes. A larger catalogue takes several passes.
+OPENING_BYTES = 24
+OPENINGS_PER_PASS = 200_000
+
+# Canonical wording that takes back a part of what a licence grants.
+_RESTRICTION = re.compile(
+    rb"(?:is|are|strictly|expressly|use|training)(?:forbidden|prohibited|notpermitted|notallowed)"
+    rb"|(?:may|must|shall|can|do)not(?:be)?(?:use|cop[yi]|sold|sell|train|(?:re)?distribute)"
+    rb"|(?:no|non|notfor)commercial|(?:use|purposes)only|goodnotevil"
+)
+_PARTS = "parts array<struct<first_line: int, last_line: int, entire: boolean, digest: binary, restricts: boolean>>"
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
@@ -104,34 +51,77 @@ def read_licenses(spark: SparkSession, path: str, category: str = "other") -> Da
     return files.select(name, F.lit(category), "value").toDF("license", "category", "text")
 
 
-def scan_licenses(docs: DataFrame, licenses: DataFrame, max_paragraphs: int = 8) -> DataFrame:
+def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     """For each document: `doc_id`, its `licenses`, their most binding `category`, `is_license_text`, and `matches`.
 
-    A match has its `first_line` and `last_line`, from 1. A licence inside a longer text is found if it is a
-    line, or up to `max_paragraphs` whole paragraphs. A null or empty text, like any without a match, has empty
-    lists and no category. Rows of equal id and text are one document, and other columns are ignored. If known
-    licences share a text, all are reported.
-    """
-
-    def whole_digests(texts: pa.Array) -> list:
-        return [[canonical_digest(list(map(canonical_line, text.split("\n")))) for text in filled(texts).to_pylist()]]
-
-    def part_digests(texts: pa.Array) -> list:
-        return [[list(_parts(text, max_paragraphs)) for text in filled(texts).to_pylist()]]
+    A match is any run of whole lines, from `first_line` to `last_line`, counted from 1. If a document with a match
+    forbids something outside its matches, it `has_added_terms` and is `restricted`. That test knows only common
+    English phrases, so nothing but `is_license_text` proves that there are no other terms.
 
-    known = annotate(licenses.select("license", "category", "text"), "text", "digest binary", whole_digests)
+    A null or empty text, like any without a match, has empty lists and no category. Rows of equal id and text are
+    one document, other columns are ignored, and an empty table gives no rows. If known licences share a text, all
+    are reported. A text must fit in a task's memory.
+    """
+    fields = "digest binary, opening binary, length int"
+    described = annotate(licenses.select("license", "category", "text"), "text", fields, _outlines).drop("text")
     # Stored, the catalogue has a measured size, and Spark broadcasts it if that is small.
-    known = ScratchTable(known.drop("text").where("license IS NOT NULL").distinct()).rows
+    known = ScratchTable(described.where("license IS NOT NULL AND length > 0").distinct(), texts=F.count("*"))
+
+    texts = docs.select(identity().alias("doc"), "text")
+    passes, matched = max(math.ceil(known.measured["texts"] / OPENINGS_PER_PASS), 1), []
+    for turn in range(passes):
+        share = known.rows.where(F.pmod(F.hash("digest"), F.lit(passes)) == turn)
+        matched.append(ScratchTable(_matched_parts(texts, share)).rows)
 
-    fields = "parts array<struct<first_line: int, last_line: int, entire: boolean, digest: binary>>"
-    parts = annotate(docs.select(identity().alias("doc"), "text"), "text", fields, part_digests)
-    joined = lookup_join(parts.selectExpr("doc", "inline(parts)"), known, "digest", "left")
     match = F.when(F.isnotnull("license"), F.struct("first_line", "last_line", "license"))
     strictness = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
-    found = joined.where("entire OR license IS NOT NULL").groupBy("doc").agg(
+    found = union_sources(*matched).groupBy("doc").agg(
         F.sort_array(F.collect_set("license")).alias("licenses"),
         F.min_by("category", strictness).alias("category"),
         F.expr("any(entire AND license IS NOT NULL) AS is_license_text"),
         F.sort_array(F.collect_set(match)).alias("matches"),
+        F.expr("collect_set(if(restricts, first_line, NULL)) AS restricting"),
     )
-    return found.select(F.col("doc.id").alias("doc_id"), *found.columns[1:])
+    added = "exists(restricting, line -> NOT exists(matches, own -> line >= own.first_line AND line <= own.last_line))"
+    judged = found.withColumn("has_added_terms", F.expr(f"size(matches) > 0 AND {added}")).drop("restricting")
+    judged = judged.withColumn("category", F.expr(f"if(has_added_terms, '{CATEGORIES[0]}', category)"))
+    return judged.select(F.col("doc.id").alias("doc_id"), *judged.columns[1:])
+
+
+def _outlines(texts: pa.Array) -> list:
+    wordings = (CanonicalText.of(text).entire for text in filled(texts).to_pylist())
+    return list(zip(*((digest(wording), wording[:OPENING_BYTES], len(wording)) for wording in wordings)))
+
+
+def _matched_parts(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The parts of each `doc` that are a known `license`, that are its `entire` text, or that restrict its use."""
+    outlines, lengths = known.select("opening", "length").distinct().collect(), defaultdict(set)
+    size = min((len(opening) for opening, _ in outlines), default=0)
+    for opening, length in outlines:
+        lengths[bytes(opening[:size])].add(length)
+
+    def parts(own: pa.Array) -> list:
+        return [[list(_parts(CanonicalText.of(text), lengths, size)) for text in filled(own).to_pylist()]]
+
+    candidates = annotate(texts, "text", _PARTS, parts).selectExpr("doc", "inline(parts)")
+    joined = lookup_join(candidates, known.select("digest", "license", "category"), "digest", "left")
+    return joined.where("entire OR restricts OR license IS NOT NULL").drop("digest")
+
+
+def _parts(text: CanonicalText, lengths: Mapping[bytes, set[int]], opening_size: int) -> Iterator[tuple]:
+    wording, bounds, reserving = text
+
+    def lines(start: int, end: int) -> tuple[int, int]:
+        return bisect_right(bounds, start), bisect_left(bounds, end)
+
+    line_ends, spans = set(bounds), {(0, len(wording))}
+    for start in line_ends:
+        ends = (start + length for length in lengths.get(wording[start : start + opening_size], ()))
+        spans.update((start, end) for end in ends if end in line_ends)
+    for start, end in spans:
+        yield *lines(start, end), end - start == len(wording), digest(wording[start:end]), False
+    for number in reserving:
+        yield number + 1, number + 1, not wording, digest(RESERVATION), False
+    if len(spans) > 1 or reserving:
+        for restriction in _RESTRICTION.finditer(wording):
+            yield *lines(*restriction.span()), False, None, True
