@@ -1,8 +1,12 @@
 import re
+import unicodedata
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from tests.llm.corpora import assert_clashes_survive, prose, texts, with_clashes
 from tests.support import assert_same_rows, frame
+from tickertalk.llm import queries
 from tickertalk.llm.line_rules import (
     STATISTICS,
     LineLimits,
@@ -24,6 +28,39 @@ def plain_statistics(text: str) -> tuple:
     return *counts, len(words) < 10 or 100 * repeated > 20 * len(words)
 
 
+def plain_removals(rows: list[tuple]) -> list[tuple]:
+    """`doc_id`, `clean_text` and `kept` for distinct rows of id, host and text, at the default limits."""
+
+    def normalised(line: str) -> str:
+        visible = "".join(line.lower().split())
+        return re.sub(r"\d+", "0", "".join(own for own in visible if unicodedata.category(own)[0] != "P")) or visible
+
+    pages = Counter(host for _, host, _ in rows)
+    uses = Counter((host, line) for _, host, text in rows for line in set(map(normalised, text.split("\n"))) if line)
+    frequent = {key for key, n in uses.items() if n > 20 or (n >= 5 and n > 0.1 * pages[key[0]])}
+    results = []
+    for doc_id, host, text in rows:
+        clean = "\n".join(line for line in text.split("\n") if (host, normalised(line)) not in frequent)
+        depleted = clean != text and len(clean.replace("\n", "")) < max(40, 0.3 * len(text.replace("\n", "")))
+        results.append((doc_id, clean, not (depleted or plain_statistics(text)[-1])))
+    return results
+
+
+def test_the_query_equals_a_plain_line_count(spark, rng, sample_dir, tmp_path):
+    boilerplate = ["Home | About", "HOME, about", "Page 12", "page 3", "}", " }", "---", "***", "", "Log in"]
+    sample = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "source", "text"]).to_pylist()
+    rows = [
+        (doc_id, host, "\n".join([text[: rng.choice([60, 9999])], *rng.choices(boilerplate, range(10, 0, -1), k=2)]))
+        for doc_id, host, text in map(dict.values, sample)
+    ]
+    rows.append((-1, rows[0][1], "".join(f"{prose(rng, 5)}\nHome | About\n" for _ in range(30_000))))
+    frame(spark, SCHEMA, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = plain_removals(rows)
+    assert "Home" not in expected[-1][1] and any("***" in clean for _, clean, _ in expected)
+    found = queries.line_frequency_rules(spark, str(tmp_path))
+    assert_same_rows(found.select("doc_id", "clean_text", "kept"), expected)
+
+
 def test_statistics_equal_brute_force(spark, rng):
     pieces = ["a", "a", "a", "b", "😀#", "\xa0", "ab"]
     rows = ["".join(rng.choice(pieces) + rng.choice("    \n\r\x0b") for _ in range(n % 60)) for n in range(300)]

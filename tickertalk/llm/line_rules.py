@@ -83,8 +83,13 @@ def _repeated_words(found: Column) -> Column:
 
 
 def line_digest(line: Column) -> Column:
-    """A hash of the line without regard to case, spacing, punctuation or the values of numbers."""
-    return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(line), r"[\s\p{Z}\p{P}]+", ""), r"\p{Nd}+", "0"))
+    """A hash of the line without regard to case, spacing, the values of numbers, or punctuation unless that is all."""
+
+    def or_punctuation(wording: Column) -> Column:
+        return F.when(wording == "", F.regexp_replace(line, r"[\s\p{Z}]+", "")).otherwise(wording)
+
+    wording = F.regexp_replace(F.regexp_replace(F.lower(line), r"[\s\p{Z}\p{P}]+", ""), r"\p{Nd}+", "0")
+    return F.xxhash64(bind(wording, or_punctuation))
 
 
 def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
@@ -92,7 +97,8 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
 
     Lines are counted once per document, and rows of equal id and text are one document. Rows without a host
     form one host. Blank lines always stay, a null text stays null, and a document that loses nothing is
-    never depleted. Texts are shuffled only if `clean_text` is used.
+    never depleted. A count exactly at a limit keeps the line. An empty table gives no rows. A text must fit in a
+    task's memory, and is shuffled once.
     """
     return _with_removals(docs, host, _find_removals(docs, host, limits))
 
