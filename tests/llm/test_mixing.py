@@ -1,9 +1,11 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import assert_clashes_survive, texts, with_clashes
+from tests.llm.corpora import assert_clashes_survive, prose, texts, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
-from tickertalk.llm.mixing import Mixture, Smoothed, lexical_topic, mix
+from tickertalk.llm.mixing import Mixture, Smoothed, mix, rake
+from tickertalk.llm.topics import assign_topics
 
 SCHEMA = "doc_id long, source string, lang string, topic int, text string"
 
@@ -32,7 +34,9 @@ def test_expected_and_drawn_tokens_meet_all_three_margins(spark, rng):
 def test_scarce_values_are_taken_whole_and_unlisted_ones_not_at_all(spark):
     rows = [(n, "large", None, None, "w") for n in range(90)] + [(90, "scarce", None, None, "w " * 5)]
     rows += [(91, "unlisted", None, None, "w " * 5), (92, "void", None, None, None), (93, "void", None, None, "")]
-    found = mix(frame(spark, SCHEMA, rows), Mixture({"source": {"large": 1, "scarce": 1, "void": 1}}, token_share=0.9))
+    mixture = Mixture({"source": {"large": 1, "scarce": 1, "void": 1}}, token_share=0.9)
+    with pytest.warns(UserWarning, match="source by 44.4%"):
+        found = mix(frame(spark, SCHEMA, rows), mixture)
     expected = [("large", 0.5), ("scarce", 1.0), ("unlisted", 0.0), ("void", 0.0)]
     assert_same_rows(found.select("source", "probability").distinct(), expected)
     assert rows_of(found.where("source != 'large' AND selected").select("doc_id")) == [(90,)]
@@ -55,10 +59,57 @@ def test_weights_that_do_not_settle_are_reported(spark):
         mix(frame(spark, SCHEMA, rows), mixture, F.lit(9))
 
 
-def test_topics_follow_the_most_used_words(spark):
-    rows = ["harbour " * 3 + "orchard", "orchard " * 3 + "harbour", "harbour a a", "orchard", "no long word", None]
-    topics = [row[0] for row in texts(spark, rows).orderBy("doc_id").select(lexical_topic(64)).collect()]
-    assert topics[0] == topics[2] != topics[1] == topics[3] and topics[4:] == [None, None]
+def test_probabilities_equal_plain_raking(spark):
+    tokens = np.random.default_rng(4).integers(20, 200, (3, 2, 4))
+    shares = [np.array([0.5, 0.3, 0.2]), np.array([0.3, 0.7]), np.array([0.1, 0.2, 0.3, 0.4])]
+    weights = 0.45 * tokens
+    for axis in list(range(3)) * 500:
+        sums = weights.sum(tuple({0, 1, 2} - {axis}), keepdims=True)
+        weights = np.minimum(weights * 0.45 * tokens.sum() * shares[axis].reshape(sums.shape) / sums, tokens)
+
+    rows = [(*cell, int(count)) for cell, count in np.ndenumerate(tokens)]
+    mixture = Mixture({name: dict(enumerate(own)) for name, own in zip("abc", shares)}, 0.45, tolerance=1e-5)
+    found = mix(frame(spark, "a int, b int, c int, n long", rows), mixture, F.col("n"), F.col("n"))
+    assert (weights == tokens).any()
+    expected = [(*cell, probability) for cell, probability in np.ndenumerate(weights / tokens)]
+    assert_same_rows(found.select(*"abc", "probability"), expected, 1e-4)
+
+
+def test_conflicting_targets_are_measured_and_warned_of(spark):
+    counted = frame(spark, "source string, lang string, n_tokens long", [("a", "en", 500), ("b", "de", 500)])
+    with pytest.warns(UserWarning, match=r"missed targets: source by 160.0%;"):
+        raking = rake(counted, Mixture({"source": {"a": 9, "b": 1}, "lang": {"en": 1, "de": 9}}, token_share=0.1))
+    assert raking.errors == pytest.approx({"source": 1.6, "lang": 0})
+    expected = [("source", "a", 90.0, 10.0), ("source", "b", 10.0, 90.0), ("lang", "en", 10.0, 10.0)]
+    assert_same_rows(raking.report, [*expected, ("lang", "de", 90.0, 90.0)])
+
+
+@pytest.mark.filterwarnings("error:missed targets")
+def test_topics_are_evened_out_within_their_languages_without_a_conflict(spark):
+    counted = frame(spark, "lang string, topic int, n_tokens long", [("en", 0, 700), ("en", 1, 200), ("de", 2, 100)])
+    raking = rake(counted, Mixture({"lang": Smoothed(0), "topic": Smoothed(0, within="lang")}, token_share=0.1))
+    expected = [("en", 50.0), ("de", 50.0), ("0", 25.0), ("1", 25.0), ("2", 50.0)]
+    assert_same_rows(raking.report.select("value", "expected"), expected)
+
+
+def test_planted_topics_are_recovered_in_any_case_and_among_odd_rows(spark, rng):
+    common, themes = prose(rng, 3000).split(), [prose(rng, 150, "bb").split() for _ in range(8)]
+    planted = rng.choices(range(8), [8, 4, 3, 2, 2, 2, 1, 1], k=1500)
+
+    def about(theme: int, words: int) -> str:
+        filler = rng.choices(common, [1 / rank for rank in range(1, 3001)], k=4 * words // 5)
+        return " ".join(filler + rng.choices(themes[theme], k=words // 5))
+
+    rows = [(number, about(theme, rng.randint(60, 200))) for number, theme in enumerate(planted)]
+    odd = [(number, text.replace("ß", "ẞ").upper()) for number, text in rows[:100]]
+    odd += [rows[0], (0, about(planted[0], 200_000)), (None, None), (None, ""), (None, "?!")]
+    found = assign_topics(with_clashes(texts(spark, rows + odd), "topic", "row", "terms")).collect()
+    assert_clashes_survive(found)
+    assert len(found) == len(rows + odd) and len({(row.doc_id, row.topic) for row in found}) == len(rows) + 1
+    topics = {row.doc_id: row.topic for row in found}
+    assert topics.pop(None) is None
+    agreement = np.histogram2d([topics[number] for number in range(len(rows))], planted, bins=8)[0]
+    assert agreement.max(axis=1).sum() >= 0.97 * len(rows)
 
 
 def test_an_empty_table(spark):

@@ -1,8 +1,8 @@
 """Sampling a corpus so that its tokens meet target shares by source, language, topic or any other columns.
 
 Tokens are summed into *cells*, one per combination of values. Iterative proportional fitting (Deming and
-Stephan, 1940) scales the cells to one margin after the other until they stop changing. A cell's fitted tokens
-over its available tokens is the probability with which each of its documents is drawn.
+Stephan, 1940) scales the cells to one margin after the other until all are met. A cell's fitted tokens over
+its available tokens is the probability with which each of its documents is drawn.
 
 Everything here is a built-in Spark expression; no Python runs in the tasks, and no cell leaves the cluster.
 """
@@ -10,20 +10,31 @@ Everything here is a built-in Spark expression; no Python runs in the tasks, and
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.llm.documents import WORD, attach, bind, identity, text
+from tickertalk.llm.documents import WORD, attach, identity, spare_name, text
+from tickertalk.llm.topics import Topics, assign_topics
 from tickertalk.operators.joins import lookup_join
+from tickertalk.operators.totals import union_sources
 from tickertalk.workspace import ScratchTable
 
+# Fitting is stuck once a sweep moves less than this share of the tokens that are still misplaced.
+LEAST_PROGRESS = 0.02
+
 
 @dataclass(frozen=True)
 class Smoothed:
-    """Target shares in proportion to each value's tokens raised to `exponent`: 1 keeps the mix, 0 evens it out."""
+    """Target shares in proportion to each value's tokens raised to `exponent`: 1 keeps the mix, 0 evens it out.
+
+    `within` names an earlier margin whose goals are divided up in this way. Use it where the values of two margins
+    go together, as topics do with languages: smoothing each for itself would then set conflicting targets.
+    """
 
     exponent: float = 0.7
+    within: str | None = None
 
 
 @dataclass(frozen=True)
@@ -31,7 +42,7 @@ class Mixture:
     """Draw `token_share` of all tokens, with `targets` for the columns that it names.
 
     A target is `Smoothed`, or gives values their relative weights; a value that it leaves out gets none, and
-    one that the corpus lacks is ignored. Fitting ends when a sweep moves at most `tolerance` of the drawn tokens.
+    one that the corpus lacks is ignored. A margin is met if its error is at most `tolerance`.
     """
 
     targets: Mapping[str, Smoothed | Mapping[str | None, float]]
@@ -44,82 +55,143 @@ class Mixture:
         weights = [w for target in self.targets.values() if isinstance(target, Mapping) for w in target.values()]
         if not self.targets or not 0 < self.token_share <= 1 or min(weights, default=0) < 0:
             raise ValueError("need a target, a token share in (0, 1], and no negative weights")
+        for place, target in enumerate(self.targets.values()):
+            if isinstance(target, Smoothed) and target.within not in (None, *list(self.targets)[:place]):
+                raise ValueError(f"{target.within} is not an earlier margin")
 
 
-BALANCED = Mixture({"source": Smoothed(), "lang": Smoothed(), "topic": Smoothed()})
+BALANCED = Mixture({"source": Smoothed(), "lang": Smoothed(), "topic": Smoothed(within="lang")})
 
 
-def lexical_topic(topics: int = 8) -> Column:
-    """A stand-in for a topic label: hash a text's longer words into `topics` groups, and name the most used one.
+class Raking(NamedTuple):
+    """The `probabilities` of the cells, and a `report` of each margin's values with their `goal` and `expected` tokens.
 
-    Texts with a common vocabulary tend to get the same number. It is null without such words.
+    A margin's entry in `errors` is the sum of its differences, as a share of all tokens to be drawn.
     """
 
-    def most_used(groups: Column) -> Column:
-        others = F.array(*(F.size(F.array_remove(groups, topic)) for topic in range(topics)))
-        return F.when(F.size(groups) > 0, bind(others, lambda left: F.array_position(left, F.array_min(left)) - 1))
-
-    long_words = F.regexp_extract_all(text(), F.lit(r"\p{L}{6,}"), 0)
-    return bind(F.transform(long_words, lambda word: F.pmod(F.hash(word), F.lit(topics))), most_used).cast("int")
+    probabilities: DataFrame
+    report: DataFrame
+    errors: dict[str, float]
 
 
-def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None, key: Column | None = None) -> DataFrame:
     """Every row with its `n_tokens`, its calibrated `probability`, and whether it is `selected`.
 
     `tokens` defaults to the words of `text`; null or negative counts as 0. Null is a value like any other in
     a margin, and values are compared as strings. No document is drawn twice, so a target above what the corpus
-    holds is met as far as it can be. A cell without tokens has the probability 0. The draw is a hash of id, text
-    and seed: it is the same in every run, and repeated rows are drawn or left together.
+    holds is met as far as it can be, with a warning. A cell without tokens has the probability 0. The draw is a hash
+    of the seed and of `key`, by default id and text: it is the same in every run, and repeated rows are drawn or
+    left together. An empty table gives no rows, and a text must fit in a task's memory.
     """
-    tokens = F.regexp_count(text(), F.lit(WORD)) if tokens is None else tokens
+    tokens = word_count() if tokens is None else tokens
     counted = docs.withColumn("n_tokens", F.greatest(tokens.cast("long"), F.lit(0)))
-    # Each value is wrapped in a struct, so that null joins like any other.
-    margins = [
-        F.struct(F.col(name).cast("string").alias("value")).alias(f"m{i}") for i, name in enumerate(mixture.targets)
-    ]
-    cells = rake(counted.groupBy(*margins).agg(F.sum("n_tokens").alias("tokens")), mixture)
-
-    cell = F.struct(*(name for name in cells.columns if name not in ("tokens", "weight")))
-    weighted = attach(counted, F.struct(*margins), cells.select(cell, F.expr("weight / tokens AS probability")))
+    weighted = attach(counted, F.struct(*_margins(mixture)), rake(counted, mixture).probabilities)
     weighted = weighted.withColumn("probability", F.coalesce("probability", F.lit(0.0)))
-    draw = F.shiftrightunsigned(F.xxhash64(identity(), F.lit(mixture.seed)), 11) / float(1 << 53)
-    return weighted.withColumn("selected", draw < F.col("probability"))
+    draw = F.xxhash64(identity() if key is None else key, F.lit(mixture.seed))
+    return weighted.withColumn("selected", F.shiftrightunsigned(draw, 11) / float(1 << 53) < F.col("probability"))
+
+
+def mix_by_topic(docs: DataFrame, mixture: Mixture = BALANCED, topics: Topics = Topics()) -> DataFrame:
+    """Like `mix`, with the margin `topic` learned from the texts, which are read only once.
+
+    Of the input's columns, only `doc_id` and the margins are returned, with a `key` that `selected_rows` uses.
+    """
+    given = [name for name in mixture.targets if name != "topic"]
+    described = docs.select("doc_id", *given, _row_key(mixture).alias("key"), word_count().alias("n_tokens"), "text")
+    return mix(assign_topics(described, topics), mixture, F.col("n_tokens"), F.col("key.doc"))
 
 
-def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    """The cells that have `tokens`, with their fitted `weight`. Their first columns are the margins, in order."""
-    margins = cells.columns[: len(mixture.targets)]
-    start = cells.where("tokens > 0").withColumn("weight", F.col("tokens") * float(mixture.token_share))
-    fitted = ScratchTable(start, budget=F.sum("weight"))
+def selected_rows(docs: DataFrame, mixture: Mixture = BALANCED, topics: Topics = Topics()) -> DataFrame:
+    """The rows of `docs`, unchanged, that `mix_by_topic` selects."""
+    name = spare_name(docs, "_key")
+    keys = mix_by_topic(docs, mixture, topics).where("selected").select(F.col("key").alias(name)).distinct()
+    return lookup_join(docs.withColumn(name, _row_key(mixture)), keys, name, "left_semi").drop(name)
+
+
+def word_count() -> Column:
+    """The number of words of `text`."""
+    return F.regexp_count(text(), F.lit(WORD))
+
+
+def rake(counted: DataFrame, mixture: Mixture) -> Raking:
+    """Fit rows with `n_tokens` to the targets, and warn of each one that is missed. Later margins win a conflict."""
+    cells = counted.groupBy(*_margins(mixture)).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+    margins = dict(zip(mixture.targets, cells.columns))
+    start = cells.withColumn("weight", F.col("tokens") * float(mixture.token_share))
+    fitted, goals = ScratchTable(start, budget=F.sum("weight")), {}
     budget = fitted.measured["budget"] or 0.0
-    goals = [_goals(fitted.rows, name, target, budget) for name, target in zip(margins, mixture.targets.values())]
+    for margin, target in zip(margins.values(), mixture.targets.values()):
+        outer = margins.get(target.within) if isinstance(target, Smoothed) else None
+        goals[margin] = _goals(fitted.rows, margin, target, goals.get(outer, budget))
 
     for _ in range(mixture.max_sweeps):
-        scaled = fitted.rows.withColumn("before", F.col("weight"))
-        for name, goal in zip(margins, goals):
-            sums = scaled.select(name, "weight").unionByName(goal, allowMissingColumns=True).groupBy(name)
-            factors = sums.agg(F.expr("coalesce(try_divide(sum(goal), sum(weight)), 0) AS factor"))
-            scaled = lookup_join(scaled, factors, name)
-            scaled = scaled.withColumn("weight", F.expr("least(weight * factor, tokens)")).drop("factor")
         with fitted:
-            fitted = ScratchTable(scaled, moved=F.expr("sum(abs(weight - before))"))
-        if (fitted.measured["moved"] or 0) <= mixture.tolerance * budget:
+            fitted = _sweep(fitted.rows.select(*start.columns), goals, budget)
+        misplaced = max(fitted.measured[margin] or 0 for margin in goals)
+        if misplaced <= mixture.tolerance * budget or fitted.measured["moved"] < LEAST_PROGRESS * misplaced:
             break
-    else:
-        warnings.warn(f"the weights still changed after {mixture.max_sweeps} sweeps; the targets may conflict")
-    return fitted.rows.drop("before")
-
 
-def _goals(cells: DataFrame, margin: str, target: Smoothed | Mapping[str | None, float], budget: float) -> DataFrame:
-    """Each value of the margin with its `goal`, its part of the budget in tokens."""
-    values, value = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")), F.col(margin).value
+    report = _report(fitted.rows, {name: goals[margin] for name, margin in margins.items()})
+    differences = report.groupBy("margin").agg(F.expr("sum(abs(goal - expected))")).collect()
+    errors = dict.fromkeys(margins, 0.0) | {name: tokens / budget for name, tokens in differences}
+    if missed := [f"{name} by {error:.1%}" for name, error in errors.items() if error > mixture.tolerance]:
+        warnings.warn(f"missed targets: {', '.join(missed)}; they conflict, exceed the corpus or need more sweeps")
+    probabilities = fitted.rows.select(F.struct(*goals).alias("cell"), F.expr("weight / tokens AS probability"))
+    return Raking(probabilities, report, errors)
+
+
+def _margins(mixture: Mixture) -> list[Column]:
+    """Each value is wrapped in a struct, so that null joins like any other."""
+    values = (F.col(name).cast("string").alias("value") for name in mixture.targets)
+    return [F.struct(value).alias(f"m{place}") for place, value in enumerate(values)]
+
+
+def _row_key(mixture: Mixture) -> Column:
+    given = (margin for name, margin in zip(mixture.targets, _margins(mixture)) if name != "topic")
+    return F.struct(identity().alias("doc"), *given)
+
+
+def _sweep(cells: DataFrame, goals: Mapping[str, DataFrame], budget: float) -> ScratchTable:
+    """Scale to each margin in turn. Measures the tokens `moved`, and those that each margin found misplaced."""
+    scaled, misplaced = cells.withColumn("before", F.col("weight")), {}
+    for margin, goal in goals.items():
+        sums = union_sources(scaled.select(margin, "weight"), goal).groupBy(margin)
+        factors = sums.agg(F.expr("coalesce(try_divide(sum(goal), sum(weight)), 0) AS factor"))
+        weight, wanted = F.col("weight"), F.expr("weight * factor")
+        changes = {f"{margin}_error": F.abs(wanted - weight) - wanted, "weight": F.least(wanted, "tokens")}
+        scaled = lookup_join(scaled, factors, margin).withColumns(changes).drop("factor")
+        # What the cells do not want of the budget is the goal of values that have no weight left to scale.
+        misplaced[margin] = budget + F.sum(f"{margin}_error")
+    return ScratchTable(scaled, moved=F.expr("sum(abs(weight - before))"), **misplaced)
+
+
+def _goals(
+    cells: DataFrame, margin: str, target: Smoothed | Mapping[str | None, float], whole: float | DataFrame
+) -> DataFrame:
+    """Each value of the margin with its `goal` in tokens: its part of the budget, or of another margin's goals."""
+    value = F.col(margin).value
     if isinstance(target, Smoothed):
-        share = F.pow("tokens", float(target.exponent))
+        share = F.pow(F.sum("tokens"), float(target.exponent))
     else:
         listed = [
             F.lit(part) for key, weight in target.items() if key is not None for part in (str(key), float(weight))
         ]
         named = F.try_element_at(F.create_map(*listed).cast("map<string, double>"), value)
         share = F.when(value.isNull(), float(target.get(None, 0))).otherwise(named)
-    shares = ScratchTable(values.select(margin, share.alias("share")), whole=F.sum("share"))
-    return shares.rows.select(margin, (F.col("share") * budget / (shares.measured["whole"] or 1.0)).alias("goal"))
+
+    if isinstance(whole, float):
+        shares = ScratchTable(cells.groupBy(margin).agg(share.alias("share")), total=F.sum("share"))
+        return shares.rows.select(margin, (F.col("share") * whole / (shares.measured["total"] or 1.0)).alias("goal"))
+    outer = whole.columns[0]
+    shares = cells.groupBy(outer, margin).agg(share.alias("share"))
+    rates = union_sources(shares, whole).groupBy(outer).agg(F.expr("sum(goal) / sum(share) AS rate"))
+    return ScratchTable(lookup_join(shares, rates, outer).groupBy(margin).agg(F.expr("sum(share * rate) AS goal"))).rows
+
+
+def _report(cells: DataFrame, goals: Mapping[str, DataFrame]) -> DataFrame:
+    amounts = (
+        union_sources(cells, goal).select(F.lit(name).alias("margin"), f"{goal.columns[0]}.value", "goal", "weight")
+        for name, goal in goals.items()
+    )
+    sums = F.expr("sum(ifnull(goal, 0)) AS goal"), F.expr("sum(ifnull(weight, 0)) AS expected")
+    return union_sources(*amounts).groupBy("margin", "value").agg(*sums)

@@ -9,7 +9,7 @@ from tickertalk.llm.katz import KatzModel
 from tickertalk.llm.language import LanguageModel
 from tickertalk.llm.licenses import builtin_licenses, scan_licenses
 from tickertalk.llm.line_rules import STATISTICS, apply_quality_rules
-from tickertalk.llm.mixing import BALANCED, lexical_topic, mix
+from tickertalk.llm.mixing import BALANCED, mix_by_topic
 from tickertalk.llm.neighbours import nearest_neighbours
 from tickertalk.llm.paragraphs import remove_repeats
 from tickertalk.llm.quality import GradeModel
@@ -67,9 +67,10 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's repetition statistics, and whether enough is left of it without its source's boilerplate."""
+    """Each document's repetition statistics, its text without its source's boilerplate, and whether enough is left."""
     ruled = apply_quality_rules(read_table(spark, data_dir, "documents"))
-    return ruled.select("doc_id", *STATISTICS, "base_failed", "kept", "n_removed_lines", "n_removed_chars", "depleted")
+    removal = ("n_removed_lines", "n_removed_chars", "depleted", "clean_text")
+    return ruled.select("doc_id", *STATISTICS, "base_failed", "kept", *removal)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
@@ -97,8 +98,8 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being in a sample of half the tokens with smoothed margins, and whether it is."""
-    docs = read_table(spark, data_dir, "documents").withColumn("topic", lexical_topic())
-    return mix(docs, BALANCED).select("doc_id", *BALANCED.targets, "n_tokens", "probability", "selected")
+    mixed = mix_by_topic(read_table(spark, data_dir, "documents"), BALANCED)
+    return mixed.select("doc_id", *BALANCED.targets, "n_tokens", "probability", "selected")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
