@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickertalk.llm.bpe import BytePairTokenizer
 from tickertalk.llm.documents import WORD
 from tickertalk.llm.language import LanguageModel
-from tickertalk.llm.mixing import BALANCED, lexical_topic, mix
+from tickertalk.llm.mixing import BALANCED, selected_rows
 from tickertalk.llm.paragraphs import remove_repeats
 from tickertalk.llm.queries import TOKENIZER_FILE, read_table
 from tickertalk.llm.simhash import SimHash, drop_near_duplicates
@@ -42,8 +42,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, with smoothed shares of sources, languages and topics. Null counts as a value."""
-    return mix(docs.select(COLUMNS).withColumn("topic", lexical_topic()), BALANCED).where("selected").select(COLUMNS)
+    """Draw half of the tokens, with smoothed shares of sources, languages and topics learned from the texts.
+
+    A null source or language is a value like any other. Texts without a letter or digit form a topic of their own,
+    and go unless some of them have words. Repeated rows are drawn or left together.
+    """
+    return selected_rows(docs.select(COLUMNS), BALANCED)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
