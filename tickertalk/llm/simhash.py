@@ -112,7 +112,8 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has the fingerprint zero
     and is linked like any other. Repeated rows are returned as often as they occur. A row without an id
-    links others but names no component; `component_id` is null only where no member has an id.
+    links others but names no component; `component_id` is null only where no member has an id. An empty table
+    gives no rows, and a text must fit in a task's memory.
     """
     return _with_leaders(docs, simhash).selectExpr(
         "doc.id AS doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "leader.id AS component_id"
@@ -125,12 +126,17 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     Equal ids are told apart by a hash of the text. Of rows that agree in both, any one is kept.
     """
     doc, copy = spare_name(docs, "_doc"), spare_name(docs, "_copy")
-    leaders = _with_leaders(docs, simhash).where("doc = leader").select(F.col("doc").alias(doc)).distinct()
-    # Spark applies this limit before the shuffle too, so the repeats of a row never meet in one task.
-    numbered = docs.withColumn(doc, identity()).withColumn(
-        copy, F.row_number().over(Window.partitionBy(doc).orderBy(doc))
-    )
-    return numbered.where(F.col(copy) == 1).join(leaders, doc, "left_semi").drop(doc, copy)
+    counted = _with_leaders(docs, simhash).groupBy(F.col("doc").alias(doc), F.expr("doc = leader AS leads")).count()
+    # Stored, the documents that lose rows have a measured size, and if that is small no text is shuffled.
+    losing = ScratchTable(counted.where("NOT leads OR count > 1"), repeated_leaders=F.count_if("leads"))
+    keyed = docs.withColumn(doc, identity())
+    kept = lookup_join(keyed, losing.rows.select(doc), doc, "left_anti")
+    if losing.measured["repeated_leaders"]:
+        repeated = lookup_join(keyed, losing.rows.where("leads").select(doc), doc, "left_semi")
+        # Spark applies this limit before the shuffle too, so the repeats of a row never meet in one task.
+        numbered = repeated.withColumn(copy, F.row_number().over(Window.partitionBy(doc).orderBy(doc)))
+        kept = kept.union(numbered.where(F.col(copy) == 1).drop(copy))
+    return kept.drop(doc)
 
 
 def _with_leaders(docs: DataFrame, simhash: SimHash) -> DataFrame:
