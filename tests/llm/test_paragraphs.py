@@ -1,13 +1,18 @@
+import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_clashes_survive, edited, least_reachable, prose, texts, with_clashes
-from tests.support import assert_same_rows
-from tickertalk.llm.batches import mix
-from tickertalk.llm.minhash import Banding, similar_pairs
-from tickertalk.llm.paragraphs import Repeats, remove_repeats
+from tests.support import assert_same_rows, frame, rows_of
+from tickertalk.llm import paragraphs
+from tickertalk.llm.batches import mix, offsets
+from tickertalk.llm.minhash import Banding, similar_pairs, similar_within_tiles
+from tickertalk.llm.paragraphs import remove_repeats
+from tickertalk.llm.prefix_filter import prefix_groups
+from tickertalk.llm.repeats import Repeats
 
 
 def runs_of(text: str, size: int) -> set[tuple]:
@@ -15,6 +20,48 @@ def runs_of(text: str, size: int) -> set[tuple]:
     return {tuple(words[start : start + size]) for start in range(len(words) - size + 1)}
 
 
+def is_similar(first: set, second: set) -> bool:
+    return len(first & second) / len(first | second) >= 0.8
+
+
+def units_of(docs: list[str]) -> list[tuple[int, int, int, bool]]:
+    batches = Repeats().units([pa.record_batch({"doc": range(len(docs)), "text": docs})])
+    return sorted(tuple(unit.values())[:4] for batch in batches for unit in batch.to_pylist())
+
+
+def plain_removals(docs: list[str]) -> list[set[int]]:
+    """The positions of the words that each document loses at the default settings, from all pairs of units."""
+    words = [text.split() for text in docs]
+    units = {(doc, at, n): (is_piece, " ".join(words[doc][at : at + n])) for doc, at, n, is_piece in units_of(docs)}
+    first = {node: place for place, node in reversed(units.items())}
+    shingles = {node: runs_of(node[1], 5) for node in first}
+    owner = {node: place[0] if node[0] else node for node, place in first.items()}
+    comparable = ((a, b) for a, b in combinations(first, 2) if a[0] == b[0] and owner[a] != owner[b])
+    links = [(first[a], first[b]) for a, b in comparable if is_similar(shingles[a], shingles[b])]
+    earliest = least_reachable(first.values(), links)
+
+    def shared_stretches(doc: int, at: int, node: tuple) -> list[tuple[int, int]]:
+        """The unbroken runs of shingles that touch a piece and that its source has too, cut off 20 words beyond it."""
+        source, start, _ = first[node] if first[node][0] < doc else earliest[first[node]]
+        known = runs_of(" ".join(words[source][max(start - 25, 0) :][:80]), 5)
+        flags = "".join(str(int(tuple(words[doc][place : place + 5]) in known)) for place in range(at + 46))
+        stretches = (found.span() for found in re.finditer("1+", flags))
+        return [(max(begin, at - 20), end + 4) for begin, end in stretches if begin <= at + 25 and end > at]
+
+    removed, runs = [set() for _ in docs], []
+    for (doc, at, length), node in units.items():
+        if earliest[first[node]][0] < doc and not node[0]:
+            removed[doc].update(range(at, at + length))
+        elif earliest[first[node]][0] < doc:
+            if not runs or runs[-1][-1][:2] < (doc, at - 30):
+                runs.append([])
+            runs[-1].append((doc, at, node))
+    for run in runs:
+        extent = range(shared_stretches(*run[0])[0][0], shared_stretches(*run[-1])[-1][1])
+        removed[run[0][0]].update(extent if len(extent) >= 30 else ())
+    return removed
+
+
 def test_bands_are_tuned_for_the_recall_and_reach_it():
     banding = Banding.tuned(0.8, 0.999, 64)
     assert banding == Banding(bands=14, rows=4)
@@ -49,12 +96,63 @@ def test_paragraph_removals_equal_brute_force(spark, rng):
         (i, "\n".join(line for line in lines if line not in shingles or first_doc.setdefault(component[line], i) == i))
         for i, lines in enumerate(docs)
     ]
-    # No document is long enough for an anchor, so only paragraphs are compared.
+    # No document is long enough for a piece, so only paragraphs are compared.
     found = remove_repeats(texts(spark, map("\n".join, docs)), Repeats(passage_words=1000))
     assert len(links) > 20
     assert_same_rows(found.select("doc_id", "text"), expected)
 
 
+def test_small_and_large_tiles_give_exactly_their_similar_pairs(rng):
+    sets = [rng.choices(range(12), k=25) for _ in range(60)]
+    tiles, sizes = offsets([2, 8, 9, 1, 30, 3, 7]), offsets([len(own) for own in sets])
+    pairs = (pair for first, end in zip(tiles, tiles[1:]) for pair in combinations(range(first, end), 2))
+    expected = [(a, b) for a, b in pairs if is_similar(set(sets[a]), set(sets[b]))]
+    assert sorted(zip(*similar_within_tiles(np.concatenate(sets), sizes, tiles, 0.8))) == expected
+
+
+def test_prefix_filtering_parts_no_similar_sets(spark, rng):
+    templates = [range(rng.choice([0, 0, 4]), rng.choice([8, 36, 40])) for _ in range(300)]
+    sets = [{*template, *rng.sample(range(100, 4000), rng.randrange(14))} for template in templates]
+    table = frame(spark, "node long, shingles array<long>", enumerate(map(list, sets)))
+    groups = dict(rows_of(prefix_groups(table, 0.8)))
+    links = [(a, b) for a, b in combinations(range(300), 2) if is_similar(sets[a], sets[b])]
+    assert len(links) > 500 and len(groups) < 250
+    assert all(groups[a] == groups[b] for a, b in links)
+
+
+def test_every_passage_holds_a_piece_and_few_are_needed(rng):
+    starts = [start for _, start, _, is_piece in units_of([prose(rng, 20_000)]) if is_piece]
+    assert np.diff([-1, *starts, 20_000 - 29]).max() <= 21 and len(starts) < 20_000 / 13
+
+
+def test_removals_at_the_default_settings_equal_brute_force(spark, rng):
+    pool, template = [prose(rng, 90) for _ in range(3)], prose(rng, 44)
+    for _ in range(40):
+        pool.append(edited(rng, rng.choice(pool), rng.choice([1, 1, 3])))
+    lines = (
+        lambda: rng.choice(pool),
+        lambda: f"{prose(rng, 25)} {' '.join(rng.choice(pool).split()[rng.randint(0, 50) :])} {prose(rng, 25)}",
+        lambda: f"{template} {prose(rng, rng.randint(2, 12))}",
+    )
+    docs = [f"{prose(rng, 10)}\n{rng.choices(lines, [1, 1, 3])[0]()}\n{prose(rng, 10)}" for _ in range(150)]
+    found = remove_repeats(texts(spark, docs)).orderBy("doc_id").collect()
+    assert [{at for span in row.removed for at in range(*span)} for row in found] == plain_removals(docs)
+
+
+def test_filled_in_templates_take_few_comparisons_and_hide_no_link(spark, rng, monkeypatch):
+    def counted(tiles, *rest):
+        compared.append(tiles.selectExpr("sum(size(nodes) * (size(nodes) - 1) / 2)").first()[0] or 0)
+        return verify(tiles, *rest)
+
+    compared, verify, halves = [], paragraphs._verify, [prose(rng, 25) for _ in range(2)]
+    monkeypatch.setattr(paragraphs, "_verify", counted)
+    docs = [f" {prose(rng, 12, 'bb')} ".join(halves) for _ in range(6000)]
+    docs.append(docs[77].replace(docs[77].split()[31], "other"))
+    found = remove_repeats(texts(spark, docs)).where("n_removed_words > 0")
+    assert rows_of(found.select("doc_id", "text")) == [(6000, "")]
+    assert sum(compared) < 5 * len(docs)
+
+
 def test_a_passage_goes_exactly_wherever_it_is_embedded(spark, rng):
     rows, expected = [], []
     for length in (50, 51, 60, 200, 700):

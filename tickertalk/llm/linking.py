@@ -3,10 +3,10 @@
 A bucket is cut into blocks of bounded load, and a task compares the items of a *tile*, which is one block
 or two. It reports only enough links to connect what it found similar.
 
-The first pass compares within blocks. Blocks are drawn anew for every bucket, so this already connects
-most of a large group of near copies. The second pass takes the buckets of several blocks and compares
-each item outside the bucket's largest cluster with all the others. Pairs inside that cluster could add
-nothing, so the clusters are exactly those that comparing every pair would give.
+The first pass compares within blocks, which all include their bucket's lightest item. Blocks are drawn anew
+for every bucket, so this already connects most of a large group of near copies. The second pass takes the
+buckets of several blocks and compares each item outside the bucket's largest cluster with all the others. Pairs
+inside that cluster could add nothing, so the clusters are exactly those that comparing every pair would give.
 """
 
 import math
@@ -34,7 +34,7 @@ Pairs = Iterable[tuple[np.ndarray, np.ndarray]]
 class SharedBuckets(ScratchTable):
     """The rows of `members` whose bucket holds more than one.
 
-    `members` has distinct rows of `bucket`, `node` and `load`, all integers. An item of load 3 takes the room
+    `members` has distinct rows of the integers `bucket` and `node`, and a `load`. An item of load 3 takes the room
     of three ordinary ones.
     """
 
@@ -50,11 +50,13 @@ class SharedBuckets(ScratchTable):
         `link_tiles` turns rows of `nodes`, an array, into `LINK_SCHEMA`.
         """
         own_blocks = self.rows.selectExpr("bucket", "node", f"{_block('total')} AS tile")
-        clusters = clusters_of(link_tiles(_tiles(own_blocks)))
         if not self.measured["crowded"]:
-            return clusters
-        crowded = self.rows.where(F.col("total") > BLOCK_ITEMS).withColumn("cluster", F.col("node"))
-        with ScratchTable(renamed(crowded, "cluster", clusters)) as labelled:
+            return clusters_of(link_tiles(_tiles(own_blocks)))
+        crowded = self.rows.where(F.col("total") > BLOCK_ITEMS)
+        lightest = crowded.groupBy("bucket", "total").agg(F.expr("min(struct(load, node)).node AS node"))
+        hubs = lightest.selectExpr("bucket", "node", f"explode(sequence(0, {_blocks('total')} - 1)) AS tile")
+        clusters = clusters_of(link_tiles(_tiles(own_blocks.union(hubs))))
+        with ScratchTable(renamed(crowded.withColumn("cluster", F.col("node")), "cluster", clusters)) as labelled:
             return clusters_of(link_tiles(_tiles(_tiles_of_strays(labelled.rows))).union(clusters))
 
 
@@ -68,7 +70,7 @@ def _block(load: str) -> str:
 
 def _tiles(placed: DataFrame) -> DataFrame:
     """The same few items often meet in many buckets; such a tile is compared once."""
-    tiles = placed.groupBy("bucket", "tile").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    tiles = placed.groupBy("bucket", "tile").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
     return tiles.select("nodes").where("size(nodes) > 1").distinct()
 
 

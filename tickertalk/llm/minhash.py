@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tickertalk.llm.batches import mix, offsets, ranges, run_starts
+from tickertalk.llm.batches import mix, offsets, owners, ranges, run_starts
 
 # Any odd number has an inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 SHINGLES_AT_ONCE = 4096
+SMALL_TILE = 8
 
 
 @dataclass(frozen=True)
@@ -19,14 +20,19 @@ class Banding:
     bands: int
     rows: int
 
+    @classmethod
+    def of_rows(cls, rows: int, similarity: float, recall: float) -> "Banding":
+        """The fewest bands of so many rows with which texts of `similarity` collide at `recall`."""
+        agree = similarity**rows
+        return cls(1 if agree >= recall else math.ceil(math.log1p(-recall) / math.log1p(-agree)), rows)
+
     @classmethod
     def tuned(cls, similarity: float, recall: float, max_hashes: int) -> "Banding":
         """The longest bands, so the fewest false collisions, with which texts of `similarity` collide at `recall`."""
         for rows in range(max_hashes, 0, -1):
-            agree = similarity**rows
-            bands = 1 if agree >= recall else math.ceil(math.log1p(-recall) / math.log1p(-agree))
-            if bands * rows <= max_hashes:
-                return cls(bands, rows)
+            banding = cls.of_rows(rows, similarity, recall)
+            if banding.bands * rows <= max_hashes:
+                return banding
         raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at similarity {similarity}")
 
     def recall(self, similarity: float) -> float:
@@ -61,6 +67,33 @@ class WordRanges:
         return self.digests(ranges(starts, counts), size), offsets(counts)
 
 
+def similar_within_tiles(
+    shingles: np.ndarray, bounds: np.ndarray, tile_bounds: np.ndarray, similarity: float
+) -> np.ndarray:
+    """Two rows with the similar pairs of texts that share a tile. `bounds` cuts the shingles, `tile_bounds` the texts.
+
+    Most tiles are too small to be worth a matrix, so these are compared all together, one distance at a time.
+    """
+    codes = np.unique(shingles, return_inverse=True)[1]
+    entries = np.sort(owners(bounds) << 32 | codes)
+    entries = entries[run_starts(entries)]
+    bounds, tile_sizes = np.searchsorted(entries >> 32, np.arange(len(bounds))), np.diff(tile_bounds)
+    sizes, tile_ends, found = np.diff(bounds), tile_bounds[1:].repeat(tile_sizes), []
+
+    texts = np.flatnonzero(tile_sizes.repeat(tile_sizes) <= SMALL_TILE)
+    for distance in range(1, SMALL_TILE):
+        texts = texts[texts + distance < tile_ends[texts]]
+        sought = entries[ranges(bounds[texts], sizes[texts])] + (distance << 32)
+        is_common = entries.take(np.searchsorted(entries, sought), mode="clip") == sought
+        common = np.diff(offsets(is_common)[offsets(sizes[texts])])
+        similar = texts[common / (sizes[texts] + sizes[texts + distance] - common) >= similarity]
+        found.append([similar, similar + distance])
+    for tile in np.flatnonzero(tile_sizes > SMALL_TILE):
+        first, own = tile_bounds[tile], entries[bounds[tile_bounds[tile]] : bounds[tile_bounds[tile + 1]]]
+        found.append(first + np.array(similar_pairs(own & 0xFFFFFFFF, (own >> 32) - first, similarity)))
+    return np.hstack(found)
+
+
 def similar_pairs(shingles: np.ndarray, texts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of texts whose sets of shingles have at least this Jaccard similarity.
 

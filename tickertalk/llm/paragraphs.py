@@ -1,168 +1,38 @@
-"""Substring deduplication: removing paragraphs and passages that an earlier document already has.
+"""Substring deduplication: removing the paragraphs and passages that an earlier document already has.
 
-Paragraphs are compared by MinHash banding. Those that collide are verified by the exact Jaccard similarity
-of their shingles and clustered into components, and a component stays only in its first document.
+A passage pasted into other text leaves no two paragraphs similar, so texts are also cut into overlapping pieces at
+places that their content decides. Paragraphs and pieces, together the *units*, then take the same way:
 
-A copied passage need not keep to line ends, and then the paragraphs around it are not similar. So the same
-pass notes a few *anchors*, runs of words chosen by winnowing. Where one recurs, the text is compared word
-by word with that around the anchor's first occurrence, and the match is removed to its full length.
+1. Equal units become one node, which gets MinHash bands.
+2. Nodes that agree on a band are joined. Crowded buckets are thinned out and split by prefix filtering.
+3. The nodes of a bucket are verified by the exact Jaccard similarity of their shingles.
+4. The links are clustered into components, and a component stays only in its first document.
+
+Last, the ends of a removed run of pieces are moved to where the repeated text ends.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertalk.graphs.edges import renamed
-from tickertalk.llm.batches import (
-    annotate,
-    bounded,
-    filled,
-    hash_strings,
-    offsets,
-    owners,
-    ranges,
-    split_words,
-)
+from tickertalk.llm.batches import annotate
 from tickertalk.llm.documents import attach, identity, spare_name
-from tickertalk.llm.linking import LINK_SCHEMA, Pairs, SharedBuckets, spanning_links
-from tickertalk.llm.minhash import Banding, WordRanges, similar_pairs
+from tickertalk.llm.linking import LINK_SCHEMA, SharedBuckets, spanning_links
+from tickertalk.llm.prefix_filter import prefix_groups
+from tickertalk.llm.repeats import UNIT_FIELDS, Repeats
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.totals import union_sources
 from tickertalk.workspace import ScratchTable
 
-# A paragraph takes one place in a block for so many words, and sources of passages are fetched in such pages.
-PAGE_WORDS = 128
-
-_RANGE = ("doc", "start", "length")
-_UNIT_FIELDS = "start int, length int, digest long, bands array<long>"
-_IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
-
-
-@dataclass(frozen=True)
-class Repeats:
-    """What counts as repeated text. Words lie between ASCII white space and are compared with A-Z in lower case.
-
-    A paragraph is a line of at least `min_words` words. Two are linked if their sets of `shingle_words`-word
-    shingles reach `similarity`; a pair exactly at that limit is found with probability `recall`, and a closer
-    one almost surely. A verbatim passage of `passage_words` is always found, wherever it starts, and a
-    shorter one may be. Nothing shorter than `min_words` is ever removed.
-    """
-
-    shingle_words: int = 5
-    similarity: float = 0.8
-    min_words: int = 30
-    passage_words: int = 50
-    recall: float = 0.999
-    max_hashes: int = 64
-
-    def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_words <= self.passage_words:
-            raise ValueError("need 1 <= shingle_words <= min_words <= passage_words")
-        if not (0 < self.similarity <= 1 and 0 < self.recall < 1):
-            raise ValueError("need a similarity in (0, 1] and a recall in (0, 1)")
-
-    @property
-    def banding(self) -> Banding:
-        return Banding.tuned(self.similarity, self.recall, self.max_hashes)
-
-    def units(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For rows of `doc` and `text`, the ranges of words to compare: paragraphs, with their bands, and anchors."""
-        banding = self.banding
-        for batch in bounded(batches, "text"):
-            lines = pc.split_pattern(pc.ascii_lower(filled(batch["text"])), "\n")
-            words = split_words(lines.flatten())
-            hashed = WordRanges(hash_strings(words.vocabulary)[words.codes])
-            doc_bounds = words.bounds[lines.offsets.to_numpy()]
-
-            long_lines = np.flatnonzero(np.diff(words.bounds) >= self.min_words)
-            starts, lengths = words.bounds[long_lines], np.diff(words.bounds)[long_lines]
-            bands = banding.keys(*hashed.shingles(starts, lengths, self.shingle_words))
-
-            anchors = self._anchors(hashed, doc_bounds)
-            band_counts = np.repeat([banding.bands, 0], [len(starts), len(anchors)])
-            starts, lengths = np.append(starts, anchors), np.append(lengths, np.full(len(anchors), self.min_words))
-            docs = np.searchsorted(doc_bounds, starts, side="right") - 1
-            yield pa.record_batch(
-                {
-                    "doc": batch["doc"].take(docs),
-                    "start": (starts - doc_bounds[docs]).astype(np.int32),
-                    "length": lengths.astype(np.int32),
-                    "digest": hashed.digests(starts, lengths).view(np.int64),
-                    "bands": pa.ListArray.from_arrays(offsets(band_counts), bands.ravel()),
-                }
-            )
-
-    def _anchors(self, hashed: WordRanges, doc_bounds: np.ndarray) -> np.ndarray:
-        """For every run of `passage_words` in a document, where its run of `min_words` with the least hash starts."""
-        starts = np.arange(max(doc_bounds[-1] - self.min_words + 1, 0))
-        least = hashed.digests(starts, self.min_words) << 32 | starts.astype(np.uint64)
-        reach, choices = 1, self.passage_words - self.min_words + 1
-        while reach < choices:
-            step = min(reach, choices - reach)
-            least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        chosen = least[ranges(doc_bounds[:-1], np.maximum(np.diff(doc_bounds) - self.passage_words + 1, 0))]
-        positions = (chosen & 0xFFFFFFFF).astype(np.int64)
-        return positions[np.diff(positions, prepend=-1) != 0]
-
-    def similar_paragraphs(self, tiles: Iterator[pa.RecordBatch]) -> Pairs:
-        """The linked pairs of each tile, given its `nodes` and their `words`, one paragraph per line."""
-        for batch in bounded(tiles, "words"):
-            nodes, tile_bounds = batch["nodes"].flatten().to_numpy(), offsets(batch["nodes"].value_lengths().to_numpy())
-            words = split_words(pc.split_pattern(batch["words"], "\n").flatten())
-            hashed = WordRanges(hash_strings(words.vocabulary)[words.codes])
-            shingles, bounds = hashed.shingles(words.bounds[:-1], np.diff(words.bounds), self.shingle_words)
-            paragraphs = owners(bounds)
-            for first, end in zip(tile_bounds, tile_bounds[1:]):
-                part = slice(bounds[first], bounds[end])
-                left, right = similar_pairs(shingles[part], paragraphs[part] - first, self.similarity)
-                yield nodes[first + left], nodes[first + right]
-
-    def cut(self, text: str, removals: list[dict]) -> tuple[str, int, list[dict]]:
-        """The text without its removals, the number of words that went, and their ranges."""
-        encoded = text.encode()
-        words = np.array(encoded.lower().split(), object)
-        removed = np.zeros(len(words), bool)
-        for starts, length, page in map(dict.values, removals):
-            if page is None:
-                removed[starts[0] : starts[0] + length] = True
-                continue
-            source = np.array(page.encode().split(), object)
-            for shift in starts:
-                start, end = max(shift, 0), min(shift + len(source), len(words))
-                if not removed[start:end].all():
-                    runs = start + _true_runs(words[start:end] == source[start - shift : end - shift])
-                    for first, last in runs[runs[:, 1] - runs[:, 0] >= self.min_words]:
-                        removed[first:last] = True
-        spans = _true_runs(removed).tolist()
-        ranges_gone = [{"start": first, "end": last} for first, last in spans]
-        return _without_words(encoded, spans).decode(), int(removed.sum()), ranges_gone
-
-
-def _without_words(text: bytes, spans: list[list[int]]) -> bytes:
-    """Of the two gaps around a range of words one stays, and a line break wins over a space."""
-    starts, ends = _true_runs(np.frombuffer(text.translate(_IS_IN_WORD), bool)).T
-    pieces, kept_from = [], 0
-    for first, last in spans:
-        gap_start = ends[first - 1] if first else 0
-        if last < len(starts) and (first == 0 or b"\n" in text[gap_start : starts[first]]):
-            pieces.append(text[kept_from : starts[first]])
-            kept_from = starts[last]
-        else:
-            pieces.append(text[kept_from:gap_start])
-            kept_from = ends[last - 1]
-    return b"".join([*pieces, text[kept_from:]])
-
-
-def _true_runs(flags: np.ndarray) -> np.ndarray:
-    padded = np.concatenate([[False], flags, [False]])
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+# The bands are joined in so many turns, so that only a part of them is on disk at any time.
+BAND_TURNS = 3
+# A bucket with more nodes is crowded. A node takes one more place in a block for so many words.
+CROWD = 32
+WORDS_PER_PLACE = 128
 
 
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -172,85 +42,125 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     A text from which nothing goes is unchanged, as is a null or empty one, and one that loses all becomes
     blank. Repetition within a document is left alone. Rows of equal id and text are one document and get the
     same result; other rows of equal id are ordered by a hash of their text, and a null id is the smallest.
+    An empty table gives no rows, and a text must fit in a task's memory.
     """
-    name = spare_name(docs, "_removals")
-    removals = _find_removals(docs.select(identity().alias("doc"), F.col("text").cast("string")), repeats)
+    name, shortened = spare_name(docs, "_removals"), spare_name(docs, "_shortened")
+    texts = docs.select(identity().alias("doc"), F.col("text").cast("string"))
+    with _origins(texts, repeats) as origins:
+        removals = _removals(texts, origins.rows, repeats)
 
     def apply_cuts(work: pa.StructArray) -> list:
         return list(zip(*(repeats.cut(**row) if row else (None, 0, []) for row in work.to_pylist())))
 
-    work = F.when(
-        F.isnotnull(name), F.struct(F.col("text").cast("string").alias("text"), F.col(name).alias("removals"))
-    )
-    shortened = spare_name(docs, "_shortened")
+    work = F.when(F.isnotnull(name), F.struct(F.col("text").cast("string").alias("text"), F.col(name).alias("runs")))
     fields = f"{shortened} string, n_removed_words long, removed array<struct<start: int, end: int>>"
     marked = attach(docs, identity(), removals.toDF("doc", name))
     cut = annotate(marked.withColumn(name, work), name, fields, apply_cuts)
     return cut.withColumn("text", F.coalesce(shortened, "text")).drop(name, shortened)
 
 
-def _find_removals(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per `doc`, its `removals`: ranges of `length` at `starts`, to go whole or as far as they equal the `words`."""
-    schema = StructType([texts.schema["doc"], *StructType.fromDDL(_UNIT_FIELDS)])
+def _units(texts: DataFrame, repeats: Repeats, banded: bool = False) -> DataFrame:
+    fields = StructType.fromDDL(UNIT_FIELDS + ", bands array<long>" * banded)
+    return texts.mapInArrow(lambda batches: repeats.units(batches, banded), StructType([texts.schema["doc"], *fields]))
+
+
+def _origins(texts: DataFrame, repeats: Repeats) -> ScratchTable:
+    """Each `node` that recurs or collides, with the `doc` and `start` of its `first` use and of its component's."""
+    first = F.min(F.struct("doc", "start", "length", "is_piece", "bands")).alias("first")
+    distinct = _units(texts, repeats, banded=True).groupBy("node").agg(first, F.expr("count(*) > 1 AS recurs"))
     with ExitStack() as scratch:
-        units = scratch.enter_context(ScratchTable(texts.mapInArrow(repeats.units, schema))).rows
-        paragraphs, anchors = units.where("size(bands) > 0"), units.where("size(bands) = 0")
-        matches = scratch.enter_context(_passage_matches(anchors.select("doc", "start", "digest"), repeats)).rows
-
-        firsts = paragraphs.groupBy("digest").agg(F.min(F.struct(*_RANGE, "bands")).alias("first"))
-        distinct = scratch.enter_context(ScratchTable(firsts.selectExpr("digest AS node", "first.*"))).rows
-        members = distinct.selectExpr("explode(bands) AS bucket", "node", f"1 + length div {PAGE_WORDS} AS load")
-        buckets = scratch.enter_context(SharedBuckets(members))
-
-        # One pass over the texts fetches the paragraphs that collide, which have a node, and the sources of passages.
-        colliding = distinct.join(buckets.rows.select("node").distinct(), "node", "left_semi").drop("bands")
-        wanted = union_sources(colliding, matches.select("page.*").distinct())
-        excerpts = scratch.enter_context(ScratchTable(_excerpts(texts, wanted))).rows
-
-        clusters = buckets.clusters(lambda tiles: _verify(tiles, excerpts.select("node", "words"), repeats))
-        later = scratch.enter_context(_later_occurrences(renamed(paragraphs.drop("bands"), "digest", clusters)))
-        pages = excerpts.where("node IS NULL").select(F.struct(*_RANGE).alias("page"), "words")
-        whole = later.selectExpr("doc", "array(start) AS starts", "length")
-        removals = union_sources(whole, lookup_join(matches, pages, "page")).groupBy("doc")
-        return ScratchTable(removals.agg(F.collect_list(F.struct("starts", "length", "words")).alias("removals"))).rows
-
-
-def _verify(tiles: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> DataFrame:
-    """Links between the similar paragraphs of each tile, given the `words` of each `node`."""
-    seated = lookup_join(tiles.selectExpr("xxhash64(nodes) AS tile", "explode(nodes) AS node"), paragraphs, "node")
-    full = seated.groupBy("tile").agg(F.collect_list(F.struct("node", "words")).alias("members"))
-    full = full.selectExpr("members.node AS nodes", r"array_join(members.words, '\n') AS words")
-    return full.mapInArrow(lambda batches: spanning_links(repeats.similar_paragraphs(batches)), LINK_SCHEMA)
-
-
-def _passage_matches(anchors: DataFrame, repeats: Repeats) -> ScratchTable:
-    """The `page`s where a `doc`'s recurring anchors first occur, and the `starts` at which these align the two."""
-    margin = repeats.passage_words - repeats.min_words
-    page_start = f"int(greatest(first.start - first.start % {PAGE_WORDS} - {margin}, 0))"
-    length = f"{margin + PAGE_WORDS + repeats.passage_words} AS length"
-    page = f"struct(first.doc AS doc, {page_start} AS start, {length}) AS page"
-    with _later_occurrences(anchors) as later:
-        aligned = later.selectExpr("doc", page, f"start - first.start + {page_start} AS start")
-        return ScratchTable(aligned.groupBy("doc", "page").agg(F.collect_set("start").alias("starts")))
-
-
-@contextmanager
-def _later_occurrences(units: DataFrame) -> Iterator[DataFrame]:
-    """The units whose `digest` occurs in an earlier document, each with the `first` such `doc` and `start`."""
-    recurring = units.groupBy("digest").count().where("count > 1").select("digest")
-    # Stored between the joins: Spark does not split a hot key while a second join counts on its partitioning.
-    with ScratchTable(lookup_join(units, recurring, "digest", "left_semi")) as repeated:
-        firsts = repeated.rows.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"))
-        yield lookup_join(repeated.rows, firsts, "digest").where("doc != first.doc")
+        with ScratchTable(distinct.select("node", "recurs", "first.*")) as stored:
+            # Pieces of one document overlap, which is no reason to link them.
+            banded = stored.rows.withColumn("owner", F.expr("if(is_piece, hash(doc), hash(node))"))
+            turns = [scratch.enter_context(ScratchTable(_collisions(banded, turn))) for turn in range(BAND_TURNS)]
+            members = union_sources(*(turn.rows for turn in turns))
+            colliding = members.selectExpr("node", "true AS collides").distinct()
+            marked = banded.drop("bands").join(colliding, "node", "left")
+            nodes = scratch.enter_context(ScratchTable(marked.where("recurs OR collides"))).rows
+
+        excerpts = scratch.enter_context(ScratchTable(_excerpts(texts, nodes.where("collides")))).rows
+        loads = excerpts.selectExpr("node", f"1 + length / {WORDS_PER_PLACE} AS load")
+        with SharedBuckets(lookup_join(_uncrowded(members, excerpts, repeats), loads, "node")) as buckets:
+            clusters = buckets.clusters(lambda tiles: _verify(tiles, excerpts, repeats))
+
+        alone = nodes.selectExpr("node", "struct(doc, start) AS first", "node AS cluster")
+        placed = renamed(alone, "cluster", clusters)
+        earliest = placed.groupBy("cluster").agg(F.min("first").alias("first_of_all"))
+        return ScratchTable(lookup_join(placed, earliest, "cluster").drop("cluster"))
+
+
+def _collisions(banded: DataFrame, turn: int) -> DataFrame:
+    """`bucket` and `node`, for the buckets of one turn's bands in which nodes of different owners meet."""
+    start, end = (f"size(bands) * {part} div {BAND_TURNS}" for part in (turn, turn + 1))
+    own_bands = f"slice(bands, int(1 + {start}), int({end} - {start}))"
+    entries = banded.selectExpr(f"explode({own_bands}) AS bucket", "node", "owner")
+    shared = entries.groupBy("bucket").agg(F.expr("min(owner) != max(owner) AS shared")).where("shared")
+    return lookup_join(entries.drop("owner"), shared.select("bucket").hint("shuffle_hash"), "bucket", "left_semi")
+
+
+def _uncrowded(members: DataFrame, excerpts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The `members`, with each crowded bucket replaced by the parts of it within which there can be links."""
+
+    def shingle_lists(words: pa.Array) -> list[pa.Array]:
+        shingles, bounds = repeats.shingles(words)
+        return [pa.ListArray.from_arrays(bounds, shingles.view("int64"))]
+
+    crowds = ScratchTable(members.groupBy("bucket").count().where(F.col("count") > CROWD), buckets=F.count("*"))
+    if not crowds.measured["buckets"]:
+        return members
+    crowded, roomy = (lookup_join(members, crowds.rows, "bucket", how) for how in ("left_semi", "left_anti"))
+    shingled = annotate(excerpts.join(crowded, "node", "left_semi"), "words", "shingles array<long>", shingle_lists)
+    sets = shingled.selectExpr("node", "array_distinct(transform(shingles, own -> own ^ int(is_piece))) AS shingles")
+    grouped = lookup_join(crowded, prefix_groups(sets, repeats.similarity), "node")
+    return roomy.unionByName(grouped.selectExpr("xxhash64(bucket, cluster) AS bucket", "node"))
+
+
+def _verify(tiles: DataFrame, excerpts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Links between the similar nodes of each tile."""
+    seated = lookup_join(tiles.selectExpr("xxhash64(nodes) AS tile", "explode(nodes) AS node"), excerpts, "node")
+    full = seated.groupBy("tile").agg(F.collect_list(F.struct("node", "owner", "words")).alias("seats"))
+    full = full.selectExpr("seats.node AS nodes", "seats.owner AS owners", r"array_join(seats.words, '\n') AS words")
+    return full.mapInArrow(lambda batches: spanning_links(repeats.links(batches)), LINK_SCHEMA)
+
+
+def _removals(texts: DataFrame, origins: DataFrame, repeats: Repeats) -> DataFrame:
+    """Per `doc`, the `runs` that `Repeats.cut` takes."""
+    with ScratchTable(_later_runs(_units(texts, repeats), origins)) as runs:
+        slack = repeats.margin + repeats.shingle_words
+        sources = runs.rows.selectExpr("explode(array_compact(array(opening, closing))) AS source").distinct()
+        around = f"greatest(source.start - {slack}, 0) AS start", f"{repeats.min_words + 2 * slack} AS length"
+        with ScratchTable(_excerpts(texts, sources.selectExpr("source", "source.doc", *around))) as contexts:
+            described = runs.rows
+            for side in ("opening", "closing"):
+                words = contexts.rows.selectExpr(f"source AS {side}", f"words AS {side}_words")
+                described = lookup_join(described, words, side, "left")
+            own = F.collect_list(F.struct("start", "end", "opening_words", "closing_words")).alias("runs")
+            return ScratchTable(described.groupBy("doc").agg(own)).rows
+
+
+def _later_runs(units: DataFrame, origins: DataFrame) -> DataFrame:
+    """Merge the units whose component an earlier document has. Runs of pieces name an earlier use of both ends."""
+    later = lookup_join(units, origins, "node").where("doc != first_of_all.doc").selectExpr(
+        "doc", "is_piece", "start", "start + length AS end", "if(doc != first.doc, first, first_of_all) AS source"
+    )
+    in_order = Window.partitionBy("doc", "is_piece").orderBy("start")
+    parted = later.distinct().withColumn("after_gap", F.col("start") > F.lag("end").over(in_order))
+    runs = parted.withColumn("run", F.count_if("after_gap").over(in_order)).groupBy("doc", "is_piece", "run")
+    return runs.agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.expr("if(is_piece, min_by(source, start), NULL) AS opening"),
+        F.expr("if(is_piece, max_by(source, start), NULL) AS closing"),
+    )
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `wanted` ranges with their `words`, in lower case and joined by spaces."""
+    """The `wanted` rows of `doc`, `start` and `length` with their `words`, in lower case and joined by spaces."""
 
     def read(work: pa.StructArray) -> list:
         return [[_read_ranges(*row.values()) for row in work.to_pylist()]]
 
-    per_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("node", "start", "length")).alias("wanted"))
+    per_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct(*wanted.drop("doc").columns)).alias("wanted"))
     asked = lookup_join(texts, per_doc, "doc").withColumn("work", F.struct("text", "wanted.start", "wanted.length"))
     answered = annotate(asked.drop("text"), "work", "words array<string>", read)
     # A document that is repeated as a row must answer once.
