@@ -1,13 +1,84 @@
+import math
+import re
+from collections import Counter
+from dataclasses import replace
+from functools import reduce
+
 import numpy as np
 import pytest
+import xxhash
 
-from tests.llm.corpora import SYLLABLES, assert_clashes_survive, prose, texts, with_clashes
-from tests.support import frame, rows_of
+from tests.llm.corpora import SYLLABLES, assert_clashes_survive, prose, scrambled, texts, with_clashes
+from tests.support import assert_same_rows, frame, rows_of
 from tickertalk.llm import queries
 from tickertalk.llm.labelled import labelled_sample
-from tickertalk.llm.language import LanguageModel
+from tickertalk.llm.language import LanguageModel, LanguageTraining
 from tickertalk.llm.quality import GradeModel, likelihood_slopes
 
+PLAIN_TEXTS = ["The cat, the HAT & 12 bats!", "Größe x-ray\tñu", "a", "one two one " * 40]
+
+
+def plain_language(model: LanguageModel, text: str) -> tuple[str, float, float]:
+    runs = (f"\1{run}\1" for run in re.findall(r"[^\W\d_]+", text.lower()))
+    subwords = [run[at : at + n] for run in runs for n in (1, 2, 3, 4) for at in range(len(run) - n + 1)]
+    hashes = [reduce(lambda state, own: scrambled(state + ord(own)), part, 0) for part in subwords if part != "\1"]
+    buckets = [(value >> 32) * len(model.embeddings) >> 32 for value in hashes]
+    scale = model.gain * len(buckets) / (len(buckets) + model.damping)
+    odds = np.exp(model.embeddings[buckets].mean(axis=0) @ model.output * scale)
+    uncommon = sum(not model.common[odds.argmax() * len(model.embeddings) + bucket] for bucket in buckets)
+    return model.languages[odds.argmax()], odds.max() / odds.sum(), uncommon / (len(buckets) + 30)
+
+
+def plain_grade(model: GradeModel, text: str) -> tuple[float, float]:
+    def shape(word: str) -> str:
+        kinds = "".join("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c for c in word)
+        return re.sub("(a)a+|(0)0+|(AA)A+", r"\1\2\3", kinds)
+
+    words = text.split()
+    letters = ["".join(filter(str.isalpha, word)).lower() for word in words]
+    size, variety = int(math.log2(len(words) + 1)), 10 * len(set(letters)) // len(words)
+    features = [(summary, 0.2) for summary in (size, 100 + variety, 1000 + 11 * size + variety)]
+    for kind, view in enumerate([letters, [own[:5] for own in letters], map(shape, words)]):
+        counts = Counter(xxhash.xxh64_intdigest(own.encode()) + kind for own in view)
+        features += [(key, math.sqrt(count / len(words))) for key, count in counts.items()]
+    score = sum(model.weights[scrambled(key) % len(model.weights)] * value for key, value in features)
+    above = [1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds]
+    return model.grades[0] + np.diff(model.grades) @ above, above[-1]
+
+
+def test_language_predictions_equal_a_plain_forward_pass_and_ties_go_to_the_first_name(spark):
+    random = np.random.default_rng(5)
+    weights = random.normal(size=(999, 4)), random.normal(size=(4, 3)), random.random(3 * 999) < 0.5
+    model = LanguageModel(["aa", "bb", "cc"], *weights, gain=2.0, damping=5.0)
+    found = model.identify(texts(spark, PLAIN_TEXTS)).select("text", "lang_pred", "score", "novelty")
+    assert_same_rows(found, [(text, *plain_language(model, text)) for text in PLAIN_TEXTS])
+    undecided = replace(model, embeddings=np.zeros((999, 4))).identify(texts(spark, ["a"]), min_confidence=1 / 3)
+    assert rows_of(undecided.select("lang_pred", "rejected")) == [("aa", False)]
+
+
+def test_grades_equal_a_plain_forward_pass_and_the_least_probability_is_enough(spark):
+    model = GradeModel(np.array([1.0, 2, 5]), np.array([-1.0, 0]), np.random.default_rng(6).normal(size=99_991))
+    found = model.grade(texts(spark, PLAIN_TEXTS), min_grade=3).select("text", "expected_grade", "tail_probability")
+    assert_same_rows(found, [(text, *plain_grade(model, text)) for text in PLAIN_TEXTS], 1e-6)
+    undecided = replace(model, weights=np.zeros(7)).grade(texts(spark, ["a"]), min_grade=5)
+    assert rows_of(undecided.select("tail_probability", "kept")) == [(0.5, True)]
+
+
+@pytest.mark.parametrize("left_out", ["es", "fr"])
+def test_a_language_that_was_never_learned_is_rejected(spark, sample_dir, left_out):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    model = LanguageModel.fit(docs.where(f"lang != '{left_out}' AND doc_id % 2 = 0"))
+    found = model.identify(docs.where(f"lang = '{left_out}' OR doc_id % 2 = 1")).drop("text").toPandas()
+    assert found.rejected[found.lang == left_out].mean() >= 0.95
+    assert found.rejected[found.lang != left_out].mean() <= 0.02
+
+
+def test_a_thousand_and_one_languages_are_learned_and_only_the_sample_bounds_their_number(spark):
+    rows = [(chr(0x4E00 + number) * 3, f"{number:04d}") for number in range(1001)]
+    docs = frame(spark, "text string, lang string", [*rows, (rows[1000][0] * 2, "1000")])
+    assert LanguageModel.fit(docs).identify(docs).where("lang_pred = lang").count() >= 990
+    assert LanguageModel.fit(docs, LanguageTraining(max_rows=2, updates=9)).languages == ["0000", "1000"]
+
 
 def test_the_sample_keeps_its_bounds_and_its_rare_labels_in_any_partitioning(spark):
     rows = [(f"text {n}", "common") for n in range(2000)] + [("copy", "rare")] * 500 + [("x" * 9999, "rare")]
@@ -57,7 +128,7 @@ def test_confidence_matches_accuracy_on_single_words(spark, sample_dir):
 
 def test_models_of_empty_tables(spark):
     nothing, docs = frame(spark, "text string, lang string, grade int", []), texts(spark, ["word"])
-    assert rows_of(LanguageModel.fit(nothing).identify(docs)) == [(0, "word", "und", 0.0, True)]
+    assert rows_of(LanguageModel.fit(nothing).identify(docs)) == [(0, "word", "und", 0.0, True, 1.0)]
     assert rows_of(GradeModel.fit(nothing).grade(docs, 1)) == [(0, "word", None, None, True)]
     one_grade = GradeModel.fit(frame(spark, "text string, grade int", [("a", 3)]))
     assert rows_of(one_grade.grade(docs, 4)) == [(0, "word", 3.0, 0.0, False)]

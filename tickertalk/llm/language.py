@@ -3,18 +3,24 @@
 A text's vector is the mean of the embeddings of the character n-grams of its words, and a linear softmax
 turns that into probabilities. Embeddings and softmax are learned together by stochastic gradient descent.
 Texts set aside from training then calibrate the probabilities, so that a threshold on them can reject texts.
+
+A softmax has to choose, and can be sure of a text in a language that it never learned. So a text is also rejected
+for its *novelty*: the share of its subwords that are not among the common ones of the language chosen. That limit
+is calibrated by leaving each set-aside text's own language out.
 """
 
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from typing import Self
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertalk.llm.batches import annotate, bounded, mix, offsets, ranges, segment_sums, split_words
+from tickertalk.llm.batches import Words, annotate, bounded, mix, offsets, ranges, segment_sums, split_words
 from tickertalk.llm.labelled import labelled_sample
 from tickertalk.llm.stored import load_arrays, save_arrays
 
@@ -26,10 +32,19 @@ SUBWORD_LENGTHS = (1, 2, 3, 4)
 CALIBRATION_STEP = 5
 EXCERPT_WORDS = (1, 3, 8, 24)
 
+# A language's common subwords make up this share of its texts. All languages share a table of at most this prime
+# size. Every text is credited with a few common subwords, so that one odd word does not look like a new language.
+COMMON_SHARE = 0.9
+COMMON_TABLE_SIZE = (1 << 24) - 3
+CREDITED_SUBWORDS = 30
+
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """How to fit. The sample of labelled texts has at most `max_rows` rows and `max_bytes` bytes."""
+    """How to fit. The sample of labelled texts has at most `max_rows` rows and `max_bytes` bytes.
+
+    If there are more languages than rows, the most frequent ones are learned.
+    """
 
     max_rows: int = 3000
     max_bytes: int = 12 << 20
@@ -40,6 +55,27 @@ class LanguageTraining:
     seed: int = 0
 
 
+class Subwords(NamedTuple):
+    """The `words` of some texts. Distinct word i has the subwords `buckets[bounds[i]:bounds[i + 1]]`."""
+
+    words: Words
+    buckets: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, buckets: int) -> Self:
+        words = split_words(texts)
+        return cls(words, *hashed_subwords(words.vocabulary, buckets))
+
+    def counts(self) -> np.ndarray:
+        """The number of subwords of each text."""
+        return segment_sums(np.diff(self.bounds)[self.words.codes], self.words.bounds)
+
+    def sums(self, per_bucket: np.ndarray) -> np.ndarray:
+        """For each text, the sum of a value over its subwords. Each distinct word is summed once."""
+        return segment_sums(segment_sums(per_bucket[self.buckets], self.bounds)[self.words.codes], self.words.bounds)
+
+
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
     """A text of n subwords has the logits `mean embedding @ output * gain * n / (n + damping)`."""
@@ -47,8 +83,10 @@ class LanguageModel:
     languages: list[str]
     embeddings: np.ndarray
     output: np.ndarray
+    common: np.ndarray
     gain: float = 1.0
     damping: float = 0.0
+    max_novelty: float = 1.0
 
     @classmethod
     def fit(cls, docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> Self:
@@ -61,10 +99,12 @@ class LanguageModel:
         learning, calibrating = [], []
         for label, language in enumerate(languages):
             for turn, text in enumerate((example.text for example in examples if example.label == language), 1):
-                shown = [(label, part) for part in _with_excerpts(text, random)]
-                (learning if turn % CALIBRATION_STEP else calibrating).extend(shown)
-        model = cls(languages, *_descend(learning, len(languages), training, random))
-        return model._calibrated(calibrating or learning) if languages else model
+                (learning if turn % CALIBRATION_STEP else calibrating).append((label, text))
+        weights = _descend(_with_excerpts(learning, random), len(languages), training, random)
+        model = cls(languages, *weights, _common_subwords(learning, len(languages), training.buckets))
+        if calibrating:
+            model = replace(model, max_novelty=model._novelty_limit(calibrating))
+        return model._calibrated(_with_excerpts(calibrating or learning, random)) if languages else model
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the model in a new folder."""
@@ -77,39 +117,58 @@ class LanguageModel:
         return cls(parts.pop("languages").tolist(), **parts)
 
     def identify(self, docs: DataFrame, min_confidence: float = 0.65) -> DataFrame:
-        """Every row with `lang_pred`, its calibrated probability `score`, and `rejected` if that is too low.
+        """Every row with `lang_pred`, its calibrated probability `score`, its `novelty`, and whether it is `rejected`.
 
-        Only `text` is read, all of it. Ties go to the first language by name. A null text or one without a
-        letter is `und` with the score 0 and is rejected, and so is every text if the model learned no language.
+        A score of `min_confidence` is enough. Only `text` is read, all of it, and it must fit in a task's memory.
+        Ties go to the first language by name. A null text or one without a letter is `und`, with the score 0 and
+        the novelty 1, and is rejected; so is every text if the model learned no language. Repeated rows stay and
+        get the same result, and an empty table gives no rows.
         """
         names = np.array([*self.languages, UNDETERMINED], object)
 
         def predict(texts: pa.Array) -> tuple[np.ndarray, ...]:
-            logits, subwords = self._logits(texts)
-            known = (subwords > 0) & bool(self.languages)
-            probabilities = _softmax(_scaled(logits, subwords, self.gain, self.damping))
+            subwords = Subwords.of(texts, len(self.embeddings))
+            counts = subwords.counts()
+            probabilities = _softmax(_scaled(self._logits(subwords), counts, self.gain, self.damping))
+            known, chosen = (counts > 0) & bool(self.languages), probabilities.argmax(axis=1)
             scores = np.where(known, probabilities.max(axis=1), 0.0)
-            return names[np.where(known, probabilities.argmax(axis=1), -1)], scores, ~known | (scores < min_confidence)
+            novelty = np.where(known, self._novelty(subwords, chosen), 1.0)
+            rejected = ~known | (scores < min_confidence) | (novelty > self.max_novelty)
+            return names[np.where(known, chosen, -1)], scores, rejected, novelty
 
-        return annotate(docs, "text", "lang_pred string, score double, rejected boolean", predict)
+        return annotate(docs, "text", "lang_pred string, score double, rejected boolean, novelty double", predict)
 
-    def _logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Uncalibrated logits and the number of subwords. The mean is linear, so each distinct word is summed once."""
-        words = split_words(texts)
-        buckets, bounds = hashed_subwords(words.vocabulary, len(self.embeddings))
-        subwords = segment_sums(np.diff(bounds)[words.codes], words.bounds)
-        # The softmax sees only the directions that its weights span; with few languages these are few.
+    def _logits(self, subwords: Subwords) -> np.ndarray:
+        """Uncalibrated. The softmax sees only the directions that its weights span, which are few for few languages."""
         basis, weights = np.linalg.qr(self.output.astype(np.float64))
-        sums = [
-            segment_sums(segment_sums(axis[buckets], bounds)[words.codes], words.bounds)
-            for axis in basis.T @ self.embeddings.T
-        ]
-        return np.column_stack(sums) @ weights / np.maximum(subwords, 1)[:, None], subwords
+        sums = np.column_stack([subwords.sums(axis) for axis in basis.T @ self.embeddings.T])
+        return sums @ weights / np.maximum(subwords.counts(), 1)[:, None]
+
+    def _novelty(self, subwords: Subwords, labels: np.ndarray) -> np.ndarray:
+        """For each text, the share of its subwords that are uncommon in the language given for it."""
+        words = subwords.words
+        uses = pa.array(labels.repeat(np.diff(words.bounds)) << 32 | words.codes).dictionary_encode()
+        languages, codes = np.divmod(uses.dictionary.to_numpy(), 1 << 32)
+        sizes = np.diff(subwords.bounds)[codes]
+        buckets = subwords.buckets[ranges(subwords.bounds[codes], sizes)]
+        cells = (languages * len(self.embeddings) % len(self.common)).repeat(sizes) + buckets
+        uncommon = sizes - np.diff(offsets(self.common.take(cells, mode="wrap"))[offsets(sizes)])
+        return segment_sums(uncommon[uses.indices.to_numpy()], words.bounds) / (subwords.counts() + CREDITED_SUBWORDS)
+
+    def _novelty_limit(self, examples: list[tuple[int, str]]) -> float:
+        """Halfway from the usual novelty in a text's own language to that in the next best, sparing 99 texts in 100."""
+        labels, texts = zip(*examples)
+        subwords, labels = Subwords.of(pa.array(texts, pa.string()), len(self.embeddings)), np.array(labels)
+        logits, own = self._logits(subwords), self._novelty(subwords, labels)
+        logits[np.arange(len(labels)), labels] = -np.inf
+        foreign = np.median(self._novelty(subwords, logits.argmax(axis=1))) if len(self.languages) > 1 else 0.5
+        return float(max((np.median(own) + foreign) / 2, np.quantile(own, 0.99)))
 
     def _calibrated(self, examples: list[tuple[int, str]]) -> Self:
         """With the gain and damping of least log loss. Targets are smoothed, or a perfect fit would have no optimum."""
         labels, texts = zip(*examples)
-        logits, subwords = self._logits(pa.array(texts, pa.string()))
+        hashed = Subwords.of(pa.array(texts, pa.string()), len(self.embeddings))
+        logits, subwords = self._logits(hashed), hashed.counts()
         doubt = 1 / (len(labels) + 2)
         targets = np.eye(len(self.languages))[list(labels)] * (1 - doubt) + doubt / len(self.languages)
 
@@ -145,10 +204,26 @@ def hashed_subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarr
     return hashed[valid], offsets(valid.ravel())[np.flatnonzero(points == ord(" ")) * len(SUBWORD_LENGTHS)]
 
 
-def _with_excerpts(text: str, random: np.random.Generator) -> list[str]:
-    words = text.split()
-    starts = {size: random.integers(len(words) - size + 1) for size in EXCERPT_WORDS if size < len(words)}
-    return [text, *(" ".join(words[start : start + size]) for size, start in starts.items())]
+def _with_excerpts(examples: list[tuple[int, str]], random: np.random.Generator) -> list[tuple[int, str]]:
+    shown = list(examples)
+    for label, text in examples:
+        words = text.split()
+        starts = {size: random.integers(len(words) - size + 1) for size in EXCERPT_WORDS if size < len(words)}
+        shown += [(label, " ".join(words[start : start + size])) for size, start in starts.items()]
+    return shown
+
+
+def _common_subwords(examples: list[tuple[int, str]], languages: int, buckets: int) -> np.ndarray:
+    """Whether each bucket is common in each language, from examples in the order of their labels."""
+    common = np.zeros(min(max(languages, 1) * buckets, COMMON_TABLE_SIZE), bool)
+    for label, bags in groupby(_bags(examples, buckets), itemgetter(0)):
+        _, rows, shares = zip(*bags)
+        used, codes = np.unique(np.concatenate(rows), return_inverse=True)
+        totals = np.bincount(codes, np.concatenate(shares))
+        order = np.argsort(-totals, kind="stable")
+        leading = used[order[np.cumsum(totals[order]) <= COMMON_SHARE * totals.sum()]]
+        common[(label * buckets + leading.astype(np.int64)) % len(common)] = True
+    return common
 
 
 def _bags(examples: list[tuple[int, str]], buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
