@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from functools import cache
+from statistics import linear_regression
 
 import numpy as np
 import pytest
@@ -30,7 +31,7 @@ class PlainKatz:
             for length in range(order):
                 self.followers[context[length:]][word] += 1
         self.frequencies = Counter((len(h), n) for h, counts in self.followers.items() for n in counts.values())
-        self.weight = cache(self.weight)
+        self.weight, self.discounted = cache(self.weight), cache(self.discounted)
 
     def pairs(self, text: str | None) -> list[tuple]:
         padded = [START] * (self.order - 1) + tokens_of(text)
@@ -39,10 +40,15 @@ class PlainKatz:
     def discounted(self, length: int, r: int) -> float:
         if r > 5:
             return r - katz.LEAST_DISCOUNT
-        n = [self.frequencies[length, times] for times in range(7)]
-        beyond = 6 * n[6] / n[1] if n[1] else 1
-        ratio = ((r + 1) * n[r + 1] / (r * n[r]) - beyond) / (1 - beyond) if beyond < 1 else 0
-        return r * ratio if 0 < ratio < 1 else r - katz.FALLBACK_DISCOUNT
+        counted = [self.frequencies[length, times] for times in range(7)]
+        points = [(math.log(times), math.log(n)) for times, n in enumerate(counted) if n]
+        slope = linear_regression(*zip(*points)).slope if len(points) > 1 else 0
+        for n in (counted, [0, *(times**slope for times in range(1, 7))]):
+            if all(n[1:6]) and (beyond := 6 * n[6] / n[1]) < 1:
+                ratios = [((c + 1) * n[c + 1] / (c * n[c]) - beyond) / (1 - beyond) for c in range(1, 6)]
+                if all(0 < ratio < 1 for ratio in ratios):
+                    return r * ratios[r - 1]
+        return r - katz.FALLBACK_DISCOUNT
 
     def weight(self, context: tuple) -> float:
         left = 1 - math.fsum(self.probability(context, word) for word in self.followers[context])
@@ -88,7 +94,24 @@ def test_the_textbook_model_sums_to_one_after_any_context(rng):
 
 def test_discounts_free_as_much_as_there_are_singletons():
     frequencies = np.array([0, 1000, 300, 150, 90, 60, 40.0])
-    assert good_turing_discounts(frequencies)[:6] @ frequencies[:6] == pytest.approx(1000)
+    discounts, basis = good_turing_discounts(frequencies)
+    assert discounts[:6] @ frequencies[:6] == pytest.approx(1000) and basis == "counted"
+
+
+def test_copies_in_a_corpus_call_for_smoothing_but_for_no_fallback(spark, data_root):
+    model = KatzModel.fit(queries.read_table(spark, str(data_root / "sf0.1"), "documents"))
+    assert model.discount_bases == ["smoothed"] * 3
+    assert good_turing_discounts(np.array([0, 5, 5, 5, 5, 5, 5.0]))[1] == "fallback"
+
+
+@pytest.mark.parametrize("order", [3, 4])
+def test_a_word_pair_that_ends_a_third_of_the_ngrams_is_spread_over_all_shards(spark, rng, order):
+    corpus = [" ".join(f"w{rng.randrange(20_000)} of the" for _ in range(40)) for _ in range(100)]
+    plain, model = PlainKatz(corpus, order), KatzModel.fit(texts(spark, corpus), order, shard_rows=1000)
+    sizes = [len(parcels.unpack(row.data)[0]) for row in model.counts.rows.collect()]
+    assert len(sizes) == 13 and max(sizes) < 1.2 * np.mean(sizes)
+    scored = [*corpus[:5], "unseen of the unseen", "of the of the", f"the {corpus[7][:50]}"]
+    assert_same_rows(model.score(texts(spark, scored)), [(i, *plain.scores(text)) for i, text in enumerate(scored)])
 
 
 @settings(deadline=None, database=None)
@@ -113,6 +136,7 @@ def test_other_columns_and_repeated_rows_are_carried(spark):
 def test_a_saved_model_scores_alike(spark, rng, tmp_path):
     model, docs = KatzModel.fit(texts(spark, zipf_texts(rng, 50)), shard_rows=500), texts(spark, zipf_texts(rng, 9))
     model.save(spark, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "counts")).groupBy().sum("count").first()[0] == model.train_tokens
     assert_same_rows(KatzModel.load(spark, str(tmp_path)).score(docs), rows_of(model.score(docs)))
 
 

@@ -8,13 +8,16 @@ sums to one. What discounting frees among single words is the probability of the
 
 Three sharded tables hold the model: word ids, n-gram counts and backoff weights. Keys list their words
 backwards, so a shard has all n-grams that end in a pair of words, and sums their shorter endings by itself.
-Ids are given out in the order of frequency, so a word's count can be read off its id.
+The few endings that are too frequent for that are counted first and known to every task, and their n-grams
+are spread over all shards. Ids are given out in the order of frequency, so a word's count can be read off its id.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from typing import NamedTuple, Self
+from functools import cached_property
+from itertools import starmap
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +29,18 @@ from pyspark.sql.types import StructType
 
 from tickertalk.llm.batches import bounded, filled, hash_strings, offsets, owners, segment_sums, split_words
 from tickertalk.llm.parcels import PARCEL_SCHEMA, Columns, concatenated, opened, parcel
-from tickertalk.llm.sharded import Lookup, PrefixIndex, Sharding, prefix_sums
+from tickertalk.llm.sharded import HeavyPrefixes, Lookup, PrefixIndex, Sharding, Table, prefix_sums
 from tickertalk.llm.stored import load_arrays, save_arrays
 from tickertalk.workspace import ScratchTable
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
 CHUNK_BYTES = 4 << 20
 
+# An ending is heavy if it would fill this share of a shard. Beyond so many of them, the lighter ones stay in one
+# shard each, where none can have more than a millionth of the corpus.
+HEAVY_SHARE = 1 / 8
+MAX_HEAVY_ENDINGS = 1_000_000
+
 # Counts too large for Good-Turing still give up this much, or a context with only such followers would make
 # every other word impossible. Where a corpus is too small or regular for an estimate, half a count goes.
 LEAST_DISCOUNT = 1e-3
@@ -42,14 +50,23 @@ TABLES = ("ids", "counts", "weights")
 SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double"
 
 
-def good_turing_discounts(frequencies: np.ndarray) -> np.ndarray:
-    """What is taken off each count up to k + 1, given how many n-grams occur 0, 1, ..., k + 1 times."""
-    counts = np.arange(1, len(frequencies) - 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        beyond = (len(frequencies) - 1) * frequencies[-1] / frequencies[1]
-        ratios = ((counts + 1) * frequencies[2:] / (counts * frequencies[1:-1]) - beyond) / (1 - beyond)
-    usable = (ratios > 0) & (ratios < 1) & (beyond < 1)
-    return np.concatenate([[0], np.where(usable, counts * (1 - ratios), FALLBACK_DISCOUNT), [LEAST_DISCOUNT]])
+def good_turing_discounts(frequencies: np.ndarray) -> tuple[np.ndarray, str]:
+    """What is taken off each count up to k + 1, given how many n-grams occur 0, 1, ..., k + 1 times, and its basis.
+
+    That is `counted` if these numbers give proper discounts. Copies make them uneven, and then they are `smoothed` by
+    a power law (Gale and Sampson, 1995). The `fallback` is left for numbers that hardly fall at all.
+    """
+    times = np.arange(1, len(frequencies))
+    counts, seen, bases = times[:-1], frequencies[1:] > 0, {"counted": frequencies[1:]}
+    if seen.sum() > 1:
+        bases["smoothed"] = times ** np.polyfit(np.log(times[seen]), np.log(frequencies[1:][seen]), 1)[0]
+    for basis, numbers in bases.items():
+        with np.errstate(divide="ignore", invalid="ignore"):
+            beyond = times[-1] * numbers[-1] / numbers[0]
+            ratios = (times[1:] * numbers[1:] / (counts * numbers[:-1]) - beyond) / (1 - beyond)
+        if beyond < 1 and ((ratios > 0) & (ratios < 1)).all():
+            return np.array([0, *counts * (1 - ratios), LEAST_DISCOUNT]), basis
+    return np.array([0, *np.full(len(counts), FALLBACK_DISCOUNT), LEAST_DISCOUNT]), "fallback"
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,25 +112,34 @@ class Vocabulary:
 
 @dataclass(frozen=True, eq=False)
 class Estimator:
-    """The small part of a model, which every task has: the vocabulary, and one row of `discounts` per order."""
+    """The small part of a model, which every task has. `frequencies` has one row of counts of counts per order."""
 
     vocabulary: Vocabulary
-    discounts: np.ndarray
+    heavy: HeavyPrefixes
+    frequencies: np.ndarray
+
+    @cached_property
+    def discounts(self) -> np.ndarray:
+        return np.array([good_turing_discounts(row)[0] for row in self.frequencies])
 
     def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
         return self.discounts[order - 1].take(counts, mode="clip")
 
-    def context_sums(self, shard: Columns) -> Iterator[tuple[Columns, Columns]]:
-        """Per order, each n-gram's context with its count, its discount, and the discounted count of its ending."""
+    def context_sums(self, shard: Columns, of_heavy: bool = False) -> Iterator[tuple[Columns, Columns]]:
+        """Per order, each n-gram's context with its count, its discount, and the discounted count of its ending.
+
+        Many shards hold a part of each heavy ending. They leave those out, and the table `of_heavy` ones adds them.
+        """
         *words, full_counts = shard
-        starts = PrefixIndex(words).starts
+        starts, heavy_counts = PrefixIndex(words).starts, self.heavy.counts_of(words)
         counts = self.vocabulary.count(words[0][starts[0]])
         for order in range(2, len(words) + 1):
             rows = starts[order - 1]
             shorter = counts[np.searchsorted(starts[order - 2], rows, side="right") - 1]
-            counts = np.add.reduceat(full_counts, rows)
-            covered = shorter - self.discount(order - 1, shorter)
-            yield _contexts(words, order, rows), [counts, self.discount(order, counts), covered]
+            heavy = heavy_counts[order - 2][rows]
+            counts, own = np.maximum(heavy, np.add.reduceat(full_counts, rows)), (heavy > 0) == of_heavy
+            sums = counts, self.discount(order, counts), shorter - self.discount(order - 1, shorter)
+            yield _contexts(words, order, rows[own]), [column[own] for column in sums]
 
     def backoff_weights(self, shard: Columns) -> Columns:
         """Contexts with the log10 of their weights, from the totals of `context_sums`."""
@@ -123,7 +149,8 @@ class Estimator:
         for length in range(3, len(words) + 1):
             # A context sorts just before those that extend it into the past.
             shorter = np.maximum.accumulate(np.where(lengths == length - 1, np.arange(len(lengths)), 0))
-            shorter_totals = np.where(lengths == length, totals[shorter], shorter_totals)
+            heavy = self.heavy.counts_of(words)[length - 3]
+            shorter_totals = np.where(lengths == length, np.where(heavy, heavy, totals[shorter]), shorter_totals)
         uncovered = np.maximum(shorter_totals - covered, np.spacing(covered)) / shorter_totals
         return [*words, np.log10(freed / totals / uncovered)]
 
@@ -131,7 +158,7 @@ class Estimator:
         """Per text `n_known`, `base_score` and the score without weights; then the text and context of each backoff."""
         vocabulary, bounds = self.vocabulary, offsets(lengths + 1)
         words, texts = _ngrams(lengths, ids, len(self.discounts)), owners(bounds)
-        counts = [vocabulary.count(words[0]), *longer_counts]
+        counts = [vocabulary.count(words[0]), *map(np.maximum, longer_counts, self.heavy.counts_of(words))]
         # A context occurs as often as the n-gram that ends one token earlier.
         totals = [np.full(bounds[-1], vocabulary.tokens), *(np.roll(count, 1) for count in counts[:-1])]
         for total in totals[1:]:
@@ -157,13 +184,6 @@ class Estimator:
         return sums + concatenated(backoffs)
 
 
-class Table(NamedTuple):
-    """One row per shard."""
-
-    sharding: Sharding
-    rows: DataFrame
-
-
 @dataclass(frozen=True, eq=False)
 class KatzModel:
     """A model of tokens: the words between ASCII white space, with A-Z in lower case, and one end per text.
@@ -188,7 +208,6 @@ class KatzModel:
         chunks = _chunks(docs.select("text"))
         sizes = {name: size or 0 for name, size in chunks.measured.items()}
         by_word = Sharding.sized(1, sizes["distinct"], shard_rows)
-        by_ending = Sharding.sized(order, sizes["words"] + sizes["texts"], shard_rows)
         vocabulary, ids = _number_words(chunks.rows, by_word, sizes["texts"])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,34 +216,57 @@ class KatzModel:
                 yield by_ending.contribute(words, [np.ones_like(words[0])])
 
         with _with_ids(chunks, ids) as encoded:
+            heavy = _heavy_endings(encoded, vocabulary, order, shard_rows, max_discounted + 1)
+            by_ending = Sharding.sized(order, vocabulary.tokens, shard_rows, heavy)
             counts = ScratchTable(by_ending.total(encoded.rows.mapInArrow(count, PARCEL_SCHEMA))).rows
 
-        frequencies = _frequencies(vocabulary, counts, order, max_discounted + 1)
-        estimator = Estimator(vocabulary, np.array([good_turing_discounts(row) for row in frequencies]))
-        by_context = Sharding(order - 1, by_ending.shards)
+        estimator = Estimator(vocabulary, heavy, _frequencies(vocabulary, heavy, counts, order, max_discounted + 1))
+        by_context = Sharding(order - 1, by_ending.shards, heavy)
 
         def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, shard in opened(batches):
-                yield from (by_context.contribute(*sums) for sums in estimator.context_sums(shard))
-
-        weights = by_context.total(counts.mapInArrow(sum_contexts, PARCEL_SCHEMA), estimator.backoff_weights)
-        return cls(estimator, ids, Table(by_ending, counts), Table(by_context, ScratchTable(weights).rows))
+                yield from starmap(by_context.contribute, estimator.context_sums(shard))
+
+        def sum_heavy_contexts(_) -> Iterator[pa.RecordBatch]:
+            padding = np.zeros((2, len(heavy.counts)), np.int64)
+            return starmap(by_context.contribute, estimator.context_sums([*heavy.keys, *padding], of_heavy=True))
+
+        once = docs.sparkSession.range(1, numPartitions=1).mapInArrow(sum_heavy_contexts, PARCEL_SCHEMA)
+        sums = counts.mapInArrow(sum_contexts, PARCEL_SCHEMA).union(once)
+        weights = ScratchTable(by_context.total(sums, estimator.backoff_weights)).rows
+        return cls(estimator, ids, Table(by_ending, counts), Table(by_context, weights))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The model as the ordinary tables `ids`, `counts` and `weights`. The id `back_1` is that before `word`."""
+        context = ", ".join(f"back_{back} long" for back in range(1, self.counts.sharding.width))
+        return {
+            "ids": self.ids.plain("word_hash long, id long"),
+            "counts": self.counts.plain(f"word long, {context}, count long"),
+            "weights": self.weights.plain(f"{context}, log10_weight double"),
+        }
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Keep the model in a new folder. Its summary is written last, so an unfinished copy cannot be loaded."""
-        for name in TABLES:
-            getattr(self, name).rows.write.parquet(f"{path}/{name}")
-        shardings = {f"{name}_sharding": astuple(getattr(self, name).sharding) for name in TABLES}
-        small_parts = {"vocabulary": astuple(self.estimator.vocabulary), "discounts": self.estimator.discounts}
-        save_arrays(spark, f"{path}/summary", **small_parts, **shardings)
+        """Keep the `tables` in a new folder. A summary is written last, so an unfinished copy cannot be loaded."""
+        for name, rows in self.tables().items():
+            rows.write.parquet(f"{path}/{name}")
+        estimator, shards = self.estimator, [self.ids.sharding.shards, self.counts.sharding.shards]
+        small_parts = {"vocabulary": astuple(estimator.vocabulary), "frequencies": estimator.frequencies}
+        save_arrays(spark, f"{path}/summary", shards=shards, heavy=np.vstack(astuple(estimator.heavy)), **small_parts)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """A model that was saved."""
         summary = load_arrays(spark, f"{path}/summary")
-        shardings = (Sharding(*summary[f"{name}_sharding"].tolist()) for name in TABLES)
-        tables = (spark.read.parquet(f"{path}/{name}") for name in TABLES)
-        return cls(Estimator(Vocabulary(*summary["vocabulary"]), summary["discounts"]), *map(Table, shardings, tables))
+        heavy, order = HeavyPrefixes(summary["heavy"][:-1], summary["heavy"][-1]), len(summary["frequencies"])
+        id_shards, shards = summary["shards"].tolist()
+        shardings = Sharding(1, id_shards), Sharding(order, shards, heavy), Sharding(order - 1, shards, heavy)
+        tables = map(Table.of, (spark.read.parquet(f"{path}/{name}") for name in TABLES), shardings)
+        return cls(Estimator(Vocabulary(*summary["vocabulary"]), heavy, summary["frequencies"]), *tables)
+
+    @property
+    def discount_bases(self) -> list[str]:
+        """For each order, what `good_turing_discounts` went by."""
+        return [good_turing_discounts(row)[1] for row in self.estimator.frequencies]
 
     @property
     def train_tokens(self) -> int:
@@ -234,7 +276,8 @@ class KatzModel:
         """Every row, less its `text`, with `score`: the log10 probability of the whole text and its end.
 
         Also adds `n_tokens`, `n_known` of them that were seen in training, and `base_score`, the score of an
-        add-one unigram model. A null text is empty. Scores are always finite; an empty model gives 0.
+        add-one unigram model. A null text is empty. Scores are always finite; an empty model gives 0. Repeated
+        rows stay, an empty table gives no rows, and a text must fit in a task's memory.
         """
         added = StructType.fromDDL(SCORE_FIELDS)
         kept = docs.drop("text", *added.names)
@@ -306,13 +349,43 @@ def _number_words(chunks: DataFrame, sharding: Sharding, documents: int) -> tupl
         return vocabulary, Table(sharding, ScratchTable(word_counts.rows.mapInArrow(number, PARCEL_SCHEMA)).rows)
 
 
-def _frequencies(vocabulary: Vocabulary, counts: DataFrame, order: int, largest: int) -> np.ndarray:
+def _heavy_endings(
+    chunks: ScratchTable, vocabulary: Vocabulary, order: int, shard_rows: int, largest_tallied: int
+) -> HeavyPrefixes:
+    """The endings of two to `order - 1` words that are heavy. Only those made of heavy words need to be counted."""
+    limit, width = max(HEAVY_SHARE * shard_rows, largest_tallied), order - 1
+    is_light = (vocabulary.counts <= limit) & (vocabulary.first_ids >= FIRST_WORD)
+    first_light = vocabulary.first_ids[is_light].min(initial=np.iinfo(np.int64).max)
+    possible = chunks.measured["count"] * int(vocabulary.sizes[~is_light].sum() + 1) ** width
+    sharding = Sharding.sized(width, min(possible, vocabulary.tokens), shard_rows)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (_, lengths, tokens) in opened(batches):
+            words = np.array(_ngrams(lengths, tokens, width))
+            for length in range(2, order):
+                endings = words[:, (words[:length] < first_light).all(axis=0)]
+                endings[length:] = UNKNOWN
+                yield sharding.contribute(list(endings), [np.ones_like(endings[0])])
+
+    def only_heavy(shard: Columns) -> Columns:
+        return [column[shard[-1] > limit] for column in shard]
+
+    totals = Table(sharding, sharding.total(chunks.rows.mapInArrow(count, PARCEL_SCHEMA), only_heavy))
+    keys = [f"back_{back}" for back in range(width)]
+    heaviest = totals.plain(", ".join(f"{name} long" for name in [*keys, "count"])).orderBy(F.desc("count"), *keys)
+    found = heaviest.limit(MAX_HEAVY_ENDINGS).toArrow().sort_by([(name, "ascending") for name in keys])
+    return HeavyPrefixes(np.array([found[name].to_numpy() for name in keys]), found["count"].to_numpy())
+
+
+def _frequencies(
+    vocabulary: Vocabulary, heavy: HeavyPrefixes, counts: DataFrame, order: int, largest: int
+) -> np.ndarray:
     """For each order, how many distinct n-grams occur 0, 1, ..., `largest` times."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (*words, full_counts) in opened(batches):
-            for level, starts in enumerate(PrefixIndex(words).starts[1:], 1):
-                times = np.add.reduceat(full_counts, starts)
+            for level, (starts, known) in enumerate(zip(PrefixIndex(words).starts[1:], heavy.counts_of(words)), 1):
+                times = np.maximum(known[starts], np.add.reduceat(full_counts, starts))
                 n = np.bincount(times[times <= largest])
                 yield pa.record_batch({"level": np.full(len(n), level), "times": np.arange(len(n)), "n": n})
 

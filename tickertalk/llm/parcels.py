@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertalk.llm.batches import mix, ranges, run_starts, sorted_order
 
@@ -21,11 +22,13 @@ PARCEL_SCHEMA = "address long, data binary"
 # parcels large at any scale. Receivers unpack about `MERGE_ROWS` rows at a time.
 FAN_OUT = 512
 MERGE_ROWS = 1_250_000
-RECEIVERS_PER_TASK = 5
+RECEIVERS_PER_TASK = 3
 
 Columns = list[np.ndarray]
 Handler = Callable[[int, Columns | None, Iterator[Columns]], Iterable[pa.RecordBatch]]
 
+# A prime that folds the high bits of an address into the low ones.
+_ADDRESS_MODULUS = 1_000_000_007
 _CONSTANT, _STEPS, _INTEGERS, _FLOATS, _BYTES = range(5)
 
 
@@ -143,8 +146,10 @@ def deliver(posted: DataFrame, receivers: int, handle: Handler, schema, held: Da
                 own = unpack(next(part)[-1])
             yield from handle(address, own, incoming)
 
-    tasks = max(receivers // RECEIVERS_PER_TASK, 2 * parcels.sparkSession.sparkContext.defaultParallelism)
-    return parcels.repartition(tasks, "address").sortWithinPartitions("address", "posted").mapInArrow(receive, schema)
+    # Consecutive addresses are dealt out in turn, so a task has about as many receivers at any scale.
+    tasks = receivers // RECEIVERS_PER_TASK + 1
+    dealt = parcels.repartitionById(tasks, F.expr(f"int(address % {_ADDRESS_MODULUS} % {tasks})"))
+    return dealt.sortWithinPartitions("address", "posted").mapInArrow(receive, schema)
 
 
 def _relay(posted: DataFrame, receivers: int, hop: int) -> DataFrame:

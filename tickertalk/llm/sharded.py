@@ -1,26 +1,33 @@
 """Tables of numbers with integer keys, hash-partitioned into sorted shards of bounded size.
 
 They are summed up from, and consulted by, *chunks* of a corpus. A chunk sends each distinct key once, so even
-the most frequent key costs its shard only one row per chunk.
+the most frequent key costs its shard only one row per chunk. Keys that begin alike share a shard, unless their
+beginning is so frequent that it would overload it.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice, repeat
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickertalk.llm.batches import owners, run_starts, sorted_order
+from tickertalk.llm.batches import mix, owners, run_starts, sorted_order
 from tickertalk.llm.parcels import PARCEL_SCHEMA, Columns, concatenated, deliver, grouped_order, opened, parcel, post
 from tickertalk.operators.totals import union_sources
 from tickertalk.workspace import ScratchTable
 
 Continuation = Callable[[int, Columns, Columns], Iterable[pa.RecordBatch]]
 
+BATCHES_PER_CONTRIBUTION = 64
+
 # Arbitrary factors, with an odd sum, for multiply-shift hashing.
 _FACTORS = (0x5851F42D4C957F2D, 0x2545F4914F6CDD1E)
 
@@ -71,26 +78,60 @@ def _exact_values(index: PrefixIndex, values: np.ndarray, keys: Columns) -> Colu
 
 
 def prefix_sums(index: PrefixIndex, values: np.ndarray, keys: Columns) -> Columns:
-    """For each depth from two on, the sum of the values whose keys begin alike. These all lie in one shard."""
+    """For each depth from two on, the sum of the values whose keys begin alike, as far as this shard has them."""
     depths = zip(index.starts[1:], index.find(keys)[1:])
     return [np.append(np.add.reduceat(values, starts), 0)[found] for starts, found in depths]
 
 
+@dataclass(frozen=True, eq=False)
+class HeavyPrefixes:
+    """The most frequent beginnings of keys, of two columns or more, and their `counts`. Every task has them.
+
+    `keys` has one row per column, is sorted, and is padded with 0, which no true key holds.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def counts_of(self, keys: Columns) -> Columns:
+        """For each depth from two on, the count of each key's beginning if that is heavy, and otherwise 0."""
+        found = [np.zeros(len(keys[0]), np.int64) for _ in keys[1:]]
+        if len(self.counts) and found:
+            rows = np.flatnonzero((keys[0] <= self.keys[0, -1]) & (keys[1] <= self.keys[1].max()))
+            asked = [column[rows] for column in keys]
+            depths = zip(found, asked[1:], self._index.starts[1:], self._index.find(asked)[1:])
+            for counts, last, starts, places in depths:
+                counts[rows] = np.append(self.counts[starts], 0)[places] * (last > 0)
+        return found
+
+    @cached_property
+    def _index(self) -> PrefixIndex:
+        return PrefixIndex(list(self.keys))
+
+
 @dataclass(frozen=True)
 class Sharding:
-    """Keys of `width` columns, dealt to `shards` by a hash of their first two."""
+    """Keys of `width` columns, dealt to `shards` by a hash.
+
+    That covers all columns. If `heavy` prefixes are given, it covers only the shortest beginning of two columns
+    or more that is not one of them.
+    """
 
     width: int
     shards: int
+    heavy: HeavyPrefixes | None = None
 
     @classmethod
-    def sized(cls, width: int, rows: int, shard_rows: int) -> "Sharding":
-        return cls(width, max(math.ceil(rows / shard_rows), 1))
+    def sized(cls, width: int, rows: int, shard_rows: int, heavy: HeavyPrefixes | None = None) -> "Sharding":
+        return cls(width, max(math.ceil(rows / shard_rows), 1), heavy)
 
     def addressed(self, keys: Columns) -> Columns:
         """The keys, after a column with their shards."""
         hashes = keys[0] * _FACTORS[0]
         hashes += keys[min(self.width, 2) - 1] * _FACTORS[1]
+        spread = map(np.flatnonzero, self.heavy.counts_of(keys[:-1])) if self.heavy else repeat(slice(None))
+        for column, rows in zip(keys[2:], spread):
+            hashes[rows] = mix(hashes[rows] + column[rows]).view(np.int64)
         hashes >>= 33
         hashes += 1 << 30
         hashes *= self.shards
@@ -113,6 +154,29 @@ class Sharding:
         return deliver(contributions, self.shards, add_up, PARCEL_SCHEMA)
 
 
+class Table(NamedTuple):
+    """The working form of a table: one row per shard, with its sorted keys and one value for each."""
+
+    sharding: Sharding
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, plain: DataFrame, sharding: Sharding) -> Self:
+        """Shard an ordinary table of keys and a value."""
+
+        def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            while group := list(islice(batches, BATCHES_PER_CONTRIBUTION)):
+                *keys, values = (column.to_numpy() for column in pa.Table.from_batches(group).columns)
+                yield sharding.contribute(keys, [values])
+
+        return cls(sharding, ScratchTable(sharding.total(plain.mapInArrow(contribute, PARCEL_SCHEMA))).rows)
+
+    def plain(self, fields: str) -> DataFrame:
+        """An ordinary table with one row per key, and the columns that `fields` declares."""
+        names = StructType.fromDDL(fields).names
+        return self.rows.mapInArrow(lambda rows: (pa.record_batch(shard, names) for _, shard in opened(rows)), fields)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Looks up the keys that `keys_of` derives from each chunk. A missing key has the value 0.
@@ -164,7 +228,6 @@ class Lookup:
                 found = self.values_of(index, values, [column[order] for column in keys])
                 yield post([askers, shards, *(column[back] for column in found)], chunk_count)
 
-        requests, asked = chunks.rows.mapInArrow(request, PARCEL_SCHEMA), table.where(
-            f"address % {self.waves} = {wave}"
-        )
+        requests = chunks.rows.mapInArrow(request, PARCEL_SCHEMA)
+        asked = table.where(f"address % {self.waves} = {wave}")
         return ScratchTable(deliver(requests, self.sharding.shards, answer, PARCEL_SCHEMA, asked))
