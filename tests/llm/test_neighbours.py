@@ -6,14 +6,9 @@ import pytest
 
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, frame, rows_of
-from tickertalk.llm import queries
-from tickertalk.llm.neighbours import (
-    IncrementalSearch,
-    KdTree,
-    ProjectedSearch,
-    chi_square_quantile,
-    nearest_neighbours,
-)
+from tickertalk.llm import kd_trees, queries
+from tickertalk.llm.kd_trees import IncrementalSearch, KdTree
+from tickertalk.llm.neighbours import NeighbourIndex, ProjectedSearch, chi_square_quantile, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -64,6 +59,22 @@ def test_recall_over_many_shards_and_blocks(spark):
     assert recall(rows_of(found), points.astype(float), range(0, 600, 10)) >= 0.95
 
 
+def test_among_clusters_a_query_visits_few_shards_and_no_tree_is_built_again(spark, monkeypatch):
+    def counted(index: NeighbourIndex, rows):
+        visits.append(rows.count())
+        return search(index, rows)
+
+    random = np.random.default_rng(3)
+    points = (random.normal(size=(100, 32)).repeat(200, axis=0) * 20 + random.normal(size=(20_000, 32))).astype("f4")
+    vectors = frame(spark, SCHEMA, enumerate(points.tolist()))
+    index, visits, search = NeighbourIndex.build(vectors, ProjectedSearch(shard_rows=400)), [], NeighbourIndex._search
+    monkeypatch.setattr(NeighbourIndex, "_search", counted)
+    monkeypatch.setattr(kd_trees, "halve", None)
+    found = rows_of(index.nearest(vectors.where("vec_id % 100 = 0")))
+    assert recall(found, points.astype(float), range(0, 20_000, 100)) >= 0.95
+    assert index.cells.shard_bounds[-1] >= 64 and sum(visits) / 200 < 6
+
+
 def test_ties_among_many_equal_vectors_go_to_the_smaller_ids(spark):
     vectors = frame(spark, SCHEMA, [(number, [0.1, 0.7, -0.3]) for number in range(300)])
     found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), ProjectedSearch(k=3, shard_rows=100))

@@ -5,29 +5,44 @@ times a chi-square variable with m degrees of freedom. A search takes points fro
 their projected distance and measures their true distance. It stops once a point as near as its k-th best
 would, by that law, have come up already (Sun and others, "SRS", 2014).
 
-The vectors are cut into shards with one tree each, and the queries into blocks that visit every shard.
+The tree spans the cluster. Its top cuts space into *cells*, and the vectors of a cell form a *shard* with a
+subtree that is built once; a cell with too many is dealt into several shards. A query first searches a shard
+of its own cell. The radius that this leaves it decides which other shards it visits, and where it stops in them.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-
-from tickertalk.llm.batches import ranges
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tickertalk.llm.batches import annotate, offsets, ranges
+from tickertalk.llm.kd_trees import (
+    Boxes,
+    IncrementalSearch,
+    KdTree,
+    Planes,
+    depth_for,
+    halve,
+    joined,
+    squared_distances,
+)
+from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import ScratchTable
 
-LEAF_POINTS = 32
 QUERIES_AT_ONCE = 32
-PAIRS_AT_ONCE = 4096
+SAMPLED_PER_CELL = 64
 # The squared radius of a search grows by this factor from one step to the next.
 RADIUS_GROWTH = 1.3
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = pa.schema({"query": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def chi_square_cdf(x: float, degrees: int) -> float:
@@ -49,86 +64,13 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-class KdTree:
-    """A balanced tree in arrays. Node i has the children 2i + 1 and 2i + 2, and a box around its points."""
-
-    def __init__(self, points: np.ndarray):
-        self.points = points
-        self.order = np.arange(len(points))
-        self.first_leaf = (1 << ((len(points) - 1) // LEAF_POINTS).bit_length()) - 1
-        spans, lows, highs = [(0, len(points))], [], []
-        for node, (start, end) in enumerate(spans):
-            members = points[self.order[start:end]]
-            lows.append(members.min(axis=0))
-            highs.append(members.max(axis=0))
-            if node < self.first_leaf:
-                widest, middle = np.argmax(highs[-1] - lows[-1]), (start + end) // 2
-                self.order[start:end] = self.order[start:end][np.argpartition(members[:, widest], middle - start)]
-                spans += [(start, middle), (middle, end)]
-        self.starts, self.ends = np.array(spans).T
-        self.lows, self.highs = np.array(lows), np.array(highs)
-
-
-class IncrementalSearch:
-    """Hands out each query's points from a tree in shells of growing distance, opening nodes only when reached."""
-
-    def __init__(self, tree: KdTree, queries: np.ndarray):
-        self._tree, self._queries = tree, queries
-        # Both queues hold columns of query, node or point, and least possible squared distance.
-        self._nodes = [np.arange(len(queries)), np.zeros(len(queries), np.int64), np.zeros(len(queries))]
-        self._points = [column[:0] for column in self._nodes]
-
-    def frontier(self) -> np.ndarray:
-        """For each query, a squared distance below which no point is left; infinite once all are handed out."""
-        nearest = np.full(len(self._queries), np.inf)
-        for query, _, bound in (self._nodes, self._points):
-            np.minimum.at(nearest, query, bound)
-        return nearest
-
-    def advance(self, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of query and point within each query's squared radius that were not handed out before."""
-        tree = self._tree
-        (query, node, _), self._nodes = _split_at(self._nodes, radii)
-        while len(node):
-            is_leaf = node >= tree.first_leaf
-            sizes = (tree.ends - tree.starts)[node[is_leaf]]
-            asking, point = query[is_leaf].repeat(sizes), tree.order[ranges(tree.starts[node[is_leaf]], sizes)]
-            distances = _squared_distances(self._queries, asking, tree.points, point)
-            self._points = _joined(self._points, [asking, point, distances])
-
-            query, node = query[~is_leaf].repeat(2), (2 * node[~is_leaf, None] + [1, 2]).ravel()
-            outside = self._queries[query] - np.clip(self._queries[query], tree.lows[node], tree.highs[node])
-            (query, node, _), later = _split_at([query, node, np.einsum("ij,ij->i", outside, outside)], radii)
-            self._nodes = _joined(self._nodes, later)
-        (query, point, _), self._points = _split_at(self._points, radii)
-        return query, point
-
-
-def _split_at(queue: list[np.ndarray], radii: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    due = queue[2] <= radii[queue[0]]
-    return [column[due] for column in queue], [column[~due] for column in queue]
-
-
-def _joined(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
-    return [np.concatenate(parts) for parts in zip(first, second)]
-
-
-def _squared_distances(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
-    squares = np.empty(len(i))
-    for start in range(0, len(i), PAIRS_AT_ONCE):
-        part = slice(start, start + PAIRS_AT_ONCE)
-        gaps = left.take(i[part], axis=0)
-        gaps -= right.take(j[part], axis=0)
-        squares[part] = np.einsum("ij,ij->i", gaps, gaps)
-    return squares
-
-
 @dataclass(frozen=True)
 class ProjectedSearch:
     """Finds each true neighbour among the `k` nearest with a probability of at least `confidence`.
 
-    A task holds about `shard_rows` vectors and `block_rows` queries. More `projections` leave fewer points
-    to verify, and make the tree less selective.
+    A task holds about `shard_rows` vectors and `block_rows` queries. More `projections` leave fewer points to
+    verify, and make the tree less selective. The top of the tree is cut at the medians of at most `sample_rows`
+    vectors, which bounds the number of cells; every vector is indexed.
     """
 
     k: int = 10
@@ -136,55 +78,178 @@ class ProjectedSearch:
     confidence: float = 0.99
     shard_rows: int = 16_384
     block_rows: int = 8_192
+    sample_rows: int = 1 << 20
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.k, self.projections, self.shard_rows, self.block_rows) < 1 or not 0 < self.confidence < 1:
+        sizes = self.k, self.projections, self.shard_rows, self.block_rows, self.sample_rows
+        if min(sizes) < 1 or not 0 < self.confidence < 1:
             raise ValueError("sizes must be positive, and the confidence between 0 and 1")
 
+    def project(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """One row of projections per vector."""
+        projected = np.zeros((len(embeddings), self.projections))
+        for length, (rows, vectors) in _by_length(embeddings):
+            projected[rows] = vectors @ np.random.default_rng(self.seed).standard_normal((length, self.projections))
+        return projected
+
+    def radii(self, projected: np.ndarray, kth_best: np.ndarray) -> np.ndarray:
+        """The squared projected distances at which searches may stop. Equal vectors can be a rounding error apart."""
+        return self._quantile * kth_best**2 + 1e-20 * np.einsum("ij,ij->i", projected, projected)
+
+    def build_shard(self, vectors: pa.Table) -> pa.Table:
+        """The rows with their `slot` in the order of a tree. Vectors of each length have their own."""
+        projected, slots = self.project(vectors["embedding"]), np.zeros(len(vectors), np.int32)
+        for _, (rows, _) in _by_length(vectors["embedding"]):
+            slots[rows[KdTree(projected[rows]).order]] = np.arange(len(rows))
+        return vectors.append_column("slot", pa.array(slots))
+
     def search_shard(self, queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        """The nearest of `vectors` for each of `queries`; both have `vec_id` and `embedding`."""
-        candidates, found = dict(_by_length(vectors)), []
-        for length, (query_ids, asked) in _by_length(queries):
+        """For each of the `queries`, the nearest of a built shard's `vectors` that lie within its `bound`."""
+        candidates, found = dict(_by_length(vectors["embedding"])), []
+        for length, (query_rows, asked) in _by_length(queries["embedding"]):
             if length in candidates:
-                ids, points = candidates[length]
-                directions = np.random.default_rng(self.seed).standard_normal((length, self.projections))
-                tree = KdTree(points @ directions)
+                rows, points = candidates[length]
+                ids, slots = (vectors[name].to_numpy()[rows] for name in ("vec_id", "slot"))
+                tree = KdTree(self.project(vectors["embedding"].take(rows)), np.argsort(slots))
                 for start in range(0, len(asked), QUERIES_AT_ONCE):
                     part = slice(start, start + QUERIES_AT_ONCE)
-                    search = IncrementalSearch(tree, asked[part] @ directions)
-                    found.append(self._verify(search, query_ids[part], asked[part], ids, points))
+                    found.append(self._verify(tree, queries.take(query_rows[part]), asked[part], ids, points))
         return pa.Table.from_batches(found, _FOUND)
 
     def _verify(
-        self, search: IncrementalSearch, query_ids: np.ndarray, asked: np.ndarray, ids: np.ndarray, points: np.ndarray
+        self, tree: KdTree, queries: pa.Table, asked: np.ndarray, ids: np.ndarray, points: np.ndarray
     ) -> pa.RecordBatch:
-        quantile = chi_square_quantile(self.confidence, self.projections)
-        # Equal vectors may be projected a rounding error apart.
-        slack = 1e-20 * np.einsum("ij,ij->i", asked, asked)
-        best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        kth_best = np.full(len(asked), np.inf)
+        numbers, query_ids, kth_best = (queries[name].to_numpy().copy() for name in ("query", "vec_id", "bound"))
+        projected = self.project(queries["embedding"])
+        search, best = IncrementalSearch(tree, projected), [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         while True:
-            frontier, stop_at = search.frontier(), quantile * kth_best**2 + slack
+            frontier, stop_at = search.frontier(), self.radii(projected, kth_best)
             going_on = np.isfinite(frontier) & (frontier <= stop_at)
             if not going_on.any():
-                return pa.record_batch([query_ids[best[0]], *best[1:]], _FOUND)
+                return pa.record_batch([numbers[best[0]], query_ids[best[0]], *best[1:]], _FOUND)
             query, point = search.advance(np.where(going_on, np.minimum(frontier * RADIUS_GROWTH, stop_at), -1))
-            distances = np.sqrt(_squared_distances(asked, query, points, point))
+            distances = np.sqrt(squared_distances(asked, query, points, point))
             near = (distances <= kth_best[query]) & (ids[point] != query_ids[query])
 
-            query, vec_id, distances = best = _joined(best, [query[near], ids[point[near]], distances[near]])
+            query, vec_id, distances = best = joined(best, [query[near], ids[point[near]], distances[near]])
             order = np.lexsort((vec_id, distances, query))
             places = np.arange(len(order)) - np.searchsorted(query[order], query[order])
             best, last = [column[order[places < self.k]] for column in best], order[places == self.k - 1]
             kth_best[query[last]] = distances[last]
 
+    @cached_property
+    def _quantile(self) -> float:
+        return chi_square_quantile(self.confidence, self.projections)
 
-def _by_length(rows: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
-    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
-    for length in np.unique(lengths):
-        alike = rows.filter(lengths == length)
-        yield length, (alike["vec_id"].to_numpy(), pc.list_flatten(alike["embedding"]).to_numpy().reshape(-1, length))
+
+class Cells(NamedTuple):
+    """The top of the tree, which every task has. Cell i has the shards from `shard_bounds[i]` up to the next bound."""
+
+    search: ProjectedSearch
+    planes: Planes
+    boxes: Boxes
+    shard_bounds: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: DataFrame, count: int, search: ProjectedSearch) -> Self:
+        """Cut at the medians of a sample, and then measure the cells' boxes and sizes on all `count` vectors."""
+        depth = min(depth_for(count, search.shard_rows), depth_for(search.sample_rows, SAMPLED_PER_CELL))
+        wanted, draw = min(SAMPLED_PER_CELL << depth, search.sample_rows), F.xxhash64("vec_id", "embedding")
+
+        def with_points(rows: DataFrame) -> DataFrame:
+            projected = annotate(rows, "embedding", "point array<double>", lambda own: [list(search.project(own))])
+            return projected.drop("embedding")
+
+        drawn = vectors.withColumn("draw", draw).where(F.col("draw") / 2.0**64 + 0.5 <= 1.5 * wanted / max(count, 1))
+        sample = _matrix(with_points(drawn).orderBy("draw").limit(wanted).toArrow()["point"], search.projections)
+        _, planes = halve(sample, min(depth, depth_for(len(sample), 2)))
+
+        def own_cells(points: pa.Array) -> list[np.ndarray]:
+            return [planes.leaves_of(_matrix(points, search.projections))]
+
+        axes = [F.col("point")[axis] for axis in range(search.projections)]
+        extents = F.count("*"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
+        located = annotate(with_points(vectors), "point", "cell long", own_cells)
+        cells, counts, *corners = located.groupBy("cell").agg(*extents).toArrow().columns
+        shards = np.zeros(len(planes.cuts) + 1, np.int64)
+        lows, highs = np.full((2, len(shards), search.projections), [[[np.inf]], [[-np.inf]]])
+        shards[cells] = np.maximum(np.round(counts.to_numpy() / search.shard_rows), 1)
+        lows[cells], highs[cells] = (_matrix(corner, search.projections) for corner in corners)
+        return cls(search, planes, Boxes.above(lows, highs), offsets(shards))
+
+    def at_home(self, rows: DataFrame) -> DataFrame:
+        """The rows with one `shard` of their own cell, or -1 if that is empty."""
+
+        def own_shards(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            cells = self.planes.leaves_of(self.search.project(embeddings))
+            return self.shard_bounds[cells], np.diff(self.shard_bounds)[cells]
+
+        shard = F.expr("if(shards = 0, -1, first + pmod(hash(vec_id, embedding), shards)) AS shard")
+        return annotate(rows, "embedding", "first long, shards long", own_shards).select(*rows.columns, shard)
+
+    def abroad(self, queries: DataFrame) -> DataFrame:
+        """Each of the queries at home once for every other `shard` that can hold a vector within its `bound`."""
+
+        def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), QUERIES_AT_ONCE):
+                    part = batch.slice(start, QUERIES_AT_ONCE)
+                    projected = self.search.project(part["embedding"])
+                    radii = self.search.radii(projected, part["bound"].to_numpy())
+                    query, cells = self.boxes.leaves_within(projected, radii)
+                    sizes = self.shard_bounds[cells + 1] - self.shard_bounds[cells]
+                    bounds = offsets(sizes)[np.searchsorted(query, np.arange(len(part) + 1))]
+                    shards = pa.ListArray.from_arrays(bounds, ranges(self.shard_bounds[cells], sizes))
+                    yield part.append_column("shards", shards)
+
+        routed = queries.mapInArrow(visits, queries.selectExpr("*", "CAST(NULL AS array<long>) AS shards").schema)
+        return routed.withColumn("shard", F.explode(F.array_remove("shards", F.col("shard")))).drop("shards")
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """The top of the tree, and the `vectors` with their `shard` and `slot`. It lasts as long as the application."""
+
+    cells: Cells
+    vectors: DataFrame
+
+    @classmethod
+    def build(cls, vectors: DataFrame, search: ProjectedSearch = ProjectedSearch()) -> Self:
+        """Index rows of `vec_id` and `embedding`. Of equal vectors, only the k + 1 least ids can ever be found."""
+        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        findable = _usable(vectors).withColumn("copy", copy).where(F.col("copy") <= search.k + 1).drop("copy")
+        with ScratchTable(findable, count=F.count("*")) as stored:
+            cells = Cells.of(stored.rows, stored.measured["count"], search)
+            shards = cells.at_home(stored.rows).groupBy("shard")
+            schema = "vec_id long, embedding array<double>, shard long, slot int"
+            return cls(cells, ScratchTable(shards.applyInArrow(lambda rows: search.build_shard(rows), schema)).rows)
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """The result of `nearest_neighbours` for one more table of queries."""
+        k, numbered = self.cells.search.k, _usable(queries).withColumn("query", F.monotonically_increasing_id())
+        asked = ScratchTable(self.cells.at_home(numbered)).rows
+        at_home = ScratchTable(self._search(asked.withColumn("bound", F.lit(math.inf)))).rows
+        bounds = at_home.groupBy("query").agg(F.when(F.count("*") >= k, F.max("score")).alias("bound"))
+        abroad = self._search(self.cells.abroad(asked.join(bounds, "query", "left").fillna(math.inf, "bound")))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return at_home.union(abroad).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def _search(self, visits: DataFrame) -> DataFrame:
+        """Let each `shard` meet its visitors, in one task for each block of them."""
+        search, visits = self.cells.search, ScratchTable(visits).rows
+        needed = visits.groupBy("shard").agg(F.ceil(F.count("*") / search.block_rows).alias("blocks"))
+        blocks = ScratchTable(needed, tasks=F.sum("blocks"))
+        tasks = blocks.measured["tasks"] or 1
+
+        def dealt(rows: DataFrame, block: str) -> GroupedData:
+            placed = lookup_join(rows, blocks.rows, "shard").withColumn("block", F.expr(block)).drop("blocks")
+            return placed.repartition(2 * tasks, "shard", "block").groupBy("shard", "block")
+
+        meetings = dealt(visits, "pmod(xxhash64(query), blocks)").cogroup(
+            dealt(self.vectors, "explode(sequence(0, blocks - 1))")
+        )
+        return meetings.applyInArrow(lambda asked, held: search.search_shard(asked, held), from_arrow_schema(_FOUND))
 
 
 def nearest_neighbours(
@@ -195,23 +260,22 @@ def nearest_neighbours(
     Both inputs have `vec_id` and `embedding`; other columns are ignored. A vector is no neighbour of a query
     with its own id, nor of one with another number of components. Ties go to the smaller id. Rows take no
     part if the id is null, or if the vector is null, empty, zero, or has a null or non-finite component.
-    Repeated rows count once. Different queries that share an id share one list of neighbours.
+    Repeated rows count once. Different queries that share an id share one list of neighbours. If either table
+    is empty, so is the result.
     """
-    indexed, asked = (ScratchTable(_usable(rows), rows_in=F.count("*")) for rows in (vectors, queries))
-    shards = max(math.ceil(indexed.measured["rows_in"] / search.shard_rows), 1)
-    blocks = max(math.ceil(asked.measured["rows_in"] / search.block_rows), 1)
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, visits: int) -> GroupedData:
-        place = f"int(pmod(xxhash64(vec_id, embedding), {parts})) AS {own}"
-        placed = rows.selectExpr("*", place, f"explode(sequence(0, {visits - 1})) AS {other}")
-        return placed.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
-
-    meetings = dealt(asked.rows, "block", blocks, "shard", shards).cogroup(
-        dealt(indexed.rows, "shard", shards, "block", blocks)
-    )
-    found = meetings.applyInArrow(lambda a, b: search.search_shard(a, b), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+    return NeighbourIndex.build(vectors, search).nearest(queries)
+
+
+def _by_length(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """For each number of components, the positions of the vectors that have it, and these as a matrix."""
+    lengths = np.asarray(pc.list_value_length(embeddings))
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield length, (rows, _matrix(embeddings.take(rows), length))
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists)).reshape(-1, width)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
