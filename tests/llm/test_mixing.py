@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_clashes_survive, prose, texts, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
+from tickertalk.llm import mixing
 from tickertalk.llm.mixing import Mixture, Smoothed, mix, rake
 from tickertalk.llm.topics import assign_topics
 
@@ -59,16 +60,18 @@ def test_weights_that_do_not_settle_are_reported(spark):
         mix(frame(spark, SCHEMA, rows), mixture, F.lit(9))
 
 
-def test_probabilities_equal_plain_raking(spark):
+@pytest.mark.parametrize("in_one_task", [24, 23])
+def test_probabilities_equal_plain_raking(spark, monkeypatch, in_one_task):
+    monkeypatch.setattr(mixing, "CELLS_IN_ONE_TASK", in_one_task)
     tokens = np.random.default_rng(4).integers(20, 200, (3, 2, 4))
     shares = [np.array([0.5, 0.3, 0.2]), np.array([0.3, 0.7]), np.array([0.1, 0.2, 0.3, 0.4])]
-    weights = 0.45 * tokens
+    weights = 0.25 * tokens
     for axis in list(range(3)) * 500:
         sums = weights.sum(tuple({0, 1, 2} - {axis}), keepdims=True)
-        weights = np.minimum(weights * 0.45 * tokens.sum() * shares[axis].reshape(sums.shape) / sums, tokens)
+        weights = np.minimum(weights * 0.25 * tokens.sum() * shares[axis].reshape(sums.shape) / sums, tokens)
 
     rows = [(*cell, int(count)) for cell, count in np.ndenumerate(tokens)]
-    mixture = Mixture({name: dict(enumerate(own)) for name, own in zip("abc", shares)}, 0.45, tolerance=1e-5)
+    mixture = Mixture({name: dict(enumerate(own)) for name, own in zip("abc", shares)}, 0.25, tolerance=1e-5)
     found = mix(frame(spark, "a int, b int, c int, n long", rows), mixture, F.col("n"), F.col("n"))
     assert (weights == tokens).any()
     expected = [(*cell, probability) for cell, probability in np.ndenumerate(weights / tokens)]
@@ -85,10 +88,11 @@ def test_conflicting_targets_are_measured_and_warned_of(spark):
 
 
 @pytest.mark.filterwarnings("error:missed targets")
-def test_topics_are_evened_out_within_their_languages_without_a_conflict(spark):
-    counted = frame(spark, "lang string, topic int, n_tokens long", [("en", 0, 700), ("en", 1, 200), ("de", 2, 100)])
+def test_topics_are_evened_out_within_their_languages_as_far_as_they_can_give(spark):
+    rows = [("en", 0, 700), ("en", 1, 200), ("de", 2, 96), ("de", 3, 4)]
+    counted = frame(spark, "lang string, topic int, n_tokens long", rows)
     raking = rake(counted, Mixture({"lang": Smoothed(0), "topic": Smoothed(0, within="lang")}, token_share=0.1))
-    expected = [("en", 50.0), ("de", 50.0), ("0", 25.0), ("1", 25.0), ("2", 50.0)]
+    expected = [("en", 50.0), ("de", 50.0), ("0", 25.0), ("1", 25.0), ("2", 47.0), ("3", 3.0)]
     assert_same_rows(raking.report.select("value", "expected"), expected)
 
 

@@ -8,27 +8,29 @@ Everything here is a built-in Spark expression; no Python runs in the tasks, and
 """
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertalk.llm.documents import WORD, attach, identity, spare_name, text
 from tickertalk.llm.topics import Topics, assign_topics
 from tickertalk.operators.joins import lookup_join
-from tickertalk.operators.totals import union_sources
 from tickertalk.workspace import ScratchTable
 
 # Fitting is stuck once a sweep moves less than this share of the tokens that are still misplaced.
 LEAST_PROGRESS = 0.02
+# Up to so many cells are raked by one task, without a shuffle.
+CELLS_IN_ONE_TASK = 100_000
 
 
 @dataclass(frozen=True)
 class Smoothed:
     """Target shares in proportion to each value's tokens raised to `exponent`: 1 keeps the mix, 0 evens it out.
 
+    Rare values are not asked for more than they can give: their chance of being drawn rises at most halfway to 1.
     `within` names an earlier margin whose goals are divided up in this way. Use it where the values of two margins
     go together, as topics do with languages: smoothing each for itself would then set conflicting targets.
     """
@@ -117,27 +119,28 @@ def rake(counted: DataFrame, mixture: Mixture) -> Raking:
     """Fit rows with `n_tokens` to the targets, and warn of each one that is missed. Later margins win a conflict."""
     cells = counted.groupBy(*_margins(mixture)).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
     margins = dict(zip(mixture.targets, cells.columns))
-    start = cells.withColumn("weight", F.col("tokens") * float(mixture.token_share))
-    fitted, goals = ScratchTable(start, budget=F.sum("weight")), {}
-    budget = fitted.measured["budget"] or 0.0
+    start = cells.withColumns({"weight": F.col("tokens") * float(mixture.token_share), "corpus": F.lit(True)})
+    fitted = ScratchTable(start.withColumn("corpus_goal", F.col("weight")), budget=F.sum("weight"), cells=F.count("*"))
+    budget, few = fitted.measured["budget"] or 0.0, fitted.measured["cells"] <= CELLS_IN_ONE_TASK
     for margin, target in zip(margins.values(), mixture.targets.values()):
-        outer = margins.get(target.within) if isinstance(target, Smoothed) else None
-        goals[margin] = _goals(fitted.rows, margin, target, goals.get(outer, budget))
+        outer = margins.get(target.within if isinstance(target, Smoothed) else None, "corpus")
+        with fitted:
+            fitted = ScratchTable(_with_goals(fitted.rows, margin, target, outer, few))
 
     for _ in range(mixture.max_sweeps):
         with fitted:
-            fitted = _sweep(fitted.rows.select(*start.columns), goals, budget)
-        misplaced = max(fitted.measured[margin] or 0 for margin in goals)
+            fitted = _sweep(fitted.rows, list(margins.values()), few)
+        misplaced = max(fitted.measured[margin] or 0 for margin in margins.values())
         if misplaced <= mixture.tolerance * budget or fitted.measured["moved"] < LEAST_PROGRESS * misplaced:
             break
 
-    report = _report(fitted.rows, {name: goals[margin] for name, margin in margins.items()})
+    report = _report(fitted.rows, margins)
     differences = report.groupBy("margin").agg(F.expr("sum(abs(goal - expected))")).collect()
     errors = dict.fromkeys(margins, 0.0) | {name: tokens / budget for name, tokens in differences}
     if missed := [f"{name} by {error:.1%}" for name, error in errors.items() if error > mixture.tolerance]:
         warnings.warn(f"missed targets: {', '.join(missed)}; they conflict, exceed the corpus or need more sweeps")
-    probabilities = fitted.rows.select(F.struct(*goals).alias("cell"), F.expr("weight / tokens AS probability"))
-    return Raking(probabilities, report, errors)
+    cell = F.struct(*margins.values()).alias("cell")
+    return Raking(fitted.rows.select(cell, F.expr("weight / tokens AS probability")), report, errors)
 
 
 def _margins(mixture: Mixture) -> list[Column]:
@@ -151,47 +154,57 @@ def _row_key(mixture: Mixture) -> Column:
     return F.struct(identity().alias("doc"), *given)
 
 
-def _sweep(cells: DataFrame, goals: Mapping[str, DataFrame], budget: float) -> ScratchTable:
-    """Scale to each margin in turn. Measures the tokens `moved`, and those that each margin found misplaced."""
-    scaled, misplaced = cells.withColumn("before", F.col("weight")), {}
-    for margin, goal in goals.items():
-        sums = union_sources(scaled.select(margin, "weight"), goal).groupBy(margin)
-        factors = sums.agg(F.expr("coalesce(try_divide(sum(goal), sum(weight)), 0) AS factor"))
-        weight, wanted = F.col("weight"), F.expr("weight * factor")
-        changes = {f"{margin}_error": F.abs(wanted - weight) - wanted, "weight": F.least(wanted, "tokens")}
-        scaled = lookup_join(scaled, factors, margin).withColumns(changes).drop("factor")
-        # What the cells do not want of the budget is the goal of values that have no weight left to scale.
-        misplaced[margin] = budget + F.sum(f"{margin}_error")
-    return ScratchTable(scaled, moved=F.expr("sum(abs(weight - before))"), **misplaced)
+def _with_sums(cells: DataFrame, by: Sequence[str], few: bool, **amounts: str) -> DataFrame:
+    """Add the sums of some `amounts` over the cells that agree in `by`."""
+    if few:
+        window = Window.partitionBy(*by)
+        return cells.coalesce(1).withColumns({name: F.sum(F.expr(own)).over(window) for name, own in amounts.items()})
+    sums = cells.groupBy(*by).agg(*(F.sum(F.expr(own)).alias(name) for name, own in amounts.items()))
+    return lookup_join(cells.drop(*amounts), sums, by)
 
 
-def _goals(
-    cells: DataFrame, margin: str, target: Smoothed | Mapping[str | None, float], whole: float | DataFrame
+def _with_goals(
+    cells: DataFrame, margin: str, target: Smoothed | Mapping[str | None, float], outer: str, few: bool
 ) -> DataFrame:
-    """Each value of the margin with its `goal` in tokens: its part of the budget, or of another margin's goals."""
-    value = F.col(margin).value
+    """Divide the goals of `outer` among the margin's values. Each cell holds a part of its value's, by its tokens."""
     if isinstance(target, Smoothed):
-        share = F.pow(F.sum("tokens"), float(target.exponent))
+        share, ceiling = F.pow("value_tokens", float(target.exponent)), "tokens * (1 + wanted / available) / 2"
     else:
         listed = [
             F.lit(part) for key, weight in target.items() if key is not None for part in (str(key), float(weight))
         ]
-        named = F.try_element_at(F.create_map(*listed).cast("map<string, double>"), value)
-        share = F.when(value.isNull(), float(target.get(None, 0))).otherwise(named)
-
-    if isinstance(whole, float):
-        shares = ScratchTable(cells.groupBy(margin).agg(share.alias("share")), total=F.sum("share"))
-        return shares.rows.select(margin, (F.col("share") * whole / (shares.measured["total"] or 1.0)).alias("goal"))
-    outer = whole.columns[0]
-    shares = cells.groupBy(outer, margin).agg(share.alias("share"))
-    rates = union_sources(shares, whole).groupBy(outer).agg(F.expr("sum(goal) / sum(share) AS rate"))
-    return ScratchTable(lookup_join(shares, rates, outer).groupBy(margin).agg(F.expr("sum(share * rate) AS goal"))).rows
-
-
-def _report(cells: DataFrame, goals: Mapping[str, DataFrame]) -> DataFrame:
-    amounts = (
-        union_sources(cells, goal).select(F.lit(name).alias("margin"), f"{goal.columns[0]}.value", "goal", "weight")
-        for name, goal in goals.items()
+        named = F.try_element_at(F.create_map(*listed).cast("map<string, double>"), F.col(margin).value)
+        share, ceiling = F.when(F.col(margin).value.isNull(), float(target.get(None, 0))).otherwise(named), "goal"
+
+    shared = _with_sums(cells, [outer, margin], few, value_tokens="tokens")
+    shared = shared.withColumn("share", share * F.expr("tokens / value_tokens"))
+    summed = _with_sums(shared, [outer], few, shares="share", wanted=f"{outer}_goal", available="tokens")
+    asked = summed.withColumn("goal", F.expr("ifnull(try_divide(wanted * share, shares), 0)"))
+    # What some values are asked for beyond their ceiling goes to the others, by the room below theirs.
+    roomy = asked.withColumn("room", F.expr(f"{ceiling} - goal"))
+    levelled = _with_sums(roomy, [outer], few, excess="greatest(-room, 0)", all_room="greatest(room, 0)")
+    goal = F.expr("goal + if(room > 0, room * excess / all_room, room)")
+    return levelled.select(*cells.columns, goal.alias(f"{margin}_goal"))
+
+
+def _sweep(cells: DataFrame, margins: Sequence[str], few: bool) -> ScratchTable:
+    """Scale to each margin in turn. Measures the tokens `moved`, and those that each margin found misplaced."""
+    scaled = cells.withColumn("before", F.col("weight"))
+    for margin in margins:
+        scaled = _with_sums(scaled, [margin], few, goal=f"{margin}_goal", reached="weight", parts="1").withColumns(
+            {
+                f"{margin}_error": F.expr("abs(goal - reached) / parts"),
+                "weight": F.expr("least(ifnull(try_divide(weight * goal, reached), 0), tokens)"),
+            }
+        )
+    misplaced = {margin: F.sum(f"{margin}_error") for margin in margins}
+    return ScratchTable(scaled, moved=F.expr("sum(abs(weight - before))"), **misplaced)
+
+
+def _report(cells: DataFrame, margins: Mapping[str, str]) -> DataFrame:
+    entries = (
+        F.struct(F.lit(name).alias("margin"), F.col(margin).value.alias("value"), F.col(f"{margin}_goal").alias("goal"))
+        for name, margin in margins.items()
     )
-    sums = F.expr("sum(ifnull(goal, 0)) AS goal"), F.expr("sum(ifnull(weight, 0)) AS expected")
-    return union_sources(*amounts).groupBy("margin", "value").agg(*sums)
+    listed = cells.select(F.inline(F.array(*entries)), "weight")
+    return listed.groupBy("margin", "value").agg(F.sum("goal").alias("goal"), F.sum("weight").alias("expected"))
