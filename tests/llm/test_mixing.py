@@ -65,13 +65,13 @@ def test_probabilities_equal_plain_raking(spark, monkeypatch, in_one_task):
     monkeypatch.setattr(mixing, "CELLS_IN_ONE_TASK", in_one_task)
     tokens = np.random.default_rng(4).integers(20, 200, (3, 2, 4))
     shares = [np.array([0.5, 0.3, 0.2]), np.array([0.3, 0.7]), np.array([0.1, 0.2, 0.3, 0.4])]
-    weights = 0.25 * tokens
+    weights = 0.2 * tokens
     for axis in list(range(3)) * 500:
         sums = weights.sum(tuple({0, 1, 2} - {axis}), keepdims=True)
-        weights = np.minimum(weights * 0.25 * tokens.sum() * shares[axis].reshape(sums.shape) / sums, tokens)
+        weights = np.minimum(weights * 0.2 * tokens.sum() * shares[axis].reshape(sums.shape) / sums, tokens)
 
     rows = [(*cell, int(count)) for cell, count in np.ndenumerate(tokens)]
-    mixture = Mixture({name: dict(enumerate(own)) for name, own in zip("abc", shares)}, 0.25, tolerance=1e-5)
+    mixture = Mixture({name: dict(enumerate(own)) for name, own in zip("abc", shares)}, 0.2, tolerance=1e-5)
     found = mix(frame(spark, "a int, b int, c int, n long", rows), mixture, F.col("n"), F.col("n"))
     assert (weights == tokens).any()
     expected = [(*cell, probability) for cell, probability in np.ndenumerate(weights / tokens)]

@@ -1,11 +1,14 @@
 """The pipeline from end to end, and what holds for every named query."""
 
+import os
 import re
 import subprocess
 import sys
+from collections import Counter
 
 import pytest
 from pyspark import cloudpickle
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import SYLLABLES, prose, with_clashes
@@ -98,3 +101,45 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, rng, tmp_path):
     assert {row.doc_id for row in encoded} == set(mixed) and all(
         len(row.token_ids) == row.n_tokens > 0 for row in encoded
     )
+
+
+@pytest.fixture
+def odd_rows(rng) -> list[tuple]:
+    """Sixty ordinary rows, then: no text, an empty one, no id or labels, a very long one, and a row with its repeat."""
+    rows = [(n, prose(rng, 60, lang), lang, "s", 0) for n, lang in enumerate([*SYLLABLES] * 20)]
+    rows += [(100, None, "aa", "s", None), (101, "", "aa", "s", 0), (None, prose(rng, 60, "bb"), None, None, None)]
+    return rows + [(102, prose(rng, 150_000, "cc"), "cc", "s", 0), *[(103, prose(rng, 60), "aa", "s", 0)] * 2]
+
+
+def stage_alone(spark, stage, rows: list[tuple]) -> list:
+    docs = with_clashes(frame(spark, SCHEMAS["documents"], rows), "rejected", "removed", "topic", "n_tokens", "decoded")
+    return stage(spark, docs.repartition(3), "").collect()
+
+
+def test_the_language_filter_alone(spark, odd_rows):
+    expected = [(*row[:2], row[2] or "bb", *row[3:]) for row in odd_rows if row[1]]
+    assert_same_rows(stage_alone(spark, corpus_pipeline.filter_languages, odd_rows), expected)
+
+
+def test_dropping_near_copies_alone(spark, odd_rows):
+    kept = stage_alone(spark, corpus_pipeline.drop_near_copies, [*odd_rows, (None, *odd_rows[5][1:])])
+    assert_same_rows(kept, {row for row in odd_rows if row[0] != 101})
+
+
+def test_cutting_repeated_passages_alone(spark, odd_rows):
+    late_words, unnumbered = odd_rows[-3][1][-900:].partition(" ")[2], odd_rows[-4][1]
+    copies = [(104, f"own {late_words}", None, None, None), (-1, unnumbered, "bb", "s", 0)]
+    kept = stage_alone(spark, corpus_pipeline.cut_repeated_passages, odd_rows + copies)
+    assert_same_rows(kept, [*odd_rows, (104, "own", None, None, 3)])
+
+
+@pytest.mark.filterwarnings("ignore:missed targets")
+def test_mixing_alone(spark, odd_rows):
+    drawn, given = Counter(stage_alone(spark, corpus_pipeline.mix_sources, odd_rows * 2)), Counter(odd_rows * 2)
+    assert 20 < len(drawn) < 60 and all(row.text and times == given[row] for row, times in drawn.items())
+
+
+def test_encoding_alone(spark, odd_rows):
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    expected = [(row[0], *row[2:], library.encode(row[1] or "", add_special_tokens=False).ids) for row in odd_rows]
+    assert_same_rows([row[:5] for row in stage_alone(spark, corpus_pipeline.encode_tokens, odd_rows)], expected)

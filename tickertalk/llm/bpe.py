@@ -138,6 +138,9 @@ class BytePairTokenizer:
 
         The ids are an array, or, if `packed`, bytes of little-endian unsigned 32-bit integers as training code
         reads them. Special tokens are recognised where a text spells them out, and none is added.
+
+        Repeated rows stay, and an empty table gives no rows. A text must fit in a task's memory. A word takes one
+        round over its length per merge rank, so one of several hundred thousand letters takes seconds.
         """
         return annotate(docs, "text", _id_fields(packed), lambda texts: self._id_columns(texts, packed), ENCODE_BYTES)
 
