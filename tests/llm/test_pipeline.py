@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import SYLLABLES, prose, with_clashes
-from tests.support import UNSCALABLE, frame, plan_of
+from tests.support import UNSCALABLE, assert_same_rows, frame, plan_of
 from tickertalk.llm import bpe, katz, language, neighbours, paragraphs, quality, queries, sharded, simhash
 from tickertalk.llm.agenda import EditCosts
 from tickertalk.llm.importance import ImportanceModel

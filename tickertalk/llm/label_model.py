@@ -24,6 +24,9 @@ from tickertalk.workspace import ScratchTable
 # Every rate starts from one imagined row, on which a voter fires so often in its own class and in the other.
 OWN_CLASS_RATE, OTHER_CLASS_RATE = 0.1, 0.01
 
+# Weaker links would change little, and without labels they can explain away the very agreement that reveals the class.
+MIN_CORRELATION = 0.3
+
 
 def packed_votes(fired: np.ndarray) -> list[bytes]:
     """Each row of a matrix that says which voters fired, as one binary value."""
@@ -45,12 +48,12 @@ class LabelModel:
     def fit(cls, rows: DataFrame, sides: np.ndarray, tolerance: float = 1e-3, max_steps: int = 50) -> Self:
         """Learn from the `votes` of all rows, as `packed_votes` gives them, and their `label`: 0, 1 or null.
 
-        Rows are counted per pattern of votes, and each step is one pass over these counts. The first step trusts the
-        majority. Fitting ends when no moment moves by more than `tolerance` of its class.
+        Rows are counted per pattern of votes, and each step is one pass over these counts. The first step trusts a
+        majority by its size. Fitting ends when no moment moves by more than `tolerance` of its class.
         """
 
         def majority(fired: np.ndarray) -> np.ndarray:
-            return (fired @ (2 * sides - 1) > 0).astype(float)
+            return 1 - 1 / (1 + np.maximum(fired @ (2 * sides - 1), 0))
 
         with ScratchTable(rows.groupBy("votes", F.col("label").cast("double").alias("label")).count()) as tallies:
             model = cls(sides, _expected_moments(tallies.rows, len(sides), majority))
@@ -76,17 +79,17 @@ class LabelModel:
 
     @cached_property
     def parents(self) -> np.ndarray:
-        """The voter on which each one depends, by Prim's algorithm; the added voter where no link pays its BIC cost."""
+        """The voter on which each depends, by Prim's algorithm; the added one if no strong link pays its BIC cost."""
         tables = self._tables + 1e-9
         independent = tables.sum(0, keepdims=True) * tables.sum(1, keepdims=True) / tables.sum((0, 1))
         gains = (tables * np.log(tables / independent)).sum((0, 1, 2)) - np.log(self.moments[:, -1, -1].sum() + 2)
-        voters = len(self.sides)
+        voters, gains = len(self.sides), gains[:-1, :-1] * (np.abs(self.correlations) >= MIN_CORRELATION)
         parents, best, waiting = np.full(voters, voters), np.zeros(voters), np.ones(voters, bool)
         while waiting.any():
             joined = np.flatnonzero(waiting)[best[waiting].argmax()]
             waiting[joined] = False
-            better = waiting & (gains[:voters, joined] > best)
-            parents[better], best[better] = joined, gains[:voters, joined][better]
+            better = waiting & (gains[joined] > best)
+            parents[better], best[better] = joined, gains[joined, better]
         return parents
 
     def posterior(self, fired: np.ndarray) -> np.ndarray:
