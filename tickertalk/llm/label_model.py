@@ -25,7 +25,7 @@ from tickertalk.workspace import ScratchTable
 OWN_CLASS_RATE, OTHER_CLASS_RATE = 0.1, 0.01
 
 # Weaker links would change little, and without labels they can explain away the very agreement that reveals the class.
-MIN_CORRELATION = 0.3
+MIN_CORRELATION = 0.5
 
 
 def packed_votes(fired: np.ndarray) -> list[bytes]:
@@ -48,12 +48,13 @@ class LabelModel:
     def fit(cls, rows: DataFrame, sides: np.ndarray, tolerance: float = 1e-3, max_steps: int = 50) -> Self:
         """Learn from the `votes` of all rows, as `packed_votes` gives them, and their `label`: 0, 1 or null.
 
-        Rows are counted per pattern of votes, and each step is one pass over these counts. The first step trusts a
-        majority by its size. Fitting ends when no moment moves by more than `tolerance` of its class.
+        Rows are counted per pattern of votes, and each step is one pass over these counts. At first, a majority of
+        one gives even odds, and a larger one soon certainty. Fitting ends when no moment moves by more than
+        `tolerance` of its class.
         """
 
         def majority(fired: np.ndarray) -> np.ndarray:
-            return 1 - 1 / (1 + np.maximum(fired @ (2 * sides - 1), 0))
+            return 1 - 0.5 ** np.maximum(fired @ (2 * sides - 1), 0) ** 2
 
         with ScratchTable(rows.groupBy("votes", F.col("label").cast("double").alias("label")).count()) as tallies:
             model = cls(sides, _expected_moments(tallies.rows, len(sides), majority))
