@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import assert_clashes_survive, edited, least_reachable, prose, texts, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
-from tickertalk.llm import paragraphs
+from tickertalk.llm import collisions, paragraphs
 from tickertalk.llm.batches import mix, offsets
 from tickertalk.llm.minhash import Banding, similar_pairs, similar_within_tiles
 from tickertalk.llm.paragraphs import remove_repeats
@@ -110,6 +111,15 @@ def test_small_and_large_tiles_give_exactly_their_similar_pairs(rng):
     assert sorted(zip(*similar_within_tiles(np.concatenate(sets), sizes, tiles, 0.8))) == expected
 
 
+def test_collisions_are_found_within_and_across_senders(spark, rng, monkeypatch):
+    monkeypatch.setattr(collisions, "ENTRIES_PER_SHARD", 500)
+    rows = [(node, node // 3, [*rng.sample(range(-4000, 0), 3), 0 if node % 3 else node]) for node in range(1000)]
+    owners = Counter(bucket for bucket, _ in {(bucket, owner) for _, owner, bands in rows for bucket in bands})
+    banded = frame(spark, "node long, owner int, bands array<long>", rows).repartition(5)
+    expected = [(bucket, node) for node, _, bands in rows for bucket in bands if owners[bucket] > 1]
+    assert_same_rows(collisions.colliding(banded, 4000), expected)
+
+
 def test_prefix_filtering_parts_no_similar_sets(spark, rng):
     templates = [range(rng.choice([0, 0, 4]), rng.choice([8, 36, 40])) for _ in range(300)]
     sets = [{*template, *rng.sample(range(100, 4000), rng.randrange(14))} for template in templates]

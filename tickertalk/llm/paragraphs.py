@@ -20,16 +20,14 @@ from pyspark.sql.types import StructType
 
 from tickertalk.graphs.edges import renamed
 from tickertalk.llm.batches import annotate
+from tickertalk.llm.collisions import colliding
 from tickertalk.llm.documents import attach, identity, spare_name
 from tickertalk.llm.linking import LINK_SCHEMA, SharedBuckets, spanning_links
 from tickertalk.llm.prefix_filter import prefix_groups
 from tickertalk.llm.repeats import UNIT_FIELDS, Repeats
 from tickertalk.operators.joins import lookup_join
-from tickertalk.operators.totals import union_sources
 from tickertalk.workspace import ScratchTable
 
-# The bands are joined in so many turns, so that only a part of them is on disk at any time.
-BAND_TURNS = 3
 # A bucket with more nodes is crowded. A node takes one more place in a block for so many words.
 CROWD = 32
 WORDS_PER_PLACE = 128
@@ -69,13 +67,12 @@ def _origins(texts: DataFrame, repeats: Repeats) -> ScratchTable:
     first = F.min(F.struct("doc", "start", "length", "is_piece", "bands")).alias("first")
     distinct = _units(texts, repeats, banded=True).groupBy("node").agg(first, F.expr("count(*) > 1 AS recurs"))
     with ExitStack() as scratch:
-        with ScratchTable(distinct.select("node", "recurs", "first.*")) as stored:
+        with ScratchTable(distinct.select("node", "recurs", "first.*"), entries=F.sum(F.size("bands"))) as stored:
             # Pieces of one document overlap, which is no reason to link them.
             banded = stored.rows.withColumn("owner", F.expr("if(is_piece, hash(doc), hash(node))"))
-            turns = [scratch.enter_context(ScratchTable(_collisions(banded, turn))) for turn in range(BAND_TURNS)]
-            members = union_sources(*(turn.rows for turn in turns))
-            colliding = members.selectExpr("node", "true AS collides").distinct()
-            marked = banded.drop("bands").join(colliding, "node", "left")
+            members = scratch.enter_context(ScratchTable(colliding(banded, stored.measured["entries"] or 0))).rows
+            flags = members.selectExpr("node", "true AS collides").distinct()
+            marked = banded.drop("bands").join(flags, "node", "left")
             nodes = scratch.enter_context(ScratchTable(marked.where("recurs OR collides"))).rows
 
         excerpts = scratch.enter_context(ScratchTable(_excerpts(texts, nodes.where("collides")))).rows
@@ -89,15 +86,6 @@ def _origins(texts: DataFrame, repeats: Repeats) -> ScratchTable:
         return ScratchTable(lookup_join(placed, earliest, "cluster").drop("cluster"))
 
 
-def _collisions(banded: DataFrame, turn: int) -> DataFrame:
-    """`bucket` and `node`, for the buckets of one turn's bands in which nodes of different owners meet."""
-    start, end = (f"size(bands) * {part} div {BAND_TURNS}" for part in (turn, turn + 1))
-    own_bands = f"slice(bands, int(1 + {start}), int({end} - {start}))"
-    entries = banded.selectExpr(f"explode({own_bands}) AS bucket", "node", "owner")
-    shared = entries.groupBy("bucket").agg(F.expr("min(owner) != max(owner) AS shared")).where("shared")
-    return lookup_join(entries.drop("owner"), shared.select("bucket").hint("shuffle_hash"), "bucket", "left_semi")
-
-
 def _uncrowded(members: DataFrame, excerpts: DataFrame, repeats: Repeats) -> DataFrame:
     """The `members`, with each crowded bucket replaced by the parts of it within which there can be links."""
 
