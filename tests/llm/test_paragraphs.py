@@ -124,7 +124,7 @@ def test_prefix_filtering_parts_no_similar_sets(spark, rng):
     templates = [range(rng.choice([0, 0, 4]), rng.choice([8, 36, 40])) for _ in range(300)]
     sets = [{*template, *rng.sample(range(100, 4000), rng.randrange(14))} for template in templates]
     table = frame(spark, "node long, shingles array<long>", enumerate(map(list, sets)))
-    groups = dict(rows_of(prefix_groups(table, 0.8)))
+    groups = dict(rows_of(prefix_groups(table.withColumn("block", table.node % 7), 0.8)))
     links = [(a, b) for a, b in combinations(range(300), 2) if is_similar(sets[a], sets[b])]
     assert len(links) > 500 and len(groups) < 250
     assert all(groups[a] == groups[b] for a, b in links)

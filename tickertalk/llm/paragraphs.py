@@ -28,8 +28,10 @@ from tickertalk.llm.repeats import UNIT_FIELDS, Repeats
 from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import ScratchTable
 
-# A bucket with more nodes is crowded. A node takes one more place in a block for so many words.
+# A bucket with more nodes is crowded, and is filtered in blocks of about so many words.
 CROWD = 32
+WORDS_PER_BLOCK = 1 << 14
+# When it is verified, a node takes one more place in its tile for so many words.
 WORDS_PER_PLACE = 128
 
 
@@ -96,9 +98,13 @@ def _uncrowded(members: DataFrame, excerpts: DataFrame, repeats: Repeats) -> Dat
     crowds = ScratchTable(members.groupBy("bucket").count().where(F.col("count") > CROWD), buckets=F.count("*"))
     if not crowds.measured["buckets"]:
         return members
-    crowded, roomy = (lookup_join(members, crowds.rows, "bucket", how) for how in ("left_semi", "left_anti"))
-    shingled = annotate(excerpts.join(crowded, "node", "left_semi"), "words", "shingles array<long>", shingle_lists)
-    sets = shingled.selectExpr("node", "array_distinct(transform(shingles, own -> own ^ int(is_piece))) AS shingles")
+    crowded, roomy = (lookup_join(members, crowds.rows, "bucket", how) for how in ("inner", "left_anti"))
+    homes = crowded.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("home"))
+    sets = annotate(excerpts.join(homes, "node"), "words", "shingles array<long>", shingle_lists).selectExpr(
+        "node",
+        "array_distinct(transform(shingles, own -> own ^ int(is_piece))) AS shingles",
+        f"xxhash64(home, pmod(node, 1 + home.count * length div {WORDS_PER_BLOCK})) AS block",
+    )
     grouped = lookup_join(crowded, prefix_groups(sets, repeats.similarity), "node")
     return roomy.unionByName(grouped.selectExpr("xxhash64(bucket, cluster) AS bucket", "node"))
 

@@ -5,7 +5,11 @@ enough shingles left for their whole overlap. Texts that fill in one template ha
 and too few are left when they come to the template's. So they are ruled out without being compared.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.llm.linking import clusters_of
@@ -16,16 +20,35 @@ from tickertalk.workspace import ScratchTable
 def prefix_groups(sets: DataFrame, similarity: float) -> DataFrame:
     """`node` and `cluster`, so that any two similar ones of the `sets` share a cluster. Hopeless nodes are left out.
 
-    `sets` has one row per `node`, with its distinct `shingles`.
+    `sets` has one row per `node`, with its distinct `shingles` and a `block` of bounded size. A block counts and
+    looks up each shingle once, so the more its sets are alike, the less is shuffled.
     """
-    with ScratchTable(sets) as stored:
-        entries = stored.rows.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
-        common = lookup_join(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle")
-        left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    with ScratchTable(sets.groupBy("block").agg(F.expr("collect_list(struct(node, shingles)) AS sets"))) as blocks:
+        uses = blocks.rows.selectExpr("block", "flatten(sets.shingles) AS shingles")
+        uses = uses.mapInArrow(_count_shingles, "block long, shingle long, n long")
+        totals = uses.groupBy("shingle").agg(F.sum("n").alias("total")).where("total > 1")
+        frequent_first = F.expr("sort_array(collect_list(struct(total, shingle)), false).shingle AS common")
+        ordered = blocks.rows.join(lookup_join(uses, totals, "shingle").groupBy("block").agg(frequent_first), "block")
+
+        # Counted from the frequent end, a shingle's place is the number of shingles that are left from it on.
+        members = ordered.selectExpr("inline(sets)", "common").selectExpr(
+            "node",
+            "size(shingles) AS size",
+            f"greatest(ceil({similarity} * size - 1e-6), 1) AS least_left",
+            "array_intersect(common, shingles) AS common",
+        )
+        rarest = members.selectExpr("*", "posexplode(slice(common, int(least_left), size)) AS (place, shingle)")
         # The size of the largest set with which the shingles that are left could be a sufficient overlap.
-        room = left * (1 + 1 / similarity) - F.col("size") + 1e-6
-        prefixes = ScratchTable(common.withColumn("room", room).where(F.col("room") >= similarity * F.col("size")))
+        room = f"(least_left + place) * (1 + 1 / {similarity}D) - size + 1e-6 AS room"
+        prefixes = ScratchTable(rarest.selectExpr("node", "size", "shingle", room))
     with prefixes:
         smallest = prefixes.rows.groupBy("shingle").agg(F.min(F.struct("size", "node")).alias("least"))
         partners = lookup_join(prefixes.rows, smallest, "shingle").where("room >= least.size AND node != least.node")
         return clusters_of(partners.selectExpr("node", "least.node AS root").distinct())
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, own in zip(batch["block"].to_pylist(), batch["shingles"]):
+            shingles, counts = np.unique(own.values.to_numpy(), return_counts=True)
+            yield pa.record_batch({"block": np.full(len(counts), block), "shingle": shingles, "n": counts})
