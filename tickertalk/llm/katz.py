@@ -370,10 +370,12 @@ def _heavy_endings(
     def only_heavy(shard: Columns) -> Columns:
         return [column[shard[-1] > limit] for column in shard]
 
-    totals = Table(sharding, sharding.total(chunks.rows.mapInArrow(count, PARCEL_SCHEMA), only_heavy))
     keys = [f"back_{back}" for back in range(width)]
-    heaviest = totals.plain(", ".join(f"{name} long" for name in [*keys, "count"])).orderBy(F.desc("count"), *keys)
-    found = heaviest.limit(MAX_HEAVY_ENDINGS).toArrow().sort_by([(name, "ascending") for name in keys])
+    # Stored in between, or every task would keep two Python workers alive.
+    with ScratchTable(sharding.total(chunks.rows.mapInArrow(count, PARCEL_SCHEMA), only_heavy)) as totals:
+        listed = Table(sharding, totals.rows).plain(", ".join(f"{name} long" for name in [*keys, "count"]))
+        heaviest = listed.orderBy(F.desc("count"), *keys).limit(MAX_HEAVY_ENDINGS)
+        found = heaviest.toArrow().sort_by([(name, "ascending") for name in keys])
     return HeavyPrefixes(np.array([found[name].to_numpy() for name in keys]), found["count"].to_numpy())
 
 
