@@ -140,6 +140,14 @@ def test_a_saved_model_scores_alike(spark, rng, tmp_path):
     assert_same_rows(KatzModel.load(spark, str(tmp_path)).score(docs), rows_of(model.score(docs)))
 
 
+def test_fitting_and_scoring_in_one_pass_equals_the_textbook_model(spark, rng, monkeypatch):
+    monkeypatch.setattr(katz, "CHUNK_BYTES", 200)
+    corpus = [None, *zipf_texts(rng, 99)]
+    docs, plain = texts(spark, [*corpus, (None, "w1 w2")]), PlainKatz(corpus[:60], 3)
+    _, scored = KatzModel.fit_and_score(docs, docs.doc_id < 60, shard_rows=300)
+    assert_same_rows(scored, [(None, *plain.scores("w1 w2")), *((i, *plain.scores(x)) for i, x in enumerate(corpus))])
+
+
 def test_a_model_of_an_empty_table(spark):
     assert rows_of(KatzModel.fit(texts(spark, [])).score(texts(spark, ["a b"]))) == [(0, 3, 0, 0.0, 0.0)]
 

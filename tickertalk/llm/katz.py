@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,9 @@ from tickertalk.workspace import ScratchTable
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
 CHUNK_BYTES = 4 << 20
+SHARD_ROWS = 1_000_000
+# Most tokens have one of the first ids, whose counts are listed instead of searched for.
+LISTED_IDS = 1 << 18
 
 # An ending is heavy if it would fill this share of a shard. Beyond so many of them, the lighter ones stay in one
 # shard each, where none can have more than a millionth of the corpus.
@@ -100,8 +103,17 @@ class Vocabulary:
         return int(self.counts @ self.sizes)
 
     def count(self, ids: np.ndarray) -> np.ndarray:
+        counts, rare = self._listed_counts.take(ids, mode="clip"), np.flatnonzero(ids >= LISTED_IDS)
+        counts[rare] = self._search(ids[rare])
+        return counts
+
+    def _search(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
 
+    @cached_property
+    def _listed_counts(self) -> np.ndarray:
+        return self._search(np.arange(LISTED_IDS))
+
     def number(self, counts: np.ndarray, shard: int, shards: int) -> np.ndarray:
         """Ids for the words of one shard. Within a class of equal counts, the shards take turns."""
         classes = FIRST_WORD + np.searchsorted(-self.counts[FIRST_WORD:], -counts)
@@ -197,28 +209,45 @@ class KatzModel:
     weights: Table
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, max_discounted: int = 5, shard_rows: int = 1_000_000) -> Self:
+    def fit(cls, docs: DataFrame, order: int = 3, max_discounted: int = 5, shard_rows: int = SHARD_ROWS) -> Self:
         """Count every n-gram of every `text`, and discount counts up to `max_discounted`. Nothing is pruned.
 
         A null text is empty, and so has just its end. Repeated rows count each time. A task holds about
         `shard_rows` n-grams.
         """
+        model, encoded = cls._learn(docs.select("text"), F.lit(True), order, max_discounted, shard_rows)
+        encoded.drop()
+        return model
+
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, learn_from: Column, order: int = 3, max_discounted: int = 5, shard_rows: int = SHARD_ROWS
+    ) -> tuple[Self, DataFrame]:
+        """`fit` on the rows for which `learn_from` is true, and `score` all rows, reading the texts only once."""
+        docs = docs.drop(*StructType.fromDDL(SCORE_FIELDS).names)
+        model, encoded = cls._learn(docs, learn_from, order, max_discounted, shard_rows)
+        return model, model._scores(encoded, docs)
+
+    @classmethod
+    def _learn(
+        cls, docs: DataFrame, learn_from: Column, order: int, max_discounted: int, shard_rows: int
+    ) -> tuple[Self, ScratchTable]:
         if order < 2 or max_discounted < 1:
             raise ValueError("need an order of at least 2, and at least one discounted count")
-        chunks = _chunks(docs.select("text"))
+        chunks = _chunks(docs, learn_from)
         sizes = {name: size or 0 for name, size in chunks.measured.items()}
         by_word = Sharding.sized(1, sizes["distinct"], shard_rows)
         vocabulary, ids = _number_words(chunks.rows, by_word, sizes["texts"])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, (_, lengths, tokens) in opened(batches):
-                words = _ngrams(lengths, tokens, order)
+            for _, chunk in opened(batches):
+                words = _ngrams(*_training_texts(chunk), order)
                 yield by_ending.contribute(words, [np.ones_like(words[0])])
 
-        with _with_ids(chunks, ids) as encoded:
-            heavy = _heavy_endings(encoded, vocabulary, order, shard_rows, max_discounted + 1)
-            by_ending = Sharding.sized(order, vocabulary.tokens, shard_rows, heavy)
-            counts = ScratchTable(by_ending.total(encoded.rows.mapInArrow(count, PARCEL_SCHEMA))).rows
+        encoded = _with_ids(chunks, ids)
+        heavy = _heavy_endings(encoded, vocabulary, order, shard_rows, max_discounted + 1)
+        by_ending = Sharding.sized(order, vocabulary.tokens, shard_rows, heavy)
+        counts = ScratchTable(by_ending.total(encoded.rows.mapInArrow(count, PARCEL_SCHEMA))).rows
 
         estimator = Estimator(vocabulary, heavy, _frequencies(vocabulary, heavy, counts, order, max_discounted + 1))
         by_context = Sharding(order - 1, by_ending.shards, heavy)
@@ -234,7 +263,7 @@ class KatzModel:
         once = docs.sparkSession.range(1, numPartitions=1).mapInArrow(sum_heavy_contexts, PARCEL_SCHEMA)
         sums = counts.mapInArrow(sum_contexts, PARCEL_SCHEMA).union(once)
         weights = ScratchTable(by_context.total(sums, estimator.backoff_weights)).rows
-        return cls(estimator, ids, Table(by_ending, counts), Table(by_context, weights))
+        return cls(estimator, ids, Table(by_ending, counts), Table(by_context, weights)), encoded
 
     def tables(self) -> dict[str, DataFrame]:
         """The model as the ordinary tables `ids`, `counts` and `weights`. The id `back_1` is that before `word`."""
@@ -279,12 +308,15 @@ class KatzModel:
         add-one unigram model. A null text is empty. Scores are always finite; an empty model gives 0. Repeated
         rows stay, an empty table gives no rows, and a text must fit in a task's memory.
         """
-        added = StructType.fromDDL(SCORE_FIELDS)
-        kept = docs.drop("text", *added.names)
+        docs = docs.drop(*StructType.fromDDL(SCORE_FIELDS).names)
+        return self._scores(_with_ids(_chunks(docs, F.lit(False)), self.ids), docs)
+
+    def _scores(self, encoded: ScratchTable, docs: DataFrame) -> DataFrame:
+        added, kept = StructType.fromDDL(SCORE_FIELDS), docs.drop("text")
         estimator, order = self.estimator, self.counts.sharding.width
 
         def evaluate(address: int, chunk: Columns, found: Columns) -> Iterator[pa.RecordBatch]:
-            rows, lengths, ids = chunk
+            rows, _, lengths, ids = chunk
             yield parcel(address, [rows, *estimator.evaluate(lengths, ids, found)])
 
         def add_weights(_, chunk: Columns, found: Columns) -> Iterator[pa.RecordBatch]:
@@ -294,41 +326,51 @@ class KatzModel:
             yield pa.record_batch([*columns, n_known, base_score, score], schema.names)
 
         schema = StructType(kept.toDF(*(f"_{i}" for i in range(len(kept.columns)))).schema.fields + added.fields)
-        counting = Lookup(self.counts.sharding, lambda chunk: _ngrams(*chunk[1:], order), prefix_sums, waves=2)
+        counting = Lookup(self.counts.sharding, lambda chunk: _ngrams(*chunk[2:], order), prefix_sums, waves=2)
         weighting = Lookup(self.weights.sharding, lambda chunk: chunk[1 - order :])
-        encoded = _with_ids(_chunks(docs.drop(*added.names)), self.ids)
         evaluated = counting.consult(self.counts.rows, encoded, evaluate)
         scored = weighting.consult(self.weights.rows, evaluated, add_weights, schema)
         return scored.rows.toDF(*kept.columns, *added.names)
 
 
-def _chunks(docs: DataFrame) -> ScratchTable:
-    """Parcels of a few megabytes of texts: their other columns, their lengths, and their words as codes and hashes."""
+def _chunks(docs: DataFrame, learn_from: Column) -> ScratchTable:
+    """Parcels of a few megabytes of texts.
+
+    Each has their other columns, whether they are learned from, their lengths, and their words as codes and hashes.
+    """
     position = [name.lower() for name in docs.columns].index("text")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for address, batch in enumerate(bounded(batches, position, CHUNK_BYTES), TaskContext.get().partitionId() << 32):
             words = split_words(pc.ascii_lower(filled(batch.column(position))))
             lengths, hashes = np.diff(words.bounds), hash_strings(words.vocabulary) >> 2
-            rows = batch.remove_column(position).append_column("n_tokens", pa.array(lengths + 1))
+            learned = batch["learned"].to_numpy(False).astype(np.uint8)
+            rows = batch.drop_columns("learned").remove_column(position).append_column("n_tokens", pa.array(lengths + 1))
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema) as writer:
                 writer.write_batch(rows)
-            chunk = parcel(address, [np.frombuffer(sink.getvalue(), np.uint8), lengths, words.codes, hashes])
-            yield chunk.append_column("sizes", pa.array([[len(lengths), len(words.codes), len(hashes)]]))
+            chunk = parcel(address, [np.frombuffer(sink.getvalue(), np.uint8), learned, lengths, words.codes, hashes])
+            yield chunk.append_column("sizes", pa.array([[np.count_nonzero(learned), len(hashes)]]))
 
-    numbered = docs.toDF(*(f"_{index}" for index in range(len(docs.columns))))
-    sizes = {name: F.sum(F.col("sizes")[index]) for index, name in enumerate(("texts", "words", "distinct"))}
+    marked = docs.select("*", learn_from.eqNullSafe(True))
+    numbered = marked.toDF(*(f"_{index}" for index in range(len(docs.columns))), "learned")
+    sizes = {name: F.sum(F.col("sizes")[index]) for index, name in enumerate(("texts", "distinct"))}
     chunks = numbered.mapInArrow(tokenize, f"{PARCEL_SCHEMA}, sizes array<long>")
     return ScratchTable(chunks, count=F.count("*"), **sizes)
 
 
+def _training_texts(chunk: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and the words of those texts of a chunk that are learned from."""
+    learned, lengths, words = chunk[1] > 0, chunk[2], chunk[3]
+    return lengths[learned], words[learned.repeat(lengths)]
+
+
 def _with_ids(chunks: ScratchTable, ids: Table) -> ScratchTable:
     """Replace the codes and hashes of `_chunks` by the id of each word."""
 
     def identify(address: int, chunk: Columns, found: Columns) -> Iterator[pa.RecordBatch]:
-        rows, lengths, codes, _ = chunk
-        yield parcel(address, [rows, lengths, found[0][codes]])
+        *described, codes, _ = chunk
+        yield parcel(address, [*described, found[0][codes]])
 
     return Lookup(ids.sharding, lambda chunk: chunk[-1:]).consult(ids.rows, chunks, identify)
 
@@ -337,8 +379,9 @@ def _number_words(chunks: DataFrame, sharding: Sharding, documents: int) -> tupl
     """The vocabulary, and the table from word hashes to ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (_, _, codes, hashes) in opened(batches):
-            yield sharding.contribute([hashes], [np.bincount(codes)])
+        for _, chunk in opened(batches):
+            counts = np.bincount(_training_texts(chunk)[1])
+            yield sharding.contribute([chunk[-1][np.flatnonzero(counts)]], [counts[counts > 0]])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, (hashes, counts) in opened(batches):
@@ -360,8 +403,8 @@ def _heavy_endings(
     sharding = Sharding.sized(width, min(possible, vocabulary.tokens), shard_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (_, lengths, tokens) in opened(batches):
-            words = np.array(_ngrams(lengths, tokens, width))
+        for _, chunk in opened(batches):
+            words = np.array(_ngrams(*_training_texts(chunk), width))
             for length in range(2, order):
                 endings = words[:, (words[:length] < first_light).all(axis=0)]
                 endings[length:] = UNKNOWN

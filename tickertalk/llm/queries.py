@@ -89,8 +89,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a trigram model of all but the seventh of them that is `held_out`."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(7, 2).alias("held_out"), "text")
-    model = KatzModel.fit(docs.where("NOT held_out"))
-    return model.score(docs).selectExpr(
+    model, scored = KatzModel.fit_and_score(docs, ~F.col("held_out"))
+    return scored.selectExpr(
         *("doc_id", "held_out", "n_tokens", "n_known", f"{model.train_tokens}L AS train_tokens", "base_score", "score"),
         "pow(10, -score / n_tokens) AS perplexity",
     )
