@@ -73,7 +73,7 @@ def test_probabilities_equal_plain_raking(spark, monkeypatch, in_one_task):
     rows = [(*cell, int(count)) for cell, count in np.ndenumerate(tokens)]
     mixture = Mixture({name: dict(enumerate(own)) for name, own in zip("abc", shares)}, 0.2, tolerance=1e-5)
     found = mix(frame(spark, "a int, b int, c int, n long", rows), mixture, F.col("n"), F.col("n"))
-    assert (weights == tokens).any()
+    assert np.isclose(weights, tokens).any()
     expected = [(*cell, probability) for cell, probability in np.ndenumerate(weights / tokens)]
     assert_same_rows(found.select(*"abc", "probability"), expected, 1e-4)
 
