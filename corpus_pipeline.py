@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter by language, deduplicate twice, mix, and encode.
 
-Every stage takes `(spark, docs, sf_dir)`. All but the last return the columns of `documents`.
+Every stage takes `(spark, docs, sf_dir)`. All but the last return the columns of `documents`, and all drop any
+other columns, whatever their names. An empty table gives no rows. A text may have any length that fits in a task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is identified with confidence, with that as their `lang`.
 
-    The model learns from the stage's own labelled rows. Texts that are null or have no letter go, and all
-    go if no row has a language.
+    The model learns from the stage's own labelled rows. Texts that are null, have no letter or are in no learned
+    language go, and all go if no row has a language. Repeated rows stay or go together; other nulls do not matter.
     """
     docs = docs.select(COLUMNS)
     accepted = LanguageModel.fit(docs).identify(docs).where("NOT rejected")
@@ -30,12 +31,19 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that of the least id. Null and wordless texts are one group."""
+    """Keep one row of each group of near duplicates, that of the least id; a null id only where there is no other.
+
+    Null and wordless texts are one group. Of repeated rows one stays, and equal ids are told apart by their texts.
+    """
     return drop_near_duplicates(docs.select(COLUMNS), SimHash(shingle_words=3, max_distance=3))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what an earlier document has, and update `n_chars`. Only a document that loses its last word goes."""
+    """Remove what an earlier document has, and update `n_chars`. Only a document that loses its last word goes.
+
+    A null id is the earliest, and equal ids are told apart by their texts. Null and empty texts stay as they are.
+    Repeated rows are one document, so they all stay and take nothing from each other.
+    """
     shortened, was_cut = remove_repeats(docs.select(COLUMNS)), F.col("n_removed_words") > 0
     kept = shortened.where(~was_cut | F.col("text").rlike(WORD))
     return kept.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))).select(COLUMNS)
@@ -44,14 +52,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, with smoothed shares of sources, languages and topics learned from the texts.
 
-    A null source or language is a value like any other. Texts without a letter or digit form a topic of their own,
-    and go unless some of them have words. Repeated rows are drawn or left together.
+    A null source or language is a value like any other. Texts that are null or have no letter or digit have no
+    tokens, and go. Repeated rows are drawn or left together, also those without an id.
     """
     return selected_rows(docs.select(COLUMNS), BALANCED)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`, with a digest of their decoding. A null text has none."""
+    """Replace each text by its `token_ids` and `n_tokens`, with a digest of their decoding.
+
+    Every row stays, repeated or not, with its nulls. A null or empty text has no tokens.
+    """
     decoded = BytePairTokenizer(TOKENIZER_FILE).round_trip(docs.select(COLUMNS)).drop("text")
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
