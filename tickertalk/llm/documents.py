@@ -46,6 +46,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus. It is never broadcast, and texts stream past it without a sort."""
+    return findings.hint("shuffle_hash")
+
+
 def attach(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings` to `docs`, or nulls. The first column of `findings` is unique and equals `key`."""
     name, added = spare_name(docs, "_key"), findings.columns[1:]

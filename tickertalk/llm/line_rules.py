@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.llm.documents import WORD, attach, bind, identity, spare_name, text, words
+from tickertalk.llm.documents import WORD, attach, bind, identity, per_document, spare_name, text, words
 from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import ScratchTable
 
@@ -142,7 +142,7 @@ def _with_removals(docs: DataFrame, host: str, removals: DataFrame) -> DataFrame
         "n_removed_chars": F.coalesce(removal.lost, F.lit(0)),
         "depleted": F.coalesce(removal.depleted, F.lit(False)),
     }
-    return attach(docs, _page_key(host), removals.toDF("key", name)).withColumns(results).drop(name)
+    return attach(docs, _page_key(host), per_document(removals).toDF("key", name)).withColumns(results).drop(name)
 
 
 def _frequent_lines(pages: DataFrame, limits: LineLimits) -> DataFrame:
