@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickertalk.graphs.edges import renamed
 from tickertalk.llm.batches import annotate, bounded, filled, mix
-from tickertalk.llm.documents import identity, spare_name
+from tickertalk.llm.documents import identity, per_document, spare_name
 from tickertalk.llm.linking import LINK_SCHEMA, Pairs, SharedBuckets, spanning_links
 from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import ScratchTable
@@ -127,10 +127,9 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """
     doc, copy = spare_name(docs, "_doc"), spare_name(docs, "_copy")
     counted = _with_leaders(docs, simhash).groupBy(F.col("doc").alias(doc), F.expr("doc = leader AS leads")).count()
-    # Stored, the documents that lose rows have a measured size, and if that is small no text is shuffled.
     losing = ScratchTable(counted.where("NOT leads OR count > 1"), repeated_leaders=F.count_if("leads"))
     keyed = docs.withColumn(doc, identity())
-    kept = lookup_join(keyed, losing.rows.select(doc), doc, "left_anti")
+    kept = lookup_join(keyed, per_document(losing.rows).select(doc), doc, "left_anti")
     if losing.measured["repeated_leaders"]:
         repeated = lookup_join(keyed, losing.rows.where("leads").select(doc), doc, "left_semi")
         # Spark applies this limit before the shuffle too, so the repeats of a row never meet in one task.
