@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertalk.llm.documents import WORD, attach, identity, spare_name, text
+from tickertalk.llm.documents import WORD, attach, identity, per_document, spare_name, text
 from tickertalk.llm.topics import Topics, assign_topics
 from tickertalk.operators.joins import lookup_join
 from tickertalk.workspace import ScratchTable
@@ -85,7 +85,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None, key: Co
     of the seed and of `key`, by default id and text: it is the same in every run, and repeated rows are drawn or
     left together. An empty table gives no rows, and a text must fit in a task's memory.
     """
-    tokens = word_count() if tokens is None else tokens
+    tokens = F.regexp_count(text(), F.lit(WORD)) if tokens is None else tokens
     counted = docs.withColumn("n_tokens", F.greatest(tokens.cast("long"), F.lit(0)))
     weighted = attach(counted, F.struct(*_margins(mixture)), rake(counted, mixture).probabilities)
     weighted = weighted.withColumn("probability", F.coalesce("probability", F.lit(0.0)))
@@ -94,25 +94,21 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None, key: Co
 
 
 def mix_by_topic(docs: DataFrame, mixture: Mixture = BALANCED, topics: Topics = Topics()) -> DataFrame:
-    """Like `mix`, with the margin `topic` learned from the texts, which are read only once.
+    """Like `mix`, with the margin `topic` learned from the texts.
 
-    Of the input's columns, only `doc_id` and the margins are returned, with a `key` that `selected_rows` uses.
+    Texts are read and split only once, so the tokens are the topic model's terms. Of the input's columns, only
+    `doc_id` and the margins are returned, with a `key` that `selected_rows` uses.
     """
     given = [name for name in mixture.targets if name != "topic"]
-    described = docs.select("doc_id", *given, _row_key(mixture).alias("key"), word_count().alias("n_tokens"), "text")
-    return mix(assign_topics(described, topics), mixture, F.col("n_tokens"), F.col("key.doc"))
+    described = docs.select("doc_id", *given, _row_key(mixture).alias("key"), "text")
+    return mix(assign_topics(described, topics), mixture, F.col("n_terms"), F.col("key.doc")).drop("n_terms")
 
 
 def selected_rows(docs: DataFrame, mixture: Mixture = BALANCED, topics: Topics = Topics()) -> DataFrame:
     """The rows of `docs`, unchanged, that `mix_by_topic` selects."""
     name = spare_name(docs, "_key")
     keys = mix_by_topic(docs, mixture, topics).where("selected").select(F.col("key").alias(name)).distinct()
-    return lookup_join(docs.withColumn(name, _row_key(mixture)), keys, name, "left_semi").drop(name)
-
-
-def word_count() -> Column:
-    """The number of words of `text`."""
-    return F.regexp_count(text(), F.lit(WORD))
+    return lookup_join(docs.withColumn(name, _row_key(mixture)), per_document(keys), name, "left_semi").drop(name)
 
 
 def rake(counted: DataFrame, mixture: Mixture) -> Raking:

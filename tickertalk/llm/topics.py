@@ -42,16 +42,16 @@ class Topics:
 
 
 def assign_topics(docs: DataFrame, topics: Topics = Topics()) -> DataFrame:
-    """Every row, less its `text`, with the number of its `topic`, from 0.
+    """Every row, less its `text`, with `n_terms`, its runs of letters and digits, and its `topic`, from 0.
 
-    All words count, in lower case. A text that is null or has no letter or digit has a null topic, and ties go to
-    the smaller number. Repeated rows stay, count each time and get the same topic. An empty table gives no rows.
+    All terms count, in lower case. A text that is null or has none has a null topic, and ties go to the smaller
+    number. Repeated rows stay, count each time and get the same topic. An empty table gives no rows.
     """
     row, terms = spare_name(docs, "_row"), spare_name(docs, "_terms")
     words = F.regexp_extract_all(F.lower(text()), F.lit(TERM), 0)
     hashed = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(topics.buckets)))
     described = docs.drop("topic").withColumns({row: F.monotonically_increasing_id(), terms: hashed}).drop("text")
-    with ScratchTable(described, texts=F.count("*")) as stored:
+    with ScratchTable(described.withColumn("n_terms", F.size(terms)), texts=F.count("*")) as stored:
         bags = stored.rows.select(row, terms).toDF("row", "terms")
         rarities = ScratchTable(_rarities(bags, stored.measured["texts"])).rows
         centroids = _centroids(_seed_groups(bags, rarities, topics), rarities, topics.count)
