@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_clashes_survive, prose, texts, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
-from tickertalk.llm import mixing
+from tickertalk.llm import mixing, queries
 from tickertalk.llm.mixing import Mixture, Smoothed, mix, rake
 from tickertalk.llm.topics import assign_topics
 
@@ -116,5 +116,13 @@ def test_planted_topics_are_recovered_in_any_case_and_among_odd_rows(spark, rng)
     assert agreement.max(axis=1).sum() >= 0.97 * len(rows)
 
 
+@pytest.mark.filterwarnings("error:missed targets")
+def test_the_query_meets_its_targets_with_half_of_the_tokens(spark, sample_dir):
+    found = queries.raked_mixture(spark, sample_dir).toPandas()
+    assert (found.probability * found.n_tokens).sum() == pytest.approx(found.n_tokens.sum() / 2, rel=1e-3)
+    rates = (found.probability * found.n_tokens).groupby(found.lang).sum() / found.n_tokens.groupby(found.lang).sum()
+    assert rates.idxmin() == found.lang.mode()[0]
+
+
 def test_an_empty_table(spark):
     assert mix(frame(spark, SCHEMA, []), Mixture({"source": Smoothed(), "lang": {}})).count() == 0

@@ -118,14 +118,15 @@ def rake(counted: DataFrame, mixture: Mixture) -> Raking:
     start = cells.withColumns({"weight": F.col("tokens") * float(mixture.token_share), "corpus": F.lit(True)})
     fitted = ScratchTable(start.withColumn("corpus_goal", F.col("weight")), budget=F.sum("weight"), cells=F.count("*"))
     budget, few = fitted.measured["budget"] or 0.0, fitted.measured["cells"] <= CELLS_IN_ONE_TASK
+    outers = {}
     for margin, target in zip(margins.values(), mixture.targets.values()):
-        outer = margins.get(target.within if isinstance(target, Smoothed) else None, "corpus")
+        outers[margin] = margins.get(target.within if isinstance(target, Smoothed) else None, "corpus")
         with fitted:
-            fitted = ScratchTable(_with_goals(fitted.rows, margin, target, outer, few))
+            fitted = ScratchTable(_with_goals(fitted.rows, margin, target, outers[margin], few))
 
     for _ in range(mixture.max_sweeps):
         with fitted:
-            fitted = _sweep(fitted.rows, list(margins.values()), few)
+            fitted = _sweep(fitted.rows, outers, few)
         misplaced = max(fitted.measured[margin] or 0 for margin in margins.values())
         if misplaced <= mixture.tolerance * budget or fitted.measured["moved"] < LEAST_PROGRESS * misplaced:
             break
@@ -183,17 +184,14 @@ def _with_goals(
     return levelled.select(*cells.columns, goal.alias(f"{margin}_goal"))
 
 
-def _sweep(cells: DataFrame, margins: Sequence[str], few: bool) -> ScratchTable:
-    """Scale to each margin in turn. Measures the tokens `moved`, and those that each margin found misplaced."""
+def _sweep(cells: DataFrame, outers: Mapping[str, str], few: bool) -> ScratchTable:
+    """Scale to each margin in turn, within its outer one. Measures the tokens `moved`, and those each found amiss."""
     scaled = cells.withColumn("before", F.col("weight"))
-    for margin in margins:
-        scaled = _with_sums(scaled, [margin], few, goal=f"{margin}_goal", reached="weight", parts="1").withColumns(
-            {
-                f"{margin}_error": F.expr("abs(goal - reached) / parts"),
-                "weight": F.expr("least(ifnull(try_divide(weight * goal, reached), 0), tokens)"),
-            }
-        )
-    misplaced = {margin: F.sum(f"{margin}_error") for margin in margins}
+    for margin, outer in outers.items():
+        summed = _with_sums(scaled, [outer, margin], few, goal=f"{margin}_goal", reached="weight", parts="1")
+        error, weight = "abs(goal - reached) / parts", "least(ifnull(try_divide(weight * goal, reached), 0), tokens)"
+        scaled = summed.withColumns({f"{margin}_error": F.expr(error), "weight": F.expr(weight)})
+    misplaced = {margin: F.sum(f"{margin}_error") for margin in outers}
     return ScratchTable(scaled, moved=F.expr("sum(abs(weight - before))"), **misplaced)
 
 
