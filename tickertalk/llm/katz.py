@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from tickertalk.llm.batches import bounded, filled, hash_strings, offsets, owners, segment_sums, split_words
 from tickertalk.llm.parcels import PARCEL_SCHEMA, Columns, concatenated, opened, parcel
-from tickertalk.llm.sharded import HeavyPrefixes, Lookup, PrefixIndex, Sharding, Table, prefix_sums
+from tickertalk.llm.sharded import HeavyPrefixes, Lookup, PrefixIndex, Sharding, Table, prefix_sums, run_sums
 from tickertalk.llm.stored import load_arrays, save_arrays
 from tickertalk.workspace import ScratchTable
 
@@ -147,9 +147,9 @@ class Estimator:
         counts = self.vocabulary.count(words[0][starts[0]])
         for order in range(2, len(words) + 1):
             rows = starts[order - 1]
-            shorter = counts[np.searchsorted(starts[order - 2], rows, side="right") - 1]
+            shorter = counts.repeat(np.diff(starts[order - 2], append=len(full_counts)))[rows]
             heavy = heavy_counts[order - 2][rows]
-            counts, own = np.maximum(heavy, np.add.reduceat(full_counts, rows)), (heavy > 0) == of_heavy
+            counts, own = np.maximum(heavy, run_sums(full_counts, rows)), (heavy > 0) == of_heavy
             sums = counts, self.discount(order, counts), shorter - self.discount(order - 1, shorter)
             yield _contexts(words, order, rows[own]), [column[own] for column in sums]
 
@@ -430,7 +430,7 @@ def _frequencies(
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (*words, full_counts) in opened(batches):
             for level, (starts, known) in enumerate(zip(PrefixIndex(words).starts[1:], heavy.counts_of(words)), 1):
-                times = np.maximum(known[starts], np.add.reduceat(full_counts, starts))
+                times = np.maximum(known[starts], run_sums(full_counts, starts))
                 n = np.bincount(times[times <= largest])
                 yield pa.record_batch({"level": np.full(len(n), level), "times": np.arange(len(n)), "n": n})
 

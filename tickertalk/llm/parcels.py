@@ -22,13 +22,12 @@ PARCEL_SCHEMA = "address long, data binary"
 # parcels large at any scale. Receivers unpack about `MERGE_ROWS` rows at a time.
 FAN_OUT = 512
 MERGE_ROWS = 1_250_000
-RECEIVERS_PER_TASK = 3
+RECEIVERS_PER_TASK = 4
 
 Columns = list[np.ndarray]
 Handler = Callable[[int, Columns | None, Iterator[Columns]], Iterable[pa.RecordBatch]]
 
-# A prime that folds the high bits of an address into the low ones.
-_ADDRESS_MODULUS = 1_000_000_007
+_GOLDEN_RATIO = 0.6180339887
 _CONSTANT, _STEPS, _INTEGERS, _FLOATS, _BYTES = range(5)
 
 
@@ -146,9 +145,11 @@ def deliver(posted: DataFrame, receivers: int, handle: Handler, schema, held: Da
                 own = unpack(next(part)[-1])
             yield from handle(address, own, incoming)
 
-    # Consecutive addresses are dealt out in turn, so a task has about as many receivers at any scale.
-    tasks = receivers // RECEIVERS_PER_TASK + 1
-    dealt = parcels.repartitionById(tasks, F.expr(f"int(address % {_ADDRESS_MODULUS} % {tasks})"))
+    # Consecutive addresses are dealt out in turn, from a start that their upper half spreads evenly. So a task has
+    # about as many receivers at any scale.
+    tasks = max(receivers // RECEIVERS_PER_TASK, 2)
+    turn = f"bigint(shiftright(address, 32) * {_GOLDEN_RATIO * tasks}D) + address % {1 << 32}"
+    dealt = parcels.repartitionById(tasks, F.expr(f"int(({turn}) % {tasks})"))
     return dealt.sortWithinPartitions("address", "posted").mapInArrow(receive, schema)
 
 

@@ -32,20 +32,27 @@ BATCHES_PER_CONTRIBUTION = 64
 _FACTORS = (0x5851F42D4C957F2D, 0x2545F4914F6CDD1E)
 
 
-def sorted_runs(keys: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The lexicographic order of the rows, and where in it each distinct row starts."""
+def sorted_runs(keys: Columns) -> tuple[np.ndarray, np.ndarray, Columns]:
+    """The lexicographic order of the rows, where in it each distinct row starts, and the columns in that order."""
     order = sorted_order(*keys)
-    begins = np.arange(len(order)) == 0
-    for column in (column[order] for column in keys):
+    begins, keys = np.arange(len(order)) == 0, [column.take(order) for column in keys]
+    for column in keys:
         begins[1:] |= column[1:] != column[:-1]
-    return order, np.flatnonzero(begins)
+    return order, np.flatnonzero(begins), keys
 
 
 def summed(keys: Columns, values: Columns) -> Columns:
     """The distinct keys in order, followed by the sums of their values."""
-    order, starts = sorted_runs(keys)
-    firsts = order[starts]
-    return [column[firsts] for column in keys] + [np.add.reduceat(column[order], starts) for column in values]
+    order, starts, keys = sorted_runs(keys)
+    distinct = [keys.pop(0).take(starts) for _ in range(len(keys))]
+    return distinct + [run_sums(column.take(order), starts) for column in values]
+
+
+def run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run. Runs are short, so running totals are much faster, but they are exact only for integers."""
+    if values.dtype.kind == "f" or not len(starts):
+        return np.add.reduceat(values, starts)
+    return np.diff(np.cumsum(values).take(np.append(starts[1:], len(values)) - 1), prepend=0)
 
 
 class PrefixIndex:
@@ -80,7 +87,7 @@ def _exact_values(index: PrefixIndex, values: np.ndarray, keys: Columns) -> Colu
 def prefix_sums(index: PrefixIndex, values: np.ndarray, keys: Columns) -> Columns:
     """For each depth from two on, the sum of the values whose keys begin alike, as far as this shard has them."""
     depths = zip(index.starts[1:], index.find(keys)[1:])
-    return [np.append(np.add.reduceat(values, starts), 0)[found] for starts, found in depths]
+    return [np.append(run_sums(values, starts), 0)[found] for starts, found in depths]
 
 
 @dataclass(frozen=True, eq=False)
@@ -196,7 +203,7 @@ class Lookup:
 
         def receive(address: int, chunk: Columns, parts: Iterator[Columns]) -> Iterable[pa.RecordBatch]:
             # Answers carry no keys: each shard's come in the order in which it was asked.
-            order, starts = sorted_runs(self.sharding.addressed(self.keys_of(chunk)))
+            order, starts = sorted_runs(self.sharding.addressed(self.keys_of(chunk)))[:2]
             _, shards, *values = concatenated(parts) or np.zeros((3, 0), np.int64)
             places = np.empty_like(order)
             places[order] = grouped_order(shards).repeat(np.diff(starts, append=len(order)))
