@@ -135,7 +135,7 @@ def _fit_classifier(examples: list[Example], training: ToxicityTraining) -> tupl
     targets, importance = np.array([example[1:] for example in examples]).reshape(-1, 2).T
     weights, logits = np.zeros(training.buckets, np.float32), np.zeros(len(examples))
     if (targets >= 0.5).any() and (targets < 0.5).any():
-        is_candidate, features = _candidate_features(examples, targets, training.buckets)
+        is_candidate, features = _candidate_features(examples, training.buckets)
         width, sizes = is_candidate.sum(), np.diff(features.bounds)
 
         def gradient(parameters: np.ndarray) -> np.ndarray:
@@ -152,12 +152,19 @@ def _fit_classifier(examples: list[Example], training: ToxicityTraining) -> tupl
     return weights, float(biases[np.abs(surplus).argmin()])
 
 
-def _candidate_features(examples: list[Example], targets: np.ndarray, buckets: int) -> tuple[np.ndarray, Features]:
+def _candidate_features(examples: list[Example], buckets: int) -> tuple[np.ndarray, Features]:
     """Which buckets lean towards toxic texts, and the examples' features in only those, renumbered."""
-    parts = (term_features(terms, buckets) for terms, _ in _batches(examples))
-    used, values, sizes = map(np.concatenate, zip(*((*part[:2], np.diff(part.bounds)) for part in parts)))
-    uses, toxic_uses = np.bincount(used, minlength=buckets), np.bincount(used, targets.repeat(sizes), buckets)
+    (uses, toxic_uses), parts = np.zeros((2, buckets), np.float32), []
+    for terms, targets in _batches(examples):
+        parts.append(part := term_features(terms, buckets))
+        np.add.at(uses, part.buckets, np.float32(1))
+        np.add.at(toxic_uses, part.buckets, targets.astype(np.float32).repeat(np.diff(part.bounds)))
     share = toxic_uses.sum() / max(uses.sum(), 1)
     is_candidate = toxic_uses - uses * share > MIN_DEVIATIONS * np.sqrt((uses + 4) * share * (1 - share))
-    kept, numbers = is_candidate[used], np.cumsum(is_candidate) - 1
-    return is_candidate, Features(numbers[used[kept]], values[kept], offsets(kept)[offsets(sizes)])
+
+    def narrowed(part: Features) -> tuple[np.ndarray, ...]:
+        kept = is_candidate[part.buckets]
+        return part.buckets[kept], part.values[kept], np.diff(offsets(kept)[part.bounds])
+
+    used, values, sizes = map(np.concatenate, zip(*map(narrowed, parts)))
+    return is_candidate, Features(np.searchsorted(np.flatnonzero(is_candidate), used), values, offsets(sizes))
