@@ -35,7 +35,7 @@ from tickertalk.workspace import ScratchTable
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
 CHUNK_BYTES = 4 << 20
-SHARD_ROWS = 1_000_000
+SHARD_ROWS = 750_000
 # Most tokens have one of the first ids, whose counts are listed instead of searched for.
 LISTED_IDS = 1 << 18
 
@@ -236,7 +236,8 @@ class KatzModel:
             raise ValueError("need an order of at least 2, and at least one discounted count")
         chunks = _chunks(docs, learn_from)
         sizes = {name: size or 0 for name, size in chunks.measured.items()}
-        by_word = Sharding.sized(1, sizes["distinct"], shard_rows)
+        # A word's hash takes twice the room of an n-gram.
+        by_word = Sharding.sized(1, 2 * sizes["distinct"], shard_rows)
         vocabulary, ids = _number_words(chunks.rows, by_word, sizes["texts"])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

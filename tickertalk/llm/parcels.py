@@ -4,6 +4,7 @@ A shuffled Spark row costs some twenty bytes and a microsecond, which is too muc
 a corpus. In a parcel, an n-gram takes about four bytes. Spark still partitions, moves and recovers the data.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -147,7 +148,7 @@ def deliver(posted: DataFrame, receivers: int, handle: Handler, schema, held: Da
 
     # Consecutive addresses are dealt out in turn, from a start that their upper half spreads evenly. So a task has
     # about as many receivers at any scale.
-    tasks = max(receivers // RECEIVERS_PER_TASK, 2)
+    tasks = max(math.ceil(receivers / RECEIVERS_PER_TASK), 2)
     turn = f"bigint(shiftright(address, 32) * {_GOLDEN_RATIO * tasks}D) + address % {1 << 32}"
     dealt = parcels.repartitionById(tasks, F.expr(f"int(({turn}) % {tasks})"))
     return dealt.sortWithinPartitions("address", "posted").mapInArrow(receive, schema)

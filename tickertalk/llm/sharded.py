@@ -210,7 +210,7 @@ class Lookup:
             return go_on(address, chunk, [column[places] for column in values])
 
         with chunks, ExitStack() as scratch:
-            waves = range(min(self.waves, self.sharding.shards))
+            waves = range(self.waves if self.sharding.shards > 1 else 1)
             answers = union_sources(*(scratch.enter_context(self._ask(table, chunks, wave)).rows for wave in waves))
             resumed = deliver(answers, chunks.measured["count"], receive, schema, chunks.rows)
             return ScratchTable(resumed, count=F.count("*"))
@@ -221,7 +221,7 @@ class Lookup:
         def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for address, chunk in opened(batches):
                 addressed = self.sharding.addressed(self.keys_of(chunk))
-                due = np.flatnonzero(addressed[0] % self.waves == wave)
+                due = np.flatnonzero(addressed[0] * self.waves // self.sharding.shards == wave)
                 shards, *keys = summed([column[due] for column in addressed], [])
                 yield post([shards, np.full_like(shards, address), *keys], self.sharding.shards)
 
@@ -236,5 +236,5 @@ class Lookup:
                 yield post([askers, shards, *(column[back] for column in found)], chunk_count)
 
         requests = chunks.rows.mapInArrow(request, PARCEL_SCHEMA)
-        asked = table.where(f"address % {self.waves} = {wave}")
+        asked = table.where(f"address * {self.waves} div {self.sharding.shards} = {wave}")
         return ScratchTable(deliver(requests, self.sharding.shards, answer, PARCEL_SCHEMA, asked))
