@@ -346,7 +346,8 @@ def _chunks(docs: DataFrame, learn_from: Column) -> ScratchTable:
             words = split_words(pc.ascii_lower(filled(batch.column(position))))
             lengths, hashes = np.diff(words.bounds), hash_strings(words.vocabulary) >> 2
             learned = batch["learned"].to_numpy(False).astype(np.uint8)
-            rows = batch.drop_columns("learned").remove_column(position).append_column("n_tokens", pa.array(lengths + 1))
+            others = batch.drop_columns("learned").remove_column(position)
+            rows = others.append_column("n_tokens", pa.array(lengths + 1))
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema) as writer:
                 writer.write_batch(rows)
